@@ -29,7 +29,7 @@ def outcome_aggregates(settings: Settings = DEFAULTS) -> list[Column]:
     statuses = F.lit(list(STATUSES))
     deciding = F.when(is_decisive(settings), F.col("attempt"))
     place = F.min_by(F.array_position(statuses, F.col("verdict")).cast("int"), deciding)
-    status = F.coalesce(F.element_at(statuses, place), F.lit(FAILED_SERVER))
+    status = F.coalesce(F.get(statuses, place - 1), F.lit(FAILED_SERVER))
     return [status.alias("status"), F.min(deciding).alias("deciding_attempt")]
 
 

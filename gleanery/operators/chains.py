@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators.joins import skew_join, union_all
-from gleanery.storage.scratch import stage_measuring
+from gleanery.storage.scratch import stage
 
 LOOP = "loop"
 
@@ -43,8 +43,9 @@ def follow_chains(steps: DataFrame) -> DataFrame:
 
 
 def _staged(walks: DataFrame) -> tuple[DataFrame, int]:
-    staged, measured = stage_measuring(walks, unfinished=F.count("next"))
-    return staged, measured["unfinished"]
+    """The walks as a scratch table, and how many of them are unfinished."""
+    staged = stage(walks)
+    return staged, staged.where("next IS NOT NULL").count()
 
 
 def _walk_while_any_ends(walks: DataFrame, unfinished: int) -> tuple[DataFrame, int, int]:

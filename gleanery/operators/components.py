@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators.joins import skew_join
-from gleanery.storage.scratch import stage, stage_measuring
+from gleanery.storage.scratch import stage
 
 
 def connected_components(nodes: DataFrame, ties: DataFrame) -> DataFrame:
@@ -23,10 +23,10 @@ def connected_components(nodes: DataFrame, ties: DataFrame) -> DataFrame:
     hubs = ties.groupBy("tie").agg(F.min("node").alias("other"), F.max("node").alias("highest"))
     spokes = skew_join(ties, hubs.where("other < highest"), ["tie"])
     renamings = []
-    edges, remaining = _staged_edges(spokes)
-    while remaining:
+    edges = _staged_edges(spokes)
+    while not edges.isEmpty():
         renamings.append(stage(_lowest_neighbours(edges, seed=len(renamings))))
-        edges, remaining = _staged_edges(_renamed(_renamed(edges, "node", renamings[-1]), "other", renamings[-1]))
+        edges = _staged_edges(_renamed(_renamed(edges, "node", renamings[-1]), "other", renamings[-1]))
 
     named = nodes.select("node", F.col("node").alias("name"))
     if renamings:
@@ -38,11 +38,10 @@ def connected_components(nodes: DataFrame, ties: DataFrame) -> DataFrame:
     return skew_join(named, components, ["name"]).drop("name")
 
 
-def _staged_edges(pairs: DataFrame) -> tuple[DataFrame, int]:
-    """The distinct undirected edges without loops, and their number."""
+def _staged_edges(pairs: DataFrame) -> DataFrame:
+    """The distinct undirected edges without loops."""
     ordered = pairs.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
-    edges, measured = stage_measuring(ordered.where("node != other").distinct(), edges=F.count("*"))
-    return edges, measured["edges"]
+    return stage(ordered.where("node != other").distinct())
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.operators.joins import skew_join, union_all
-from gleanery.storage.scratch import stage, stage_measuring
+from gleanery.storage.scratch import stage
 
 WIDE_GROUP = 256
 
@@ -75,8 +75,8 @@ def partner_counts(memberships: DataFrame, wide: int = WIDE_GROUP, depth: int =
 
 def _with_sizes(memberships: DataFrame, sizes: DataFrame) -> tuple[DataFrame, int]:
     """The memberships of the groups in ``sizes`` with each group's ``size``, and the greatest size."""
-    sized, measured = stage_measuring(skew_join(memberships, sizes, ["group"]), widest=F.max("size"))
-    return sized, measured["widest"] or 0
+    sized = stage(skew_join(memberships, sizes, ["group"]))
+    return sized, sized.agg(F.max("size")).first()[0] or 0
 
 
 def _distinct_groups(memberships: DataFrame) -> DataFrame:

@@ -1,0 +1,60 @@
+"""Latent semantic analysis by randomised subspace iteration (Halko, Martinsson and Tropp, SIAM Review 2011).
+
+Documents never move. In each pass every task multiplies its own documents with a terms-by-directions
+basis, and Spark adds up the tasks' products. The basis is bounded by the size of the vocabulary.
+"""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_PASSES = 4
+_OVERSAMPLING = 3
+
+
+def latent_vectors(documents: DataFrame, weights: np.ndarray, dimensions: int, seed: int = 0) -> DataFrame:
+    """Each document's ``id`` and its ``vector`` along the strongest directions of the document-term matrix.
+
+    ``documents`` has a bigint ``id`` and ``terms``, a non-empty array of distinct indexes into the positive
+    ``weights``. It is read several times. Each document's weights are scaled to length 1.
+    """
+    documents = documents.select("id", "terms")
+    schema = "id bigint, vector array<double>"
+    width = min(_OVERSAMPLING * dimensions, len(weights))
+    total = F.expr(f"array({', '.join(f'sum(vector[{index}])' for index in range(width))})")
+    basis = np.random.default_rng(seed).normal(size=(len(weights), width))
+    for _ in range(_PASSES):
+        per_task = documents.mapInArrow(_multiplier(weights, basis, back_to_terms=True), schema)
+        product = per_task.groupBy("id").agg(total.alias("vector")).toArrow().sort_by("id")
+        basis = np.linalg.svd(np.stack(product["vector"].to_numpy()), full_matrices=False).U
+    return documents.mapInArrow(_multiplier(weights, basis[:, :dimensions], back_to_terms=False), schema)
+
+
+def _multiplier(weights: np.ndarray, basis: np.ndarray, back_to_terms: bool) -> Callable:
+    """A task that gives X·basis, a row per document, or Xᵀ·X·basis, a row per term, for its documents X.
+
+    It refers to nothing else in this package, so executors need only NumPy and Arrow.
+    """
+
+    def as_batch(ids: np.ndarray | pa.Array, matrix: np.ndarray) -> pa.RecordBatch:
+        offsets = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
+        return pa.record_batch({"id": ids, "vector": pa.ListArray.from_arrays(offsets, matrix.ravel())})
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_term = np.zeros_like(basis)
+        for batch in batches:
+            terms = batch["terms"].flatten().to_numpy()
+            rows = np.repeat(np.arange(len(batch)), batch["terms"].value_lengths().to_numpy())
+            values = weights[terms] / np.sqrt(np.bincount(rows, weights[terms] ** 2))[rows]
+            along = [np.bincount(rows, values * direction[terms], len(batch)) for direction in basis.T]
+            if back_to_terms:
+                by_term += np.column_stack([np.bincount(terms, values * part[rows], len(weights)) for part in along])
+            else:
+                yield as_batch(batch["id"], np.column_stack(along))
+        if back_to_terms:
+            yield as_batch(np.arange(len(weights)), by_term)
+
+    return multiply

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.text import words
 from gleanery.operators.joins import skew_join
-from gleanery.storage.scratch import stage_measuring
+from gleanery.storage.scratch import stage
 
 
 def find_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -16,15 +16,13 @@ def find_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     with the number of phrases. The phrases are staged, so Spark broadcasts them only if they are small.
     """
     spelled = phrases.select("phrase", words("phrase").alias("words")).where(F.size("words") > 0)
-    wanted, measured = stage_measuring(
-        spelled.select("phrase", F.array_join("words", " ").alias("run"), F.size("words").alias("length")),
-        lengths=F.collect_set("length"),
-    )
+    wanted = stage(spelled.select("phrase", F.array_join("words", " ").alias("run"), F.size("words").alias("length")))
+    lengths = wanted.agg(F.collect_set("length")).first()[0]
     others = [name for name in texts.columns if name != "text"]
     last_start = F.size("words") - F.col("length") + 1
     runs = (
         texts.select(*others, words("text").alias("words"))
-        .withColumn("length", F.explode(F.lit(sorted(measured["lengths"])).cast("array<int>")))
+        .withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
         .withColumn("start", F.explode(F.when(last_start >= 1, F.sequence(F.lit(1), last_start))))
         .select(*others, F.array_join(F.slice("words", F.col("start"), F.col("length")), " ").alias("run"))
     )

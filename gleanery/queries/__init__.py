@@ -6,3 +6,14 @@ Those that depend on the installation also take its ``settings``.
 
 Each ``*_sql`` module states the results of its neighbour in plain DuckDB SQL, and the tests compare the two.
 """
+
+from inspect import getmembers, isfunction
+
+from gleanery.queries import catalog, downloads, feed, harvest, models, reports, search, streams
+
+QUERIES = {
+    name: function
+    for module in (harvest, search, feed, downloads, catalog, reports, streams, models)
+    for name, function in getmembers(module, isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}

@@ -9,7 +9,7 @@ from gleanery.functions.text import folded
 from gleanery.operators.components import connected_components
 from gleanery.operators.cooccurrence import partner_counts
 from gleanery.operators.joins import skew_join
-from gleanery.storage.scratch import stage, stage_measuring
+from gleanery.storage.scratch import stage
 from gleanery.vocabulary import SUCCEEDED
 
 _STEPS_PER_STAGE = 2
@@ -59,11 +59,11 @@ def centrality(persons: DataFrame, steps: int = 20, damping: float = 0.85) -> Da
     graph would be quadratic in the size of a team.
     """
     works = stage(authorships(persons))
-    authors, measured = stage_measuring(works.groupBy("author").agg(F.count("*").alias("projects")), all=F.count("*"))
+    authors = stage(works.groupBy("author").agg(F.count("*").alias("projects")))
     teams = works.groupBy("project_id").agg(F.count("*").alias("team"))
     edges = stage(skew_join(skew_join(works, authors, ["author"]), teams, ["project_id"]))
 
-    even_share = 1 / max(measured["all"], 1)
+    even_share = 1 / max(authors.count(), 1)
     pot = F.sum(F.col("score") / F.col("projects")).alias("pot")
     new_score = ((1 - damping) * even_share + damping * F.sum(F.col("pot") / F.col("team"))).alias("score")
     scores = authors.select("author", F.lit(even_share).alias("score"))
