@@ -17,7 +17,7 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     when Spark finds it below its size threshold.
     """
     types = dict(left.dtypes)
-    key_hash = F.xxhash64(*(F.col(key).cast(types[key]) for key in keys))
+    key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))
     left, right = (side.withColumn("_key_hash", key_hash) for side in (left, right))
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 

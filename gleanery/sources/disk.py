@@ -1,26 +1,59 @@
-"""The download folder as a table."""
+"""The download folder as a table.
 
+Spark's ``binaryFile`` source doesn't suit: it loads every file whole, and it skips empty files and names
+that start with '_' or '.', which safe names often do. Here the tasks list the folders and fetch just
+the leading bytes, through Arrow's file systems.
+"""
+
+import os
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.operators.joins import union_all
 from gleanery.settings import DEFAULTS, Settings
-from gleanery.storage.folders import Folder
+from gleanery.storage.scratch import stage
 
 KEPT_BYTES = 640
 
+_ENTRY = "path string, modified_at timestamp, length bigint"
+
 
 def scan_download_folder(spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The files below ``path`` with the columns of ``landed_files``, their paths starting at the root folder.
 
-    Spark loads a binary file whole, so files above the size limit are listed but not opened and get
-    empty content. It skips empty files and names that start with '_' or '.', which therefore count as
-    not landed.
+    ``path`` is a url such as ``s3://...`` or ``hdfs://...``, or a folder that every executor has mounted.
     """
-    file_system, location = Folder(spark, path).locate()
-    prefix_length = len(file_system.makeQualified(location).toString())
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    relative = F.concat(F.lit(settings.downloads.root_folder), F.substr("path", F.lit(prefix_length + 1)))
-    listing = relative.alias("path"), F.col("modificationTime").alias("modified_at"), "length"
-    within_limit = F.col("length") <= settings.downloads.max_bytes
-    opened = files.where(within_limit).select(*listing, F.substring("content", 1, KEPT_BYTES).alias("content"))
-    return opened.unionByName(files.where(~within_limit).select(*listing, F.lit(b"").alias("content")))
+    file_system, root = FileSystem.from_uri(path.rstrip("/") if "://" in path else os.path.abspath(path))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for folder in (folder for batch in batches for folder in batch["path"].to_pylist()):
+            found = file_system.get_file_info(FileSelector(folder))
+            yield pa.record_batch(
+                {
+                    "path": pa.array([entry.path for entry in found], pa.string()),
+                    "modified_at": pa.array([entry.mtime for entry in found], pa.timestamp("us", "UTC")),
+                    "length": pa.array([entry.size for entry in found], pa.int64()),
+                    "is_folder": pa.array([entry.type == FileType.Directory for entry in found], pa.bool_()),
+                }
+            )
+
+    def leading_bytes(file_path: str) -> bytes:
+        with file_system.open_input_file(file_path) as file:
+            return file.read(KEPT_BYTES)
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("content", pa.array(map(leading_bytes, batch["path"].to_pylist()), pa.binary()))
+
+    levels, folders = [], spark.range(1).select(F.lit(root).alias("path"))
+    while not folders.isEmpty():
+        levels.append(stage(folders.repartition(tasks).mapInArrow(list_folders, f"{_ENTRY}, is_folder boolean")))
+        folders = levels[-1].where("is_folder").select("path")
+    files = union_all(levels).where("length IS NOT NULL").drop("is_folder").repartition(tasks)
+    from_root = F.concat(F.lit(settings.downloads.root_folder), F.substr("path", F.lit(len(root) + 1)))
+    return files.mapInArrow(read_files, f"{_ENTRY}, content binary").withColumn("path", from_root)

@@ -1,13 +1,16 @@
 """The Spark session and the table folders that the tests share."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gleanery.catalog.archive import Archive
 from gleanery.schemas import ALL_TABLES
 from gleanery.session import build_session
+from gleanery.storage.tables import StoredTable
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
@@ -55,3 +58,24 @@ def tables_dir(tmp_path_factory):
 @pytest.fixture
 def archive(spark, tmp_path):
     return Archive(spark, str(tmp_path / "archive"))
+
+
+@pytest.fixture
+def stop_at_write(monkeypatch):
+    """A context in which a job is stopped in the middle of its write to the table with the given folder."""
+
+    @contextmanager
+    def stopping(table: StoredTable):
+        save = DataFrameWriter.save
+
+        def save_without_finishing(writer, path, *arguments, **options):
+            save(writer, path, *arguments, **options)
+            if Path(path).parent == Path(table.folder.path):
+                (Path(path) / "_SUCCESS").unlink()
+                raise OSError("stopped for the test")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+            patch.setattr(DataFrameWriter, "save", save_without_finishing)
+            yield
+
+    return stopping

@@ -2,30 +2,12 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
-from importlib import import_module
-from importlib.util import find_spec
 
 import pytest
 
 from gleanery.queries import QUERIES
-from tests.brute_force import BruteForce
-from tests.support import assert_same_rows, rows_of, sql_rows
-
-brute_force = cache(BruteForce)
-
-
-def statement_of(name: str) -> str | None:
-    module = f"{QUERIES[name].__module__}_sql"
-    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
-
-
-def expected_rows(name: str, data_dir: str) -> list[dict]:
-    statement = statement_of(name)
-    return sql_rows(data_dir, statement) if statement else getattr(brute_force(data_dir), name)()
-
-
-EXACT_QUERIES = [name for name in QUERIES if statement_of(name) or hasattr(BruteForce, name)]
+from tests.expected import EXACT_QUERIES, expected_rows
+from tests.support import assert_same_rows, rows_of
 
 
 def pytest_generate_tests(metafunc):
