@@ -37,7 +37,7 @@ def _project_values(harvested_at: datetime, settings: Settings) -> list[Column |
         "version": F.lit(""),
         "doi": or_null("doi"),
         "upload_date": F.col("publication_date"),
-        "download_date": F.lit(f"{harvested_at.astimezone(UTC):%Y-%m-%d %H:%M:%S}"),
+        "download_date": F.lit(f"{harvested_at:%Y-%m-%d %H:%M:%S}"),
         "download_repository_folder": F.lower("source"),
         "download_project_folder": first_filled("study_number", F.substring_index("doi", "/", -1)),
         "download_version_folder": F.lit(""),
@@ -60,13 +60,11 @@ def _child_values(table: Table) -> Column:
     raise ValueError(f"{table.name} is no child table")
 
 
-def catalog_entries(
-    records: DataFrame, tables: Sequence[Table], harvested_at: datetime | None = None, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """The united records as entries that hold what the given catalogue tables need."""
-    project = _project_values(harvested_at or datetime.now(UTC), settings) if PROJECTS in tables else []
+def entry_columns(tables: Sequence[Table], settings: Settings = DEFAULTS) -> list[Column | str]:
+    """The columns that turn a united record, harvested now, into an entry for the given catalogue tables."""
+    project = _project_values(datetime.now(UTC), settings) if PROJECTS in tables else []
     children = (_child_values(table).alias(table.name) for table in tables if table != PROJECTS)
-    return records.select(*DISCOVERY_ORDER, "source", "access_class", *project, *children)
+    return [*DISCOVERY_ORDER, "source", "access_class", *project, *children]
 
 
 def counter_of(table: Table) -> str:
@@ -82,7 +80,7 @@ def row_counts(tables: Sequence[Table]) -> dict[str, Column]:
 
 def numbered_entries(records: DataFrame, tables: Sequence[Table], settings: Settings = DEFAULTS) -> DataFrame:
     """The records' entries, numbered in order of discovery."""
-    return running_counts(catalog_entries(records, tables, settings=settings), DISCOVERY_ORDER, **row_counts(tables))
+    return running_counts(records, DISCOVERY_ORDER, entry_columns(tables, settings), **row_counts(tables))
 
 
 def project_rows(numbered: DataFrame, after_id: int = 0) -> DataFrame:

@@ -6,29 +6,32 @@ Null content counts as empty. File endings are case-sensitive.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A body is a web page if its first SNIFFED_BYTES hold one of these marks, in any ASCII case.
+# A body is a web page if its first SNIFFED_BYTES hold '<html' or '<!doctype' in any ASCII case.
 SNIFFED_BYTES = 500
-HTML_MARKS = "<html|<!doctype"
+HTML_MARK = "<(?i:html|!doctype)"
 
 
-def _leading_text(content: Column | str, size: int) -> Column:
-    """Latin-1 maps each byte to one character, so this works on bytes that are no valid text."""
-    return F.coalesce(F.decode(F.substring(content, 1, size), "ISO-8859-1"), F.lit(""))
+def _starts_with(content: Column | str, signature: bytes) -> Column:
+    return F.substring(content, 1, len(signature)).eqNullSafe(F.lit(signature))
 
 
 def has_html_marks(content: Column | str) -> Column:
-    """Whether the leading bytes hold the start of an HTML document."""
-    return _leading_text(content, SNIFFED_BYTES).rlike(f"(?i){HTML_MARKS}")
+    """Whether the leading bytes hold the start of an HTML document.
+
+    The cast keeps the bytes as they are, valid text or not. Looking for '<' first spares most files the pattern.
+    """
+    leading = F.substring(content, 1, SNIFFED_BYTES).cast("string")
+    return F.coalesce(leading.contains("<") & leading.rlike(HTML_MARK), F.lit(False))
 
 
 def is_bad_xml(content: Column | str, file_name: Column) -> Column:
     """Whether an .xml file starts with anything but '<', be it a space or a byte-order mark."""
-    return file_name.endswith(".xml") & (_leading_text(content, 1) != "<")
+    return file_name.endswith(".xml") & ~_starts_with(content, b"<")
 
 
 def is_bad_zip(content: Column | str, file_name: Column) -> Column:
     """Whether a .zip file lacks the archive signature."""
-    return file_name.endswith(".zip") & (_leading_text(content, 2) != "PK")
+    return file_name.endswith(".zip") & ~_starts_with(content, b"PK")
 
 
 def is_web_page(content: Column | str, file_name: Column) -> Column:

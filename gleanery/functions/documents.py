@@ -1,16 +1,19 @@
 """Strict reading of JSON and XML bodies.
 
 Spark's parsers stop at the end of the first value or root element and ignore what follows. A body
-with an error page stuck to its end is damaged, though, so both readers here reject it.
+with an error page stuck to its end is damaged, though, so both readers here reject it: JSON is
+parsed inside brackets that such a tail breaks, and XML must end with its root element.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gleanery.functions.text import or_empty
-
-BODY = "$[0].body"
-
+_JSON_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+}
 _XML_OPTIONS = {
     "mode": "PERMISSIVE",
     "ignoreNamespace": "true",
@@ -21,29 +24,33 @@ _XML_FILLER = r"(?:\s++|<!--.*?-->|<\?.*?\?>)"
 _XML_PROLOG = rf"(?s)\A\ufeff?{_XML_FILLER}*+(?:<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*)?>{_XML_FILLER}*+)?"
 
 
-def json_document(body: Column | str) -> Column:
-    """A variant that holds the body at the path ``BODY``; null unless it is exactly one well-formed JSON value."""
-    return F.try_parse_json(F.concat(F.lit('[{"body":'), body, F.lit("}]")))
-
+def json_document(body: Column | str, fields: str) -> Column:
+    """A struct whose ``root`` holds the DDL ``fields`` of the body; null unless it is one well-formed JSON value.
 
-def is_json_object(value: Column, path: str = "$") -> Column:
-    """Whether there is an object at the path. Never null."""
-    return F.try_variant_get(value, path, "struct<>").isNotNull()
+    A value of another shape than declared, the root included, is null and spoils nothing around it.
+    ``from_json`` is fast but can't tell such a body from a malformed one, so the few bodies that don't
+    fit are read again as a variant.
+    """
+    enclosed = F.concat(F.lit('{"only":[{"root":'), body, F.lit("}]}"))
+    shape = f"struct<root: struct<{fields}>>"
+    declared = F.from_json(enclosed, f"`only` array<{shape}>, misfit string", _JSON_OPTIONS)
+    lenient = F.try_variant_get(F.try_parse_json(enclosed), "$.only[0]", shape)
 
+    def fitting_or_lenient(parsed: Column) -> Column:
+        return F.when(parsed["misfit"].isNull(), F.get(parsed["only"], 0)).otherwise(lenient)
 
-def json_embedded(document: Column, relation: str) -> Column:
-    """The elements of the array that a ``json_document`` embeds as ``relation``; none if there is no such array."""
-    return F.coalesce(F.try_variant_get(document, f'{BODY}._embedded["{relation}"]', "array<variant>"), F.array())
+    # Going through an array of one element names the parsed value, which is then computed only once.
+    return F.get(F.transform(F.array(declared), fitting_or_lenient), 0)
 
 
-def json_text(value: Column, path: str) -> Column:
-    """The text at the path; '' if it is missing or null."""
-    return or_empty(F.try_variant_get(value, path, "string"))
+def json_links(*relations: str) -> str:
+    """The DDL of a ``_links`` field with an href for each of the relations."""
+    return "_links: struct<" + ", ".join(f"`{relation}`: struct<href: string>" for relation in relations) + ">"
 
 
-def json_link(value: Column, relation: str, owner: str = "$") -> Column:
-    """The href of the link named ``relation`` of the object at ``owner``; '' without one."""
-    return json_text(value, f'{owner}._links["{relation}"].href')
+def href(owner: Column, relation: str) -> Column:
+    """The href of one of the owner's ``json_links``."""
+    return owner["_links"][relation]["href"]
 
 
 def xml_document(body: Column, fields: str) -> Column:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from gleanery.functions.text import first_filled, or_null
 from gleanery.settings import DEFAULTS, Settings
 
-# Characters that may not stand in a saved name, and the lengths to which names are cut.
-UNSAFE_CHARACTER = r"[^A-Za-z0-9 ._()-]"
+# A saved name holds only ASCII letters, digits, spaces and ._-() and is cut to these lengths.
+UNSAFE_CHARACTER = r"[^\w .()-]"
 MAX_STEM_LENGTH = 95
 MAX_BARE_NAME_LENGTH = 100
 

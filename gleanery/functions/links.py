@@ -8,8 +8,8 @@ SIGN_IN_PATTERN = "login|signin|auth"
 
 
 def absolute(href: Column, prefix: str) -> Column:
-    """The href, with the prefix put before it unless it is empty or starts with 'http'."""
-    return F.when(href.startswith("http") | (href == ""), href).otherwise(F.concat(F.lit(prefix), href))
+    """The href, with the prefix put before it unless it starts with 'http'. An empty href gives null."""
+    return F.when(href.startswith("http"), href).when(href != "", F.concat(F.lit(prefix), href))
 
 
 def without_resolver(identifier: Column, doi_host: str) -> Column:

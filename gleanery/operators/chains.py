@@ -58,8 +58,11 @@ def _walk_while_any_ends(walks: DataFrame, unfinished: int) -> tuple[DataFrame,
 
 
 def _lengthened(walks: DataFrame) -> DataFrame:
-    """The walks, each unfinished one extended by the stretches that follow it."""
-    stretches = walks.select(F.col("node").alias("next"), F.struct(*walks.columns[1:]).alias("ahead"))
+    """The walks, each unfinished one extended by the stretches that follow it.
+
+    A walk that ends midway looks up its own node from then on, so that ended walks don't pile up on a null key.
+    """
+    stretches = walks.select(F.col("node").alias("key"), F.struct("*").alias("found"))
     extended = walks.where("next IS NOT NULL")
     appended = [
         "node",
@@ -71,7 +74,8 @@ def _lengthened(walks: DataFrame) -> DataFrame:
         "least(ahead.lowest, lowest) AS lowest",
     ]
     for _ in range(_STRETCHES_PER_PASS - 1):
-        extended = skew_join(extended, stretches, ["next"], "left").selectExpr(*appended)
+        looked_up = skew_join(extended.selectExpr("*", "coalesce(next, node) AS key"), stretches, ["key"], "left")
+        extended = looked_up.selectExpr("*", "if(next IS NULL, NULL, found) AS ahead").selectExpr(*appended)
     return extended.unionByName(walks.where("next IS NULL"))
 
 

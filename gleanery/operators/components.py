@@ -1,11 +1,16 @@
 """Connected components by randomised contraction.
 
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In each pass
-every node takes the name of its neighbour with the lowest hash, itself included, and edges within
-one name disappear. The graph shrinks by a constant factor per pass whatever its shape, so long
-chains need a logarithmic number of passes and hubs are only ever aggregated.
+every node takes the name of the node with the lowest hash that it can see, and edges within one name
+disappear. Seeing just its neighbours would already shrink any graph by a constant factor per pass. Here
+a node sees all that the edges in the same task connect it to, which saves most passes. Edges are never
+grouped by node, so a hub is no burden on any one task.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,11 +26,10 @@ def connected_components(nodes: DataFrame, ties: DataFrame) -> DataFrame:
     ``size`` (its number of nodes).
     """
     hubs = ties.groupBy("tie").agg(F.min("node").alias("other"), F.max("node").alias("highest"))
-    spokes = skew_join(ties, hubs.where("other < highest"), ["tie"])
+    edges = _staged_edges(skew_join(ties, hubs.where("other < highest"), ["tie"]))
     renamings = []
-    edges = _staged_edges(spokes)
     while not edges.isEmpty():
-        renamings.append(stage(_lowest_neighbours(edges, seed=len(renamings))))
+        renamings.append(stage(_new_names(edges, seed=len(renamings))))
         edges = _staged_edges(_renamed(_renamed(edges, "node", renamings[-1]), "other", renamings[-1]))
 
     named = nodes.select("node", F.col("node").alias("name"))
@@ -44,15 +48,36 @@ def _staged_edges(pairs: DataFrame) -> DataFrame:
     return stage(ordered.where("node != other").distinct())
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+def _new_names(edges: DataFrame, seed: int, edges_at_once: int = 2_000_000) -> DataFrame:
     """For each node with an edge, the ``name`` that it takes in this pass."""
-    lower_end = F.when(F.xxhash64(F.lit(seed), "node") < F.xxhash64(F.lit(seed), "other"), F.col("node"))
-    offers = edges.select(lower_end.otherwise(F.col("other")).alias("name"), F.array("node", "other").alias("ends"))
-    return (
-        offers.select("name", F.explode("ends").alias("node"))
-        .groupBy("node")
-        .agg(F.min_by("name", F.xxhash64(F.lit(seed), "name")).alias("name"))
-    )
+
+    def offers_for(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        """Each node with the lowest-hashed node that these edges connect it to, by vectorised union-find."""
+        table = pa.Table.from_batches(batches)
+        nodes, first, ends = np.unique([table["node"], table["other"]], return_index=True, return_inverse=True)
+        by_hash = np.argsort(np.concatenate([table["node_hash"], table["other_hash"]])[first])
+        ends, roots = np.argsort(by_hash)[ends].reshape(2, -1), np.arange(len(nodes))
+        while ends.size:
+            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+            ends = roots[ends]
+            ends = ends[:, ends[0] != ends[1]]
+        return pa.record_batch({"node": nodes[by_hash], "name": nodes[by_hash[roots]]})
+
+    def offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= edges_at_once:
+                yield offers_for(held)
+                held = []
+        if held:
+            yield offers_for(held)
+
+    hashed = edges.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in ("node", "other")})
+    lowest_offer = F.min_by("name", F.xxhash64(F.lit(seed), "name")).alias("name")
+    return hashed.mapInArrow(offers, "node bigint, name bigint").groupBy("node").agg(lowest_offer)
 
 
 def _renamed(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:

@@ -13,13 +13,13 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     Spark splits a skewed join only if both sides come straight from a shuffle and nothing downstream
     relies on the join's partitioning. Joining rows to an aggregate of themselves meets neither
     condition, and the hot key silently lands in one task. The key's hash as a further join column
-    changes no result but rules out any reuse of a partitioning. A small side is still broadcast
-    when Spark finds it below its size threshold.
+    changes no result but rules out any reuse of a partitioning. It also sorts faster than urls and
+    paths, which all begin alike. A small side is still broadcast when Spark finds it below its size threshold.
     """
     types = dict(left.dtypes)
     key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))
     left, right = (side.withColumn("_key_hash", key_hash) for side in (left, right))
-    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -15,10 +15,15 @@ from pyspark.sql import functions as F
 from gleanery.storage.scratch import stage
 
 
-def count_within_ranges(rows: DataFrame, order: Sequence[Column | str], sizes: Mapping[str, Column]) -> DataFrame:
-    """Add a running sum of each of ``sizes``, restarting in every range. Store the result before reading it."""
+def count_within_ranges(
+    rows: DataFrame, order: Sequence[Column | str], sizes: Mapping[str, Column], columns: Sequence[Column | str] = ("*",)
+) -> DataFrame:
+    """The ``columns`` with a running sum of each of ``sizes`` that restarts in every range. Store it before use.
+
+    Sampling the rows computes them a second time, so costly ``columns`` are best derived here, after it.
+    """
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranged = rows.repartitionByRange(*order).select(*columns, F.spark_partition_id().alias("_range"))
     return ranged.withColumns({name: F.sum(size).over(so_far) for name, size in sizes.items()})
 
 
@@ -35,10 +40,12 @@ def count_across_ranges(stored: DataFrame, names: Sequence[str]) -> DataFrame:
     return stored.withColumns({name: F.col(name) + before_range(name) for name in names}).drop("_range")
 
 
-def running_counts(rows: DataFrame, order: Sequence[Column | str], **sizes: Column) -> DataFrame:
-    """Add the running sum of each of ``sizes`` over all rows, the row's own included.
+def running_counts(
+    rows: DataFrame, order: Sequence[Column | str], columns: Sequence[Column | str] = ("*",), **sizes: Column
+) -> DataFrame:
+    """The ``columns`` with the running sum of each of ``sizes`` over all rows, the row's own included.
 
     ``order`` must identify a row. A size of 1 numbers the rows from 1; the size of an array gives the
     number of the array's last element among all elements.
     """
-    return count_across_ranges(stage(count_within_ranges(rows, order, sizes)), list(sizes))
+    return count_across_ranges(stage(count_within_ranges(rows, order, sizes, columns)), list(sizes))

@@ -25,9 +25,13 @@ def _pick(
     order: Sequence[Column | str],
     aggregates: dict[str, Column],
 ) -> DataFrame:
-    """Picks the row as one struct, so that all readers of the result in one query share the same shuffle."""
+    """Picks the row as one struct, so that all readers of the result in one query share the same shuffle.
+
+    Spark sorts to aggregate a struct. Texts such as urls and DOIs all begin alike, so their hash leads the sort.
+    """
     row = F.struct(*(name for name in rows.columns if name not in keys))
-    picked = rows.groupBy(*keys).agg(
+    lead = [F.xxhash64(*keys)] if dict(rows.dtypes)[keys[0]] == "string" else []
+    picked = rows.groupBy(*lead, *keys).agg(
         choose(row, F.struct(*order)).alias("_row"), *(column.alias(name) for name, column in aggregates.items())
     )
     return picked.select(*keys, "_row.*", *aggregates)

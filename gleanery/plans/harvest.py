@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.catalog.archive import Archive
-from gleanery.catalog.rows import DISCOVERY_ORDER, catalog_entries, child_rows, counter_of, project_rows, row_counts
+from gleanery.catalog.rows import DISCOVERY_ORDER, child_rows, counter_of, entry_columns, project_rows, row_counts
 from gleanery.concurrency import for_each, together
 from gleanery.downloads.settlement import settle_new_files
 from gleanery.operators.numbering import count_across_ranges, count_within_ranges
@@ -111,8 +111,8 @@ class Harvest:
         spark = self.archive.spark
         with scratch_scope():
             found = together(spark, *(partial(source.harvest, self.landed, self.settings) for source in self.sources))
-            entries = catalog_entries(unite([part.records for part in found]), CATALOG_TABLES, settings=self.settings)
-            writes = [(self._entries, count_within_ranges(entries, DISCOVERY_ORDER, row_counts(CATALOG_TABLES)))]
+            records, columns = unite([part.records for part in found]), entry_columns(CATALOG_TABLES, self.settings)
+            writes = [(self._entries, count_within_ranges(records, DISCOVERY_ORDER, row_counts(CATALOG_TABLES), columns))]
             writes += [(self.archive.quarantine(name), rows) for part in found for name, rows in part.rejects.items()]
             together(spark, *(partial(table.append, rows, self._label) for table, rows in writes))
         self._progress.publish_text("staged", "")

@@ -9,11 +9,10 @@ from gleanery.functions.text import folded
 from gleanery.operators.components import connected_components
 from gleanery.operators.cooccurrence import partner_counts
 from gleanery.operators.joins import skew_join
+from gleanery.operators.ranking import rank_items
 from gleanery.storage.scratch import stage
 from gleanery.vocabulary import SUCCEEDED
 
-_STEPS_PER_STAGE = 2
-
 
 def authorships(persons: DataFrame) -> DataFrame:
     """The distinct pairs of ``project_id`` and ``author``, an author being a stripped, lower-cased name."""
@@ -53,23 +52,5 @@ def communities(persons: DataFrame) -> DataFrame:
 
 
 def centrality(persons: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
-    """PageRank of the authors, with scores flowing from authors to their projects and back.
-
-    Going through the projects keeps each step linear in the number of authorships, where an author-to-author
-    graph would be quadratic in the size of a team.
-    """
-    works = stage(authorships(persons))
-    authors = stage(works.groupBy("author").agg(F.count("*").alias("projects")))
-    teams = works.groupBy("project_id").agg(F.count("*").alias("team"))
-    edges = stage(skew_join(skew_join(works, authors, ["author"]), teams, ["project_id"]))
-
-    even_share = 1 / max(authors.count(), 1)
-    pot = F.sum(F.col("score") / F.col("projects")).alias("pot")
-    new_score = ((1 - damping) * even_share + damping * F.sum(F.col("pot") / F.col("team"))).alias("score")
-    scores = authors.select("author", F.lit(even_share).alias("score"))
-    for step in range(1, steps + 1):
-        pots = skew_join(edges, scores, ["author"]).groupBy("project_id").agg(pot)
-        scores = skew_join(edges, pots, ["project_id"]).groupBy("author").agg(new_score)
-        if step % _STEPS_PER_STAGE == 0:
-            scores = stage(scores)
-    return authors.join(scores, "author")
+    """Each author's number of projects and PageRank score, with scores flowing through shared projects."""
+    return rank_items(authorships(persons).toDF("group", "item"), steps, damping).toDF("author", "projects", "score")

@@ -75,9 +75,12 @@ def files_too_large(attempts: DataFrame, settings: Settings = DEFAULTS) -> DataF
     file = ("source", "project_folder", "file_name")
     declared = F.when(declared_too_large(settings), integer("content_length")).alias("declared_bytes")
     oversize = F.when(F.col("verdict") == FAILED_LARGE, F.struct(*file, declared, "bytes_read")).alias("oversize")
-    decisive = with_verdict(attempts, settings).where(is_decisive(settings)).select(*FETCH_LOG.key, oversize)
+    deciding = F.when(is_decisive(settings), F.col("attempt")).alias("deciding")
     return (
-        first_per_key(decisive, ["download_id"], ["attempt"])
+        with_verdict(attempts, settings)
+        .select("download_id", deciding, oversize)
+        .groupBy("download_id")
+        .agg(F.min_by("oversize", "deciding").alias("oversize"))
         .where("oversize IS NOT NULL")
         .select("download_id", "oversize.*")
         .groupBy(*file)

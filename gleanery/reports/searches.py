@@ -1,5 +1,8 @@
 """Which search terms are worth running."""
 
+from itertools import accumulate
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,12 +59,12 @@ def covering_terms(pages: DataFrame, max_terms: int = 26, settings: Settings = D
     """A short list of terms, chosen greedily, that together find the most openly licensed datasets."""
     answers = search.only_open_hits(search.search_answers(pages, ["identifier", "license"]), settings)
     finds = stage(_finds(answers).toDF("group", "item"))
-    picks, covered = [], 0
-    for number, (term, gained) in enumerate(greedy_cover(finds, max_terms), 1):
-        covered += gained
-        picks.append((number, term, gained, covered))
-    chosen = pages.sparkSession.createDataFrame(picks, "pick int, term string, gained bigint, covered bigint")
-    return chosen.withColumn("covered_share", F.col("covered") / finds.agg(F.count_distinct("item")).scalar())
+    picks = greedy_cover(finds, max_terms)
+    terms, gains = [term for term, _ in picks], [gain for _, gain in picks]
+    chosen = {"pick": range(1, len(picks) + 1), "term": terms, "gained": gains, "covered": list(accumulate(gains))}
+    return pages.sparkSession.createDataFrame(
+        pa.table(chosen), "pick int, term string, gained bigint, covered bigint"
+    ).withColumn("covered_share", F.col("covered") / finds.agg(F.count_distinct("item")).scalar())
 
 
 def matching_terms(terms: DataFrame, projects: DataFrame, keywords: DataFrame) -> DataFrame:

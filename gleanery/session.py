@@ -12,8 +12,12 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A JSON object that repeats a key is well-formed; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Recording the Python call site of every column expression makes plans several times slower to build.
+    # The jobs run many short stages. These options cut the fixed cost of planning and compiling each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

@@ -30,14 +30,18 @@ RECORD_FIELDS: dict[str, tuple[str, Callable[[Column], Column]]] = {
     "authors": ("creator", lambda values: F.array_join(values, "; ")),
     "keywords": ("subject", lambda values: F.array_join(values, "; ")),
     "language": ("language", lambda values: F.array_join(values, "; ")),
-    "publication_date": ("date", lambda values: F.get(values, 0)),
+    "publication_date": ("date", lambda values: or_empty(F.get(values, 0))),
     "license": ("rights", lambda values: first_filled(F.array_join(values, " | "), F.lit("Unknown"))),
 }
 
+# A further field on request: the header's identifier and the rights values as JSON, since licences get overridden.
+RAW_FIELD = "raw_metadata"
+
 
 def _page_schema(fields: Sequence[str]) -> str:
     """Every element is declared as an array, because Spark would keep the last of repeated single ones."""
-    tags = ", ".join(f"{tag}: array<string>" for tag in ("identifier", *(RECORD_FIELDS[name][0] for name in fields)))
+    needed = ("rights" if name == RAW_FIELD else RECORD_FIELDS[name][0] for name in fields)
+    tags = ", ".join(f"{tag}: array<string>" for tag in dict.fromkeys(["identifier", *needed]))
     return f"""
         error array<struct<_code: string>>,
         ListRecords array<struct<
@@ -49,24 +53,41 @@ def _page_schema(fields: Sequence[str]) -> str:
         >>"""
 
 
-def _entry(record: Column, index: Column) -> Column:
-    header = F.get(record["header"], 0)
-    dublin_core = F.get(F.get(record["metadata"], 0)["dc"], 0)
-    deleted = header["_status"].eqNullSafe("deleted")
-    return F.struct(
-        (index + 1).alias("position"),
-        deleted.alias("is_deleted"),
-        (header.isNotNull() & dublin_core.isNotNull() & ~deleted).alias("is_usable"),
-        or_empty(stripped(F.get(header["identifier"], 0))).alias("header_id"),
-        or_empty(stripped(F.get(header["datestamp"], 0))).alias("datestamp"),
-        dublin_core.alias("dc"),
-    )
+def _entries(records: Column, fields: Sequence[str]) -> Column:
+    """The record elements, each with its place, its header's values, its identifiers and the named fields."""
+
+    def unwrapped(record: Column) -> Column:
+        dublin_core = F.get(F.get(record["metadata"], 0)["dc"], 0)
+        return F.struct(F.get(record["header"], 0).alias("header"), dublin_core.alias("dc"))
+
+    def entry(record: Column, index: Column) -> Column:
+        header, dublin_core = record["header"], record["dc"]
+        is_deleted = header["_status"].eqNullSafe("deleted")
+
+        def values_of(tag: str) -> Column:
+            return F.coalesce(filled_values(dublin_core[tag]), F.array())
+
+        values = {
+            "position": index + 1,
+            "is_deleted": is_deleted,
+            "is_usable": header.isNotNull() & dublin_core.isNotNull() & ~is_deleted,
+            "header_id": or_empty(stripped(F.get(header["identifier"], 0))),
+            "datestamp": or_empty(stripped(F.get(header["datestamp"], 0))),
+            "identifiers": values_of("identifier"),
+        }
+        values |= {name: combine(values_of(tag)) for name, (tag, combine) in RECORD_FIELDS.items() if name in fields}
+        if RAW_FIELD in fields:
+            raw = F.struct(values["header_id"].alias("identifier"), values_of("rights").alias("rights"))
+            values[RAW_FIELD] = F.to_json(raw)
+        return F.struct(*(value.alias(name) for name, value in values.items()))
+
+    return F.coalesce(F.transform(F.transform(records, unwrapped), entry), F.array())
 
 
 def parse_feed_pages(pages: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     """Each landed try with its ``state``, resumption ``token``, record counts and array of ``entries``.
 
-    The entries hold the identifiers and what the named ``RECORD_FIELDS`` need. A bad page never fails the job.
+    Only the tags that the named fields need are parsed. A bad page never fails the job.
     """
     document, is_ok = F.col("document"), F.col("state") == OK
     state = (
@@ -81,12 +102,7 @@ def parse_feed_pages(pages: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
         spread_for_parsing(pages)
         .withColumn("document", xml_document(successful_body(), _page_schema(fields)))
         .withColumn("state", state)
-        .withColumns(
-            {
-                "entries": F.coalesce(F.transform(listed["record"], _entry), F.array()),
-                "resumption": F.get(listed["resumptionToken"], 0),
-            }
-        )
+        .withColumns({"entries": _entries(listed["record"], fields), "resumption": F.get(listed["resumptionToken"], 0)})
         .select(
             "feed_id",
             "page",
@@ -128,27 +144,14 @@ def feed_progress(answers: DataFrame) -> DataFrame:
     return counted.select("feed_id", "page", "usable", "running_total", ending.alias("ending"))
 
 
-def entries_of(parsed: DataFrame, fields: Sequence[str], settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per record element, deleted and incomplete ones included, with the named fields and its addresses."""
-    values = {
-        name: or_empty(combine(filled_values(F.col(f"dc.{tag}"))))
-        for name, (tag, combine) in RECORD_FIELDS.items()
-        if name in fields
-    }
-    identifiers = F.coalesce(filled_values(F.col("dc.identifier")), F.array())
-    entries = parsed.select("feed_id", "page", "attempt", "set_spec", F.inline("entries"))
-    return _with_addresses(entries.withColumns({**values, "identifiers": identifiers}), settings)
+def entries_of(parsed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """One row per record element, deleted and incomplete ones included, with its addresses."""
+    return _with_addresses(parsed.select("feed_id", "page", "attempt", "set_spec", F.inline("entries")), settings)
 
 
-def records_of(parsed: DataFrame, fields: Sequence[str], settings: Settings = DEFAULTS) -> DataFrame:
+def records_of(parsed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The entries that have a header, have Dublin Core metadata and aren't deleted."""
-    return entries_of(parsed, fields, settings).where("is_usable")
-
-
-def raw_metadata() -> Column:
-    """A record's header identifier and rights values as JSON, kept because its licence may be overridden."""
-    rights = F.coalesce(filled_values(F.col("dc.rights")), F.array())
-    return F.to_json(F.struct(F.col("header_id").alias("identifier"), rights.alias("rights")))
+    return entries_of(parsed, settings).where("is_usable").drop("is_usable", "is_deleted")
 
 
 def _with_addresses(entries: DataFrame, settings: Settings) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.documents import BODY, is_json_object, json_document, json_embedded, json_link, json_text
+from gleanery.functions.documents import href, json_document, json_links
 from gleanery.functions.files import extension
 from gleanery.functions.links import absolute, percent_encoded
 from gleanery.functions.statuses import request_succeeded
-from gleanery.functions.text import first_filled
+from gleanery.functions.text import first_filled, or_empty
 from gleanery.operators.chains import follow_chains
 from gleanery.operators.joins import skew_join
 from gleanery.operators.picks import first_per_key, last_per_key
@@ -25,45 +25,43 @@ ROUTES = ("files_link", "version_link", "version_list", "direct")
 # Columns in which a version or a version list points to a file list.
 POINTERS = ("version_files_url", "newest_files_url")
 
+_RESPONSE_FIELDS = f"""
+    _embedded: struct<
+        `stash:files`: array<struct<path: string, name: string, {json_links(*DOWNLOAD_RELATIONS)}>>,
+        `stash:versions`: array<struct<{json_links("stash:files")}>>
+    >,
+    {json_links("next", "stash:files")}"""
+
 
 def parse_api_responses(responses: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each successful response, read in all three ways: as a file list, a version and a version list.
 
-    Urls are absolute, and '' where the body has no such link.
+    The urls that it points to are absolute, and null where it has no such link.
     """
     site = settings.search.repository.url
 
-    def entry(file: Column, index: Column) -> Column:
-        return F.struct(
-            (index + 1).alias("position"),
-            first_filled(json_text(file, "$.path"), json_text(file, "$.name")).alias("name"),
-            first_filled(*(json_link(file, relation) for relation in DOWNLOAD_RELATIONS)).alias("href"),
-        )
-
-    def listed_file(named: Column) -> Column:
-        return F.struct(
-            named["position"].alias("position"),
-            named["name"].alias("file_name"),
-            extension(named["name"]).alias("file_type"),
-            absolute(named["href"], site).alias("file_url"),
-        )
+    def listed_file(file: Column, index: Column) -> Column:
+        name = first_filled(file["path"], file["name"])
+        url = absolute(first_filled(*(href(file, relation) for relation in DOWNLOAD_RELATIONS)), site)
+        values = {"position": index + 1, "file_name": name, "file_type": extension(name), "file_url": or_empty(url)}
+        return F.when(name != "", F.struct(*(value.alias(column) for column, value in values.items())))
 
-    document = F.col("document")
-    entries = F.transform(json_embedded(document, "stash:files"), entry)
-    newest_version = f'{BODY}._embedded["stash:versions"][0]'
+    is_malformed, root = F.col("document").isNull(), F.col("document.root")
+    files = F.array_compact(F.transform(root["_embedded"]["stash:files"], listed_file))
+    newest_version = F.get(root["_embedded"]["stash:versions"], 0)
     return (
         spread_for_parsing(responses.where(request_succeeded()))
-        .withColumn("document", json_document("body"))
+        .withColumn("document", json_document("body", _RESPONSE_FIELDS))
         .select(
             "url",
             "response_id",
-            F.when(document.isNull(), MALFORMED).otherwise(OK).alias("state"),
-            is_json_object(document, BODY).alias("is_object"),
-            F.transform(F.filter(entries, lambda named: named["name"] != ""), listed_file).alias("files"),
-            absolute(json_link(document, "next", BODY), site).alias("next_url"),
-            absolute(json_link(document, "stash:files", BODY), site).alias("version_files_url"),
-            absolute(json_link(document, "stash:files", newest_version), site).alias("newest_files_url"),
-            F.when(document.isNull(), F.col("body")).alias("rejected_body"),
+            F.when(is_malformed, MALFORMED).otherwise(OK).alias("state"),
+            root.isNotNull().alias("is_object"),
+            F.coalesce(files, F.array()).alias("files"),
+            absolute(href(root, "next"), site).alias("next_url"),
+            absolute(href(root, "stash:files"), site).alias("version_files_url"),
+            absolute(href(newest_version, "stash:files"), site).alias("newest_files_url"),
+            F.when(is_malformed, F.col("body")).alias("rejected_body"),
         )
     )
 
@@ -97,7 +95,7 @@ def with_file_list(datasets: DataFrame, answers: DataFrame, settings: Settings =
         F.struct(F.lit(rank).alias("rank"), asks[route][0].alias("url"), F.lit(asks[route][1]).alias("via"))
         for rank, route in enumerate(ROUTES)
     )
-    asked = datasets.select(*HIT_ORDER, F.inline(F.when(F.col("doi") != "", F.array(*tries)))).where("url != ''")
+    asked = datasets.select(*HIT_ORDER, F.inline(F.when(F.col("doi") != "", F.array(*tries))))
     reached = skew_join(asked, _leads(answers), ["url", "via"]).select(*HIT_ORDER, "rank", "list_url")
     lists = answers.select(F.col("url").alias("list_url"), "files")
     found = skew_join(first_per_key(reached, HIT_ORDER, ["rank"]), lists, ["list_url"])
@@ -108,7 +106,7 @@ def with_file_list(datasets: DataFrame, answers: DataFrame, settings: Settings =
 def _leads(answers: DataFrame) -> DataFrame:
     """The answered ``list_url`` to which an answered ``url`` leads, ``via`` itself or one of its pointers."""
     ways = (F.struct(F.lit(via).alias("via"), F.col(via).alias("list_url")) for via in ("url", *POINTERS))
-    pointed = answers.select("url", F.inline(F.array(*ways))).where("list_url != ''")
+    pointed = answers.select("url", F.inline(F.array(*ways)))
     return skew_join(pointed, answers.select(F.col("url").alias("list_url")), ["list_url"], "left_semi")
 
 
@@ -119,13 +117,13 @@ def whole_file_lists(responses: DataFrame, settings: Settings = DEFAULTS) -> Dat
         F.col("url").alias("node"),
         F.col("weight").cast("bigint"),
         F.when(~F.col("is_object"), "unreadable")
-        .when(F.col("next_url") == "", "complete")
+        .when(F.col("next_url").isNull(), "complete")
         .otherwise("broken")
         .alias("ending"),
     )
 
     # Most lists have one page. Only pages at either end of a working link take part in the walk.
-    pointers = pages.where("next_url != ''").select(F.col("url").alias("node"), F.col("next_url").alias("next"))
+    pointers = pages.select(F.col("url").alias("node"), F.col("next_url").alias("next"))
     links = skew_join(pointers, pages.select(F.col("url").alias("next")), ["next"], "left_semi")
     linked = links.selectExpr("stack(2, node, next, next, NULL) AS (node, next)").groupBy("node")
     steps = nodes.join(linked.agg(F.max("next").alias("next")), "node")

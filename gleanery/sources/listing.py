@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.statuses import request_succeeded
 from gleanery.functions.text import or_empty
+from gleanery.operators.joins import union_all
 from gleanery.operators.picks import first_per_key
 from gleanery.operators.sequences import unbroken_start, with_running_total
 from gleanery.settings import DEFAULTS, Settings
@@ -39,9 +40,10 @@ def open_studies(listing_pages: DataFrame, feed_pages: DataFrame, settings: Sett
     mentions = read.select("feed_id", "page", F.posexplode("studies").alias("place", "study_number"))
     listed = first_per_key(mentions, ["feed_id", "study_number"], ["page", "place"])
 
-    feeds = feed_pages.select("feed_id").union(listing_pages.select("feed_id")).distinct()
+    sightings = [feed_pages.select("feed_id"), listing_pages.select("feed_id"), mentions.select("feed_id", "place")]
+    without_any = union_all(sightings).groupBy("feed_id").agg(F.count("place").alias("found")).where("found = 0")
     fallback = F.lit(list(settings.feed.default_open_studies)).cast("array<string>")
-    defaults = feeds.join(mentions.select("feed_id").distinct(), "feed_id", "left_anti").select(
+    defaults = without_any.select(
         "feed_id", F.lit(0).alias("page"), F.posexplode(F.array_distinct(fallback)).alias("place", "study_number")
     )
     return listed.withColumn("is_default", F.lit(False)).unionByName(defaults.withColumn("is_default", F.lit(True)))

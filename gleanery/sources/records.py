@@ -141,8 +141,9 @@ class FeedSource(Source):
             {FEED_PAGES.name: unusable(answers, *FEED_PAGES.key, with_failed=True)},
         )
 
-    def _canonical(self, answers: DataFrame, studies: DataFrame, settings: Settings) -> DataFrame:
-        records = feed.records_of(feed.harvested_pages(answers), self._FIELDS, settings)
+    @staticmethod
+    def _canonical(answers: DataFrame, studies: DataFrame, settings: Settings) -> DataFrame:
+        records = feed.records_of(feed.harvested_pages(answers), settings)
         return feed.with_access_class(records, studies, settings).withColumns(
             {
                 "source": F.lit(settings.feed.repository.source),

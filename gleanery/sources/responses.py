@@ -17,9 +17,9 @@ MALFORMED = "malformed"
 
 
 def spread_for_parsing(responses: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores. A stream, or an input with more splits than cores, stays as it is."""
+    """Deal a small input out to all cores. A stream, or an input with a split for each, stays as it is."""
     cores = responses.sparkSession.sparkContext.defaultParallelism
-    if responses.isStreaming or responses.rdd.getNumPartitions() > cores:
+    if responses.isStreaming or responses.rdd.getNumPartitions() >= cores:
         return responses
     return responses.repartition(cores)
 

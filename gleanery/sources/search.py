@@ -5,15 +5,16 @@ decisions, which attempt counts and where paging ends, have been made.
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gleanery.functions.documents import is_json_object, json_document, json_embedded, json_link, json_text
+from gleanery.functions.documents import href, json_document, json_links
 from gleanery.functions.licenses import is_open_license
 from gleanery.functions.links import absolute, without_resolver
 from gleanery.functions.statuses import request_succeeded
-from gleanery.functions.text import first_filled
+from gleanery.functions.text import first_filled, or_empty
 from gleanery.operators.picks import first_per_key
 from gleanery.settings import DEFAULTS, Settings
 from gleanery.sources.responses import FAILED, MALFORMED, OK, page_answers, spread_for_parsing, successful_body
@@ -21,62 +22,96 @@ from gleanery.sources.responses import FAILED, MALFORMED, OK, page_answers, spre
 HIT_ORDER = ("search_id", "page", "position")
 
 
+class HitField(NamedTuple):
+    """A text of a hit: the DDL of the dataset's ``members`` that it needs, and how to ``read`` it from them."""
+
+    members: str
+    read: Callable[[Column], Column]
+
+
+def _as(value: Column, shape: str) -> Column:
+    """A member that comes in several shapes, if it has this one; otherwise null."""
+    return F.try_variant_get(value, "$", shape)
+
+
 def _license(dataset: Column) -> Column:
     """A licence is a text, or an object with a uri or a name."""
-    of_object = first_filled(json_text(dataset, "$.license.uri"), json_text(dataset, "$.license.name"))
-    return F.when(is_json_object(dataset, "$.license"), of_object).otherwise(json_text(dataset, "$.license"))
+    named = _as(dataset["license"], "struct<uri: string, name: string>")
+    return F.when(named.isNull(), _as(dataset["license"], "string")).otherwise(first_filled(named["uri"], named["name"]))
 
 
 def _authors(dataset: Column) -> Column:
     """Authors are a text, or a list of objects of which either name may be missing."""
-    listed = F.try_variant_get(dataset, "$.authors", "array<struct<lastName:string,firstName:string>>")
+    listed = _as(dataset["authors"], "array<struct<lastName: string, firstName: string>>")
     names = F.transform(listed, lambda who: F.btrim(F.concat_ws(", ", who["lastName"], who["firstName"]), F.lit(", ")))
-    return F.coalesce(F.array_join(names, "; "), json_text(dataset, "$.authors"))
+    return F.coalesce(F.array_join(names, "; "), _as(dataset["authors"], "string"))
 
 
-def _text_or_list(path: str) -> Callable[[Column], Column]:
-    return lambda dataset: F.coalesce(
-        F.array_join(F.try_variant_get(dataset, path, "array<string>"), "; ", ""), json_text(dataset, path)
-    )
+def _text_or_list(member: str) -> HitField:
+    def read(dataset: Column) -> Column:
+        return F.coalesce(F.array_join(_as(dataset[member], "array<string>"), "; ", ""), _as(dataset[member], "string"))
+
+    return HitField(f"{member}: variant", read)
+
 
+def _first_text(*members: str) -> HitField:
+    declared = ", ".join(f"{member}: string" for member in members)
+    return HitField(declared, lambda dataset: first_filled(*(dataset[member] for member in members)))
 
-def _first_text(*paths: str) -> Callable[[Column], Column]:
-    return lambda dataset: first_filled(*(F.try_variant_get(dataset, path, "string") for path in paths))
-
-
-# How each field of a hit is read from its dataset. All are texts and none is null.
-HIT_FIELDS: dict[str, Callable[[Column], Column]] = {
-    "identifier": _first_text("$.identifier"),
-    "title": _first_text("$.title"),
-    "description": _first_text("$.abstract", "$.description"),
-    "publication_date": _first_text("$.publicationDate", "$.lastModificationDate"),
-    "license": _license,
-    "authors": _authors,
-    "keywords": _text_or_list("$.keywords"),
-    "subject_area": _text_or_list("$.fieldOfScience"),
-    "self_href": lambda dataset: json_link(dataset, "self"),
-    "files_href": lambda dataset: json_link(dataset, "stash:files"),
-    "version_href": lambda dataset: json_link(dataset, "stash:version"),
-    "raw_metadata": F.to_json,
+
+def _link(relation: str) -> HitField:
+    return HitField(json_links("self", "stash:files", "stash:version"), lambda dataset: href(dataset, relation))
+
+
+HIT_FIELDS = {
+    "identifier": _first_text("identifier"),
+    "title": _first_text("title"),
+    "description": _first_text("abstract", "description"),
+    "publication_date": _first_text("publicationDate", "lastModificationDate"),
+    "license": HitField("license: variant", _license),
+    "authors": HitField("authors: variant", _authors),
+    "keywords": _text_or_list("keywords"),
+    "subject_area": _text_or_list("fieldOfScience"),
+    "self_href": _link("self"),
+    "files_href": _link("stash:files"),
+    "version_href": _link("stash:version"),
 }
 
+# A further field on request: the dataset's JSON as it landed.
+RAW_FIELD = "raw_metadata"
+
 # The fields that selecting hits needs, and those that a whole project record needs.
 SELECTION_FIELDS = ("identifier", "self_href", "license")
 RECORD_FIELDS = (*SELECTION_FIELDS, "title", "description", "publication_date", "authors", "keywords", "subject_area")
 LINK_FIELDS = ("files_href", "version_href")
 
 
+def _page_document(dataset_type: str) -> Column:
+    return json_document(successful_body(), f"_embedded: struct<`stash:datasets`: array<{dataset_type}>>")
+
+
 def parse_search_pages(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Each landed try with its ``state`` and its array of ``hits``, which have ``position`` and the named fields."""
+    """Each landed try with its ``state`` and its array of ``hits``, which have ``position`` and the named fields.
+
+    Only the members that these fields need are parsed. No field is null.
+    """
+    wanted = {name: HIT_FIELDS[name] for name in fields if name != RAW_FIELD}
+    members = ", ".join(dict.fromkeys(field.members for field in wanted.values()))
+    documents = {"document": _page_document(f"struct<{members}>")}
+    if RAW_FIELD in fields:
+        documents["raw"] = _page_document("string")
+    datasets = "root._embedded.`stash:datasets`"
 
     def hit(dataset: Column, index: Column) -> Column:
-        values = (HIT_FIELDS[name](dataset).alias(name) for name in fields)
-        return F.when(is_json_object(dataset), F.struct((index + 1).alias("position"), *values))
+        values = [or_empty(field.read(dataset)).alias(name) for name, field in wanted.items()]
+        if RAW_FIELD in fields:
+            values.append(F.get(f"raw.{datasets}", index).alias(RAW_FIELD))
+        return F.when(dataset.isNotNull(), F.struct((index + 1).alias("position"), *values))
 
     document = F.col("document")
     return (
         spread_for_parsing(pages)
-        .withColumn("document", json_document(successful_body()))
+        .withColumns(documents)
         .select(
             "search_id",
             "page",
@@ -84,7 +119,7 @@ def parse_search_pages(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
             "query_string",
             "fetched_at",
             F.when(~request_succeeded(), FAILED).when(document.isNull(), MALFORMED).otherwise(OK).alias("state"),
-            F.array_compact(F.transform(json_embedded(document, "stash:datasets"), hit)).alias("hits"),
+            F.coalesce(F.array_compact(F.transform(f"document.{datasets}", hit)), F.array()).alias("hits"),
             F.when(document.isNull(), F.col("body")).alias("rejected_body"),
         )
     )
@@ -115,7 +150,7 @@ def with_addresses(hits: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return hits.withColumns(
         {
             "doi": F.when(identifier.startswith("http"), bare).otherwise(identifier),
-            "source_url": first_filled(own_url, absolute(identifier, f"https://{settings.doi_host}/")),
+            "source_url": F.coalesce(own_url, absolute(identifier, f"https://{settings.doi_host}/"), F.lit("")),
             "license_url": F.when(license_text.startswith("http"), license_text).otherwise(""),
         }
     )

@@ -38,6 +38,15 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def spread_out(spark):
+    """A session that treats small tables like large ones: it merges no partitions and broadcasts nothing."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def tables_dir(tmp_path_factory):
     """Gives the folder of a named set of tables, writing the generated ones on first use."""

@@ -109,7 +109,13 @@ def test_host(check):
 
 def test_a_json_body_is_exactly_one_value(check):
     bodies = {' {"a": 1}\n': True, "[]": True, '{"a": {"b": 1}': False, '{"a": 1}}': False, "{}{}": False, "": False}
-    check(lambda body: documents.json_document(body).isNotNull(), bodies | {"{},{}": False, "{'a': 1}": False})
+    bodies |= {"{},{}": False, "{'a': 1}": False, '{"other": NaN}': False, '{"other": [1,]}': False, None: False}
+    check(lambda body: documents.json_document(body, "a: string").isNotNull(), bodies)
+
+
+def test_a_json_value_of_another_shape_spoils_nothing_around_it(check):
+    bodies = {'{"a": [{"b": "x"}, 7, [], null, {"b": "y"}]}': ["x", None, None, None, "y"], '{"a": ""}': None}
+    check(lambda body: documents.json_document(body, "a: array<struct<b: string>>")["root"]["a"]["b"], bodies)
 
 
 def test_an_xml_body_is_exactly_one_element(check):

@@ -15,16 +15,15 @@ from gleanery.operators.cover import greedy_cover
 from gleanery.operators.embedding import latent_vectors
 from gleanery.operators.joins import skew_join
 from gleanery.operators.numbering import running_counts
+from gleanery.operators.ranking import rank_items
 from gleanery.operators.sequences import with_previous, with_running_total
 from gleanery.operators.similarity import similar_sets
 from tests.brute_force import components, greedy_picks
 from tests.support import frame
 
 
-def test_running_counts_are_gapless_across_ranges(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = session.range(5000, numPartitions=7).selectExpr("id * 7919 % 5000 AS place", "id % 3 AS size")
+def test_running_counts_are_gapless_across_ranges(spread_out):
+    rows = spread_out.range(5000, numPartitions=7).selectExpr("id * 7919 % 5000 AS place", "id % 3 AS size")
     found = running_counts(rows, ["place"], number=F.lit(1), total=F.col("size")).orderBy("place").collect()
     assert [row.number for row in found] == list(range(1, 5001))
     assert [row.total for row in found] == list(accumulate(row.size for row in found))
@@ -48,15 +47,15 @@ def test_previous_values_and_running_totals_cross_blocks(spark):
         assert [row.total for row in found] == list(accumulate(values))
 
 
-def test_components_of_a_long_chain_a_hub_and_loners(spark):
+def test_components_of_a_long_chain_a_hub_and_loners(spread_out):
     dice = Random(2)
     nodes = dice.sample(range(10**12), 1500)
     ties = {node: [f"chain {place}", f"chain {place + 1}"] for place, node in enumerate(nodes[:600])}
     ties |= {node: ["hub"] for node in nodes[600:1100]}
     ties |= {node: [f"any {dice.randrange(300)}" for _ in range(dice.randrange(3))] for node in nodes[1100:]}
     found = connected_components(
-        frame(spark, "node bigint", [(node,) for node in nodes]),
-        frame(spark, "node bigint, tie string", [(node, tie) for node in ties for tie in ties[node]]),
+        frame(spread_out, "node bigint", [(node,) for node in nodes]),
+        frame(spread_out, "node bigint, tie string", [(node, tie) for node in ties for tie in ties[node]]),
     )
     assert sorted(found.collect()) == sorted((node, min(group), len(group)) for node, group in components(ties).items())
 
@@ -108,6 +107,12 @@ def test_partner_counts(spark, groups, wide, depth):
     assert dict(found.collect()) == {item: len(others) for item, others in partners.items()}
 
 
+def test_ranking_is_the_same_when_large_keys_are_summed_apart(spark, groups):
+    members = memberships(spark, groups)
+    whole, split = ({row.item: row.score for row in rank_items(members, 2, 0.85, large).collect()} for large in (999, 9))
+    assert split == pytest.approx(whole) and sum(split.values()) == pytest.approx(1)
+
+
 def test_giant_groups_are_not_expanded_into_their_billions_of_pairs(spark):
     giants = spark.range(200_000).selectExpr("id % 2 AS group", "id div 2 + id % 2 AS item")
     members = giants.union(frame(spark, "group bigint, item bigint", [(2, 5), (2, 6), (2, -1)]))

@@ -99,10 +99,8 @@ def test_csv_keeps_every_character(spark, export):
         assert [(int(row["id"]), row["text"]) for row in csv.DictReader(lines)] == expected
 
 
-def test_csv_parts_are_in_id_order(spark, export):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    export_table(session.range(1000).selectExpr("id * 7 % 1000 AS id"), export)
+def test_csv_parts_are_in_id_order(spread_out, export):
+    export_table(spread_out.range(1000).selectExpr("id * 7 % 1000 AS id"), export)
     parts = [part.read_text().split() for part in sorted(Path(export.paths()[0]).glob("part-*"))]
     assert len(parts) > 1 and {lines[0] for lines in parts} == {"id"}
     assert [int(line) for lines in parts for line in lines[1:]] == list(range(1000))
