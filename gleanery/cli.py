@@ -187,7 +187,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     stream = command(Commands.stream)
     stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--every", help="keep running at this interval, such as '1 minute', instead of catching up once")
+    stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; else catch up once")
     stream.add_argument("--files-per-batch", type=int, help="most input files to take in one micro-batch")
 
     query = command(Commands.query, archive=False)

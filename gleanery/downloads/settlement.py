@@ -8,7 +8,7 @@ from gleanery.downloads.outcomes import settle_downloads
 from gleanery.functions.statuses import is_pending
 from gleanery.functions.text import or_empty
 from gleanery.operators.joins import skew_join
-from gleanery.operators.picks import last_per_key
+from gleanery.operators.picks import first_per_key, last_per_key
 from gleanery.settings import DEFAULTS, Settings
 from gleanery.vocabulary import FAILED_LOGIN, FAILED_SERVER, SUCCEEDED
 
@@ -36,6 +36,18 @@ def settle_new_files(
     return skew_join(on_disk, latest, address, "left").withColumn("status", status).select(*files.columns)
 
 
+def downloads_due(files: DataFrame, landed_files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """One download per path that harvested files with a url claim and where no usable copy lies.
+
+    The lowest such file says what to fetch; ``files`` counts all that the download serves.
+    """
+    located = with_disk_state(files.where("file_url != ''").withColumn("path", file_path(settings)), landed_files)
+    wanted = located.where(F.col("state") != LANDED).select(
+        "path", F.col("id").alias("file_id"), "project_id", "file_name", "file_url", "referrer_url", "state"
+    )
+    return first_per_key(wanted, ["path"], ["file_id"], files=F.count("*"))
+
+
 def settle_pending_files(
     files: DataFrame, projects: DataFrame, attempts: DataFrame, landed_files: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -37,6 +37,9 @@ def is_sign_in_url(url: Column) -> Column:
     return url.rlike(f"(?i){SIGN_IN_PATTERN}")
 
 
-def study_link(template: str, study_number: Column) -> Column:
-    """The template with the study number in place of ``{study}``."""
-    return F.replace(F.lit(template), F.lit("{study}"), study_number)
+def filled_in(template: str, **values: Column) -> Column:
+    """The url template with each value in place of its ``{name}``; null if a value is null."""
+    url = F.lit(template)
+    for name, value in values.items():
+        url = F.replace(url, F.lit(f"{{{name}}}"), value.cast("string"))
+    return url

@@ -70,7 +70,8 @@ def _with_spelling(persons: DataFrame) -> DataFrame:
     is_full = (F.col("family") != "") & (F.col("given") != F.col("initials"))
     shortened = ("given", "initials", F.left("given", F.lit(1)))
     orders = (F.concat_ws(" ", *pair) for given in shortened for pair in ((given, "family"), ("family", given)))
-    spelling = F.when(is_full, F.concat_ws(", ", "family", "given")).otherwise(F.trim(F.concat_ws(" ", "family", "given")))
+    without_comma = F.trim(F.concat_ws(" ", "family", "given"))
+    spelling = F.when(is_full, F.concat_ws(", ", "family", "given")).otherwise(without_comma)
     return parts.select(
         "id",
         "project_id",
@@ -88,7 +89,8 @@ def _clues(mentions: DataFrame, keywords: DataFrame) -> DataFrame:
     binned = of_people.union(of_keywords).groupBy("project_id", F.pmod("clue", F.lit(_SKETCH_BINS)))
     sketches = binned.agg(F.min("clue").alias("clue")).select("project_id", "clue")
     shared = sketches.groupBy("clue").count().where("count > 1")
-    return skew_join(sketches, shared.select("clue", (1 / F.log2("count")).cast("decimal(7,6)").alias("weight")), ["clue"])
+    weight = (1 / F.log2("count")).cast("decimal(7,6)").alias("weight")
+    return skew_join(sketches, shared.select("clue", weight), ["clue"])
 
 
 def _where_one_person(candidates: DataFrame, *keys: str) -> DataFrame:

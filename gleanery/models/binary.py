@@ -4,8 +4,9 @@ import logging
 from datetime import UTC, datetime
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.catalog.archive import Archive
@@ -15,8 +16,6 @@ from gleanery.storage.scratch import stage
 
 logger = logging.getLogger(__name__)
 
-_SCORE_STEPS = 100_000
-
 
 def train_and_score(archive: Archive, name: str, examples: DataFrame, key: str, pipeline: Pipeline) -> DataFrame:
     """Fit the pipeline on the train rows and return every example's key, ``split``, ``label`` and ``score``.
@@ -63,19 +62,12 @@ def _save(archive: Archive, name: str, model: PipelineModel) -> None:
 
 
 def score_quality(scored: DataFrame) -> DataFrame:
-    """One row: the number of rows, the area under the ROC curve, the mean score and the share of true labels.
-
-    Scores are counted in 100,000 steps first, so the ranking is over a bounded number of rows.
-    """
-    steps = scored.groupBy(F.floor(F.col("score") * _SCORE_STEPS).alias("step")).agg(
-        F.count_if("label").alias("trues"), F.count_if(~F.col("label")).alias("falses"), F.sum("score").alias("scores")
-    )
-    trues, falses = F.col("trues"), F.col("falses")
-    outranked = steps.withColumn("outranked", F.sum(falses).over(Window.orderBy("step")) - falses / 2)
-    rows = F.sum(trues + falses)
-    return outranked.agg(
-        F.coalesce(rows, F.lit(0)).alias("test_rows"),
-        F.try_divide(F.sum(trues * F.col("outranked")), F.sum(trues).cast("double") * F.sum(falses)).alias("auc"),
-        (F.sum("scores") / rows).alias("mean_score"),
-        (F.sum(trues) / rows).alias("true_share"),
+    """One row: the number of rows, the area under the ROC curve, the mean score and the share of true labels."""
+    rows = scored.select("score", F.col("label").cast("double"))
+    area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(rows)
+    return rows.agg(
+        F.count("*").alias("test_rows"),
+        F.when(F.min("label") < F.max("label"), area).alias("auc"),
+        F.avg("score").alias("mean_score"),
+        F.avg("label").alias("true_share"),
     )

@@ -26,7 +26,8 @@ def subject_examples(pages: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     hits = search.with_addresses(search.hits_of(search.search_answers(pages, _FIELDS)), settings)
     label = or_null(stripped(F.substring_index("subject_area", ";", 1))).alias("label")
     text = F.concat_ws(" ", "title", "description", "keywords").alias("text")
-    first = first_per_key(hits.where("doi != ''").select("doi", *search.HIT_ORDER, label, text), ["doi"], search.HIT_ORDER)
+    with_doi = hits.where("doi != ''").select("doi", *search.HIT_ORDER, label, text)
+    first = first_per_key(with_doi, ["doi"], search.HIT_ORDER)
     terms = F.array_distinct(words("text")).alias("terms")
     return first.select("doi", split_of("label", "position").alias("split"), "label", terms)
 

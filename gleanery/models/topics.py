@@ -5,10 +5,11 @@ catch-all cluster. Reducing them to their strongest directions first lets relate
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.models.features import project_terms
@@ -32,36 +33,43 @@ def project_topics(
     """
     terms = stage(project_terms(projects, keywords).distinct())
     total = projects.count()
-    vocabulary = stage(_vocabulary(terms, total, max_terms))
+    commonest = _distinctive_terms(terms, total, max_terms)
+    vocabulary = projects.sparkSession.createDataFrame(commonest)
     indexed = skew_join(terms, vocabulary, ["term"]).groupBy(F.col("project_id").alias("id"))
     documents = stage(indexed.agg(F.sort_array(F.collect_list("index")).alias("terms")))
-
-    spread = np.array([projects for _, projects in sorted(vocabulary.select("index", "projects").collect())])
-    if len(spread):
-        clusters = stage(_clusters(latent_vectors(documents, np.log(total / spread), topics, _SEED), topics))
+    if len(commonest):
+        weights = np.log(total / commonest["projects"].to_numpy())
+        clusters = stage(_clusters(latent_vectors(documents, weights, topics, _SEED), topics))
     else:
         clusters = documents.select("id", F.lit(0).alias("cluster"))
 
-    described = _described(clusters, documents, vocabulary, total, telling_words)
-    return skew_join(projects.select("id").join(clusters, "id", "left"), described, ["cluster"], "left").select(
+    sizes = clusters.groupBy("cluster").agg(F.count("*").alias("size"), F.min("id").alias("first")).collect()
+    sizes.sort(key=lambda row: (-row["size"], row["first"]))
+    number = F.array_position(F.lit([row["cluster"] for row in sizes]).cast("array<int>"), F.col("cluster"))
+    members = clusters.select("id", number.cast("int").alias("topic_id"))
+    size = F.get(F.lit([total - sum(row["size"] for row in sizes), *(row["size"] for row in sizes)]), "topic_id")
+
+    words = _telling_words(documents.join(members, "id"), vocabulary, size, total, telling_words)
+    every_project = projects.select("id").join(members, "id", "left").fillna({"topic_id": 0})
+    return skew_join(every_project, words, ["topic_id"], "left").select(
         F.col("id").alias("project_id"),
-        F.coalesce("topic_id", F.lit(0)).alias("topic_id"),
-        F.coalesce("size", F.lit(total - documents.count())).alias("topic_projects"),
+        "topic_id",
+        size.cast("bigint").alias("topic_projects"),
         F.coalesce("topic_words", F.array()).alias("topic_words"),
     )
 
 
-def _vocabulary(terms: DataFrame, total: int, max_terms: int) -> DataFrame:
+def _distinctive_terms(terms: DataFrame, total: int, max_terms: int) -> pa.Table:
     """The commonest distinctive terms, each with its number of ``projects`` and its ``index`` from 0."""
-    commonest_first = F.desc("projects"), "term"
-    return (
+    commonest = (
         terms.groupBy("term")
         .agg(F.count("*").alias("projects"))
         .where(F.col("projects").between(_MIN_PROJECTS, _MAX_SHARE * total))
-        .orderBy(*commonest_first)
+        .orderBy(F.desc("projects"), "term")
         .limit(max_terms)
-        .withColumn("index", F.row_number().over(Window.orderBy(*commonest_first)) - 1)
+        .toArrow()
     )
+    return commonest.append_column("index", pa.array(range(len(commonest)), pa.int32()))
 
 
 def _clusters(vectors: DataFrame, topics: int) -> DataFrame:
@@ -72,20 +80,19 @@ def _clusters(vectors: DataFrame, topics: int) -> DataFrame:
     return model.transform(directions).select("id", "cluster")
 
 
-def _described(clusters: DataFrame, documents: DataFrame, vocabulary: DataFrame, total: int, words: int) -> DataFrame:
-    """Per cluster its number, size and the terms that add most to its divergence from the whole catalogue."""
-    sizes = clusters.groupBy("cluster").agg(F.count("*").alias("size"), F.min("id").alias("first_project"))
-    uses = documents.join(clusters, "id").select("cluster", F.explode("terms").alias("index"))
-    share = F.col("count") / F.col("size")
+def _telling_words(
+    documents: DataFrame, vocabulary: DataFrame, topic_size: Column, total: int, count: int
+) -> DataFrame:
+    """Per topic, the terms that add most to its divergence from the whole catalogue."""
+    share = F.col("count") / topic_size
     divergence = share * F.log(share * total / F.col("projects"))
     return (
-        uses.groupBy("cluster", "index")
+        documents.select("topic_id", F.explode("terms").alias("index"))
+        .groupBy("topic_id", "index")
         .count()
         .join(vocabulary, "index")
-        .join(sizes, "cluster")
-        .withColumn("place", F.row_number().over(Window.partitionBy("cluster").orderBy(divergence.desc(), "term")))
-        .where(F.col("place") <= words)
-        .groupBy("cluster", "size", "first_project")
+        .withColumn("place", F.row_number().over(Window.partitionBy("topic_id").orderBy(divergence.desc(), "term")))
+        .where(F.col("place") <= count)
+        .groupBy("topic_id")
         .agg(F.sort_array(F.collect_list(F.struct("place", "term")))["term"].alias("topic_words"))
-        .withColumn("topic_id", F.row_number().over(Window.orderBy(F.desc("size"), "first_project")))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators.joins import skew_join, union_all
-from gleanery.storage.scratch import stage
+from gleanery.storage.scratch import RollingStage, stage
 
 LOOP = "loop"
 
@@ -24,7 +24,7 @@ def follow_chains(steps: DataFrame) -> DataFrame:
     of the walk's last node, or 'loop'), ``visited`` (distinct nodes), their summed ``weight``, and
     ``last``, the last node that was new to the walk.
     """
-    single_steps, unfinished = _staged(
+    single_steps = stage(
         steps.select(
             "node",
             "next",
@@ -35,26 +35,26 @@ def follow_chains(steps: DataFrame) -> DataFrame:
             F.col("node").alias("lowest"),
         )
     )
-    walks, endless, stride = _walk_while_any_ends(single_steps, unfinished)
+    walks, endless, stride = _walk_while_any_ends(single_steps)
     results = [walks.where("next IS NULL")]
     if endless:
         results.append(_looping_walks(walks.where("next IS NOT NULL"), single_steps, endless, stride))
     return union_all(results).select("node", "ending", "visited", "weight", "last")
 
 
-def _staged(walks: DataFrame) -> tuple[DataFrame, int]:
-    """The walks as a scratch table, and how many of them are unfinished."""
-    staged = stage(walks)
-    return staged, staged.where("next IS NOT NULL").count()
+def _walk_while_any_ends(walks: DataFrame) -> tuple[DataFrame, int, int]:
+    """Lengthen single steps until the unfinished walks can never end. Also returns their number and length.
 
-
-def _walk_while_any_ends(walks: DataFrame, unfinished: int) -> tuple[DataFrame, int, int]:
-    """Lengthen the walks until a pass ends none; the rest never end. Also returns their number and length."""
-    before, stride = None, 1
-    while unfinished not in (0, before):
-        before, stride = unfinished, stride * _STRETCHES_PER_PASS
-        walks, unfinished = _staged(_lengthened(walks))
-    return walks, unfinished, stride
+    A walk that ends beyond the present length passes a node whose own walk ends at exactly that length.
+    So if there is no such node, no further walk ends.
+    """
+    walks, stride, restage = walks.withColumn("steps", F.lit(1).cast("bigint")), 1, RollingStage()
+    while True:
+        walks, stride = restage(_lengthened(walks)), stride * _STRETCHES_PER_PASS
+        ends_just_now = F.col("next").isNull() & (F.col("steps") == stride)
+        unfinished, just_ended = walks.agg(F.count("next"), F.count_if(ends_just_now)).first()
+        if not unfinished or not just_ended:
+            return walks, unfinished, stride
 
 
 def _lengthened(walks: DataFrame) -> DataFrame:
@@ -72,6 +72,7 @@ def _lengthened(walks: DataFrame) -> DataFrame:
         "weight + coalesce(ahead.weight, 0) AS weight",
         "coalesce(ahead.last, last) AS last",
         "least(ahead.lowest, lowest) AS lowest",
+        "steps + coalesce(ahead.steps, 0) AS steps",
     ]
     for _ in range(_STRETCHES_PER_PASS - 1):
         looked_up = skew_join(extended.selectExpr("*", "coalesce(next, node) AS key"), stretches, ["key"], "left")
@@ -86,15 +87,15 @@ def _looping_walks(endless: DataFrame, single_steps: DataFrame, count: int, stri
     seen its whole ring, whose lowest node then names it. Each ring node becomes an ending that stands
     for one lap, and the other nodes walk again.
     """
+    restage = RollingStage()
     while stride < count:
-        endless, _ = _staged(_lengthened(endless))
-        stride *= _STRETCHES_PER_PASS
+        endless, stride = restage(_lengthened(endless)), stride * _STRETCHES_PER_PASS
     pointed_at = endless.select(F.col("next").alias("node"), F.lit(True).alias("on_ring")).distinct()
-    steps, _ = _staged(
+    steps = stage(
         single_steps.drop("lowest").join(endless.select("node", "lowest"), "node").join(pointed_at, "node", "left")
     )
     ring_steps = steps.where("on_ring")
     rings = ring_steps.groupBy("lowest").agg(F.count("*").alias("visited"), F.sum("weight").alias("weight"))
     laps = skew_join(ring_steps.select(F.col("next").alias("node"), "last", "lowest"), rings, ["lowest"])
     restarted = union_all([steps.where("on_ring IS NULL").drop("on_ring"), laps.withColumn("ending", F.lit(LOOP))])
-    return _walk_while_any_ends(*_staged(restarted))[0]
+    return _walk_while_any_ends(stage(restarted))[0]

@@ -3,8 +3,8 @@
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In each pass
 every node takes the name of the node with the lowest hash that it can see, and edges within one name
 disappear. Seeing just its neighbours would already shrink any graph by a constant factor per pass. Here
-a node sees all that the edges in the same task connect it to, which saves most passes. Edges are never
-grouped by node, so a hub is no burden on any one task.
+a node sees all that the edges in the same task connect it to, which saves most passes. A hub's edges stay
+spread over the tasks and only their offers of a name are aggregated.
 """
 
 from collections.abc import Iterator
@@ -15,7 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators.joins import skew_join
-from gleanery.storage.scratch import stage
+from gleanery.storage.scratch import RollingStage, stage
+
+# How many edges a task holds in memory.
+_EDGES_AT_ONCE = 2_000_000
 
 
 def connected_components(nodes: DataFrame, ties: DataFrame) -> DataFrame:
@@ -26,11 +29,11 @@ def connected_components(nodes: DataFrame, ties: DataFrame) -> DataFrame:
     ``size`` (its number of nodes).
     """
     hubs = ties.groupBy("tie").agg(F.min("node").alias("other"), F.max("node").alias("highest"))
-    edges = _staged_edges(skew_join(ties, hubs.where("other < highest"), ["tie"]))
-    renamings = []
+    restage, renamings = RollingStage(), []
+    edges = restage(_edges_of(skew_join(ties, hubs.where("other < highest"), ["tie"])))
     while not edges.isEmpty():
         renamings.append(stage(_new_names(edges, seed=len(renamings))))
-        edges = _staged_edges(_renamed(_renamed(edges, "node", renamings[-1]), "other", renamings[-1]))
+        edges = restage(_edges_of(_renamed(_renamed(edges, "node", renamings[-1]), "other", renamings[-1])))
 
     named = nodes.select("node", F.col("node").alias("name"))
     if renamings:
@@ -42,13 +45,13 @@ def connected_components(nodes: DataFrame, ties: DataFrame) -> DataFrame:
     return skew_join(named, components, ["name"]).drop("name")
 
 
-def _staged_edges(pairs: DataFrame) -> DataFrame:
+def _edges_of(pairs: DataFrame) -> DataFrame:
     """The distinct undirected edges without loops."""
     ordered = pairs.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
-    return stage(ordered.where("node != other").distinct())
+    return ordered.where("node != other").distinct()
 
 
-def _new_names(edges: DataFrame, seed: int, edges_at_once: int = 2_000_000) -> DataFrame:
+def _new_names(edges: DataFrame, seed: int) -> DataFrame:
     """For each node with an edge, the ``name`` that it takes in this pass."""
 
     def offers_for(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -69,7 +72,7 @@ def _new_names(edges: DataFrame, seed: int, edges_at_once: int = 2_000_000) -> D
         held = []
         for batch in batches:
             held.append(batch)
-            if sum(map(len, held)) >= edges_at_once:
+            if sum(map(len, held)) >= _EDGES_AT_ONCE:
                 yield offers_for(held)
                 held = []
         if held:

@@ -1,4 +1,4 @@
-"""Latent semantic analysis by randomised subspace iteration (Halko, Martinsson and Tropp, SIAM Review 2011).
+"""Latent semantic analysis by randomised subspace iteration (Halko, Martinsson and Tropp, 2011).
 
 Documents never move. In each pass every task multiplies its own documents with a terms-by-directions
 basis, and Spark adds up the tasks' products. The basis is bounded by the size of the vocabulary.

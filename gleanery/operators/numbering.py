@@ -16,7 +16,10 @@ from gleanery.storage.scratch import stage
 
 
 def count_within_ranges(
-    rows: DataFrame, order: Sequence[Column | str], sizes: Mapping[str, Column], columns: Sequence[Column | str] = ("*",)
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    sizes: Mapping[str, Column],
+    columns: Sequence[Column | str] = ("*",),
 ) -> DataFrame:
     """The ``columns`` with a running sum of each of ``sizes`` that restarts in every range. Store it before use.
 

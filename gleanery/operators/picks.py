@@ -13,7 +13,9 @@ def first_per_key(
     return _pick(F.min_by, rows, keys, order, aggregates)
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **aggregates: Column) -> DataFrame:
+def last_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **aggregates: Column
+) -> DataFrame:
     """The row of each key that is highest in ``order``, beside any named aggregates of all the key's rows."""
     return _pick(F.max_by, rows, keys, order, aggregates)
 

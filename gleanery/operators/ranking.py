@@ -2,14 +2,15 @@
 
 Scores flow from items to their groups and back, so a step is linear in the number of memberships where
 an item-to-item graph would be quadratic in the size of a group. The flow is kept on the memberships
-themselves and summed by a window on either side in turn: two shuffles of numbers per step, and no join.
+themselves and summed by a window on either side in turn: two shuffles of numbers per step. Only keys too
+large for a window, found by counting first, need a join.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.operators.joins import skew_join
-from gleanery.storage.scratch import stage
+from gleanery.storage.scratch import RollingStage, stage
 
 LARGE_KEY = 100_000
 
@@ -32,25 +33,24 @@ def rank_items(memberships: DataFrame, steps: int, damping: float, large: int =
     even_share = 1 / max(items.count(), 1)
     score = (1 - damping) * even_share + damping * F.col("total")
     given, returned = score / F.col("node_size"), F.col("total") / F.col("group_size")
-    edges = edges.withColumn("total", F.lit(even_share))
+    edges, restage = edges.withColumn("total", F.lit(even_share)), RollingStage()
     for step in range(steps):
         if step and step % _STEPS_PER_STAGE == 0:
-            edges = stage(edges)
-        edges = _summed_per("group", edges.withColumn("total", given), large, largest_group)
-        edges = _summed_per("node", edges.withColumn("total", returned), large, largest_node)
+            edges = restage(edges)
+        for key, flow, largest in (("group", given, largest_group), ("node", returned, largest_node)):
+            edges = _summed(edges, key, flow) if largest <= large else _summed_apart(restage(edges), key, flow, large)
     scores = edges.groupBy("node").agg(F.max(score).alias("score"))
     return items.join(scores, "node").select("item", F.col("node_size").alias("groups"), "score")
 
 
-def _summed_per(key: str, edges: DataFrame, large: int, largest: int) -> DataFrame:
-    """The edges with ``total`` replaced by its sum over the key.
+def _summed(edges: DataFrame, key: str, flow: Column) -> DataFrame:
+    """The edges with the flow's sum over their key as ``total``."""
+    return edges.withColumn("total", F.sum(flow).over(Window.partitionBy(key)))
 
-    A key with over ``large`` edges must not meet in one window, and gets its sum by aggregation and lookup.
-    """
-    in_window = F.sum("total").over(Window.partitionBy(key))
-    if largest <= large:
-        return edges.withColumn("total", in_window)
-    edges, is_large = stage(edges), F.col(f"{key}_size") > large
-    sums = edges.where(is_large).groupBy(key).agg(F.sum("total").alias("total"))
+
+def _summed_apart(edges: DataFrame, key: str, flow: Column, large: int) -> DataFrame:
+    """Like ``_summed``, but a key with over ``large`` edges gets its sum by aggregation and lookup, not in a window."""
+    is_large = F.col(f"{key}_size") > large
+    sums = edges.where(is_large).groupBy(key).agg(F.sum(flow).alias("total"))
     looked_up = skew_join(edges.where(is_large).drop("total"), sums, [key])
-    return edges.where(~is_large).withColumn("total", in_window).unionByName(looked_up)
+    return _summed(edges.where(~is_large), key, flow).unionByName(looked_up)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.catalog.archive import Archive
-from gleanery.concurrency import for_each
+from gleanery.catalog.overview import catalog_statistics
+from gleanery.concurrency import for_each, together
 from gleanery.operators.joins import union_all
 from gleanery.schemas import CATALOG_TABLES, Table
 from gleanery.sources.tables import Tables
@@ -29,10 +30,21 @@ def export_table(rows: DataFrame, target: CsvTable, label: str = "") -> int:
 
 
 def export_catalog(catalog: Tables, archive: Archive, label: str = "") -> dict[Table, int]:
-    """Export all five tables into the archive's ``exports`` folder and return each one's number of rows."""
-    return for_each(
-        archive.spark, CATALOG_TABLES, lambda table: export_table(catalog[table], archive.export(table), label)
+    """Export all five tables into the archive's ``exports`` folder and return each one's number of rows.
+
+    The statistics of the exported catalogue go to the result table ``statistics``.
+    """
+
+    def export(table: Table) -> int:
+        return export_table(tables[table], archive.export(table), label)
+
+    tables = {table: catalog[table] for table in CATALOG_TABLES}
+    counts, _ = together(
+        archive.spark,
+        lambda: for_each(archive.spark, tables, export),
+        lambda: archive.result("statistics").replace(catalog_statistics(tables), label),
     )
+    return counts
 
 
 def read_export(target: CsvTable) -> DataFrame:

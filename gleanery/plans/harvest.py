@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gleanery.catalog.archive import Archive
 from gleanery.catalog.rows import DISCOVERY_ORDER, child_rows, counter_of, entry_columns, project_rows, row_counts
 from gleanery.concurrency import for_each, together
-from gleanery.downloads.settlement import settle_new_files
+from gleanery.downloads.settlement import downloads_due, settle_new_files
 from gleanery.operators.numbering import count_across_ranges, count_within_ranges
 from gleanery.plans.export import export_catalog
 from gleanery.schemas import CATALOG_TABLES, CHILD_TABLES, FETCH_LOG, FILES, LANDED_FILES, PROJECTS, Table
@@ -58,6 +58,7 @@ class Harvest:
         self._label = f"harvest-{run_id}"
         self._progress = archive.folder / "runs" / run_id
         self._entries = StoredTable(self._progress / "entries")
+        self._id_offsets: dict[Table, int] = {}
         self._register()
 
     def run(self, export: bool = True) -> DataFrame:
@@ -73,14 +74,15 @@ class Harvest:
 
     def write_tables(self, children: Sequence[Table]) -> None:
         """Write the projects and then the given child tables, so that no child is ever without its project."""
-        numbered, projects = self._numbered, self.archive.stored(PROJECTS)
-        if projects.has_finished(self._label):
-            before = projects.read_write(self._label).agg(F.coalesce(F.min("id") - 1, F.lit(0))).first()[0]
-        else:
-            before = self.archive.highest_id(PROJECTS)
-            projects.append(project_rows(numbered, before), self._label)
+        if not self.archive.stored(PROJECTS).has_finished(self._label):
+            rows = project_rows(self._numbered, self._id_offset(PROJECTS))
+            self.archive.stored(PROJECTS).append(rows, self._label)
         unwritten = [table for table in children if not self.archive.stored(table).has_finished(self._label)]
-        for_each(self.archive.spark, unwritten, lambda table: self._write_children(table, before))
+        for_each(self.archive.spark, unwritten, partial(self._write_children, self._numbered))
+
+    def download_queue(self) -> DataFrame:
+        """What the downloader has to fetch for this run, and to which path. The catalogue itself keeps no urls."""
+        return downloads_due(self._child_rows(self._numbered, FILES), self.landed[LANDED_FILES], self.settings)
 
     def report(self) -> DataFrame:
         """Per source, the projects and files that the run inserts, and how many projects are of open class A."""
@@ -112,7 +114,8 @@ class Harvest:
         with scratch_scope():
             found = together(spark, *(partial(source.harvest, self.landed, self.settings) for source in self.sources))
             records, columns = unite([part.records for part in found]), entry_columns(CATALOG_TABLES, self.settings)
-            writes = [(self._entries, count_within_ranges(records, DISCOVERY_ORDER, row_counts(CATALOG_TABLES), columns))]
+            entries = count_within_ranges(records, DISCOVERY_ORDER, row_counts(CATALOG_TABLES), columns)
+            writes = [(self._entries, entries)]
             writes += [(self.archive.quarantine(name), rows) for part in found for name, rows in part.rejects.items()]
             together(spark, *(partial(table.append, rows, self._label) for table, rows in writes))
         self._progress.publish_text("staged", "")
@@ -122,9 +125,22 @@ class Harvest:
         self._stage()
         return count_across_ranges(self._entries.read(), [counter_of(table) for table in CATALOG_TABLES])
 
-    def _write_children(self, table: Table, after_project_id: int) -> None:
+    def _id_offset(self, table: Table) -> int:
+        """The id after which this run's rows of the table stand, or will stand."""
+        if table not in self._id_offsets:
+            stored = self.archive.stored(table)
+            if stored.has_finished(self._label):
+                self._id_offsets[table] = stored.read_write(self._label).agg(F.min("id") - 1).first()[0] or 0
+            else:
+                self._id_offsets[table] = self.archive.highest_id(table)
+        return self._id_offsets[table]
+
+    def _child_rows(self, numbered: DataFrame, table: Table) -> DataFrame:
         folder_columns = ("repository_id", "download_project_folder")
-        rows = child_rows(self._numbered, table, self.archive.highest_id(table), after_project_id, folder_columns)
+        return child_rows(numbered, table, self._id_offset(table), self._id_offset(PROJECTS), folder_columns)
+
+    def _write_children(self, numbered: DataFrame, table: Table) -> None:
+        rows = self._child_rows(numbered, table)
         if table == FILES and self.download:
             rows = settle_new_files(rows, self.landed[FETCH_LOG], self.landed[LANDED_FILES], self.settings)
         self.archive.stored(table).append(rows.select(*table.columns), self._label)

@@ -1,6 +1,6 @@
 """Loading the harvester's landing folder into typed tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,6 +10,7 @@ from gleanery.functions.statuses import request_succeeded
 from gleanery.operators.joins import union_all
 from gleanery.schemas import RESPONSE_TABLES, Table
 from gleanery.sources.landing import parse_lines
+from gleanery.sources.tables import file_stream
 from gleanery.storage.tables import StoredTable
 from gleanery.streaming.runner import Batch, start_stream
 
@@ -48,12 +49,12 @@ def _ingest(archive: Archive, folder: str, table: Table) -> None:
             lambda: _ledger(archive, table).append(files, batch.label),
         )
 
-    lines = archive.spark.readStream.text(f"{folder}/*").select("value", F.col("_metadata.file_path").alias("file_name"))
+    lines = file_stream(archive.spark).text(f"{folder}/*").withColumn("file_name", F.col("_metadata.file_path"))
     start_stream(archive, f"ingest_{table.name}", parse_lines(lines, table), store).awaitTermination()
 
 
 def _summary(archive: Archive, table: Table) -> DataFrame:
-    def total(column):
+    def total(column: Column | str) -> Column:
         return F.coalesce(F.sum(column), F.lit(0))
 
     rows_loaded = F.count("attempt")

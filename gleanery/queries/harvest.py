@@ -105,6 +105,16 @@ def harvest_restart_job(spark: SparkSession, data_dir: str, settings: Settings =
     )
 
 
+def harvest_run_counters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """A dry run: the projects, files and openly available studies that a harvest would insert, per source."""
+    return _harvest(scratch_archive(spark), data_dir, settings, download=False).report()
+
+
+def download_queue(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The downloads that a harvest into an empty catalogue calls for, one per path without a usable copy."""
+    return _harvest(scratch_archive(spark), data_dir, settings, download=False).download_queue()
+
+
 def catalog_merge_job(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge the harvest into the existing projects; each project of the merged table with what happened to it."""
     merged = merge_projects(working_copy(spark, data_dir), new_project_rows(spark, data_dir, settings))

@@ -79,7 +79,7 @@ FROM versions WINDOW later AS (PARTITION BY repository_id, doi ORDER BY first_id
 """
 
 _FILLED = {
-    **{name: f"NOT {blank(name)}" for name in ("title", "description", "language", "doi", "project_url", "upload_date")},
+    **{name: f"NOT {blank(name)}" for name in "title description language doi project_url upload_date".split()},
     "file_name": f"id IN (SELECT project_id FROM catalog_files WHERE NOT {blank('file_name')})",
     "keyword": f"id IN (SELECT project_id FROM catalog_keywords WHERE NOT {blank('keyword')})",
     "name": f"id IN (SELECT project_id FROM catalog_persons WHERE NOT {blank('name')})",

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gleanery.catalog.archive import scratch_archive
 from gleanery.functions.licenses import open_token
 from gleanery.plans.staging import stage_listed_files, stage_search_hits, stage_search_records
+from gleanery.reports.requests import search_requests_due
 from gleanery.reports.searches import covering_terms, matching_terms, term_overlaps, term_yields
 from gleanery.schemas import API_RESPONSES, KEYWORDS, PROJECTS, SEARCH_PAGES
 from gleanery.settings import DEFAULTS, Settings
@@ -71,6 +72,11 @@ def file_list_all_pages(spark: SparkSession, data_dir: str, settings: Settings =
     return file_lists.whole_file_lists(read_table(spark, data_dir, API_RESPONSES), settings)
 
 
+def next_search_requests(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The search pages that the harvester still has to fetch."""
+    return search_requests_due(read_table(spark, data_dir, SEARCH_PAGES), settings)
+
+
 def search_term_yield(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many hits of each term survive each stage of the harvest."""
     return term_yields(read_table(spark, data_dir, SEARCH_PAGES), settings)

@@ -1,7 +1,7 @@
 """What the search queries return, in DuckDB SQL."""
 
 from gleanery.queries.text_sql import absolute, extension, words
-from gleanery.vocabulary import OPEN_LICENSE_TOKENS
+from gleanery.vocabulary import OPEN_LICENSE_TOKENS, SEARCH_TERMS
 
 
 def _text(value: str, path: str) -> str:
@@ -96,6 +96,18 @@ SELECT search_id, pages_kept,
 FROM stops LEFT JOIN counts USING (search_id) GROUP BY search_id, pages_kept, stop_reason
 """
 
+NEXT_SEARCH_REQUESTS = f"""
+SELECT *,
+       concat('https://grove.example/api/v2/search?q=', url_encode(query_string), '&page=', page, '&per_page=20') AS url
+FROM (
+    SELECT DISTINCT search_id, query_string, pages_kept + 1 AS page, stop_reason AS reason
+    FROM ({SEARCH_PAGE_CUTOFF}) JOIN search_pages USING (search_id) WHERE stop_reason IN ('missing', 'failed')
+    UNION ALL
+    SELECT NULL, term, 1, 'never searched' FROM (SELECT unnest({list(SEARCH_TERMS)}) AS term)
+    WHERE term NOT IN (SELECT query_string FROM search_pages)
+)
+"""
+
 _KEPT_HITS = f"""
 SELECT hit.* FROM ({_RECORDS}) hit JOIN ({SEARCH_PAGE_CUTOFF}) USING (search_id)
 WHERE token IS NOT NULL AND page BETWEEN 1 AND pages_kept

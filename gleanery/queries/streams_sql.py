@@ -26,7 +26,8 @@ WITH gaps AS (
                   OVER (PARTITION BY source, project_folder ORDER BY started_at) AS gap
     FROM ({DISTINCT_ATTEMPTS})
 ), numbered AS (
-    SELECT *, count(*) FILTER (gap > 600000000) OVER (PARTITION BY source, project_folder ORDER BY started_at) AS sitting
+    SELECT *,
+           count(*) FILTER (gap > 600000000) OVER (PARTITION BY source, project_folder ORDER BY started_at) AS sitting
     FROM gaps
 )
 SELECT source, project_folder, min(started_at) AS session_start, max(started_at) AS session_end, count(*) AS attempts,

@@ -14,7 +14,6 @@ from gleanery.functions.text import integer
 from gleanery.functions.times import slot_start, time_slot
 from gleanery.operators.intervals import with_stretch
 from gleanery.operators.joins import skew_join
-from gleanery.operators.picks import first_per_key
 from gleanery.schemas import FETCH_LOG
 from gleanery.settings import DEFAULTS, Settings
 from gleanery.vocabulary import FAILED_LARGE
@@ -48,7 +47,10 @@ def refusal_outages(attempts: DataFrame, min_refused: int = 3, min_share: float
     """The runs of consecutive hours in which a source answered enough attempts with 401."""
     hour = F.col("hour")
     tries = attempts.select(
-        *FETCH_LOG.key, "source", time_slot("started_at", _HOUR).alias("hour"), F.expr("http_status = 401 AS is_refused")
+        *FETCH_LOG.key,
+        "source",
+        time_slot("started_at", _HOUR).alias("hour"),
+        (F.col("http_status") == 401).alias("is_refused"),
     ).distinct()
     bad_hours = (
         tries.groupBy("source", "hour")
@@ -93,7 +95,9 @@ def files_too_large(attempts: DataFrame, settings: Settings = DEFAULTS) -> DataF
     )
 
 
-def download_quantiles(attempts: DataFrame, percentiles: Sequence[int] = (50, 90, 99), accuracy: int = 2000) -> DataFrame:
+def download_quantiles(
+    attempts: DataFrame, percentiles: Sequence[int] = (50, 90, 99), accuracy: int = 2000
+) -> DataFrame:
     """Percentiles of the size and duration of successful attempts per source, with a rank error of 1 / accuracy."""
     measures = ["bytes_read", "elapsed_ms"]
     estimates = F.percentile_approx("value", [percentile / 100 for percentile in percentiles], accuracy)

@@ -17,7 +17,8 @@ def transitions(files: DataFrame, updates: DataFrame) -> DataFrame:
     """How often, and for how many files, a write moved the status from one value to another."""
     status = checked_status(F.col("status"))
     writes = updates.select("file_id", "seq", status.alias("to_status")).distinct()
-    moves = with_previous(writes, ["file_id"], "seq", "to_status", "previous").groupBy("file_id", "previous", "to_status")
+    ordered = with_previous(writes, ["file_id"], "seq", "to_status", "previous")
+    moves = ordered.groupBy("file_id", "previous", "to_status")
     return (
         moves.count()
         .join(files.select(F.col("id").alias("file_id"), status.alias("stored")), "file_id")
@@ -65,7 +66,7 @@ def backlog_by_day(files: DataFrame, projects: DataFrame, updates: DataFrame) ->
     calendar = opening.withColumn("days", dated.agg(F.collect_set("day")).scalar()).withColumn("day", F.explode("days"))
     so_far = Window.partitionBy("repository_id").orderBy("day")
     closing = (
-        (F.col(name) + F.coalesce(F.sum(f"{name}_change").over(so_far), F.lit(0))).alias(name) for name in BACKLOG_CLASSES
+        (F.col(name) + F.sum(F.zeroifnull(f"{name}_change")).over(so_far)).alias(name) for name in BACKLOG_CLASSES
     )
     return calendar.join(changes, ["repository_id", "day"], "left").select("day", "repository_id", *closing)
 

@@ -23,6 +23,7 @@ class SearchSite:
     """A repository with a JSON search API."""
 
     repository: Repository = Repository("Grove", 2, "https://grove.example")
+    search_path: str = "/api/v2/search?q={term}&page={page}&per_page=20"
     datasets_path: str = "/api/v2/datasets/"
     terms: tuple[str, ...] = SEARCH_TERMS
     max_pages: int = 50
@@ -38,6 +39,7 @@ class FeedSite:
     domain: str = "ksd.example"
     study_pattern: str = "KSD[0-9]+"
     listing_link_pattern: str = r"/catalogue/({study})\?"
+    feed_url: str = "https://services.ksd.example/v0/oai"
     study_url: str = "https://services.ksd.example/catalogue/{study}?lang=en"
     download_url: str = "https://services.ksd.example/catalogue/download?lang=en&study_language=en"
     referrer_url: str = "https://services.ksd.example/catalogue/{study}?tab=download&lang=en&study_language=en"

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.documents import xml_document
-from gleanery.functions.links import study_link, without_resolver
+from gleanery.functions.links import filled_in, without_resolver
 from gleanery.functions.statuses import request_succeeded
 from gleanery.functions.text import filled_values, first_filled, integer, or_empty, or_null, stripped
 from gleanery.operators.chains import follow_chains
@@ -168,7 +168,7 @@ def _with_addresses(entries: DataFrame, settings: Settings) -> DataFrame:
         }
     )
     last_own_link = F.try_element_at(F.filter("links", lambda link: link.contains(site.domain)), F.lit(-1))
-    built_link = study_link(site.study_url, or_null("study_number"))
+    built_link = filled_in(site.study_url, study=or_null("study_number"))
     source_url = F.coalesce(last_own_link, F.get("links", 0), built_link, F.lit(""))
     return sorted_out.withColumn("source_url", source_url).drop("identifiers", "links")
 
@@ -191,11 +191,12 @@ def with_access_class(records: DataFrame, open_studies: DataFrame, settings: Set
 def study_files(settings: Settings = DEFAULTS) -> Column:
     """A classed record's array of files: one archive if it has a study number, with addresses if it is open."""
     study, is_open = F.col("study_number"), F.col("access_class") == OPEN_ACCESS
+    referrer = filled_in(settings.feed.referrer_url, study=study)
     archive = F.struct(
         F.concat(study, F.lit(".zip")).alias("file_name"),
         F.lit("zip").alias("file_type"),
         F.when(is_open, settings.feed.download_url).otherwise("").alias("file_url"),
-        F.when(is_open, study_link(settings.feed.referrer_url, study)).otherwise("").alias("referrer_url"),
+        F.when(is_open, referrer).otherwise("").alias("referrer_url"),
         F.lit(FAILED_LOGIN).alias("status"),
     )
     return F.when(study != "", F.array(archive)).otherwise(F.array())

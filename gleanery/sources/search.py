@@ -37,7 +37,8 @@ def _as(value: Column, shape: str) -> Column:
 def _license(dataset: Column) -> Column:
     """A licence is a text, or an object with a uri or a name."""
     named = _as(dataset["license"], "struct<uri: string, name: string>")
-    return F.when(named.isNull(), _as(dataset["license"], "string")).otherwise(first_filled(named["uri"], named["name"]))
+    of_object = first_filled(named["uri"], named["name"])
+    return F.when(named.isNotNull(), of_object).otherwise(_as(dataset["license"], "string"))
 
 
 def _authors(dataset: Column) -> Column:

@@ -3,6 +3,7 @@
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from gleanery.schemas import Table
 from gleanery.storage.folders import Folder
@@ -42,9 +43,7 @@ class TableFolder:
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The rows of ``NAME.parquet`` as a stream that picks up each file added to it."""
-        reader = self.spark.readStream.schema(table.ddl)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = file_stream(self.spark, files_per_batch).schema(table.ddl)
         # As a glob pattern the path may name a single file as well as a folder.
         return reader.parquet(f"{self.folder.path}/{{{table.name}.parquet}}")
 
@@ -52,6 +51,12 @@ class TableFolder:
         return f"{self.folder.path}/{table.name}.parquet"
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A stream reader that takes every new file. By default Spark ignores files a week older than the newest."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """One table of a ``TableFolder``."""
     return TableFolder(spark, data_dir)[table]

@@ -44,8 +44,7 @@ def scratch_scope() -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            file_system, path = folder.locate()
-            file_system.delete(path, True)
+            _discard(folder)
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -54,6 +53,30 @@ def stage(rows: DataFrame) -> DataFrame:
     This cuts the lineage like ``checkpoint()``, but later steps read only the columns they need and
     Spark knows the table's true size when it chooses between a broadcast and a shuffle.
     """
-    path = scratch_folder(rows.sparkSession).path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+class RollingStage:
+    """Stages the state of a loop. Each call removes the table of the call before, once the new one is written."""
+
+    def __init__(self):
+        self._last: Folder | None = None
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        folder = scratch_folder(rows.sparkSession)
+        staged = _written(rows, folder)
+        if self._last:
+            _discard(self._last)
+        self._last = folder
+        return staged
+
+
+def _written(rows: DataFrame, folder: Folder) -> DataFrame:
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+def _discard(own_folder: Folder) -> None:
+    """Remove a folder that ``scratch_folder`` made in this run. The library removes nothing else."""
+    file_system, path = own_folder.locate()
+    file_system.delete(path, True)

@@ -153,7 +153,7 @@ class _Dice(Random):
     def record(self):
         study = self.choice(STUDIES)
         identifiers = [f"https://doi.example/10.5/{study}", "http://doi.example/10.5/k", "see doi.example/1", study]
-        identifiers += ["https://a.ksd.example/1", " https://b.ksd.example/2\n", "http://m.example", "https://n.example"]
+        identifiers += ["https://a.ksd.example/1", " https://b.ksd.example/2\n", "http://m.example", "http://n.example"]
         identifiers += ["HTTP://ksd.example", "urn:KSD", "7", ""]
         texts = ["", " \n", "\xa0Ääni ", "a &amp; b &#228;", "<![CDATA[ <b>x</b> ]]>", "a; b", "007", "cc by 3.0"]
         tags = "title creator subject description date language rights".split()
@@ -178,8 +178,9 @@ class _Dice(Random):
         listed = "".join(self.record() for _ in range(self.randint(0, 4)))
         listed += self.mostly(f"<resumptionToken{size}>{token}</resumptionToken>", "", odds=0.95)
         sound = f"<ListRecords>{listed}</ListRecords>"
-        unsound = ('<error code="bad">x</error><error code="2nd"/>', sound + "<error/>", "<Identify/>", "<ListRecords/>")
-        root = f'<OAI-PMH xmlns="urn:oai">{self.mostly(sound, *unsound, odds=0.92)}</OAI-PMH>'
+        unsound = ('<error code="bad">x</error><error code="2nd"/>', sound + "<error/>", '<error code=""/>')
+        unsound += ("<Identify/>", "<ListRecords/>", sound + "<ListRecords><record/></ListRecords>")
+        root = f'<OAI-PMH xmlns="urn:oai">{self.mostly(sound, *unsound, odds=0.92 if page < 5 else 0.4)}</OAI-PMH>'
         return self.damaged(self.pick("", '<?xml version="1.0"?>\n<!-- <x> -->') + root + self.pick("", "\n<!-- z -->"))
 
     def feed_pages(self):
@@ -187,7 +188,8 @@ class _Dice(Random):
             for page in self.mostly([1, 2, 3, 4, 5], [2, 3], [1, 2, 4], [1]):
                 for landed in self.tries(lambda: self.feed_body(page)):
                     token = self.mostly(f"t{page}" if page > 1 else None, None, "t2", "", odds=0.9)
-                    yield {"feed_id": feed_id, "set_spec": self.pick("a", ""), "page": page, "request_token": token} | landed
+                    request = {"feed_id": feed_id, "set_spec": self.pick("a", ""), "page": page, "request_token": token}
+                    yield request | landed
 
     def listing_body(self):
         endings = ["?lang=en", "?", "", "x?"]
@@ -207,8 +209,9 @@ class _Dice(Random):
             source, study = self.pick("Grove", "Grove", "KSD", "Annex"), self.choice(STUDIES)
             referrer = f"https://services.ksd.example/catalogue/{study}?tab=download&lang=en&study_language=en"
             for attempt in self.mostly([1], [1, 2], [1, 2, 3], [1, 2, 3, 4], [2, 3], [1, 3], [4, 5], odds=0.3):
-                url = self.mostly(STUDY_DOWNLOAD if source == "KSD" else f"{SITE}/f/{download_id % 25}", None, "", odds=0.95)
-                finals = (None, "HTTPS://ID.example:1/SignIn", "https://s.example/author?x", "oauth/login", "https://a#b")
+                address = STUDY_DOWNLOAD if source == "KSD" else f"{SITE}/f/{download_id % 25}"
+                url = self.mostly(address, None, "", odds=0.95)
+                finals = (None, "HTTPS://ID.example:1/SignIn", "https://s.example/author?x", "oauth/login", "x://a#b")
                 status = self.mostly(200, None, 399, 400, 401, 403, 404, 429, 429, 503, odds=0.6)
                 started_at = self.moment()
                 yield {
@@ -256,7 +259,7 @@ class _Dice(Random):
             "id": project_id,
             "repository_id": repository_id,
             "repository_url": url,
-            "project_url": self.pick(None, "", doi, f"{SITE}/d/{self.randrange(40)}", f" {SITE}/d/{self.randrange(40)}"),
+            "project_url": self.pick(None, "", doi, *(f"{pad}{SITE}/d/{self.randrange(40)}" for pad in ("", " "))),
             "title": self.mostly(self.sentence(), None, *TEXTS[:3], odds=0.6),
             "description": self.mostly(self.sentence(), None, *TEXTS, odds=0.4),
             "language": self.choice([None, *TEXTS]),

@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 from functools import cache
 from itertools import count
+from urllib.parse import quote, urlencode
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
@@ -167,7 +168,8 @@ class BruteForce:
         return only(self._feed_pages(), "feed_id page state error_code token list_size records usable")
 
     def feed_record_normalize(self):
-        return only(self._feed_records(), f"{PLACE} title description authors keywords language publication_date license")
+        fields = "title description authors keywords language publication_date license"
+        return only(self._feed_records(), f"{PLACE} {fields}")
 
     def feed_identifier_resolve(self):
         return only(self._feed_records(), f"{PLACE} header_id doi study_number source_url")
@@ -183,6 +185,17 @@ class BruteForce:
                 rows[-1]["ending"] = "interrupted" if kept[-1]["token"] else "complete"
         return only(rows, "feed_id page usable running_total ending")
 
+    def next_feed_requests(self):
+        kept, rows = grouped(self.feed_cutoff(), "feed_id"), []
+        for (feed_id,), tries in grouped(self._table(schemas.FEED_PAGES), "feed_id").items():
+            pages, set_spec = len(kept[feed_id,]), min(row["set_spec"] for row in tries)
+            token = self._feeds()[feed_id][pages]["token"] if pages else None
+            arguments = {"resumptionToken": token} if pages else {"metadataPrefix": "oai_dc", "set": set_spec}
+            url = "https://services.ksd.example/v0/oai?verb=ListRecords&" + urlencode(arguments, quote_via=quote)
+            if token or not pages:
+                rows.append(dict(feed_id=feed_id, set_spec=set_spec, page=pages + 1, request_token=token, url=url))
+        return rows
+
     def feed_token_chain(self):
         rows = []
         for feed_id, pages in self._feeds().items():
@@ -219,7 +232,8 @@ class BruteForce:
 
     @cache
     def _classed_records(self):
-        kept, listed = grouped(self.feed_cutoff(), "feed_id page"), grouped(self.open_study_list(), "feed_id study_number")
+        kept = grouped(self.feed_cutoff(), "feed_id page")
+        listed = grouped(self.open_study_list(), "feed_id study_number")
         rows = []
         for record in self._feed_records():
             study = record["study_number"]
@@ -298,15 +312,20 @@ class BruteForce:
         for download in sorted(self._sql(downloads_sql.DOWNLOAD_OUTCOMES), key=lambda row: row["download_id"]):
             outcomes["Grove", download["file_url"], None] = download["status"]
             outcomes["KSD", download["file_url"], download["referrer_url"]] = download["status"]
-        return outcomes, {file["path"]: file for file in self._table(schemas.LANDED_FILES) if file["length"] > 0}
-
-    def _downloaded(self, file: dict, source: str, folder: str) -> dict:
-        outcomes, disk = self._download_facts()
-        status = outcomes.get((source, file["file_url"], file.get("referrer_url")), FAILED_SERVER)
-        if saved := disk.get(f"files/{source}/{_safe(folder)}/{_safe(file['file_name'])}"):
-            is_bad_xml = file["file_name"].endswith(".xml") and saved["content"][:1] != b"<"
-            if not is_bad_xml and not re.search(b"(?i)<html|<!doctype", saved["content"][:500]):
-                status = SUCCEEDED
+        return outcomes, {file["path"]: file for file in self._table(schemas.LANDED_FILES)}
+
+    def _on_disk(self, file: dict, source: str, folder: str) -> dict:
+        path = f"files/{source}/{_safe(folder)}/{_safe(file['file_name'])}"
+        saved = self._download_facts()[1].get(path)
+        if not saved or saved["length"] <= 0:
+            return file | {"path": path, "state": "empty" if saved else "absent"}
+        is_bad_xml = file["file_name"].endswith(".xml") and saved["content"][:1] != b"<"
+        is_html = is_bad_xml or re.search(b"(?i)<html|<!doctype", saved["content"][:500])
+        return file | {"path": path, "state": "html" if is_html else "landed"}
+
+    def _downloaded(self, file: dict, source: str) -> dict:
+        outcome = self._download_facts()[0].get((source, file["file_url"], file.get("referrer_url")), FAILED_SERVER)
+        status = SUCCEEDED if file["state"] == "landed" else outcome
         return file | {"status": status if file["file_url"] else FAILED_LOGIN}
 
     def _projects(self, sources=("Grove", "KSD"), download=False, after_id=0) -> list[dict]:
@@ -316,8 +335,9 @@ class BruteForce:
         for project_id, record in enumerate((row for row in self._records() if row["source"] in sources), after_id + 1):
             source, files = record["source"], record["files"]
             folder = record["study_number"] or record["doi"].rpartition("/")[2]
+            files = [self._on_disk(file, source, folder or str(project_id)) for file in files]
             if download:
-                files = [self._downloaded(file, source, folder or str(project_id)) for file in files]
+                files = [self._downloaded(file, source) for file in files]
             projects.append(
                 record
                 | dict(zip(("repository_id", "repository_url"), repositories[source]))
@@ -353,7 +373,9 @@ class BruteForce:
 
     def new_child_rows(self):
         roles = {schemas.KEYWORDS: None, schemas.PERSONS: "AUTHOR", schemas.LICENSES: None}
-        rows = [row | {"table_name": table.name, "role": roles[table]} for table in roles for row in self._written(table)]
+        rows = []
+        for table, role in roles.items():
+            rows += [row | {"table_name": table.name, "role": role} for row in self._written(table)]
         return only(rows, "table_name id project_id value role")
 
     def harvest_metadata_only_job(self):
@@ -379,6 +401,24 @@ class BruteForce:
         sizes = {table.name.removeprefix("catalog_"): len(project[table.name]) for table in schemas.CATALOG_TABLES}
         return sizes | {name: statuses[status] for name, status in STATUS_COUNTERS.items()}
 
+    def harvest_run_counters(self):
+        return [
+            {
+                "source": source,
+                "projects": len(records),
+                "files": sum(len(record["files"]) for record in records),
+                "class_a_projects": sum(record["access_class"] == "A" for record in records),
+            }
+            for (source,), records in grouped(self._records(), "source").items()
+        ]
+
+    def download_queue(self):
+        written = self._written(schemas.FILES)
+        files = [{"referrer_url": "", "file_id": row["id"]} | row | row["value"] for row in written]
+        wanted = grouped((file for file in files if file["file_url"] and file["state"] != "landed"), "path")
+        rows = [sharing[0] | {"files": len(sharing)} for sharing in wanted.values()]
+        return only(rows, "path file_id project_id file_name file_url referrer_url state files")
+
     def harvest_search_job(self):
         projects = [project | self._counts(project) for project in self._projects(["Grove"], download=True)]
         return only(projects, f"id query_string doi title keywords persons licenses files {' '.join(STATUS_COUNTERS)}")
@@ -391,13 +431,15 @@ class BruteForce:
         return only(rows, "id query_string doi title project_url keywords persons license file_name status")
 
     def harvest_all_job(self):
-        figures = Counter({(row["metric"], row["detail"]): row["value"] for row in self._sql(catalog_sql.CATALOG_STATS_JOB)})
+        before = self._sql(catalog_sql.CATALOG_STATS_JOB)
+        figures = Counter({(row["metric"], row["detail"]): row["value"] for row in before})
         for table in schemas.CATALOG_TABLES:
             figures["max_id", table.name] = max((row["id"] for row in self._table(table)), default=0)
         for project in self._projects(download=True, after_id=figures["max_id", "catalog_projects"]):
             figures["by_source", project["repository_url"]] += 1
             for name, number in self._counts(project).items():
-                keys = [(name, "")] if name in STATUS_COUNTERS else [(f"total_{name}", ""), ("max_id", f"catalog_{name}")]
+                of_table = [(f"total_{name}", ""), ("max_id", f"catalog_{name}")]
+                keys = [(name, "")] if name in STATUS_COUNTERS else of_table
                 figures.update(dict.fromkeys(keys, number))
         return [
             {"metric": metric, "detail": detail, "value": (value or None) if metric == "max_id" else value}
@@ -406,10 +448,11 @@ class BruteForce:
 
     def catalog_merge_job(self):
         def first_of_each_key(projects):
-            keyed = ((project["repository_id"], project["doi"] or project["project_url"], project) for project in projects)
+            keyed = ((row["repository_id"], row["doi"] or row["project_url"], row) for row in projects)
             return {(repository, key): project for repository, key, project in reversed(list(keyed)) if key}
 
-        table = sorted((row | {"action": "untouched"} for row in self._table(schemas.PROJECTS)), key=lambda row: row["id"])
+        table = [row | {"action": "untouched"} for row in self._table(schemas.PROJECTS)]
+        table.sort(key=lambda row: row["id"])
         known = first_of_each_key(table)
         for key, project in sorted(first_of_each_key(self._projects()).items(), key=lambda item: item[1]["id"]):
             (fresh,) = only([project], "title description upload_date")
@@ -429,13 +472,14 @@ class BruteForce:
         rows, covered, total = [], 0, len(set().union(*found.values()))
         for pick, (term, gained) in enumerate(greedy_picks(found, 26), 1):
             covered += gained
-            rows.append({"pick": pick, "term": term, "gained": gained, "covered": covered, "covered_share": covered / total})
+            rows.append(dict(pick=pick, term=term, gained=gained, covered=covered, covered_share=covered / total))
         return rows
 
     def project_identity_clusters(self):
         ties = {}
         for project in self._table(schemas.PROJECTS):
-            doi, url = (project["doi"] or "").strip().lower().removeprefix("doi:"), (project["project_url"] or "").strip()
+            doi = (project["doi"] or "").strip().lower().removeprefix("doi:")
+            url = (project["project_url"] or "").strip()
             ties[project["id"]] = [tie for tie in (("doi", doi), ("url", url)) if tie[1]]
         return [
             {"project_id": project_id, "cluster_id": min(cluster), "cluster_size": len(cluster)}

@@ -51,7 +51,7 @@ def test_quantile_estimates(spark, data_dir):
             if not row["net_error"] and (row["http_status"] or 400) < 400 and row[measure] is not None:
                 exact[row["source"], measure].append(row[measure])
     found = downloads.approx_download_quantiles(spark, data_dir).collect()
-    assert sorted(row[:3] for row in found) == sorted((*key, percentile) for key in exact for percentile in (50, 90, 99))
+    assert sorted(row[:3] for row in found) == sorted((*key, percent) for key in exact for percent in (50, 90, 99))
     for source, measure, percentile, n, estimate in found:
         values = exact[source, measure]
         assert n == len(values) and estimate in values

@@ -28,7 +28,8 @@ def check(spark):
 
 
 def test_stripping_takes_all_unicode_white_space_and_nothing_else(check):
-    check(text.stripped, {"\t\xa0 a b\x85\n": "a b", text.WHITE_SPACE: "", "\N{ZERO WIDTH SPACE}": "\N{ZERO WIDTH SPACE}"})
+    no_space = "\N{ZERO WIDTH SPACE}"
+    check(text.stripped, {"\t\xa0 a b\x85\n": "a b", text.WHITE_SPACE: "", no_space: no_space})
     check(text.is_blank, {None: True, "": True, "\N{IDEOGRAPHIC SPACE}": True, " x": False})
 
 
@@ -84,7 +85,7 @@ def test_license_names(check):
 
 
 def test_open_licenses_match_by_substring(check):
-    tokens = {"submitted": "mit", "GPL or CC0": "cc0", "cc  by": None, "/publicdomain/zero/": None, "": None, None: None}
+    tokens = {"submitted": "mit", "GPL or CC0": "cc0"} | dict.fromkeys(["cc  by", "/publicdomain/zero/", "", None])
     check(licenses.open_token, tokens)
     check(licenses.is_open_license, {value: token is not None for value, token in tokens.items()})
 
@@ -95,7 +96,8 @@ def test_open_license_tokens_are_a_parameter(check):
 
 
 def test_html_marks_count_within_the_first_500_bytes(check):
-    heads = {b"\xff" * 495 + b"<HTML": True, b"\xff" * 496 + b"<html": False, b"<!DocType": True, b"": False, None: False}
+    heads = {b"\xff" * 495 + b"<HTML": True, b"<!DocType": True}
+    heads |= {b"\xff" * 496 + b"<html": False, b"": False, None: False}
     check(content.has_html_marks, heads, "binary")
 
 

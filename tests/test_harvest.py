@@ -91,5 +91,6 @@ def test_a_further_source_plugs_in_and_interleaved_runs_keep_their_ids_apart(spa
     Harvest(archive, {}, "first", settings=known, **options).run(export=False)
 
     projects = archive[PROJECTS].select("id", "repository_id", "repository_url")
-    assert sorted(projects.collect()) == [(1, 7, known.repositories[2].url), (2, 7, known.repositories[2].url), (3, 0, ""), (4, 0, "")]
+    attic = (7, "https://attic.example")
+    assert sorted(projects.collect()) == [(1, *attic), (2, *attic), (3, 0, ""), (4, 0, "")]
     assert sorted(archive[KEYWORDS].collect()) == list(zip(range(1, 9), [3, 3, 4, 4, 1, 1, 2, 2], "abababab"))

@@ -39,10 +39,10 @@ def area_under_curve(rows) -> float:
 def test_analysis_model_ranks_held_out_projects_and_scores_alike_once_saved(archive, tables):
     scored = train_analysis_model(archive, tables[PROJECTS], tables[FILES], tables[KEYWORDS]).collect()
     labels = {
-        row["project_id"]: row["has_analysis_file"] if sum(row[name] for name in row if name.endswith("files")) else None
+        row["project_id"]: row["has_analysis_file"] if any(row[name] for name in row if "_files" in name) else None
         for row in sql_rows(tables.folder.path, PROJECT_CONTENT_FLAGS)
     }
-    assert sorted(row[:3] for row in scored) == sorted((key, split_of(label, key), label) for key, label in labels.items())
+    assert sorted(row[:3] for row in scored) == sorted((key, split_of(labels[key], key), labels[key]) for key in labels)
 
     area = area_under_curve([row for row in scored if row.split == "test"])
     assert area >= 0.8
@@ -55,7 +55,7 @@ def test_failure_model_is_informative_and_calibrated(archive, tables):
     scored = train_failure_model(archive, tables[FETCH_LOG]).collect()
     firsts = (row for row in table_rows(tables.folder.path, FETCH_LOG) if row["attempt"] == 1)
     labels = {row["download_id"]: row["net_error"] or (row["http_status"] or 400) >= 400 for row in firsts}
-    assert sorted(row[:3] for row in scored) == sorted((key, split_of(label, key), label) for key, label in labels.items())
+    assert sorted(row[:3] for row in scored) == sorted((key, split_of(labels[key], key), labels[key]) for key in labels)
 
     held_out = [row for row in scored if row.split == "test"]
     assert area_under_curve(held_out) >= 0.65
@@ -74,7 +74,8 @@ def test_subject_areas_are_filled_in_from_the_text(archive, tables):
     filled = fill_subject_areas(archive, subject_examples(tables[SEARCH_PAGES])).collect()
     hits = sql_rows(tables.folder.path, f"{SEARCH_PROJECT_NORMALIZE} ORDER BY search_id DESC, page DESC, position DESC")
     labels = {hit["doi"]: (hit["subject_area"].split(";")[0].strip() or None, hit["position"]) for hit in hits}
-    assert sorted(row[:3] for row in filled) == sorted((doi, split_of(*labels[doi]), labels[doi][0]) for doi in labels if doi)
+    expected = [(doi, split_of(label, position), label) for doi, (label, position) in labels.items() if doi]
+    assert sorted(row[:3] for row in filled) == sorted(expected)
     assert {row.predicted for row in filled} <= {row.label for row in filled if row.split == "train"}
 
     accuracy = mean(row.predicted == row.label for row in filled if row.split == "test")
@@ -83,12 +84,12 @@ def test_subject_areas_are_filled_in_from_the_text(archive, tables):
 
 
 @pytest.mark.parametrize("name, least_gain", [("sf0.1", 0.05), ("awkward", -1)])
-def test_keyword_suggestions_are_new_to_the_project_and_beat_the_most_used(spark, archive, tables_dir, name, least_gain):
+def test_suggested_keywords_are_new_to_the_project_and_beat_the_most_used(spark, archive, tables_dir, name, least_gain):
     own = defaultdict(dict)
     for row in sorted(table_rows(tables_dir(name), KEYWORDS), key=lambda row: row["id"]):
         if keyword := row["keyword"].strip().lower():
             own[row["project_id"]][keyword] = None
-    hidden = {project: next(iter(keywords)) for project, keywords in own.items() if project % 5 == 0 and len(keywords) > 1}
+    hidden = {project: next(iter(own[project])) for project in own if project % 5 == 0 and len(own[project]) > 1}
     visible = {project: keywords.keys() - {hidden.get(project)} for project, keywords in own.items()}
     uses = Counter(keyword for keywords in visible.values() for keyword in keywords)
 
@@ -99,7 +100,8 @@ def test_keyword_suggestions_are_new_to_the_project_and_beat_the_most_used(spark
         assert all(keyword in uses and keyword not in visible[project] for keyword in suggestions)
 
     ranked = sorted(uses, key=lambda keyword: (-uses[keyword], keyword))
-    baseline = mean(hidden[project] in [word for word in ranked if word not in visible[project]][:5] for project in hidden)
+    most_used = {project: [keyword for keyword in ranked if keyword not in visible[project]][:5] for project in hidden}
+    baseline = mean(hidden[project] in most_used[project] for project in hidden)
     hit_rate = mean(row.hidden_keyword in row.suggestions for row in found if row.hidden_keyword)
     assert hit_rate >= baseline + least_gain
     quality = archive.result("keyword_suggestions_quality").read().first()
@@ -116,8 +118,10 @@ def test_topics_recover_planted_themes(spark):
     topics = {row.project_id: row for row in found.collect()}
 
     assert [tuple(topics.pop(number))[1:] for number in (100, 101)] == [(0, 2, [])] * 2
-    assert {(number % 3, row.topic_id, row.topic_projects) for number, row in topics.items()} == {(0, 1, 31), (1, 2, 30), (2, 3, 30)}
-    assert all(len(row.topic_words) == 8 and set(row.topic_words) <= set(themes[key % 3]) for key, row in topics.items())
+    topics_of_themes = {(number % 3, row.topic_id, row.topic_projects) for number, row in topics.items()}
+    assert topics_of_themes == {(0, 1, 31), (1, 2, 30), (2, 3, 30)}
+    for number, row in topics.items():
+        assert len(row.topic_words) == 8 and set(row.topic_words) <= set(themes[number % 3])
 
 
 def test_topics_agree_with_the_subject_areas_that_they_never_saw(tables):

@@ -109,7 +109,7 @@ def test_partner_counts(spark, groups, wide, depth):
 
 def test_ranking_is_the_same_when_large_keys_are_summed_apart(spark, groups):
     members = memberships(spark, groups)
-    whole, split = ({row.item: row.score for row in rank_items(members, 2, 0.85, large).collect()} for large in (999, 9))
+    whole, split = (dict(rank_items(members, 2, 0.85, large).drop("groups").collect()) for large in (999, 9))
     assert split == pytest.approx(whole) and sum(split.values()) == pytest.approx(1)
 
 

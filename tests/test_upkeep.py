@@ -121,7 +121,8 @@ def test_loading_refuses_an_archive_that_has_other_rows(catalog, tables):
 
 def test_a_landing_folder_is_loaded_once_however_often_rows_and_runs_repeat(archive, tmp_path):
     def line(page, **values):
-        return json.dumps({"feed_id": 1, "page": page, "attempt": 1, "fetched_at": "2025-03-03T00:00:00.000001"} | values)
+        request = {"feed_id": 1, "page": page, "attempt": 1, "fetched_at": "2025-03-03T00:00:00.000001"}
+        return json.dumps(request | values)
 
     def ingest():
         summary = ingest_landing_folder(archive, str(folder.parent)).where("table_name = 'listing_pages'")
@@ -157,7 +158,8 @@ def test_staged_records_keep_their_raw_metadata(spark, archive):
 def test_only_a_malformed_answer_is_quarantined_and_only_once(spark, archive):
     # Cut-off bodies, made up for the test.
     tries = [(1, 1, 200, '{"cut'), (1, 2, 200, "{}"), (2, 1, 200, "{}"), (2, 2, 200, '{"cut'), (3, 1, 500, '{"cut')]
-    pages = table_frame(spark, SEARCH_PAGES, [dict(zip(("page", "attempt", "http_status", "body"), row)) for row in tries])
+    columns = ("page", "attempt", "http_status", "body")
+    pages = table_frame(spark, SEARCH_PAGES, [dict(zip(columns, values)) for values in tries])
     for _ in range(2):
         stage_search_hits(archive, pages, ["title"])
     assert archive.quarantine("search_pages").read().collect() == [(1, 1, 1, "malformed", '{"cut')]
