@@ -19,9 +19,14 @@ class Archive(TableFolder):
     """
 
     def create_tables(self, *tables: Table, copy_of: TableFolder | None = None) -> "Archive":
-        """Create the tables, by default the catalogue's five, where absent: empty, or as a working copy."""
+        """Create the tables where absent, by default the catalogue's five.
+
+        Each starts as a working copy of that table in ``copy_of``, or of plain Parquet in the archive's own
+        folder. Without either it starts empty.
+        """
         for table in tables or CATALOG_TABLES:
-            self.stored(table).create(StructType.fromDDL(table.ddl), copy_of.paths(table) if copy_of else ())
+            has_base = copy_of or self.folder.has(f"{table.name}.parquet")
+            self.stored(table).create(StructType.fromDDL(table.ddl), (copy_of or self).paths(table) if has_base else ())
         return self
 
     def highest_id(self, table: Table) -> int:

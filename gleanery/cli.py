@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import cached_property
 from inspect import signature
 from pathlib import Path
 
@@ -61,9 +62,9 @@ class Commands:
         self.arguments = arguments
         self.settings = Settings.from_json(arguments.settings.read_text()) if arguments.settings else DEFAULTS
 
-    @property
+    @cached_property
     def archive(self) -> Archive:
-        return Archive(self.spark, self.arguments.archive)
+        return Archive(self.spark, self.arguments.archive).create_tables()
 
     @property
     def data(self) -> TableFolder:
@@ -115,7 +116,7 @@ class Commands:
         """Merge the landed projects into the projects table, updating known ones."""
         records = canonical_records(self.data, SOURCES[self.arguments.source], self.settings)
         incoming = project_rows(numbered_entries(records, [PROJECTS], self.settings))
-        return merge_projects(self.archive.create_tables(), incoming).groupBy("action").count()
+        return merge_projects(self.archive, incoming).groupBy("action").count()
 
     def compact(self) -> DataFrame:
         """Merge the duplicate projects that repeated harvests appended."""

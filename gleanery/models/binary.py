@@ -49,7 +49,7 @@ def with_score(examples: DataFrame, model: PipelineModel) -> DataFrame:
 def latest_model(archive: Archive, name: str) -> PipelineModel:
     """The newest completely saved model of that name."""
     folder = archive.folder / "models" / name
-    versions = folder.subfolders_with("saved")
+    versions = [version for version in folder.names() if folder.has(f"{version}/saved")]
     if not versions:
         raise FileNotFoundError(f"no model has been saved in {folder.path}")
     return PipelineModel.load((folder / versions[-1]).path)

@@ -4,6 +4,9 @@ After Wang, Li and Feng, "Can we beat the prefix filtering?" (SIGMOD 2012). With
 its rarest word to its commonest, two sets that share ``o`` words have their first ``k`` shared words
 within the first ``size - o + k`` words of both. Joining on ``k`` rare words at once keeps buckets
 tiny even when the vocabulary stops growing with the data, and loses no pair.
+
+The two sizes are part of the join key, so that ``o`` is as high as that very pair requires. Texts cut from
+one template then meet on the template's words only if their own words are few enough for a match.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +16,8 @@ from gleanery.operators.joins import skew_join
 from gleanery.storage.scratch import stage
 
 _SIGNATURE_WORDS = 3
-_MAX_SPARE_WORDS = 6
+_MAX_SPARE_WORDS = 4
+_SIZE_BITS = 5
 _TOLERANCE = 1e-9
 
 
@@ -25,27 +29,18 @@ def similar_sets(left: DataFrame, right: DataFrame, threshold: float) -> DataFra
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    sides = left.select("words", F.lit(True).alias("is_left")).union(right.select("words", F.lit(False)))
+    sides = left.select("words", F.lit("left").alias("side")).union(right.select("words", F.lit("right")))
     sets = stage(sides.distinct().withColumn("set_id", F.monotonically_increasing_id()))
-    entries = sets.select("set_id", "is_left", F.explode("words").alias("word"))
+    entries = sets.select("set_id", "side", F.explode("words").alias("word"))
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
     ranked = stage(
         skew_join(entries, entries.groupBy("word").count(), ["word"])
-        .groupBy("set_id", "is_left")
+        .groupBy("set_id", "side")
         .agg(by_rarity.alias("ranked"), F.count("*").cast("int").alias("size"))
     )
 
-    size = F.col("size")
-    partner_sizes = F.sequence(_least_overlap(size, threshold), F.floor(size / threshold + _TOLERANCE).cast("int"))
-    partner_widths = F.array_distinct(F.transform(partner_sizes, lambda other: _signature_width(other, threshold)))
-    left_signatures = _signatures(ranked.where("is_left"), _signature_width(size, threshold), threshold, "left")
-    right_signatures = _signatures(ranked.where("NOT is_left"), F.explode(partner_widths), threshold, "right")
-    pairs = (
-        skew_join(left_signatures, right_signatures, ["signature"])
-        .where(F.least("left_size", "right_size") >= _least_overlap(F.greatest("left_size", "right_size"), threshold))
-        .select("left_id", "right_id")
-        .distinct()
-    )
+    signatures = (_signatures(ranked, side, threshold) for side in ("left", "right"))
+    pairs = skew_join(*signatures, ["signature"]).select("left_id", "right_id").distinct()
     for side in ("left", "right"):
         pairs = skew_join(pairs, sets.select("set_id", "words").toDF(f"{side}_id", f"{side}_words"), [f"{side}_id"])
     shared = F.size(F.array_intersect("left_words", "right_words"))
@@ -53,23 +48,42 @@ def similar_sets(left: DataFrame, right: DataFrame, threshold: float) -> DataFra
     return pairs.select("left_words", "right_words", similarity.alias("similarity")).where(similarity >= threshold)
 
 
-def _least_overlap(size: Column, threshold: float) -> Column:
-    """How many words a set of this size shares with any set that is similar to it."""
-    return F.ceil(size * threshold - _TOLERANCE).cast("int")
+def _at_least(words: Column) -> Column:
+    return F.ceil(words - _TOLERANCE).cast("int")
+
 
+def _size_class(size: Column) -> Column:
+    """The size with only its leading bits, so that a long set has few classes of partners. Small sizes stay."""
+    dropped_bits = F.greatest(F.length(F.bin(size)) - _SIZE_BITS, F.lit(0))
+    return size - size % F.call_function("shiftleft", F.lit(1), dropped_bits)
 
-def _signature_width(left_size: Column, threshold: float) -> Column:
+
+def _signature_width(left_class: Column, threshold: float) -> Column:
     """Words per signature. A set with many words to spare has too many combinations and uses single words."""
-    overlap = _least_overlap(left_size, threshold)
-    return F.when(left_size - overlap <= _MAX_SPARE_WORDS, F.least(overlap, F.lit(_SIGNATURE_WORDS))).otherwise(1)
+    overlap = _at_least(left_class * threshold)
+    return F.when(left_class - overlap <= _MAX_SPARE_WORDS, F.least(overlap, F.lit(_SIGNATURE_WORDS))).otherwise(1)
 
 
-def _signatures(ranked: DataFrame, width: Column, threshold: float, side: str) -> DataFrame:
-    """One hash for each way to choose ``width`` words from the rare end of each set."""
-    spare = F.col("size") - _least_overlap(F.col("size"), threshold)
-    chosen = ranked.withColumn("width", width).withColumns({"index": F.lit(-1), "signature": F.lit(0).cast("bigint")})
+def _signatures(ranked: DataFrame, side: str, threshold: float) -> DataFrame:
+    """For each size class that a partner can have, one hash per way to choose words from the set's rare end."""
+    size, partner = F.col("size"), F.col("partner_class")
+    partner_sizes = F.sequence(_at_least(size * threshold), F.floor(size / threshold + _TOLERANCE).cast("int"))
+    left_class, right_class = (_size_class(size), partner) if side == "left" else (partner, _size_class(size))
+    overlap = _at_least(F.greatest(size * threshold, (size + partner) * threshold / (1 + threshold)))
+    chosen = (
+        ranked.where(F.col("side") == side)
+        .withColumn("partner_class", F.explode(F.array_distinct(F.transform(partner_sizes, _size_class))))
+        .withColumns(
+            {
+                "spare": size - overlap,
+                "width": _signature_width(left_class, threshold),
+                "signature": F.xxhash64(left_class, right_class),
+                "index": F.lit(-1),
+            }
+        )
+    )
     for step in range(_SIGNATURE_WORDS):
-        indexes = F.when(F.col("width") > step, F.sequence(F.col("index") + 1, spare + step))
+        indexes = F.when(F.col("width") > step, F.sequence(F.col("index") + 1, F.col("spare") + step))
         chosen = chosen.withColumn("index", F.explode_outer(indexes))
         chosen = chosen.withColumn("signature", F.xxhash64("signature", F.get("ranked", "index")))
-    return chosen.select("signature", F.col("set_id").alias(f"{side}_id"), F.col("size").alias(f"{side}_size"))
+    return chosen.select("signature", F.col("set_id").alias(f"{side}_id"))

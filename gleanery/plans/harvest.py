@@ -130,7 +130,7 @@ class Harvest:
         if table not in self._id_offsets:
             stored = self.archive.stored(table)
             if stored.has_finished(self._label):
-                self._id_offsets[table] = stored.read_write(self._label).agg(F.min("id") - 1).first()[0] or 0
+                self._id_offsets[table] = stored.rows_written(self._label).agg(F.min("id") - 1).first()[0] or 0
             else:
                 self._id_offsets[table] = self.archive.highest_id(table)
         return self._id_offsets[table]

@@ -37,7 +37,10 @@ def _ingest(archive: Archive, folder: str, table: Table) -> None:
     def store(batch: Batch) -> None:
         key = list(table.key)
         sound = batch.rows.where("reason IS NULL").dropDuplicates(key)
-        new = sound.join(archive[table], key, "left_anti").select(*table.columns)
+        # A copy has its original's time, so stored rows from before the batch need not be read.
+        earliest = F.timestamp_micros(F.lit(batch.rows.agg(F.min(F.unix_micros("fetched_at"))).first()[0]))
+        known = archive[table].where(F.col("fetched_at") >= earliest)
+        new = sound.join(known, key, "left_anti").select(*table.columns)
         unreadable = batch.rows.where("reason IS NOT NULL").select("file_name", "reason", "line")
         files = batch.rows.groupBy("file_name").agg(
             F.count_if(F.isnull("reason")).alias("readable"), F.count("reason").alias("unreadable")

@@ -43,8 +43,8 @@ def load_catalog(archive: Archive, incoming: Tables) -> DataFrame:
 def _tally(archive: Archive, incoming: DataFrame, table: Table) -> DataFrame:
     parts = {
         "rows_read": incoming,
-        "rows_loaded": archive.stored(table).read_write(_LABEL),
-        "rows_rejected": archive.quarantine(table.name).read_write(_LABEL),
+        "rows_loaded": archive.stored(table).rows_written(_LABEL),
+        "rows_rejected": archive.quarantine(table.name).rows_written(_LABEL),
     }
     part = F.col("part")
     return union_all(rows.select("id", F.lit(name).alias("part")) for name, rows in parts.items()).agg(

@@ -34,7 +34,7 @@ class TableFolder:
     def paths(self, table: Table) -> list[str]:
         """The Parquet files or folders that hold the table's rows."""
         stored = self.stored(table)
-        return stored.paths() if stored.exists() else [self._plain(table)]
+        return stored.paths() if stored.exists() else [self.folder.url(f"{table.name}.parquet")]
 
     def as_found(self, table: Table) -> DataFrame:
         """The table with the columns that its files really have, for checking them against the declared ones."""

@@ -20,9 +20,14 @@ class Folder:
 
     def locate(self, name: str = ""):
         """The Hadoop file system and path of an entry of the folder, or of the folder itself."""
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
+        path = self._java("org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def url(self, name: str = "") -> str:
+        """The full address of an entry or of the folder, which holds in any working directory."""
+        file_system, path = self.locate(name)
+        return file_system.makeQualified(path).toString()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""
         file_system, path = self.locate(name)
@@ -33,10 +38,14 @@ class Folder:
         file_system, path = self.locate()
         return file_system.getContentSummary(path).getLength()
 
-    def subfolders_with(self, marker: str) -> list[str]:
-        """The sorted names of the subfolders that hold a file named ``marker``."""
-        file_system, pattern = self.locate(f"*/{marker}")
-        return sorted(found.getPath().getParent().getName() for found in file_system.globStatus(pattern) or [])
+    def names(self) -> list[str]:
+        """The sorted names of the folder's entries. They cross from the JVM as one text, not call by call."""
+        file_system, path = self.locate()
+        if not file_system.exists(path):
+            return []
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+        in_braces = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{in_braces[1:-1]}".split(f",{self.url()}/")[1:])
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -60,3 +69,6 @@ class Folder:
             stream.close()
         if not file_system.rename(draft, path):
             raise OSError(f"could not publish {self.path}/{name}")
+
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)

@@ -20,6 +20,7 @@ from gleanery.storage.folders import Folder
 
 _DEFINITION = "_table.json"
 _FINISHED = "_SUCCESS"
+_WRITE_NAME = re.compile(r"(?P<number>[0-9]{10})\.(?P<kind>append|replace)(?:\.(?P<label>.+))?")
 
 
 class SchemaMismatch(ValueError):
@@ -56,12 +57,6 @@ class Write(NamedTuple):
         """The name of its subfolder."""
         return f"{self.number:010d}.{self.kind}.{self.label}".rstrip(".")
 
-    @classmethod
-    def named(cls, name: str) -> "Write":
-        """The write that a subfolder holds."""
-        number, kind, *label = name.split(".")
-        return cls(int(number), kind, "".join(label))
-
 
 class StoredTable:
     """A Parquet table with all-or-nothing ``append`` and ``replace``.
@@ -99,35 +94,36 @@ class StoredTable:
             self.folder.publish_text(_DEFINITION, json.dumps({"schema": schema.jsonValue(), "base": list(base)}))
         require_schema(schema, self.schema, self.folder.path)
 
-    def writes(self) -> list[Write]:
-        """The finished writes, oldest first."""
-        return [Write.named(name) for name in self.folder.subfolders_with(_FINISHED)]
-
     def has_finished(self, label: str) -> bool:
         """Whether a write with this label is complete."""
-        return any(write.label == label for write in self.writes())
+        return bool(self._paths_labelled(label))
 
     def paths(self) -> list[str]:
         """The folders that hold the table's current rows, oldest first."""
-        current = list(self._definition["base"])
-        for write in self.writes():
+        newest_first = []
+        for write in filter(self._is_finished, reversed(self._writes())):
+            newest_first.append((self.folder / write.name).path)
             if write.kind == "replace":
-                current.clear()
-            current.append((self.folder / write.name).path)
-        return current
+                return newest_first[::-1]
+        return self._definition["base"] + newest_first[::-1]
 
     def superseded_paths(self) -> list[str]:
-        """The folders of earlier versions, which a retention policy may expire."""
-        current = set(self.paths())
-        return [path for write in self.writes() if (path := (self.folder / write.name).path) not in current]
-
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes don't change the result."""
-        return self._read(self.paths())
+        """The folders from before the last finished ``replace``, whose data files a retention policy may expire."""
+        writes = self._writes()
+        replaces = (write for write in reversed(writes) if write.kind == "replace" and self._is_finished(write))
+        last = next(replaces, None)
+        return [(self.folder / write.name).path for write in writes if last and write.number < last.number]
+
+    def read(self, paths: list[str] | None = None) -> DataFrame:
+        """The table as it is now, or as it was when its ``paths`` were taken. Later writes don't change the result."""
+        spark, paths = self.folder.spark, self.paths() if paths is None else paths
+        if not paths:
+            return empty_table(spark, self.schema)
+        return spark.read.load(paths, self.file_format, self.schema, **self.options)
 
-    def read_write(self, label: str) -> DataFrame:
+    def rows_written(self, label: str) -> DataFrame:
         """The rows of the finished write with this label."""
-        return self._read([(self.folder / write.name).path for write in self.writes() if write.label == label])
+        return self.read(self._paths_labelled(label))
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add the rows, creating the table if need be."""
@@ -144,21 +140,25 @@ class StoredTable:
         """Make the rows the table's whole content, creating the table if need be."""
         self._write(rows, "replace", label)
 
-    def _read(self, paths: list[str]) -> DataFrame:
-        spark = self.folder.spark
-        if not paths:
-            return empty_table(spark, self.schema)
-        return spark.read.load(paths, self.file_format, self.schema, **self.options)
+    def _writes(self) -> list[Write]:
+        """All writes that were started, oldest first."""
+        found = filter(None, map(_WRITE_NAME.fullmatch, self.folder.names()))
+        return [Write(int(name["number"]), name["kind"], name["label"] or "") for name in found]
+
+    def _is_finished(self, write: Write) -> bool:
+        return self.folder.has(f"{write.name}/{_FINISHED}")
+
+    def _paths_labelled(self, label: str) -> list[str]:
+        labelled = (write for write in self._writes() if write.label == label)
+        return [(self.folder / write.name).path for write in labelled if self._is_finished(write)]
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         require_label(label)
         self.create(rows.schema)
-        finished = self.writes()
-        if label and any(write.label == label for write in finished):
+        earlier = self._writes()
+        if label and any(write.label == label and self._is_finished(write) for write in earlier):
             return
-        write = Write(finished[-1].number + 1 if finished else 1, kind, label)
-        while self.folder.has(write.name):
-            write = write._replace(number=write.number + 1)
+        write = Write(earlier[-1].number + 1 if earlier else 1, kind, label)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save((self.folder / write.name).path, self.file_format, **self.options)
 

@@ -16,15 +16,15 @@ from gleanery.operators.joins import union_all
 from gleanery.schemas import FETCH_LOG
 from gleanery.settings import DEFAULTS, Settings
 from gleanery.streaming.runner import Batch, StreamJob
-from gleanery.streaming.upserts import UpsertTable
+from gleanery.streaming.upserts import UpsertTable, highest_wins
 
 
 class AttemptStream(StreamJob):
     """A stream over the distinct attempts whose later batches overwrite the rows of earlier ones.
 
     Spark's state store remembers every attempt, so that a repeat counts once however late it comes.
-    Where a limit is acceptable, ``max_lateness`` (such as '3 days') sets a watermark on ``started_at``
-    that bounds this state and ignores later rows.
+    Where a limit is acceptable, ``max_lateness`` (such as '3 days') sets a watermark on ``started_at``:
+    older attempts are then forgotten, and ignored if they still arrive.
     """
 
     inputs = (FETCH_LOG,)
@@ -33,7 +33,7 @@ class AttemptStream(StreamJob):
     def __init__(self, archive: Archive, settings: Settings = DEFAULTS, max_lateness: str | None = None):
         super().__init__(archive, settings)
         self.max_lateness = max_lateness
-        self.table = UpsertTable(archive.result(self.name), self.keys, ["batch"])
+        self.table = UpsertTable(archive.result(self.name), highest_wins(self.keys, ["batch"]))
 
     def distinct(self, attempts: DataFrame, *columns: Column | str) -> DataFrame:
         """Each attempt once, with its key, its start and the given columns."""

@@ -14,7 +14,7 @@ from gleanery.schemas import FETCH_LOG, FILES, PROJECTS, STATUS_UPDATES
 from gleanery.storage.scratch import stage
 from gleanery.storage.tables import StoredTable
 from gleanery.streaming.runner import Batch, StreamJob
-from gleanery.streaming.upserts import UpsertTable
+from gleanery.streaming.upserts import UpsertTable, highest_wins
 
 
 class StatusCountStream(StreamJob):
@@ -29,7 +29,7 @@ class StatusCountStream(StreamJob):
     @property
     def files(self) -> UpsertTable:
         """The live files table, with each file's ``repository_id`` and the ``last_seq`` applied to it."""
-        return UpsertTable(self.archive.result("live_files"), ["id"], ["last_seq"])
+        return UpsertTable(self.archive.result("live_files"), highest_wins(["id"], ["last_seq"]))
 
     @property
     def _counts(self) -> StoredTable:
@@ -88,11 +88,14 @@ class UnrecordedDownloadStream(StreamJob):
 
     @property
     def _starts(self) -> UpsertTable:
-        return UpsertTable(self.archive.result(self.name), ["download_id"], ["is_recorded"])
+        return UpsertTable(self.archive.result(self.name), highest_wins(["download_id"], ["is_recorded"]))
 
     @property
-    def _slots(self) -> StoredTable:
-        return self.archive.result("status_write_slots")
+    def _slots(self) -> UpsertTable:
+        def first_and_last(slots: DataFrame) -> DataFrame:
+            return slots.groupBy("file_id", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
+        return UpsertTable(self.archive.result("status_write_slots"), first_and_last)
 
     def transform(self, attempts: DataFrame, updates: DataFrame) -> DataFrame:
         starts = attempts.where("attempt = 1 AND file_id IS NOT NULL").select(*self._START)
@@ -102,15 +105,16 @@ class UnrecordedDownloadStream(StreamJob):
         self._starts.stored.create(self._marked(no_rows, False).schema)
 
     def store(self, batch: Batch) -> None:
-        slots = batch.rows.where("updated_at IS NOT NULL").groupBy("file_id", self._slot("updated_at").alias("slot"))
-        written = F.unix_micros("updated_at")
-        self._slots.append(slots.agg(F.min(written).alias("first"), F.max(written).alias("last")), batch.label)
+        written = (F.unix_micros("updated_at").alias(end) for end in ("first", "last"))
+        writes = batch.rows.select("file_id", self._slot("updated_at").alias("slot"), *written)
+        new_slots = self._slots.merge(writes.where("slot IS NOT NULL"))
+        self._slots.upsert(new_slots, batch.label)
 
         arrived = batch.rows.where("download_id IS NOT NULL").select(*self._START).distinct()
         earliest_slot = batch.rows.agg(F.min(self._slot("started_at"))).first()[0]
-        slots_in_reach = self._slots.read().where(F.col("slot") >= F.lit(earliest_slot))
+        slots_in_reach = self._slots.stored.read().where(F.col("slot") >= F.lit(earliest_slot))
         unrecorded = arrived.join(self._recorded(arrived, slots_in_reach), "download_id", "left_anti")
-        struck_off = self._recorded(self.result(), self._slots.read_write(batch.label)).distinct()
+        struck_off = self._recorded(self.result(), new_slots).distinct()
         self._starts.upsert(self._marked(unrecorded, False).union(self._marked(struck_off, True)), batch.label)
 
     def result(self) -> DataFrame:

@@ -50,6 +50,11 @@ def test_keeping_a_loaded_catalogue(spark, archive, run, tmp_path):
     assert 0 < spark.read.parquet(f"{tmp_path}/pending").count() <= archive.result("pending_files").read().count()
 
 
+def test_a_new_archive_has_statistics_and_nothing_to_export(run):
+    printed = run("export ARCHIVE")
+    assert "catalog_projects: empty" in printed and "total_projects" in printed
+
+
 def test_a_target_folder_needs_a_table(run):
     with pytest.raises(SystemExit):
         run("export ARCHIVE --to somewhere")

@@ -125,7 +125,7 @@ def test_giant_groups_are_not_expanded_into_their_billions_of_pairs(spark):
 def test_similar_sets_misses_no_pair(spark, threshold):
     dice = Random(5)
     vocabulary = [f"w{number}" for number in range(90)]
-    bases = [dice.sample(vocabulary, size) for size in (1, 2, 4, 4, 5, 9, 10, 13, 15, 30, 34, 35, 36, 60)]
+    bases = [dice.sample(vocabulary, size) for size in (1, 2, 4, 4, 5, 9, 10, 13, 15, 22, 24, 25, 27, 33, 35, 60, 75)]
 
     def variants():
         kept = (base[: dice.randint(len(base) * 3 // 4 + 1, len(base) + 1)] for base in bases * 6)
@@ -138,6 +138,12 @@ def test_similar_sets_misses_no_pair(spark, threshold):
     assert sorted(found) == sorted(item for item in scored.items() if item[1] >= threshold)
 
 
+def test_sets_cut_from_one_template_are_not_compared_in_their_billions_of_pairs(spark):
+    words = "sort_array(array('annual', 'census', 'of', 'rural', 'life', 'wave', string(id))) AS words"
+    left, right = spark.range(50_000).selectExpr(words), spark.range(49_998, 100_000).selectExpr(words)
+    assert [row.similarity for row in similar_sets(left, right, 0.8).collect()] == [1, 1]
+
+
 @pytest.mark.parametrize("shortlist, max_picks", [(2, 6), (5, 99), (16, 99)])
 def test_greedy_cover_equals_picking_one_at_a_time(spark, shortlist, max_picks):
     dice = Random(6)

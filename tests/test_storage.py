@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from gleanery.concurrency import together
 from gleanery.plans.export import export_table, read_export
 from gleanery.storage.folders import Folder
-from gleanery.storage.scratch import scratch_scope, shared_folder, stage
+from gleanery.storage.scratch import RollingStage, scratch_scope, shared_folder, stage
 from gleanery.storage.tables import CsvTable, SchemaMismatch, StoredTable
-from gleanery.streaming.upserts import UpsertTable
+from gleanery.streaming.upserts import UpsertTable, highest_wins
 from tests.support import files_below, frame
 
 
@@ -30,6 +30,15 @@ def ids(rows) -> list[int]:
     return sorted(row.id for row in rows.collect())
 
 
+@pytest.mark.parametrize("prefix", ["", "file:", "file://"])
+def test_a_folder_lists_its_entries_whatever_their_names(spark, tmp_path, prefix):
+    folder = Folder(spark, f"{prefix}{tmp_path}/a, b/")
+    assert folder.names() == []
+    for name in ("z,1", "_y"):
+        folder.publish_text(name, "ä")
+    assert folder.names() == ["_y", "z,1"] and folder.read_text("_y") == "ä"
+
+
 def test_appends_add_up_and_a_replace_supersedes_them(spark, table):
     table.append(spark.range(2))
     table.append(spark.range(2, 4))
@@ -80,7 +89,7 @@ def test_append_new_skips_known_keys_even_null_ones(spark, table):
 
 
 def test_upserts_are_compacted_without_changing_the_rows(spark, table):
-    upserts = UpsertTable(table, ["id"], ["version"], min_appends=2)
+    upserts = UpsertTable(table, highest_wins(["id"], ["version"]), min_appends=2)
     for version in (1, 3, 2, 0):
         upserts.upsert(spark.range(version, version + 2).withColumn("version", F.lit(version)), f"batch-{version}")
     assert sorted(upserts.read().collect()) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)]
@@ -111,10 +120,18 @@ def test_an_export_replaces_the_older_one_unless_it_is_empty(spark, export):
     assert ids(read_export(export)) == [0, 1]
 
 
-def test_a_scope_removes_only_its_own_scratch_tables(spark):
-    def exists(staged) -> bool:
-        return Path(staged.inputFiles()[0].removeprefix("file://")).exists()
+def exists(staged) -> bool:
+    return Path(staged.inputFiles()[0].removeprefix("file://")).exists()
+
 
+def test_a_loop_keeps_only_its_latest_state(spark):
+    restage = RollingStage()
+    first = restage(spark.range(2))
+    second = restage(first.selectExpr("id + 1 AS id"))
+    assert ids(second) == [1, 2] and not exists(first)
+
+
+def test_a_scope_removes_only_its_own_scratch_tables(spark):
     earlier = stage(spark.range(1))
     with scratch_scope():
         made = [stage(spark.range(1)), *together(spark, lambda: stage(spark.range(1)))]

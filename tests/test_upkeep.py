@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from gleanery.catalog.archive import working_copy
+from gleanery.catalog.archive import Archive, working_copy
 from gleanery.catalog.integrity import violations
 from gleanery.plans.compact import compact_catalog
 from gleanery.plans.ingest import ingest_landing_folder
@@ -30,7 +30,7 @@ from gleanery.sources.disk import scan_download_folder
 from gleanery.sources.tables import TableFolder
 from gleanery.storage.tables import SchemaMismatch
 from gleanery.vocabulary import SETTLED_STATUSES
-from tests.support import MONDAY, assert_same_rows, rows_of, sql_rows, table_frame
+from tests.support import MONDAY, assert_same_rows, rows_of, sql_rows, table_frame, write_tables
 
 
 @pytest.fixture
@@ -114,6 +114,12 @@ def test_loading_rejects_rows_and_refuses_other_schemas(spark, archive):
     assert sorted(rejected.collect()) == [(2, "orphan"), (3, "missing file_name")]
 
 
+def test_an_archive_takes_over_plain_tables_in_its_folder(spark, tmp_path):
+    write_tables(tmp_path, {PROJECTS: [{"id": 7}]})
+    archive = Archive(spark, str(tmp_path)).create_tables()
+    assert (archive.highest_id(PROJECTS), archive.highest_id(FILES)) == (7, 0)
+
+
 def test_loading_refuses_an_archive_that_has_other_rows(catalog, tables):
     with pytest.raises(ValueError, match="already has rows"):
         load_catalog(catalog, tables)
