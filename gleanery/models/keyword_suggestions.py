@@ -22,6 +22,9 @@ SUGGESTIONS = 5
 _COMPANIONS = 20
 _MIN_TOGETHER = 2
 
+# The keywords that count as used together. A project with more is learned from as several such contexts.
+_CONTEXT_SIZE = 32
+
 # The most used keywords, which fill up the suggestions of a project about which too little is known.
 _FALLBACKS = 25
 
@@ -45,7 +48,7 @@ def suggest_keywords(archive: Archive, keywords: DataFrame) -> DataFrame:
     popularity, pairs = together(
         archive.spark,
         lambda: running_counts(visible.groupBy("keyword").count(), [F.desc("count"), "keyword"], rank=F.lit(1)),
-        lambda: shared_group_counts(visible.toDF("group", "item"), _MIN_TOGETHER),
+        lambda: shared_group_counts(_contexts(visible), _MIN_TOGETHER),
     )
     most_used = [row["keyword"] for row in popularity.orderBy("rank").take(_FALLBACKS)]
 
@@ -66,6 +69,13 @@ def suggest_keywords(archive: Archive, keywords: DataFrame) -> DataFrame:
     return suggested
 
 
+def _contexts(visible: DataFrame) -> DataFrame:
+    """Every visible keyword as an ``item`` of one context ``group``, which keeps learning linear in their number."""
+    parts = visible.groupBy("project_id").agg(F.ceil(F.count("*") / _CONTEXT_SIZE).alias("parts")).where("parts > 1")
+    context = F.xxhash64("project_id", F.pmod(F.xxhash64("keyword"), "parts"))
+    return skew_join(visible, parts, ["project_id"], "left").select(context, "keyword").toDF("group", "item")
+
+
 def _top(rows: DataFrame, owner: str, score: Column, name: str, places: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(owner).orderBy(score.desc(), name))
     return rows.withColumn("place", place).where(F.col("place") <= places)

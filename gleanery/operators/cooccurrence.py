@@ -1,14 +1,13 @@
 """Exact counts of which items share groups, where one group may be enormous.
 
-Both operators take *memberships*: distinct rows of ``group`` and ``item``. Neither drops or samples
-anything. An item's widest groups are never expanded into its partners; they are only asked whether
-they hold a partner that was found elsewhere.
+The input is *memberships*: distinct rows of ``group`` and ``item``. Nothing is dropped or sampled. An item's
+widest groups are never expanded into pairs; they are only asked whether they hold a pair found elsewhere.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gleanery.operators.joins import skew_join, union_all
+from gleanery.operators.joins import skew_join, spread_by, union_all
 from gleanery.storage.scratch import stage
 
 WIDE_GROUP = 256
@@ -21,7 +20,7 @@ def shared_group_counts(memberships: DataFrame, min_shared: int = 1, wide: int =
     groups are set aside and add to the counts by lookup. Any other group of over ``wide`` items is cut
     into tiles of about that size, and its tile pairs are spread over the cluster.
     """
-    sized, widest = _with_sizes(memberships, memberships.groupBy("group").agg(F.count("*").alias("size")))
+    sized, widest = with_group_sizes(memberships, memberships.groupBy("group").agg(F.count("*").alias("size")))
     if widest <= wide or min_shared == 1:
         return _count_by_tiles(sized, wide, widest).where(F.col("shared") >= min_shared)
 
@@ -51,41 +50,12 @@ def with_group_counts(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
     return pairs
 
 
-def partner_counts(memberships: DataFrame, wide: int = WIDE_GROUP, depth: int = 3) -> DataFrame:
-    """For each ``item``, the number of distinct other items in any of its groups, as ``partners``.
-
-    Groups with the same members count as one. Of an item's ``depth`` widest groups, each adds the
-    members that the wider ones lack. That number is the same for all items with the same widest
-    groups, and is worked out once for them all. Only the remaining groups are expanded per item.
-    """
-    sized, widest = _with_sizes(memberships, _distinct_groups(memberships))
-    if widest <= wide:
-        reached = _newcomers(sized, "item", sized, depth=0)
-    else:
-        aside = stage(_widest_groups(sized, wide, depth))
-        leading = F.transform("widest", lambda _, index: F.slice("widest", 1, index + 1))
-        steps = aside.select("item", F.explode(leading).alias("step"))
-        distinct_steps = steps.select(
-            "step", F.element_at("step", -1).alias("group"), F.slice("step", 1, F.size("step") - 1).alias("widest")
-        ).distinct()
-        in_widest = skew_join(steps, _newcomers(distinct_steps, "step", sized, depth - 1), ["step"])
-        reached = union_all([in_widest, _newcomers(_outside_widest(sized, aside), "item", sized, depth)])
-    return reached.groupBy("item").agg((F.sum("members") - 1).alias("partners"))
-
-
-def _with_sizes(memberships: DataFrame, sizes: DataFrame) -> tuple[DataFrame, int]:
+def with_group_sizes(memberships: DataFrame, sizes: DataFrame) -> tuple[DataFrame, int]:
     """The memberships of the groups in ``sizes`` with each group's ``size``, and the greatest size."""
     sized = stage(skew_join(memberships, sizes, ["group"]))
     return sized, sized.agg(F.max("size")).first()[0] or 0
 
 
-def _distinct_groups(memberships: DataFrame) -> DataFrame:
-    """One ``group`` and its ``size`` for each distinct set of members, told apart by a 128-bit fingerprint."""
-    halves = [F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(half) for half in ("low", "high")]
-    fingerprints = memberships.groupBy("group").agg(F.count("*").alias("size"), *halves)
-    return fingerprints.groupBy("size", "low", "high").agg(F.min("group").alias("group")).select("group", "size")
-
-
 def _widest_groups(sized: DataFrame, wide: int, depth: int) -> DataFrame:
     """Per ``item``, the array ``widest`` of up to ``depth`` of its wide groups, widest first."""
     place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "group"))
@@ -99,15 +69,6 @@ def _outside_widest(sized: DataFrame, aside: DataFrame) -> DataFrame:
     return skew_join(sized, aside, ["item"], "left").where(~is_aside)
 
 
-def _newcomers(asked: DataFrame, owner: str, sized: DataFrame, depth: int) -> DataFrame:
-    """Per owner, the distinct ``members`` of its asked groups that are in none of its ``widest`` groups."""
-    members = sized.select("group", F.col("item").alias("member"))
-    found = skew_join(asked, members, ["group"]).select(owner, "member", *(["widest"] if depth else [])).distinct()
-    for index in range(depth):
-        found = skew_join(found.withColumn("group", F.get("widest", index)), members, ["group", "member"], "left_anti")
-    return found.groupBy(owner).agg(F.count("*").alias("members"))
-
-
 def _count_by_tiles(sized: DataFrame, wide: int, widest: int) -> DataFrame:
     """Per pair of items, the number of groups ``shared`` among these memberships."""
     tile_count = F.ceil(F.col("size") / wide)
@@ -118,9 +79,8 @@ def _count_by_tiles(sized: DataFrame, wide: int, widest: int) -> DataFrame:
         blocks = tiles.groupBy("items").agg(F.count("*").alias("copies")).withColumn("others", F.col("items"))
     else:
         facing = tiles.select("group", "items", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"))
-        tasks = int(sized.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         blocks = (
-            facing.repartition(tasks, "group", "tile")
+            spread_by(facing, "group", "tile")
             .join(tiles.select("group", "tile", F.col("items").alias("others")), ["group", "tile"])
             .withColumn("copies", F.lit(1))
         )

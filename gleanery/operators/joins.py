@@ -22,6 +22,11 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def spread_by(rows: DataFrame, *columns: str) -> DataFrame:
+    """Deal out rows that are few but cause much work each. By their size, Spark would give them to one task."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda united, frame: united.unionByName(frame, allowMissingColumns=True), frames)

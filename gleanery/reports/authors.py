@@ -7,8 +7,8 @@ from gleanery.catalog.integrity import with_project
 from gleanery.catalog.rows import AUTHOR
 from gleanery.functions.text import folded
 from gleanery.operators.components import connected_components
-from gleanery.operators.cooccurrence import partner_counts
 from gleanery.operators.joins import skew_join
+from gleanery.operators.partners import partner_counts
 from gleanery.operators.ranking import rank_items
 from gleanery.storage.scratch import stage
 from gleanery.vocabulary import SUCCEEDED

@@ -13,7 +13,7 @@ from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.operators.joins import union_all
+from gleanery.operators.joins import spread_by, union_all
 from gleanery.settings import DEFAULTS, Settings
 from gleanery.storage.scratch import stage
 
@@ -28,7 +28,6 @@ def scan_download_folder(spark: SparkSession, path: str, settings: Settings = DE
     ``path`` is a url such as ``s3://...`` or ``hdfs://...``, or a folder that every executor has mounted.
     """
     file_system, root = FileSystem.from_uri(path.rstrip("/") if "://" in path else os.path.abspath(path))
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for folder in (folder for batch in batches for folder in batch["path"].to_pylist()):
@@ -52,8 +51,8 @@ def scan_download_folder(spark: SparkSession, path: str, settings: Settings = DE
 
     levels, folders = [], spark.range(1).select(F.lit(root).alias("path"))
     while not folders.isEmpty():
-        levels.append(stage(folders.repartition(tasks).mapInArrow(list_folders, f"{_ENTRY}, is_folder boolean")))
+        levels.append(stage(spread_by(folders, "path").mapInArrow(list_folders, f"{_ENTRY}, is_folder boolean")))
         folders = levels[-1].where("is_folder").select("path")
-    files = union_all(levels).where("length IS NOT NULL").drop("is_folder").repartition(tasks)
+    files = spread_by(union_all(levels).where("length IS NOT NULL").drop("is_folder"), "path")
     from_root = F.concat(F.lit(settings.downloads.root_folder), F.substr("path", F.lit(len(root) + 1)))
     return files.mapInArrow(read_files, f"{_ENTRY}, content binary").withColumn("path", from_root)

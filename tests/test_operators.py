@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from gleanery.operators.chains import follow_chains
 from gleanery.operators.components import connected_components
-from gleanery.operators.cooccurrence import partner_counts, shared_group_counts
+from gleanery.operators.cooccurrence import shared_group_counts
 from gleanery.operators.cover import greedy_cover
 from gleanery.operators.embedding import latent_vectors
 from gleanery.operators.joins import skew_join
 from gleanery.operators.numbering import running_counts
+from gleanery.operators.partners import partner_counts
 from gleanery.operators.ranking import rank_items
 from gleanery.operators.sequences import with_previous, with_running_total
 from gleanery.operators.similarity import similar_sets
@@ -96,14 +97,14 @@ def test_shared_group_counts(spark, groups, min_shared, wide):
     assert sorted(found.collect()) == sorted((*pair, count) for pair, count in pairs.items() if count >= min_shared)
 
 
-@pytest.mark.parametrize("wide, depth", [(5, 1), (5, 3), (100, 3)])
-def test_partner_counts(spark, groups, wide, depth):
+@pytest.mark.parametrize("wide", [0, 5, 15, 100])
+def test_partner_counts(spark, groups, wide):
     sparse = [[item + 40 * (number % 3) * (item % 2) for item in items] for number, items in enumerate(groups)]
     partners = defaultdict(set)
     for items in sparse:
         for item in items:
             partners[item] |= set(items) - {item}
-    found = partner_counts(memberships(spark, sparse + sparse[-5:]), wide, depth)
+    found = partner_counts(memberships(spark, sparse + sparse[-5:]), wide)
     assert dict(found.collect()) == {item: len(others) for item, others in partners.items()}
 
 
@@ -117,8 +118,14 @@ def test_giant_groups_are_not_expanded_into_their_billions_of_pairs(spark):
     giants = spark.range(200_000).selectExpr("id % 2 AS group", "id div 2 + id % 2 AS item")
     members = giants.union(frame(spark, "group bigint, item bigint", [(2, 5), (2, 6), (2, -1)]))
     assert shared_group_counts(members, min_shared=3).collect() == [(5, 6, 3)]
+
+
+def test_partners_are_counted_in_many_nearly_equal_giant_groups(spark):
+    giants = spark.range(6 * 50_000).selectExpr("id % 6 AS group", "id div 6 + id % 6 AS item")
+    members = giants.union(frame(spark, "group bigint, item bigint", [(9, 70), (9, 80), (9, -1)]))
+    at_the_edges = {49_999 + groups: 2 for groups in range(5)}
     found = partner_counts(members).groupBy("partners").count()
-    assert dict(found.collect()) == {2: 1, 99_999: 2, 100_000: 99_997, 100_001: 2}
+    assert dict(found.collect()) == {2: 1, **at_the_edges, 50_004: 49_993, 50_005: 2}
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
