@@ -1,27 +1,28 @@
 """Strict reading of JSON and XML bodies.
 
-Spark's parsers stop at the end of the first value or root element and ignore what follows. A body
-with an error page stuck to its end is damaged, though, so both readers here reject it: JSON is
-parsed inside brackets that such a tail breaks, and XML must end with its root element.
+Spark's parsers stop at the end of the first value or root element and ignore what follows. A body with
+an error page stuck to its end is damaged, though. So both readers here put a marker at the very end
+of the body, and accept the body only if the parser gets to see that marker.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "misfit",
-}
-_XML_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "ignoreNamespace": "true",
-    "ignoreSurroundingSpaces": "false",
-    "columnNameOfCorruptRecord": "malformed",
-}
-_XML_FILLER = r"(?:\s++|<!--.*?-->|<\?.*?\?>)"
-_XML_PROLOG = rf"(?s)\A\ufeff?{_XML_FILLER}*+(?:<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*)?>{_XML_FILLER}*+)?"
+_LENIENT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "misfit"}
+_JSON_OPTIONS = {**_LENIENT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_XML_OPTIONS = {**_LENIENT, "ignoreNamespace": "true", "ignoreSurroundingSpaces": "false"}
+
+# White space, comments and processing instructions, which may stand before and after the root element.
+_XML_FILLER = r"(?:\s++|<!--(?:(?!--).)*+-->|<\?.*?\?>)*+"
+_XML_EMPTY_ROOT = rf"(?s)\A(\x{{FEFF}}?{_XML_FILLER}<([^\s/>]++)[^<>]*)/>"
+_XML_LAST_TAG = rf"(?s)</[^>]++>{_XML_FILLER}\z"
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
 def json_document(body: Column | str, fields: str) -> Column:
@@ -31,16 +32,19 @@ def json_document(body: Column | str, fields: str) -> Column:
     ``from_json`` is fast but can't tell such a body from a malformed one, so the few bodies that don't
     fit are read again as a variant.
     """
-    enclosed = F.concat(F.lit('{"only":[{"root":'), body, F.lit("}]}"))
-    shape = f"struct<root: struct<{fields}>>"
-    declared = F.from_json(enclosed, f"`only` array<{shape}>, misfit string", _JSON_OPTIONS)
-    lenient = F.try_variant_get(F.try_parse_json(enclosed), "$.only[0]", shape)
+    marked = F.concat(F.lit('{"roots":[['), body, F.lit(']],"end_marker":true}'))
+    shape = f"roots: array<array<struct<{fields}>>>, end_marker: boolean"
+    declared = F.from_json(marked, f"struct<{shape}, misfit: string>", _JSON_OPTIONS)
+    lenient = F.try_variant_get(F.try_parse_json(marked), "$", f"struct<{shape}>")
 
     def fitting_or_lenient(parsed: Column) -> Column:
-        return F.when(parsed["misfit"].isNull(), F.get(parsed["only"], 0)).otherwise(lenient)
+        return F.when(parsed["misfit"].isNull(), parsed.dropFields("misfit")).otherwise(lenient)
 
-    # Going through an array of one element names the parsed value, which is then computed only once.
-    return F.get(F.transform(F.array(declared), fitting_or_lenient), 0)
+    def sole_root(parsed: Column) -> Column:
+        roots = F.flatten(parsed["roots"])
+        return F.when(parsed["end_marker"] & (F.size(roots) == 1), F.struct(F.get(roots, 0).alias("root")))
+
+    return _once(_once(declared, fitting_or_lenient), sole_root)
 
 
 def json_links(*relations: str) -> str:
@@ -54,13 +58,16 @@ def href(owner: Column, relation: str) -> Column:
 
 
 def xml_document(body: Column, fields: str) -> Column:
-    """The root's children as a struct of the DDL ``fields``, matched by local name.
+    """The root's children as a struct of the DDL ``fields``, matched by local name; null unless well-formed."""
+    parsed = F.from_xml(_marked_xml(body), f"{fields}, end_marker boolean, misfit string", _XML_OPTIONS)
+    return _once(parsed, lambda document: F.when(document["end_marker"] & document["misfit"].isNull(), document))
 
-    The struct has one more field, ``malformed``, which is null only if the body is well-formed XML.
-    """
-    root = F.regexp_extract(body, rf"{_XML_PROLOG}<([^\s/>]+)", 1)
-    after_root = F.call_function("substring_index", body, F.concat(F.lit("</"), root), F.lit(-1))
-    ends_with_root = after_root.rlike(rf"(?s)\A\s*>{_XML_FILLER}*+\z")
-    is_empty_root = body.rlike(rf"{_XML_PROLOG}<[^<>]+/>{_XML_FILLER}*+\z")
-    whole = F.when(ends_with_root | is_empty_root, body).otherwise("")
-    return F.from_xml(whole, f"{fields}, malformed string", _XML_OPTIONS)
+
+def _marked_xml(body: Column) -> Column:
+    """The body with the marker before its last end tag. Only if the body doesn't end there must it be searched."""
+    marker = "<end_marker>true</end_marker>"
+    tail = F.substring_index(body, "</", -1)
+    last_tag = F.octet_length(body) - F.octet_length(tail) - 1
+    inserted = F.overlay(body.cast("binary"), F.lit(marker.encode()), last_tag, 0).cast("string")
+    searched = F.regexp_replace(F.regexp_replace(body, _XML_EMPTY_ROOT, "$1></$2>"), _XML_LAST_TAG, f"{marker}$0")
+    return F.when(tail.rlike(r"\A[\w:-]*\w>\s*\z"), inserted).otherwise(searched)

@@ -24,6 +24,9 @@ from gleanery.storage.tables import StoredTable, require_label
 
 logger = logging.getLogger(__name__)
 
+# The columns of a project on which the paths of its files depend.
+_FOLDER_COLUMNS = ("repository_id", "download_project_folder")
+
 
 class Harvest:
     """One run that appends the chosen sources' projects, in that order, to the archive's catalogue.
@@ -58,7 +61,6 @@ class Harvest:
         self._label = f"harvest-{run_id}"
         self._progress = archive.folder / "runs" / run_id
         self._entries = StoredTable(self._progress / "entries")
-        self._id_offsets: dict[Table, int] = {}
         self._register()
 
     def run(self, export: bool = True) -> DataFrame:
@@ -74,15 +76,22 @@ class Harvest:
 
     def write_tables(self, children: Sequence[Table]) -> None:
         """Write the projects and then the given child tables, so that no child is ever without its project."""
-        if not self.archive.stored(PROJECTS).has_finished(self._label):
-            rows = project_rows(self._numbered, self._id_offset(PROJECTS))
-            self.archive.stored(PROJECTS).append(rows, self._label)
+        numbered, project_offset = self._numbered, self._id_offset(PROJECTS)
+        self.archive.stored(PROJECTS).append(project_rows(numbered, project_offset), self._label)
+
+        def write(table: Table) -> None:
+            rows = child_rows(numbered, table, self._id_offset(table), project_offset, _FOLDER_COLUMNS)
+            if table == FILES and self.download:
+                rows = settle_new_files(rows, self.landed[FETCH_LOG], self.landed[LANDED_FILES], self.settings)
+            self.archive.stored(table).append(rows.select(*table.columns), self._label)
+
         unwritten = [table for table in children if not self.archive.stored(table).has_finished(self._label)]
-        for_each(self.archive.spark, unwritten, partial(self._write_children, self._numbered))
+        for_each(self.archive.spark, unwritten, write)
 
     def download_queue(self) -> DataFrame:
         """What the downloader has to fetch for this run, and to which path. The catalogue itself keeps no urls."""
-        return downloads_due(self._child_rows(self._numbered, FILES), self.landed[LANDED_FILES], self.settings)
+        files = child_rows(self._numbered, FILES, self._id_offset(FILES), self._id_offset(PROJECTS), _FOLDER_COLUMNS)
+        return downloads_due(files, self.landed[LANDED_FILES], self.settings)
 
     def report(self) -> DataFrame:
         """Per source, the projects and files that the run inserts, and how many projects are of open class A."""
@@ -127,20 +136,7 @@ class Harvest:
 
     def _id_offset(self, table: Table) -> int:
         """The id after which this run's rows of the table stand, or will stand."""
-        if table not in self._id_offsets:
-            stored = self.archive.stored(table)
-            if stored.has_finished(self._label):
-                self._id_offsets[table] = stored.rows_written(self._label).agg(F.min("id") - 1).first()[0] or 0
-            else:
-                self._id_offsets[table] = self.archive.highest_id(table)
-        return self._id_offsets[table]
-
-    def _child_rows(self, numbered: DataFrame, table: Table) -> DataFrame:
-        folder_columns = ("repository_id", "download_project_folder")
-        return child_rows(numbered, table, self._id_offset(table), self._id_offset(PROJECTS), folder_columns)
-
-    def _write_children(self, numbered: DataFrame, table: Table) -> None:
-        rows = self._child_rows(numbered, table)
-        if table == FILES and self.download:
-            rows = settle_new_files(rows, self.landed[FETCH_LOG], self.landed[LANDED_FILES], self.settings)
-        self.archive.stored(table).append(rows.select(*table.columns), self._label)
+        stored = self.archive.stored(table)
+        if stored.has_finished(self._label):
+            return stored.rows_written(self._label).agg(F.min("id") - 1).first()[0] or 0
+        return self.archive.highest_id(table)

@@ -92,7 +92,7 @@ def parse_feed_pages(pages: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     document, is_ok = F.col("document"), F.col("state") == OK
     state = (
         F.when(~request_succeeded(), FAILED)
-        .when(document.isNull() | document["malformed"].isNotNull(), MALFORMED)
+        .when(document.isNull(), MALFORMED)
         .when(document["error"].isNotNull(), "error")
         .when(document["ListRecords"].isNull(), "no_list")
         .otherwise(OK)

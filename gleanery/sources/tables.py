@@ -9,6 +9,8 @@ from gleanery.schemas import Table
 from gleanery.storage.folders import Folder
 from gleanery.storage.tables import StoredTable
 
+_BYTES_PER_BATCH = 256 * 2**30
+
 
 class Tables(Protocol):
     """Anything that gives a DataFrame for a table: a ``TableFolder``, an ``Archive`` or a plain dict."""
@@ -52,9 +54,12 @@ class TableFolder:
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A stream reader that takes every new file. By default Spark ignores files a week older than the newest."""
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    """A stream reader that takes every new file, and works off a backlog in batches of bounded size.
+
+    By default Spark would ignore files that are a week older than the newest.
+    """
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BYTES_PER_BATCH}
+    return spark.readStream.options(maxFileAge="36500d", **limit)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
