@@ -19,23 +19,26 @@ from gleanery.storage.scratch import stage
 # keeps nearly every clue, and a huge team still matches a like one without being multiplied by itself.
 _SKETCH_BINS = 128
 
+# The weight of one clue that 16 projects have. Commoner clues alone point to the wrong person too often.
+_MIN_EVIDENCE = 0.25
+
 
 def resolve_persons(persons: DataFrame, keywords: DataFrame) -> DataFrame:
     """Each person row that has a name, with the person it stands for and the ``basis`` of that decision.
 
     ``person_id`` is the person's lowest row id and ``person_name`` the spelling of their first full name.
     ``basis`` is 'full name', 'evidence' (most of the clues' weight, given in ``evidence``, points to them),
-    'only candidate' (no clue, but no other full name fits) or 'unresolved' (the spelling stands for itself).
+    'only candidate' (it is their whole name in another order, or nobody else has their family name) or
+    'unresolved' (the spelling stands for itself).
     """
     mentions = stage(_with_spelling(persons))
     variants = mentions.where("NOT is_full").select("project_id", "spelling").distinct()
-    offers = mentions.where("is_full").select("project_id", F.col("spelling").alias("person"), "variants")
-    offers = offers.select("project_id", "person", F.explode("variants").alias("spelling"))
+    full_names = mentions.where("is_full").withColumnRenamed("spelling", "person")
+    offers = full_names.select("project_id", "person", F.explode("variants").alias("spelling"))
     candidates = stage(skew_join(offers, variants.select("spelling").distinct(), ["spelling"], "left_semi"))
 
     voted = _voted_persons(variants, candidates, stage(_clues(mentions, keywords)))
-    sole = _where_one_person(candidates, "spelling").withColumnRenamed("person", "sole_person")
-    judged = skew_join(mentions.drop("variants"), voted, ["project_id", "spelling"], "left")
+    judged = skew_join(mentions.drop("family", "variants"), voted, ["project_id", "spelling"], "left")
     basis = (
         F.when(F.col("is_full"), "full name")
         .when(F.col("person").isNotNull(), "evidence")
@@ -43,7 +46,7 @@ def resolve_persons(persons: DataFrame, keywords: DataFrame) -> DataFrame:
         .otherwise("unresolved")
     )
     decided = stage(
-        skew_join(judged, sole, ["spelling"], "left").withColumns(
+        skew_join(judged, _only_candidates(candidates, full_names), ["spelling"], "left").withColumns(
             {"basis": basis, "person": F.coalesce("person", "sole_person", "spelling")}
         )
     )
@@ -76,6 +79,7 @@ def _with_spelling(persons: DataFrame) -> DataFrame:
         "id",
         "project_id",
         "name",
+        "family",
         spelling.alias("spelling"),
         is_full.alias("is_full"),
         F.when(is_full, F.array_distinct(F.array("family", *orders))).alias("variants"),
@@ -99,6 +103,18 @@ def _where_one_person(candidates: DataFrame, *keys: str) -> DataFrame:
     return ends.where("person = last_person").drop("last_person")
 
 
+def _only_candidates(candidates: DataFrame, full_names: DataFrame) -> DataFrame:
+    """The ``sole_person`` of each variant that needs no evidence."""
+    rare = _where_one_person(full_names, "family").select("person", F.lit(True).alias("has_rare_family"))
+    lacks_only_the_comma = F.length("spelling") == F.length("person") - 1
+    return (
+        _where_one_person(candidates, "spelling")
+        .join(rare, "person", "left")
+        .where(lacks_only_the_comma | F.col("has_rare_family"))
+        .select("spelling", F.col("person").alias("sole_person"))
+    )
+
+
 def _voted_persons(variants: DataFrame, candidates: DataFrame, clues: DataFrame) -> DataFrame:
     """Per mention of a variant, the ``person`` who gets more than half of the weight of its telling clues."""
     mention = ["project_id", "spelling"]
@@ -109,4 +125,5 @@ def _voted_persons(variants: DataFrame, candidates: DataFrame, clues: DataFrame)
         .agg(F.sum("weight").alias("evidence"))
     )
     leaders = last_per_key(votes, mention, ["evidence"], all_evidence=F.sum("evidence"))
-    return leaders.where("2 * evidence > all_evidence").select(*mention, "person", F.col("evidence").cast("double"))
+    convincing = leaders.where("2 * evidence > all_evidence").where(F.col("evidence") >= _MIN_EVIDENCE)
+    return convincing.select(*mention, "person", F.col("evidence").cast("double"))

@@ -29,10 +29,17 @@ def latent_vectors(documents: DataFrame, weights: np.ndarray, dimensions: int, s
     for _ in range(_PASSES):
         per_task = documents.mapInArrow(_multiplier(weights, basis, back_to_terms=True), schema)
         product = per_task.groupBy("id").agg(total.alias("vector")).toArrow().sort_by("id")
-        basis = np.linalg.svd(np.stack(product["vector"].to_numpy()), full_matrices=False).U
+        basis = _directions_of(np.stack(product["vector"].to_numpy()))
     return documents.mapInArrow(_multiplier(weights, basis[:, :dimensions], back_to_terms=False), schema)
 
 
+def _directions_of(tall: np.ndarray) -> np.ndarray:
+    """The left singular vectors, strongest first, by way of the small Gram matrix. Those beyond the rank are zero."""
+    strengths, rotation = np.linalg.eigh(np.einsum("ti,tj->ij", tall, tall))
+    lengths = np.sqrt(np.where(strengths > strengths[-1] * 1e-12, strengths, np.inf))
+    return np.einsum("ti,ij->tj", tall, rotation / lengths)[:, ::-1]
+
+
 def _multiplier(weights: np.ndarray, basis: np.ndarray, back_to_terms: bool) -> Callable:
     """A task that gives X·basis, a row per document, or Xᵀ·X·basis, a row per term, for its documents X.
 

@@ -122,7 +122,8 @@ def test_a_json_value_of_another_shape_spoils_nothing_around_it(check):
 
 def test_an_xml_body_is_exactly_one_element(check):
     sound = ["<a/>", "<p:a xmlns:p='u'><b/></p:a >\n<!-- end -->", "<?xml version='1.0'?><!DOCTYPE a><a></a>"]
-    damaged = ["", "text", "<a><b></b>", "<a></a>tail", "<a></a><b></b>", "<a/><b/>", "<a></a><a></a>", "<a>&nbsp;</a>", None]
+    damaged = [None, "", "text", "<a><b></b>", "<a>&nbsp;</a>"]
+    damaged += ["<a></a>tail", "<a></a><b></b>", "<a/><b/>", "<a></a><a></a>"]
     bodies = dict.fromkeys(sound, True) | dict.fromkeys(damaged, False)
     check(lambda body: documents.xml_document(body, "b string").isNotNull(), bodies)
 

@@ -6,6 +6,7 @@ from random import Random
 from statistics import mean
 
 import pytest
+from pyspark.sql import functions as F
 
 from gleanery.models.analysis_projects import score_projects, train_analysis_model
 from gleanery.models.authors import resolve_persons
@@ -158,6 +159,17 @@ def test_name_variants_go_to_the_person_whom_the_evidence_favours(spark):
     assert found.select("person_id", "person_name").distinct().count() == len({case[2] for case in cases})
 
 
+def test_held_out_given_names_are_recovered_from_their_initials(tables):
+    """Family names are cut to three letters, so that many persons share each one."""
+    full_names = tables[PERSONS].where(F.col("name").rlike(r"^\p{L}{3,}, \p{L}{2,}$"))
+    truth = full_names.withColumn("truth", F.lower(F.regexp_replace("name", "^(...).*,", "$1,")))
+    shortened = truth.withColumn("name", F.expr("if(id % 5 = 0, left(truth, 6) || '.', truth)"))
+    held_out = resolve_persons(shortened, tables[KEYWORDS]).join(truth.where("id % 5 = 0"), "id").collect()
+    decided = [row for row in held_out if row.basis != "unresolved"]
+    assert len(decided) >= 0.6 * len(held_out)
+    assert mean(row.person_name == row.truth for row in decided) >= 0.95
+
+
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if query.__module__ == models.__name__])
 def test_models_cope_with_awkward_and_empty_tables(spark, tables_dir, name):
     assert rows_of(QUERIES[name](spark, tables_dir("empty"))) == []
