@@ -30,11 +30,12 @@ def _with_orphan_flag(children: DataFrame, projects: DataFrame) -> DataFrame:
 
 def with_rejection(rows: DataFrame, table: Table, projects: DataFrame | None) -> DataFrame:
     """Add the ``reason`` why a row may not be loaded, null if it may. Child rows need their project."""
+    columns = rows.columns
     faults = [(F.col(name).isNull(), f"missing {name}") for name in table.required]
     if projects is not None:
         rows = _with_orphan_flag(rows, projects)
         faults.append((F.col("is_orphan"), ORPHAN))
-    return rows.select(*table.columns, first_that_holds(faults).alias("reason"))
+    return rows.select(*columns, first_that_holds(faults).alias("reason"))
 
 
 def violations(catalog: Tables, settings: Settings = DEFAULTS) -> DataFrame:

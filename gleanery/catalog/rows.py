@@ -19,7 +19,6 @@ from gleanery.settings import DEFAULTS, Settings
 from gleanery.sources.records import PLACE_COLUMNS
 
 AUTHOR = "AUTHOR"
-DOWNLOAD_METHOD = "API-CALL"
 DISCOVERY_ORDER = ("source_rank", *PLACE_COLUMNS)
 
 
@@ -41,7 +40,7 @@ def _project_values(harvested_at: datetime, settings: Settings) -> list[Column |
         "download_repository_folder": F.lower("source"),
         "download_project_folder": first_filled("study_number", F.substring_index("doi", "/", -1)),
         "download_version_folder": F.lit(""),
-        "download_method": F.lit(DOWNLOAD_METHOD),
+        "download_method": F.lit(PROJECTS.defaults["download_method"]),
     }
     return [derived[name].alias(name) if name in derived else name for name in PROJECTS.columns if name != "id"]
 

@@ -16,6 +16,7 @@ from gleanery.catalog.overview import catalog_statistics, short_name
 from gleanery.catalog.rows import numbered_entries, project_rows
 from gleanery.models.analysis_projects import train_analysis_model
 from gleanery.models.download_failures import train_failure_model
+from gleanery.plans.append import register_hand_placed_files
 from gleanery.plans.compact import compact_catalog
 from gleanery.plans.export import export_catalog, export_table
 from gleanery.plans.harvest import Harvest
@@ -123,9 +124,14 @@ class Commands:
         return compact_catalog(self.archive).agg(F.sum("copies").alias("before"), F.count("*").alias("after"))
 
     def check_files(self) -> DataFrame:
-        """Check the files of a download folder and list the spoilt ones for a new download."""
+        """Store a download folder as the table landed_files, and list its spoilt files for a new download."""
         files = scan_download_folder(self.spark, self.arguments.folder, self.settings)
-        return check_saved_files(self.archive, files, self.settings).groupBy("verdict").count()
+        self.archive.stored(LANDED_FILES).replace(files)
+        return check_saved_files(self.archive, self.archive[LANDED_FILES], self.settings).groupBy("verdict").count()
+
+    def register_files(self) -> DataFrame:
+        """Add the files that were put into project folders by hand to the catalogue."""
+        return register_hand_placed_files(self.archive, self.data[LANDED_FILES], self.settings).groupBy().count()
 
     def train(self) -> None:
         """Train and save the analysis-project model and the download-failure model."""
@@ -184,6 +190,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(Commands.merge).add_argument("--source", choices=SOURCES, default="both")
     command(Commands.compact, data=False)
     command(Commands.check_files, data=False).add_argument("--folder", required=True, help="the download folder")
+    command(Commands.register_files)
     command(Commands.train)
 
     stream = command(Commands.stream)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.content import has_html_marks, is_bad_xml, is_bad_zip
-from gleanery.functions.files import landing_path, safe_file_name
+from gleanery.functions.files import extension, landing_folder, safe_file_name
 from gleanery.functions.text import first_filled, first_that_holds
 from gleanery.operators.joins import skew_join, union_all
 from gleanery.settings import DEFAULTS, Settings
@@ -16,14 +16,19 @@ LANDED = "landed"
 SPOILT_VERDICTS = ("html", "bad_xml", "bad_zip")
 
 
-def file_path(settings: Settings = DEFAULTS) -> Column:
-    """The landing path of a file row that also has its project's ``repository_id`` and folder."""
+def project_folder(settings: Settings = DEFAULTS) -> Column:
+    """The download folder of a row with ``project_id``, ``repository_id`` and ``download_project_folder``."""
     source = first_that_holds(
         ((F.col("repository_id") == repository.id, repository.source) for repository in settings.repositories),
         otherwise=settings.unknown_repository.source,
     )
     folder = first_filled("download_project_folder", F.col("project_id").cast("string"))
-    return landing_path(source, folder, "file_name", settings)
+    return landing_folder(source, folder, settings)
+
+
+def file_path(settings: Settings = DEFAULTS) -> Column:
+    """The path at which the row's ``file_name`` lands in its ``project_folder``."""
+    return F.concat_ws("/", project_folder(settings), safe_file_name("file_name"))
 
 
 def locate_files(files: DataFrame, projects: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -78,12 +83,34 @@ def judge_saved_files(landed_files: DataFrame, settings: Settings = DEFAULTS) ->
     return landed_files.select("path", "length", verdict.alias("verdict"))
 
 
+def _unclaimed(saved: DataFrame, located: DataFrame) -> DataFrame:
+    return saved.join(located.select("path").distinct(), "path", "left_anti")
+
+
+def hand_placed_files(
+    files: DataFrame, projects: DataFrame, landed_files: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """New file rows for the sound saved files that lie in a project's folder but aren't in the catalogue.
+
+    Of several projects with one folder, the lowest id gets them. A file whose name isn't safe is left
+    out, since the catalogue would look for it under another.
+    """
+    sound = judge_saved_files(landed_files, settings).where("verdict IN ('ok', 'too_large')")
+    name = F.substring_index("path", "/", -1)
+    strays = _unclaimed(sound, locate_files(files, projects, settings)).where(name == safe_file_name(name))
+    folders = projects.withColumnRenamed("id", "project_id").groupBy(project_folder(settings).alias("folder"))
+    in_folder = strays.withColumn("folder", F.left("path", F.length("path") - F.length(name) - 1))
+    return skew_join(in_folder, folders.agg(F.min("project_id").alias("project_id")), ["folder"]).select(
+        "project_id", name.alias("file_name"), extension(name).alias("file_type"), F.lit(SUCCEEDED).alias("status")
+    )
+
+
 def disagreements(located: DataFrame, landed_files: DataFrame) -> DataFrame:
     """Where catalogue and download folder differ: missing, bad_content, unrecorded and stray files."""
     succeeded, state = F.col("status").eqNullSafe(SUCCEEDED), F.col("state")
     finding = F.when(state == LANDED, "unrecorded").when(state == "absent", "missing").otherwise("bad_content")
     wrong = with_disk_state(located, landed_files).where(succeeded != (state == LANDED))
-    strays = landed_files.select("path", "length").join(located.select("path").distinct(), "path", "left_anti")
+    strays = _unclaimed(landed_files.select("path", "length"), located)
     return union_all(
         [
             wrong.select("path", "file_id", "status", finding.alias("finding"), "length"),

@@ -39,7 +39,7 @@ def safe_file_name(file_name: Column | str) -> Column:
     return safe_text(first_filled(file_name, F.lit("file")))
 
 
-def landing_path(source: Column, folder: Column, file_name: Column | str, settings: Settings = DEFAULTS) -> Column:
-    """ROOT/SOURCE/FOLDER/NAME with every part made safe. An empty source or folder is left out."""
-    parts = safe_text(or_null(source)), safe_text(or_null(folder)), safe_file_name(file_name)
+def landing_folder(source: Column, folder: Column, settings: Settings = DEFAULTS) -> Column:
+    """ROOT/SOURCE/FOLDER with both parts made safe. An empty one is left out."""
+    parts = (safe_text(or_null(part)) for part in (source, folder))
     return F.concat_ws("/", F.lit(settings.downloads.root_folder), *parts)

@@ -1,29 +1,46 @@
 """Finding many phrases in many texts with one equi-join."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.text import words
 from gleanery.operators.joins import skew_join
 from gleanery.storage.scratch import stage
 
+_SIEVE_BITS = 2**16
+
 
 def find_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     """One row for each place where the words of a ``phrase`` stand consecutively in a ``text``.
 
-    Returns the other columns of ``texts`` beside ``phrase``. Every text is cut into all its runs of as
-    many words as some phrase has, so the work grows with the number of distinct phrase lengths and not
-    with the number of phrases. The phrases are staged, so Spark broadcasts them only if they are small.
+    Returns the other columns of ``texts`` beside ``phrase``. Every text is cut into its runs of as many
+    words as some phrase has, so the work grows with the number of distinct phrase lengths and not with
+    the number of phrases. A fixed-size sieve of hashed first words skips runs that can't be a phrase.
+    The phrases are staged, so Spark broadcasts them only if they are small.
     """
     spelled = phrases.select("phrase", words("phrase").alias("words")).where(F.size("words") > 0)
-    wanted = stage(spelled.select("phrase", F.array_join("words", " ").alias("run"), F.size("words").alias("length")))
-    lengths = wanted.agg(F.collect_set("length")).first()[0]
+    wanted = stage(spelled.withColumn("run", F.array_join("words", " ")))
+    lengths, bits = wanted.agg(F.collect_set(F.size("words")), F.collect_set(_sieve_bit(F.get("words", 0)))).first()
+
     others = [name for name in texts.columns if name != "text"]
-    last_start = F.size("words") - F.col("length") + 1
     runs = (
         texts.select(*others, words("text").alias("words"))
+        .select("*", F.posexplode("words").alias("start", "word"))
+        .where(_is_among(_sieve_bit(F.col("word")), bits))
         .withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
-        .withColumn("start", F.explode(F.when(last_start >= 1, F.sequence(F.lit(1), last_start))))
-        .select(*others, F.array_join(F.slice("words", F.col("start"), F.col("length")), " ").alias("run"))
+        .where("start + length <= size(words)")
+        .select(*others, F.expr("array_join(slice(words, start + 1, length), ' ') AS run"))
     )
-    return skew_join(runs, wanted.drop("length"), ["run"]).drop("run")
+    return skew_join(runs, wanted.drop("words"), ["run"]).drop("run")
+
+
+def _sieve_bit(word: Column) -> Column:
+    return F.pmod(F.hash(word), F.lit(_SIEVE_BITS))
+
+
+def _is_among(bit: Column, bits: list[int]) -> Column:
+    sieve = bytearray(_SIEVE_BITS // 8)
+    for number in bits:
+        sieve[number // 8] |= 1 << number % 8
+    octets = F.split(F.lit(",".join(map(str, sieve))), ",").cast("array<int>")
+    return F.getbit(F.get(octets, F.shiftright(bit, 3)), bit % 8) == 1

@@ -6,6 +6,7 @@ from gleanery.catalog.archive import scratch_archive, working_copy
 from gleanery.downloads.disk import contested_paths, disagreements, locate_files, with_disk_state
 from gleanery.downloads.outcomes import settle_downloads, wait_budgets
 from gleanery.downloads.verdicts import attempt_verdicts, is_post
+from gleanery.plans.append import register_hand_placed_files
 from gleanery.plans.staging import check_saved_files
 from gleanery.plans.statuses import resume_downloads
 from gleanery.reports import downloads as reports
@@ -70,6 +71,12 @@ def status_disk_reconcile(spark: SparkSession, data_dir: str, settings: Settings
     return disagreements(_located(spark, data_dir, settings), read_table(spark, data_dir, LANDED_FILES))
 
 
+def register_files_job(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add the files that were fetched by hand to the catalogue; the rows inserted."""
+    landed_files = read_table(spark, data_dir, LANDED_FILES)
+    return register_hand_placed_files(working_copy(spark, data_dir), landed_files, settings)
+
+
 def resume_downloads_job(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Settle the pending files and store their statuses; what decided each."""
     attempts, landed_files = read_tables(spark, data_dir, FETCH_LOG, LANDED_FILES)

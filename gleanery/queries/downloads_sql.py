@@ -1,5 +1,6 @@
 """What the download queries return, in DuckDB SQL."""
 
+from gleanery.queries.text_sql import extension
 from gleanery.schemas import RESPONSE_TABLES
 
 _LIMIT = 524288000
@@ -111,16 +112,20 @@ FROM (
 ) GROUP BY 1, 2
 """
 
-_LOCATED_FILES = f"""
-SELECT *, concat_ws('/', 'files', source, {_safe("folder")}, safe_name) AS path FROM (
-    SELECT f.id AS file_id, project_id, file_name, status,
-           coalesce(nullif({_safe("file_name")}, ''), 'file') AS safe_name,
-           CASE repository_id WHEN 2 THEN 'Grove' WHEN 11 THEN 'KSD' ELSE 'Annex' END AS source,
-           coalesce(nullif(download_project_folder, ''), project_id::VARCHAR) AS folder
-    FROM catalog_files f JOIN catalog_projects p ON p.id = project_id
+_PROJECT_FOLDERS = f"""
+SELECT id AS project_id, concat_ws('/', 'files', source, {_safe("label")}) AS folder FROM (
+    SELECT id, CASE repository_id WHEN 2 THEN 'Grove' WHEN 11 THEN 'KSD' ELSE 'Annex' END AS source,
+           coalesce(nullif(download_project_folder, ''), id::VARCHAR) AS label
+    FROM catalog_projects
 )
 """
 
+_LOCATED_FILES = f"""
+SELECT id AS file_id, project_id, file_name, status, coalesce(nullif({_safe("file_name")}, ''), 'file') AS safe_name,
+       folder || '/' || safe_name AS path
+FROM catalog_files JOIN ({_PROJECT_FOLDERS}) USING (project_id)
+"""
+
 LANDING_PATHS = f"SELECT file_id, project_id, safe_name, path FROM ({_LOCATED_FILES})"
 
 PATH_COLLISIONS = f"""
@@ -158,6 +163,18 @@ UNION ALL
 SELECT path, NULL, NULL, 'stray', length FROM landed_files WHERE path NOT IN (SELECT path FROM states)
 """
 
+REGISTER_FILES_JOB = f"""
+WITH strays AS (
+    SELECT regexp_extract(path, '(?s)(.*)/', 1) AS folder, regexp_extract(path, '[^/]*$') AS file_name
+    FROM ({LANDED_FILE_VALIDATE})
+    WHERE verdict IN ('ok', 'too_large') AND path NOT IN (SELECT path FROM ({_LOCATED_FILES}))
+)
+SELECT (SELECT coalesce(max(id), 0) FROM catalog_files) + row_number() OVER (ORDER BY min(project_id), file_name) AS id,
+       min(project_id) AS project_id, file_name, {extension("file_name")} AS file_type, 'SUCCEEDED' AS status
+FROM strays JOIN ({_PROJECT_FOLDERS}) USING (folder)
+WHERE file_name != '' AND file_name = {_safe("file_name")} GROUP BY folder, file_name
+"""
+
 RESUME_DOWNLOADS_JOB = f"""
 WITH latest AS (
     SELECT file_id, max(download_id) AS latest_id, arg_max(status, download_id) AS outcome

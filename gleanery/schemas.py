@@ -2,18 +2,22 @@
 
 from dataclasses import dataclass, field
 
+from gleanery.vocabulary import FAILED_SERVER
+
 
 @dataclass(frozen=True)
 class Table:
     """A table's name, its columns with their Spark types, and its rules.
 
     Rows that are equal in ``key`` are copies of each other. ``required`` columns may not be null.
+    ``defaults`` stand in for columns that new rows lack.
     """
 
     name: str
     columns: dict[str, str] = field(compare=False)
     key: tuple[str, ...]
     required: tuple[str, ...]
+    defaults: dict[str, str] = field(default_factory=dict, compare=False)
 
     @property
     def ddl(self) -> str:
@@ -131,6 +135,7 @@ PROJECTS = Table(
     },
     key=("id",),
     required=("id", "repository_id", "repository_url"),
+    defaults={"download_method": "API-CALL"},
 )
 
 FILES = Table(
@@ -138,6 +143,7 @@ FILES = Table(
     {"id": "bigint", "project_id": "bigint", "file_name": "string", "file_type": "string", "status": "string"},
     key=("id",),
     required=("id", "project_id", "file_name"),
+    defaults={"status": FAILED_SERVER},
 )
 
 KEYWORDS = Table(
@@ -152,6 +158,7 @@ PERSONS = Table(
     {"id": "bigint", "project_id": "bigint", "name": "string", "role": "string"},
     key=("id",),
     required=("id", "project_id", "name", "role"),
+    defaults={"role": "UNKNOWN"},
 )
 
 LICENSES = Table(

@@ -6,8 +6,8 @@ import pytest
 
 from gleanery.cli import main
 from gleanery.schemas import FILES, PROJECTS
-from gleanery.vocabulary import FAILED_LOGIN
-from tests.support import files_below
+from gleanery.vocabulary import FAILED_LOGIN, SUCCEEDED
+from tests.support import files_below, table_frame
 
 
 @pytest.fixture
@@ -50,6 +50,17 @@ def test_keeping_a_loaded_catalogue(spark, archive, run, tmp_path):
     assert 0 < spark.read.parquet(f"{tmp_path}/pending").count() <= archive.result("pending_files").read().count()
 
 
+def test_a_file_fetched_by_hand_is_registered_once(spark, archive, run, tmp_path):
+    project = {"id": 3, "repository_id": 11, "download_project_folder": "KSD1"}
+    archive.stored(PROJECTS).append(table_frame(spark, PROJECTS, [project]))
+    (tmp_path / "files/KSD/KSD1").mkdir(parents=True)
+    (tmp_path / "files/KSD/KSD1/notes.txt").write_text("notes")
+    assert "ok" in run(f"check-files ARCHIVE --folder {tmp_path}/files")
+    for _ in range(2):
+        run(f"register-files ARCHIVE --data={archive.folder.path}")
+    assert archive[FILES].collect() == [(1, 3, "notes.txt", "txt", SUCCEEDED)]
+
+
 def test_a_new_archive_has_statistics_and_nothing_to_export(run):
     printed = run("export ARCHIVE")
     assert "catalog_projects: empty" in printed and "total_projects" in printed

@@ -62,9 +62,8 @@ def test_safe_names(check):
     check(files.safe_file_name, {name: name for name in names.values()})
 
 
-def test_landing_path_leaves_out_an_empty_folder(check):
-    paths = {"10/x": "files/Grove/10_x/a.txt", "": "files/Grove/a.txt"}
-    check(lambda folder: files.landing_path(F.lit("Grove"), folder, F.lit("a.txt")), paths)
+def test_landing_folder_leaves_out_an_empty_part(check):
+    check(lambda folder: files.landing_folder(F.lit("Grove"), folder), {"10/x": "files/Grove/10_x", "": "files/Grove"})
 
 
 def test_license_names(check):

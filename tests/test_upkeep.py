@@ -6,6 +6,7 @@ import pytest
 
 from gleanery.catalog.archive import Archive, working_copy
 from gleanery.catalog.integrity import violations
+from gleanery.plans.append import append_rows
 from gleanery.plans.compact import compact_catalog
 from gleanery.plans.ingest import ingest_landing_folder
 from gleanery.plans.load import load_catalog
@@ -29,8 +30,8 @@ from gleanery.settings import DownloadPolicy, Settings
 from gleanery.sources.disk import scan_download_folder
 from gleanery.sources.tables import TableFolder
 from gleanery.storage.tables import SchemaMismatch
-from gleanery.vocabulary import SETTLED_STATUSES
-from tests.support import MONDAY, assert_same_rows, rows_of, sql_rows, table_frame, write_tables
+from gleanery.vocabulary import FAILED_SERVER, SETTLED_STATUSES
+from tests.support import MONDAY, assert_same_rows, frame, rows_of, sql_rows, table_frame, write_tables
 
 
 @pytest.fixture
@@ -114,6 +115,15 @@ def test_loading_rejects_rows_and_refuses_other_schemas(spark, archive):
     assert sorted(rejected.collect()) == [(2, "orphan"), (3, "missing file_name")]
 
 
+def test_appended_rows_get_defaults_and_gapless_ids(spark, archive):
+    archive.create_tables().stored(PROJECTS).append(table_frame(spark, PROJECTS, [{"id": 4}]))
+    for rows in ([(4, "c"), (9, "b"), (4, "a"), (4, None)], [(4, "a")]):
+        append_rows(archive, FILES, frame(spark, "project_id bigint, file_name string", rows), ["file_name"])
+    expected = [(number, 4, name, None, FAILED_SERVER) for number, name in enumerate("aca", 1)]
+    assert sorted(archive[FILES].collect()) == expected
+    assert {row.reason for row in archive.quarantine(FILES.name).read().collect()} == {"orphan", "missing file_name"}
+
+
 def test_an_archive_takes_over_plain_tables_in_its_folder(spark, tmp_path):
     write_tables(tmp_path, {PROJECTS: [{"id": 7}]})
     archive = Archive(spark, str(tmp_path)).create_tables()
