@@ -43,23 +43,29 @@ def violations(catalog: Tables, settings: Settings = DEFAULTS) -> DataFrame:
     return union_all(_table_violations(catalog, table, settings) for table in CATALOG_TABLES)
 
 
-def _table_violations(catalog: Tables, table: Table, settings: Settings) -> DataFrame:
-    rows = catalog[table]
-    checks = [(name, "required", is_blank(name)) for name in table.required if name in table.text_columns]
+def _broken(column: str, rule: str, breaks: Column) -> Column:
+    return F.when(breaks, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule")))
+
+
+def _own_violations(table: Table, settings: Settings) -> Column:
+    """The array of rules that a row breaks whatever the other rows are."""
+    checks = [_broken(name, "required", is_blank(name)) for name in table.required if name in table.text_columns]
     if table == PROJECTS:
         known = F.col("repository_id").isin([repository.id for repository in settings.repositories])
-        checks.append(("repository_id", "unknown_repository", ~known))
-    else:
-        rows = _with_orphan_flag(rows, catalog[PROJECTS])
-        checks.append(("project_id", ORPHAN, F.col("is_orphan")))
+        checks.append(_broken("repository_id", "unknown_repository", ~known))
     if table == FILES:
-        checks.append(("status", "bad_status", F.col("status").isNull() | ~F.col("status").isin(*STATUSES)))
+        checks.append(_broken("status", "bad_status", F.col("status").isNull() | ~F.col("status").isin(*STATUSES)))
+    return F.array(*checks)
+
+
+def _table_violations(catalog: Tables, table: Table, settings: Settings) -> DataFrame:
+    """A row's own values are checked first, so that only ids and findings go into the joins."""
+    ids = [name for name in ("id", "project_id") if name in table.columns]
+    rows, found = catalog[table].select(*ids, _own_violations(table, settings).alias("own")), F.col("own")
+    if table != PROJECTS:
+        rows = _with_orphan_flag(rows, catalog[PROJECTS])
+        found = F.array_append(found, _broken("project_id", ORPHAN, F.col("is_orphan")))
     if table == LICENSES:
         rows = skew_join(rows, catalog[table].groupBy("project_id").agg(F.min("id").alias("first_id")), ["project_id"])
-        checks.append(("project_id", "extra_license", F.col("id") > F.col("first_id")))
-    broken = (
-        F.when(breaks, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule")))
-        for column, rule, breaks in checks
-    )
-    findings = rows.select("id", F.inline(F.array(*broken))).where("rule IS NOT NULL")
-    return findings.select(F.lit(table.name).alias("table_name"), "*")
+        found = F.array_append(found, _broken("project_id", "extra_license", F.col("id") > F.col("first_id")))
+    return rows.select(F.lit(table.name).alias("table_name"), "id", F.inline(found)).where("rule IS NOT NULL")

@@ -140,15 +140,18 @@ class Commands:
         train_failure_model(archive, self.data[FETCH_LOG])
 
     def stream(self) -> None:
-        """Start or resume a streaming job, which keeps a table under the archive's results folder."""
+        """Start or resume a streaming job, and print or save its table once it has caught up."""
         job = STREAMS[self.arguments.name](self.archive, self.settings)
         job.start(self.data, self.arguments.every, self.arguments.files_per_batch).awaitTermination()
+        self._deliver(job.result())
 
     def query(self) -> None:
         """Run a report, or try a job in a scratch archive, and print or save the result."""
         function = QUERIES[self.arguments.name]
         options = {"settings": self.settings} if "settings" in signature(function).parameters else {}
-        result = function(self.spark, self.arguments.data, **options)
+        self._deliver(function(self.spark, self.arguments.data, **options))
+
+    def _deliver(self, result: DataFrame) -> None:
         if self.arguments.to:
             result.write.parquet(self.arguments.to)
         else:
@@ -200,8 +203,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     query = command(Commands.query, archive=False)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of: %(choices)s")
-    query.add_argument("--to", help="new folder for the whole result, as Parquet")
-    query.add_argument("--rows", type=int, default=50, help="rows to print without --to")
+
+    for with_result in (stream, query):
+        with_result.add_argument("--to", help="new folder for the whole result, as Parquet")
+        with_result.add_argument("--rows", type=int, default=50, help="rows to print without --to")
     return parser
 
 

@@ -35,7 +35,7 @@ def or_null(text: Column | str) -> Column:
 
 def is_blank(text: Column | str) -> Column:
     """Whether the text is null, '' or only white space. Never null."""
-    return or_empty(stripped(text)) == ""
+    return ~or_empty(text).rlike(r"\P{IsWhite_Space}")
 
 
 def first_filled(*texts: Column | str) -> Column:

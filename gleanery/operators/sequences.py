@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gleanery.operators.joins import skew_join
 
-BLOCK_SIZE = 2**16
+BLOCK_SIZE = 2**14
 
 
 def _with_block(rows: DataFrame, counter: str, block_size: int) -> DataFrame:

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.catalog.integrity import with_project
-from gleanery.functions.text import folded
+from gleanery.functions.text import folded, is_blank
 from gleanery.operators.cooccurrence import shared_group_counts, with_group_counts
 from gleanery.storage.scratch import stage
 
 
 def clean_keywords(keywords: DataFrame) -> DataFrame:
     """The keyword rows in the form in which they are compared."""
-    return keywords.withColumn("keyword", folded("keyword")).where("keyword != ''")
+    return keywords.where(~is_blank("keyword")).withColumn("keyword", folded("keyword"))
 
 
 def project_keywords(keywords: DataFrame) -> DataFrame:

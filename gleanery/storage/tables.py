@@ -160,23 +160,25 @@ class StoredTable:
             return
         write = Write(earlier[-1].number + 1 if earlier else 1, kind, label)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save((self.folder / write.name).path, self.file_format, **self.options)
+        writer.options(**self.options).save((self.folder / write.name).path, self.file_format)
 
 
 class CsvTable(StoredTable):
     """A stored table in RFC 4180 style CSV, which keeps every character of every field.
 
-    Spark's defaults would trim fields, escape quotes with a backslash and write '' as two quotes.
+    Spark's defaults would trim fields, escape quotes with a backslash, write '' as two quotes and drop NULs.
     Records end in a line feed, since Spark rewrites line breaks inside fields to any other separator.
     """
 
     file_format = "csv"
     options = {
         "header": "true",
+        "mode": "FAILFAST",
         "encoding": "UTF-8",
         "lineSep": "\n",
         "multiLine": "true",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "nullValue": "",
         "emptyValue": "",
         "ignoreLeadingWhiteSpace": "false",

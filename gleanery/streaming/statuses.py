@@ -20,7 +20,8 @@ from gleanery.streaming.upserts import UpsertTable, highest_wins
 class StatusCountStream(StreamJob):
     """A live copy of the archive's files table, and its counts per repository and status.
 
-    The counts are taken once and then moved by each batch's changes, so no batch counts the table again.
+    The copy and the counts are taken when the stream first starts. After that each batch moves the counts by
+    its own changes and never counts the table again.
     """
 
     name = "status_counts"

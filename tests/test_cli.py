@@ -43,7 +43,7 @@ def test_keeping_a_loaded_catalogue(spark, archive, run, tmp_path):
     assert "inserted" in run("merge ARCHIVE DATA --source search")
     assert "after" in run("compact ARCHIVE")
     assert "catalog_licenses:" in run("export ARCHIVE")
-    run("stream status_counts ARCHIVE DATA")
+    assert "updated_files" in run("stream status_counts ARCHIVE DATA")
     assert archive.result("status_counts").read().groupBy().sum("files").first()[0] == archive[FILES].count()
 
     run(f"query pending_files --data={archive.folder.path} --to {tmp_path}/pending")

@@ -2,6 +2,7 @@
 
 import csv
 from pathlib import Path
+from random import Random
 from types import SimpleNamespace
 
 import pytest
@@ -108,6 +109,17 @@ def test_csv_keeps_every_character(spark, export):
         assert [(int(row["id"]), row["text"]) for row in csv.DictReader(lines)] == expected
 
 
+def test_csv_survives_any_mix_of_its_special_characters(spark, export):
+    dice = Random(10)
+
+    def text() -> str:
+        return "".join(dice.choices(',"\\\r\n \t\0#a😀', k=dice.choice([0, 1, 2, 3, 8, 200])))
+
+    rows = [(number, text(), text()) for number in range(50_000)]
+    export_table(frame(spark, "id int, one string, other string", rows), export)
+    assert sorted(read_export(export).collect()) == rows
+
+
 def test_csv_parts_are_in_id_order(spread_out, export):
     export_table(spread_out.range(1000).selectExpr("id * 7 % 1000 AS id"), export)
     parts = [part.read_text().split() for part in sorted(Path(export.paths()[0]).glob("part-*"))]
