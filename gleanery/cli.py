@@ -115,7 +115,7 @@ class Commands:
 
     def merge(self) -> DataFrame:
         """Merge the landed projects into the projects table, updating known ones."""
-        records = canonical_records(self.data, SOURCES[self.arguments.source], self.settings)
+        records = canonical_records(self.spark, self.data, SOURCES[self.arguments.source], self.settings)
         incoming = project_rows(numbered_entries(records, [PROJECTS], self.settings))
         return merge_projects(self.archive, incoming).groupBy("action").count()
 

@@ -22,7 +22,7 @@ def _harvest(archive: Archive, data_dir: str, settings: Settings, **options) ->
 
 
 def _records(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return canonical_records(TableFolder(spark, data_dir), ALL_SOURCES, settings)
+    return canonical_records(spark, TableFolder(spark, data_dir), ALL_SOURCES, settings)
 
 
 def source_union(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -5,10 +5,11 @@ A further repository plugs in by subclassing ``Source`` and adding itself to
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.concurrency import together
@@ -121,26 +122,28 @@ class FeedSource(Source):
     """All studies of the OAI-PMH feed, open or not, as often as the feed lists them."""
 
     name = "feed"
-    _FIELDS = tuple(feed.RECORD_FIELDS)
 
     def records(self, landed: Tables, settings: Settings) -> DataFrame:
-        answers = feed.feed_answers(landed[FEED_PAGES], self._FIELDS)
-        studies = listing.open_studies(landed[LISTING_PAGES], landed[FEED_PAGES], settings)
+        answers, studies = self._read(landed, settings, keep=lambda rows: rows)
         return self._canonical(answers, studies, settings).select(*RECORD_COLUMNS)
 
     def harvest(self, landed: Tables, settings: Settings) -> Harvested:
-        pages, listings = landed[FEED_PAGES], landed[LISTING_PAGES]
-        answers, studies = together(
-            pages.sparkSession,
-            lambda: stage(feed.feed_answers(pages, self._FIELDS)),
-            lambda: stage(listing.open_studies(listings, pages, settings)),
-        )
+        answers, studies = self._read(landed, settings, keep=stage)
         records = self._canonical(answers, studies, settings)
         return Harvested(
             records.select(*RECORD_COLUMNS, feed.study_files(settings).alias("files")),
             {FEED_PAGES.name: unusable(answers, *FEED_PAGES.key, with_failed=True)},
         )
 
+    def _read(self, landed: Tables, settings: Settings, keep: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
+        """The feed's answers and its open studies."""
+        pages, listings = landed[FEED_PAGES], landed[LISTING_PAGES]
+        return together(
+            pages.sparkSession,
+            lambda: keep(feed.feed_answers(pages, tuple(feed.RECORD_FIELDS))),
+            lambda: keep(listing.open_studies(listings, pages, settings)),
+        )
+
     @staticmethod
     def _canonical(answers: DataFrame, studies: DataFrame, settings: Settings) -> DataFrame:
         records = feed.records_of(feed.harvested_pages(answers), settings)
@@ -168,7 +171,7 @@ def unite(records: Sequence[DataFrame]) -> DataFrame:
 
 
 def canonical_records(
-    landed: Tables, sources: Sequence[Source] = ALL_SOURCES, settings: Settings = DEFAULTS
+    spark: SparkSession, landed: Tables, sources: Sequence[Source] = ALL_SOURCES, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The projects of the chosen sources in one table. Nothing is de-duplicated across sources."""
-    return unite([source.records(landed, settings) for source in sources])
+    return unite(together(spark, *(partial(source.records, landed, settings) for source in sources)))
