@@ -17,7 +17,7 @@ _XML_OPTIONS = {**_LENIENT, "ignoreNamespace": "true", "ignoreSurroundingSpaces"
 # White space, comments and processing instructions, which may stand before and after the root element.
 _XML_FILLER = r"(?:\s++|<!--(?:(?!--).)*+-->|<\?.*?\?>)*+"
 _XML_EMPTY_ROOT = rf"(?s)\A(\x{{FEFF}}?{_XML_FILLER}<([^\s/>]++)[^<>]*)/>"
-_XML_LAST_TAG = rf"(?s)</[^>]++>{_XML_FILLER}\z"
+_XML_LAST_TAG = rf"(?s)</[^<>]++>{_XML_FILLER}\z"
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -32,7 +32,7 @@ def standard_license(license_text: Column | str) -> Column:
     Names of the CC BY family carry the first version number found anywhere in the text.
     """
     lowered = F.lower(license_text)
-    version = F.regexp_substr(license_text, F.lit(r"[0-9]+\.[0-9]+"))
+    version = F.regexp_substr(license_text, F.lit(r"(?<![0-9])[0-9]+\.[0-9]+"))
     return first_that_holds(
         (lowered.contains(fragment), F.concat_ws(" ", F.lit(name), version) if name.startswith("CC BY") else name)
         for name, fragments in LICENSE_FRAGMENTS.items()

@@ -73,6 +73,7 @@ def test_license_names(check):
         "cc-by-nc 4.0": "CC BY 4.0",
         "CC BY-NC-ND": "CC BY-NC-ND",
         "Edition 2.1, cc by-sa 4.0": "CC BY-SA 2.1",
+        f"cc by {'1' * 300_000} 10.25": "CC BY 10.25",
         "odbl 1.0": "ODbL",
         "ODC-BY": "ODC-By",
         "pddl": "PDDL",
