@@ -37,8 +37,8 @@ def grouped(rows, names: str) -> dict[tuple, list[dict]]:
     return groups
 
 
-def components(ties_by_node: dict) -> dict:
-    """Each node's set of connected nodes, by merging sets."""
+def components(ties_by_node: dict) -> list[set]:
+    """The sets of connected nodes, by merging sets."""
     component_of, holder_of = {node: {node} for node in ties_by_node}, {}
     for node, ties in ties_by_node.items():
         for tie in ties:
@@ -46,7 +46,7 @@ def components(ties_by_node: dict) -> dict:
             if small is not large:
                 large |= small
                 component_of.update(dict.fromkeys(small, large))
-    return component_of
+    return list({id(nodes): nodes for nodes in component_of.values()}.values())
 
 
 def greedy_picks(items_by_group: dict[str, set], max_picks: int) -> list[tuple[str, int]]:
@@ -481,10 +481,11 @@ class BruteForce:
             doi = (project["doi"] or "").strip().lower().removeprefix("doi:")
             url = (project["project_url"] or "").strip()
             ties[project["id"]] = [tie for tie in (("doi", doi), ("url", url)) if tie[1]]
-        return [
-            {"project_id": project_id, "cluster_id": min(cluster), "cluster_size": len(cluster)}
-            for project_id, cluster in components(ties).items()
-        ]
+        rows = []
+        for cluster in components(ties):
+            facts = {"cluster_id": min(cluster), "cluster_size": len(cluster)}
+            rows += [{"project_id": project_id, **facts} for project_id in cluster]
+        return rows
 
     def _projects_by_author(self) -> dict[str, set]:
         works = defaultdict(set)
@@ -495,7 +496,7 @@ class BruteForce:
 
     def coauthor_groups(self):
         works, rows = self._projects_by_author(), []
-        for group in {id(group): group for group in components(works).values()}.values():
+        for group in components(works):
             projects = set().union(*(works[author] for author in group))
             facts = {"group_id": min(projects), "group_authors": len(group), "group_projects": len(projects)}
             rows += [{"author": author, **facts} for author in group]

@@ -58,7 +58,8 @@ def test_components_of_a_long_chain_a_hub_and_loners(spread_out):
         frame(spread_out, "node bigint", [(node,) for node in nodes]),
         frame(spread_out, "node bigint, tie string", [(node, tie) for node in ties for tie in ties[node]]),
     )
-    assert sorted(found.collect()) == sorted((node, min(group), len(group)) for node, group in components(ties).items())
+    expected = [(node, min(group), len(group)) for group in components(ties) for node in group]
+    assert sorted(found.collect()) == sorted(expected)
 
 
 def test_chains_that_are_long_merge_or_loop(spark):
