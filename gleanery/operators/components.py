@@ -29,18 +29,24 @@ def connected_components(nodes: DataFrame, ties: DataFrame) -> DataFrame:
     ``size`` (its number of nodes).
     """
     hubs = ties.groupBy("tie").agg(F.min("node").alias("other"), F.max("node").alias("highest"))
+    return components_of(skew_join(ties, hubs.where("other < highest"), ["tie"]), nodes)
+
+
+def components_of(links: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
+    """As ``connected_components``, for links between ``node`` and ``other``. By default, of the linked nodes only."""
     restage, renamings = RollingStage(), []
-    edges = restage(_edges_of(skew_join(ties, hubs.where("other < highest"), ["tie"])))
+    edges = restage(_edges_of(links))
     while not edges.isEmpty():
         renamings.append(stage(_new_names(edges, seed=len(renamings))))
         edges = restage(_edges_of(_renamed(_renamed(edges, "node", renamings[-1]), "other", renamings[-1])))
 
-    named = nodes.select("node", F.col("node").alias("name"))
-    if renamings:
-        final_names = renamings.pop()
-        for earlier in reversed(renamings):
-            final_names = _renamed(earlier, "name", final_names)
-        named = stage(_renamed(named, "name", final_names))
+    named = renamings.pop() if renamings else edges.withColumnRenamed("other", "name")
+    for earlier in reversed(renamings):
+        named = _renamed(earlier, "name", named)
+    if nodes is not None:
+        named = _renamed(nodes.select("node", F.col("node").alias("name")), "name", named)
+    if renamings or nodes is not None:
+        named = stage(named)
     components = named.groupBy("name").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return skew_join(named, components, ["name"]).drop("name")
 
