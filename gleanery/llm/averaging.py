@@ -13,13 +13,12 @@ from gleanery.llm.ragged import bounds_of, list_array
 from gleanery.llm.tasks import share
 
 Parameters = dict[str, np.ndarray]
+Training = Callable[[Parameters, Iterator[pa.RecordBatch]], int]
 
 _BLOCK = 1024
 
 
-def train_and_average(
-    examples: DataFrame, start: Parameters, train: Callable[[Parameters, Iterator[pa.RecordBatch]], int]
-) -> Parameters:
+def train_and_average(examples: DataFrame, start: Parameters, train: Training) -> Parameters:
     """Let each task train its own copy of ``start`` on its partition, and return the mean of the copies.
 
     ``train`` changes the parameters in place and returns the number of examples seen, which weights its copy.

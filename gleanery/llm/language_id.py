@@ -24,7 +24,6 @@ _LETTER = r"\p{L}"
 _BLOCK_BYTES = 1024
 _PASSAGE_BYTES = 256
 _EXCERPT_CHARACTERS = 16_384
-_COMPRESSION_LEVEL = 3
 _MAX_MODEL_BYTES = 64 * 2**20
 _BLANK_ASCII_NON_LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
 
@@ -89,8 +88,15 @@ def identify_languages(documents: DataFrame, dictionaries: Mapping[str, bytes],
 
 
 def _compressor(content: bytes | None) -> zstandard.ZstdCompressor:
-    dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT) if content else None
-    return zstandard.ZstdCompressor(level=_COMPRESSION_LEVEL, dict_data=dictionary, write_content_size=False)
+    """One search for short matches for all dictionaries. By default Zstandard would vary it with their size."""
+    search = {"strategy": zstandard.STRATEGY_LAZY, "min_match": 4, "search_log": 3, "hash_log": 16, "chain_log": 16}
+    bare = {"format": zstandard.FORMAT_ZSTD1_MAGICLESS, "write_content_size": False, "window_log": 17}
+    parameters = zstandard.ZstdCompressionParameters(**search, **bare)
+    if not content:
+        return zstandard.ZstdCompressor(compression_params=parameters)
+    dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary.precompute_compress(compression_params=parameters)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
 def _letters(text: bytes) -> bytes:

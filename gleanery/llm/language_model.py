@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.llm import log_bilinear
@@ -45,20 +45,20 @@ class Lexicon:
     word_units: int
 
     def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
-        """The texts' tokens: their unit trigrams, counts (0 if not frequent), bounds, and the infrequent words."""
+        """The texts' tokens: their unit trigrams, counts (-1 if not frequent), bounds, and the infrequent words."""
         words = split_words(texts)
         places = words.places_in(self.words)
         data, bounds = flat_bytes(words.vocabulary)
         shapes = (data[bounds[:-1]].astype(np.int32) * 256 + data[bounds[1:] - 1]) % _SHAPE_UNITS
         word_units = 1 + np.where((places >= 0) & (places < self.word_units), _SHAPE_UNITS + places, shapes)
-        word_counts = np.append(self.counts, 0)[places][words.codes]
+        word_counts = np.append(self.counts, -1)[places][words.codes]
 
         units = np.insert(word_units[words.codes], words.bounds[1:], _END_UNIT)
         bounds = words.bounds + np.arange(len(texts) + 1)
         last = previous(units, bounds, _END_UNIT)
         trigrams = np.column_stack([units, last, previous(last, bounds, _END_UNIT)])
         counts = np.insert(word_counts, words.bounds[1:], self.end_count)
-        return trigrams, counts, bounds, words.vocabulary.take(words.codes[word_counts == 0])
+        return trigrams, counts, bounds, words.vocabulary.take(words.codes[word_counts < 0])
 
 
 @dataclass(frozen=True)
@@ -126,14 +126,14 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     def partial_scores(texts: pa.Array) -> pa.Array:
         lexicon, network, log_masses = shared.value
         trigrams, counts, bounds, rare = lexicon.read(texts)
-        n_known = sums(counts > 0, bounds).astype(np.int64)
+        n_known, n_rare = (sums(tokens, bounds).astype(np.int64) for tokens in (counts > 0, counts < 0))
         log_units = log_bilinear.log_probabilities(*network, trigrams) - log_masses[trigrams[:, 0]]
         return struct_array(
             n_tokens=np.diff(bounds),
             n_known=n_known,
-            log_counts=sums(np.log10(np.where(counts > 0, counts + SMOOTHING, 1)), bounds),
+            log_counts=sums(np.log10(np.where(counts < 0, 1, counts + SMOOTHING)), bounds),
             log_units=sums(log_units, bounds) / np.log(10),
-            rare=list_array(rare.cast(pa.binary()), bounds_of(np.diff(bounds) - n_known)),
+            rare=list_array(rare.cast(pa.binary()), bounds_of(n_rare)),
         )
 
     scored = documents.select("doc_id", chunkwise(partial_scores, utf8(), _PARTIAL).alias("partial"))
@@ -155,7 +155,7 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _total(name: str):
+def _total(name: str) -> Column:
     return F.coalesce(F.sum(name), F.lit(0)).alias(name)
 
 

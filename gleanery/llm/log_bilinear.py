@@ -11,7 +11,7 @@ from gleanery.llm.averaging import Parameters
 
 _BATCH_TOKENS = 2048
 _NOISE_UNITS = 32
-_LEARNING_RATE = 0.1
+_LEARNING_RATE = 0.04
 
 
 def initial_parameters(unit_shares: np.ndarray, dimension: int) -> Parameters:

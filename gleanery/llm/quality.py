@@ -11,9 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.llm.averaging import Parameters, train_and_average
+from gleanery.llm.averaging import Parameters, Training, train_and_average
 from gleanery.llm.frames import look_up
-from gleanery.llm.ragged import bounds_of, owners, sums
+from gleanery.llm.ragged import bounds_of, previous, sums
 from gleanery.llm.tasks import chunks, chunkwise, share, utf8
 from gleanery.llm.words import longer_grams, split_words
 from gleanery.storage.scratch import stage
@@ -21,7 +21,7 @@ from gleanery.storage.scratch import stage
 _BUCKET_BITS = 16
 _LONGEST_CHARACTER_GRAM = 3
 _CHUNK_BYTES = 2**18
-_TRAINING_TASKS = 8
+_EXAMPLES_PER_TASK = 2500
 
 # An odd multiplier that carries every bit of a hash into its top bits.
 _SPREAD = np.uint64(0xD6E8FEB86659FD93)
@@ -34,7 +34,7 @@ def train_quality_model(
     max_examples: int = 20_000,
     dimension: int = 8,
     epochs: int = 5,
-    learning_rate: float = 1.0,
+    learning_rate: float = 2.0,
 ) -> Parameters:
     """Learn the 0 or 1 in column ``label`` of ``labels`` from the whole texts of the documents with that ``doc_id``.
 
@@ -48,12 +48,13 @@ def train_quality_model(
     examples = stage(examples.dropDuplicates(["doc_id", "label"]))
 
     parameters = {
-        "vectors": np.random.default_rng(0).normal(0, 1, (2**_BUCKET_BITS, dimension)).astype(np.float32),
+        "vectors": np.random.default_rng(0).normal(0, 0.1, (2**_BUCKET_BITS, dimension)).astype(np.float32),
         "output": np.zeros((dimension, 2), np.float32),
     }
+    tasks = 1 + sample.count() // _EXAMPLES_PER_TASK
     for epoch in range(epochs):
         draw = F.xxhash64(F.lit(epoch), "doc_id")
-        shuffled = examples.repartition(_TRAINING_TASKS, draw).sortWithinPartitions(draw, "label")
+        shuffled = examples.repartition(tasks, draw).sortWithinPartitions(draw, "label")
         parameters = train_and_average(shuffled, parameters, _descent(learning_rate * (1 - epoch / epochs)))
     return parameters
 
@@ -87,15 +88,17 @@ def _features(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
 
     words = split_words(texts, lower=False)
     hashes = words.hashes()
-    families += [(hashes, words.bounds), (longer_grams(hashes, hashes, words.bounds), words.bounds)]
+    # A pair is hashed as a difference, so that all doubled words share one vector, whichever the word.
+    families += [(hashes, words.bounds), (hashes - previous(hashes, words.bounds), words.bounds)]
     return [((grams * _SPREAD >> np.uint64(64 - _BUCKET_BITS)).astype(np.int32), bounds) for grams, bounds in families]
 
 
-def _descent(rate: float):
-    """A pass of stochastic gradient descent, one document per step."""
+def _descent(rate: float) -> Training:
+    """A pass of stochastic gradient descent, one document per step, with Adagrad's step sizes."""
 
     def train(parameters: Parameters, batches: Iterator[pa.RecordBatch]) -> int:
         vectors, output, seen = parameters["vectors"], parameters["output"], 0
+        vector_squares, output_squares = np.full(len(vectors), 1e-3, np.float32), 1e-8
         for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"], _CHUNK_BYTES)):
             families = _features(chunk["text"])
             for row, label in enumerate(chunk["label"].to_numpy()):
@@ -106,8 +109,11 @@ def _descent(rate: float):
                 logits = mean @ output
                 errors = np.exp(logits - np.logaddexp(*logits))
                 errors[label] -= 1
-                vectors[buckets] = used - np.outer(shares, rate * output @ errors)
-                output -= rate * np.outer(mean, errors)
+                mean_gradient, output_gradient = output @ errors, np.outer(mean, errors)
+                vector_squares[buckets] += shares**2 * (mean_gradient**2).sum()
+                output_squares += (output_gradient**2).sum()
+                vectors[buckets] = used - np.outer(shares / np.sqrt(vector_squares[buckets]), rate * mean_gradient)
+                output -= rate * output_gradient / np.sqrt(output_squares)
             seen += len(chunk)
         return seen
 
