@@ -1,6 +1,6 @@
 """Byte-level BPE as a monoid: encodings of neighbouring stretches of a text join into the encoding of both.
 
-A text is halved again and again, wherever the middle falls, and the leaves are encoded on their own. Two
+A text is halved again and again, even within a character, and the leaves are encoded on their own. Two
 neighbours are joined by encoding a window around their seam anew, and doubling it until it begins and ends with
 the tokens that it had. That proves the rest stable: a run of tokens is the encoding of its bytes exactly if each
 adjacent pair is the encoding of its own bytes (Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023),
@@ -12,7 +12,9 @@ the token's id at its first byte and ``_INSIDE`` at the others.
 """
 
 import base64
+import heapq
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -32,6 +34,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _INSIDE = -1
 _NO_MERGE = np.iinfo(np.int32).max
 _LEAF_TOKENS = 64
+_SHORT_FRAGMENT_BYTES = 128
 
 
 @dataclass(frozen=True)
@@ -66,15 +69,18 @@ class Vocabulary:
         return cls(pattern, tokens, byte_ids, pd.Index(list(merges), dtype=np.int64), merged_ids)
 
     def marks_of(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Encode short fragments, each on its own, by merging the leftmost pair of lowest rank until none is left.
+        """Encode fragments, each on its own, by merging the leftmost pair of lowest rank until none is left.
 
-        Equal fragments are encoded once. All that have equally many tokens left make their next merge together.
+        Equal fragments are encoded once. Short ones with equally many tokens left make their next merge together.
         """
         fragments = binary_array(data, bounds).dictionary_encode()
         data, bounds = flat_bytes(fragments.dictionary)
         marks, lengths = self.byte_ids[data], np.diff(bounds)
+        for long in np.flatnonzero(lengths > _SHORT_FRAGMENT_BYTES):
+            own = marks[bounds[long] : bounds[long + 1]]
+            own[:] = self._merged_through_heap(own.tolist())
         places = np.empty(0, np.int64)
-        for width in range(lengths.max(initial=0), 1, -1):
+        for width in range(min(lengths.max(initial=0), _SHORT_FRAGMENT_BYTES), 1, -1):
             fresh = bounds[:-1][lengths == width, None] + np.arange(width)
             places = np.concatenate([places.reshape(-1, width), fresh])
             if not len(places):
@@ -89,6 +95,33 @@ class Vocabulary:
             places = places[rows][np.arange(width) != best[:, None] + 1]
         return flat_bytes(binary_array(marks, bounds).take(fragments.indices))[0].view(np.int32)
 
+    @cached_property
+    def _merges(self) -> dict[tuple[int, int], int]:
+        return {divmod(pair, _NO_MERGE): merged for pair, merged in zip(self.pairs, self.merged_ids.tolist())}
+
+    def _merged_through_heap(self, marks: list[int]) -> list[int]:
+        """The same merges for one long fragment, without looking at all its pairs for each."""
+        before, after, heap = list(range(-1, len(marks))), list(range(1, len(marks) + 1)), []
+
+        def rank_at(place: int) -> int | None:
+            has_pair = place >= 0 and after[place] < len(marks)
+            return self._merges.get((marks[place], marks[after[place]])) if has_pair else None
+
+        def offer(*places: int) -> None:
+            for place in places:
+                if (rank := rank_at(place)) is not None:
+                    heapq.heappush(heap, (rank, place))
+
+        offer(*range(len(marks)))
+        while heap:
+            rank, place = heapq.heappop(heap)
+            if rank_at(place) == rank:
+                marks[place], marks[after[place]] = rank, _INSIDE
+                after[place] = after[after[place]]
+                before[after[place]] = place
+                offer(before[place], place)
+        return marks
+
 
 def encode(documents: DataFrame, vocabulary: Vocabulary, leaf_bytes: int = 128) -> DataFrame:
     """The documents with ``token_ids``, the encoding of the whole ``text`` without special tokens.
@@ -156,12 +189,15 @@ def decode_ids(token_ids: pa.Array, tokens: pa.Array) -> pa.Array:
 
 
 def _halve(starts: np.ndarray, ends: np.ndarray, leaf_bytes: int) -> list[tuple[np.ndarray, ...]]:
-    """The starts, seams and ends of the trees' inner nodes, level by level from the roots."""
+    """The starts, seams and ends of the trees' inner nodes, level by level from the roots.
+
+    Left halves are rounded up to a power of two, the period in which a run of one character is merged.
+    """
     is_inner = ends - starts > leaf_bytes
     if not is_inner.any():
         return []
     starts, ends = starts[is_inner], ends[is_inner]
-    seams = (starts + ends) // 2
+    seams = starts + 2 ** np.log2(ends - starts - 1).astype(np.int64)
     return [(starts, seams, ends), *_halve(np.append(starts, seams), np.append(seams, ends), leaf_bytes)]
 
 
