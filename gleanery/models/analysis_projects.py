@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.catalog.archive import Archive
-from gleanery.models.binary import latest_model, train_and_score, with_score
+from gleanery.models.binary import TOLERANCE, latest_model, train_and_score, with_score
 from gleanery.models.features import project_terms, split_of
 from gleanery.reports.projects import classified
 from gleanery.settings import DEFAULTS, Settings
@@ -25,25 +25,31 @@ def project_features(projects: DataFrame, keywords: DataFrame) -> DataFrame:
     return every_project.withColumn("terms", F.coalesce("terms", F.array()))
 
 
-def _pipeline() -> Pipeline:
+def _pipeline(max_iterations: int) -> Pipeline:
     return Pipeline(
         stages=[
             HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True),
-            LogisticRegression(regParam=0.003, standardization=False, maxIter=15, family="binomial"),
+            LogisticRegression(
+                regParam=0.003, standardization=False, maxIter=max_iterations, tol=TOLERANCE, family="binomial"
+            ),
         ]
     )
 
 
 def train_analysis_model(
-    archive: Archive, projects: DataFrame, files: DataFrame, keywords: DataFrame, settings: Settings = DEFAULTS
+    archive: Archive,
+    projects: DataFrame,
+    files: DataFrame,
+    keywords: DataFrame,
+    settings: Settings = DEFAULTS,
+    max_iterations: int = 100,
 ) -> DataFrame:
     """Train and save the model, and score every project. Projects without files have no label."""
     holds_analysis = F.bool_or(F.col("file_class") == "analysis").alias("label")
     labels = classified(files, settings).groupBy("project_id").agg(holds_analysis)
     examples = project_features(projects, keywords).join(labels, "project_id", "left")
-    return train_and_score(
-        archive, MODEL, examples.withColumn("split", split_of("label", "project_id")), "project_id", _pipeline()
-    )
+    examples = examples.withColumn("split", split_of("label", "project_id"))
+    return train_and_score(archive, MODEL, examples, "project_id", _pipeline(max_iterations))
 
 
 def score_projects(archive: Archive, projects: DataFrame, keywords: DataFrame) -> DataFrame:

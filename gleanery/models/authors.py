@@ -4,21 +4,21 @@ A spelling of the form 'Family, Given' is a *full name* and stands for one perso
 apart. Every other spelling ('Given Family', 'Family, G.', 'Family') may be a variant of several full
 names, and each of its mentions is decided by its project's *clues*: co-authors and keywords that just
 one of those persons has on their own projects. Mentions are never compared in pairs.
+
+Every clue counts, however large the project. Projects with equal clues are handled once, as a *team*, and
+a spelling's widest team is not expanded into its clues but only asked about those of the spelling's other teams.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.text import words
-from gleanery.operators.joins import skew_join
+from gleanery.operators.joins import skew_join, union_all
+from gleanery.operators.partners import set_fingerprint
 from gleanery.operators.picks import last_per_key
 from gleanery.reports.keywords import clean_keywords
 from gleanery.storage.scratch import stage
 
-# All of a project's clues go into a one-permutation MinHash sketch with this many bins. An ordinary project
-# keeps nearly every clue, and a huge team still matches a like one without being multiplied by itself.
-_SKETCH_BINS = 128
-
 # The weight of one clue that 16 projects have. Commoner clues alone point to the wrong person too often.
 _MIN_EVIDENCE = 0.25
 
@@ -37,7 +37,7 @@ def resolve_persons(persons: DataFrame, keywords: DataFrame) -> DataFrame:
     offers = full_names.select("project_id", "person", F.explode("variants").alias("spelling"))
     candidates = stage(skew_join(offers, variants.select("spelling").distinct(), ["spelling"], "left_semi"))
 
-    voted = _voted_persons(variants, candidates, stage(_clues(mentions, keywords)))
+    voted = _voted_persons(variants, candidates, *_teams_and_clues(mentions, keywords))
     judged = skew_join(mentions.drop("family", "variants"), voted, ["project_id", "spelling"], "left")
     basis = (
         F.when(F.col("is_full"), "full name")
@@ -86,15 +86,16 @@ def _with_spelling(persons: DataFrame) -> DataFrame:
     ).where(name.rlike(r"[\p{L}\p{Nd}]"))
 
 
-def _clues(mentions: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Each project's hashed clues, with a ``weight`` that falls as more projects have the clue."""
+def _teams_and_clues(mentions: DataFrame, keywords: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each project's ``team`` and its ``size``, and each team's clues, whose ``weight`` falls as they get common."""
     of_people = mentions.select("project_id", F.xxhash64(F.lit("person"), "spelling").alias("clue"))
     of_keywords = clean_keywords(keywords).select("project_id", F.xxhash64(F.lit("keyword"), "keyword"))
-    binned = of_people.union(of_keywords).groupBy("project_id", F.pmod("clue", F.lit(_SKETCH_BINS)))
-    sketches = binned.agg(F.min("clue").alias("clue")).select("project_id", "clue")
-    shared = sketches.groupBy("clue").count().where("count > 1")
+    clues = stage(of_people.union(of_keywords).distinct())
+    teams = stage(clues.groupBy("project_id").agg(set_fingerprint("clue").alias("team"), F.count("*").alias("size")))
     weight = (1 / F.log2("count")).cast("decimal(7,6)").alias("weight")
-    return skew_join(sketches, shared.select("clue", weight), ["clue"])
+    shared = skew_join(clues, clues.groupBy("clue").count().where("count > 1").select("clue", weight), ["clue"])
+    one_project_each = teams.groupBy("team").agg(F.min("project_id").alias("project_id"))
+    return teams, stage(skew_join(shared, one_project_each, ["project_id"]).drop("project_id"))
 
 
 def _where_one_person(candidates: DataFrame, *keys: str) -> DataFrame:
@@ -115,15 +116,30 @@ def _only_candidates(candidates: DataFrame, full_names: DataFrame) -> DataFrame:
     )
 
 
-def _voted_persons(variants: DataFrame, candidates: DataFrame, clues: DataFrame) -> DataFrame:
+def _clues_by_spelling(seats: DataFrame, clues: DataFrame) -> DataFrame:
+    """Each (spelling, team) with its clues, at least those that another team of the spelling has too."""
+    widest = seats.groupBy("spelling").agg(F.max(F.struct("size", "team"))["team"].alias("widest"))
+    narrower = skew_join(seats, widest, ["spelling"]).where("team != widest")
+    expanded = stage(skew_join(narrower, clues, ["team"]))
+    questions = expanded.select("spelling", "clue", F.col("widest").alias("team")).distinct()
+    confirmed = skew_join(skew_join(questions, clues, ["team", "clue"]), seats, ["spelling", "team"])
+    return union_all([expanded, confirmed])
+
+
+def _voted_persons(variants: DataFrame, candidates: DataFrame, teams: DataFrame, clues: DataFrame) -> DataFrame:
     """Per mention of a variant, the ``person`` who gets more than half of the weight of its telling clues."""
-    mention = ["project_id", "spelling"]
-    telling = _where_one_person(skew_join(candidates, clues, ["project_id"]), "spelling", "clue")
-    votes = (
-        skew_join(skew_join(variants, clues, ["project_id"]), telling, ["spelling", "clue"])
-        .groupBy(*mention, "person")
-        .agg(F.sum("weight").alias("evidence"))
+    seat = ["spelling", "team"]
+    seats = skew_join(union_all([variants, candidates]), teams, ["project_id"]).groupBy(*seat, "size")
+    persons = F.min("person").alias("first"), F.max("person").alias("last")
+    met = _clues_by_spelling(stage(seats.agg(*persons, F.bool_or(F.isnull("person")).alias("has_variant"))), clues)
+    telling = (
+        met.groupBy("spelling", "clue")
+        .agg(F.min("first").alias("person"), F.max("last").alias("last_person"), F.count("*").alias("teams"))
+        .where("person = last_person AND teams > 1")
     )
-    leaders = last_per_key(votes, mention, ["evidence"], all_evidence=F.sum("evidence"))
+    votes = skew_join(met.where("has_variant"), telling, ["spelling", "clue"]).groupBy(*seat, "person")
+    votes = votes.agg(F.sum("weight").alias("evidence"))
+    leaders = last_per_key(votes, seat, ["evidence"], all_evidence=F.sum("evidence"))
     convincing = leaders.where("2 * evidence > all_evidence").where(F.col("evidence") >= _MIN_EVIDENCE)
-    return convincing.select(*mention, "person", F.col("evidence").cast("double"))
+    decided = skew_join(skew_join(variants, teams, ["project_id"]), convincing, seat)
+    return decided.select("project_id", "spelling", "person", F.col("evidence").cast("double"))

@@ -11,23 +11,29 @@ from pyspark.sql import functions as F
 
 from gleanery.catalog.archive import Archive
 from gleanery.concurrency import together
-from gleanery.models.features import TEST, TRAIN
+from gleanery.models.features import TEST, TRAIN, has_converged
 from gleanery.storage.scratch import stage
 
 logger = logging.getLogger(__name__)
 
+# The relative gain below which fitting has converged.
+TOLERANCE = 1e-3
+
 
 def train_and_score(archive: Archive, name: str, examples: DataFrame, key: str, pipeline: Pipeline) -> DataFrame:
     """Fit the pipeline on the train rows and return every example's key, ``split``, ``label`` and ``score``.
 
     The model is saved under ``models/NAME`` and its quality on the test rows goes to the result table
-    ``NAME_quality``. Without train rows there is no model and every score is one half.
+    ``NAME_quality``, along with whether fitting ``converged`` before its limit of iterations. Without train
+    rows there is no model and every score is one half.
     """
     examples = stage(examples)
     train = examples.where(F.col("split") == TRAIN)
     columns = (key, "split", "label", "score")
+    converged = None
     if not train.isEmpty():
         model = pipeline.fit(train.withColumn("label", F.col("label").cast("double")))
+        converged = has_converged(name, model.stages[-1].summary.totalIterations, model.stages[-1].getMaxIter())
         scored, _ = together(
             archive.spark,
             lambda: archive.keep_result(name, with_score(examples, model).select(*columns)),
@@ -35,7 +41,8 @@ def train_and_score(archive: Archive, name: str, examples: DataFrame, key: str,
         )
     else:
         scored = archive.keep_result(name, examples.withColumn("score", F.lit(0.5)).select(*columns))
-    quality = archive.keep_result(f"{name}_quality", score_quality(scored.where(F.col("split") == TEST)))
+    quality = score_quality(scored.where(F.col("split") == TEST))
+    quality = archive.keep_result(f"{name}_quality", quality.withColumn("converged", F.lit(converged).cast("boolean")))
     logger.info("%s on its test rows: %s", name, quality.first().asDict())
     return scored
 

@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,12 +14,12 @@ from gleanery.functions.links import host
 from gleanery.functions.statuses import attempt_failed
 from gleanery.functions.text import or_empty
 from gleanery.functions.times import time_slot
-from gleanery.models.binary import latest_model, train_and_score, with_score
+from gleanery.models.binary import TOLERANCE, latest_model, train_and_score, with_score
 from gleanery.models.features import split_of
 
 MODEL = "download_failures"
 
-_MAX_TRAITS = 2**14
+_FEATURES = 2**16
 
 
 def request_traits() -> Column:
@@ -35,24 +35,31 @@ def request_traits() -> Column:
     return F.array(*(F.concat_ws("|", F.lit(name), *parts) for name, parts in traits.items()))
 
 
-def _pipeline() -> Pipeline:
+def _pipeline(max_iterations: int) -> Pipeline:
     return Pipeline(
         stages=[
-            CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_TRAITS, binary=True),
-            LogisticRegression(regParam=0.01, maxIter=15, family="binomial"),
+            HashingTF(inputCol="traits", outputCol="features", numFeatures=_FEATURES, binary=True),
+            LogisticRegression(regParam=0.01, maxIter=max_iterations, tol=TOLERANCE, family="binomial"),
         ]
     )
 
 
-def train_failure_model(archive: Archive, attempts: DataFrame) -> DataFrame:
+def train_failure_model(archive: Archive, attempts: DataFrame, max_iterations: int = 100) -> DataFrame:
     """Train and save the model, and score every download that has a first attempt."""
     first_attempts = attempts.where("attempt = 1").select(
         "download_id", attempt_failed().alias("label"), request_traits().alias("traits")
     )
     examples = first_attempts.distinct().withColumn("split", split_of("label", "download_id"))
-    return train_and_score(archive, MODEL, examples, "download_id", _pipeline())
+    return train_and_score(archive, MODEL, examples, "download_id", _pipeline(max_iterations))
 
 
 def score_requests(archive: Archive, requests: DataFrame) -> DataFrame:
     """Add a ``score`` to planned requests, which have source, method, file_name, file_url and started_at."""
     return with_score(requests.withColumn("traits", request_traits()), latest_model(archive, MODEL)).drop("traits")
+
+
+def score_queue(archive: Archive, queue: DataFrame) -> DataFrame:
+    """Add to ``downloads_due`` the ``score`` of fetching each with a GET right now."""
+    source = F.element_at(F.split("path", "/"), -3)
+    planned = queue.withColumns({"source": source, "method": F.lit("GET"), "started_at": F.current_timestamp()})
+    return score_requests(archive, planned).select(*queue.columns, "score")

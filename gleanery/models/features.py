@@ -1,5 +1,7 @@
 """What the models share: the text of a project, and the split into train and test rows."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from gleanery.catalog.integrity import with_project
 from gleanery.functions.text import words
 from gleanery.reports.keywords import clean_keywords
 
+logger = logging.getLogger(__name__)
+
 TRAIN = "train"
 TEST = "test"
 UNLABELLED = "unlabelled"
@@ -24,6 +28,13 @@ def split_of(label: str, number: str) -> Column:
     return F.when(F.col(label).isNull(), UNLABELLED).when(is_held_out(number), TEST).otherwise(TRAIN)
 
 
+def has_converged(model: str, iterations: int, max_iterations: int) -> bool:
+    """Whether fitting ended by itself. Reaching the limit is logged as a warning."""
+    if iterations >= max_iterations:
+        logger.warning("%s stopped at its limit of %d iterations", model, max_iterations)
+    return iterations < max_iterations
+
+
 def project_terms(projects: DataFrame, keywords: DataFrame) -> DataFrame:
     """Rows of ``project_id`` and ``term``: the distinct words of title and description, and the whole keywords."""
     own_words = F.array_distinct(words(F.concat_ws(" ", "title", "description")))

@@ -18,15 +18,11 @@ logger = logging.getLogger(__name__)
 
 SUGGESTIONS = 5
 
-# The model keeps each keyword's strongest companions, among those seen with it on more than one project.
-_COMPANIONS = 20
+# Two keywords go together once more than one project has both.
 _MIN_TOGETHER = 2
 
-# The keywords that count as used together. A project with more is learned from as several such contexts.
-_CONTEXT_SIZE = 32
-
-# The most used keywords, which fill up the suggestions of a project about which too little is known.
-_FALLBACKS = 25
+# A keyword that every project has, and whose companions are all keywords by their use. No real keyword is empty.
+_ANY = ""
 
 
 def with_hidden_keyword(keywords: DataFrame) -> DataFrame:
@@ -41,27 +37,25 @@ def suggest_keywords(archive: Archive, keywords: DataFrame) -> DataFrame:
     """Per project, its ``hidden_keyword`` if any and up to five ``suggestions``, learned from visible keywords only.
 
     How often the hidden keyword is suggested, and how often suggesting the most used keywords would find
-    it, goes to the result table ``keyword_suggestions_quality``.
+    it, goes to the result table ``keyword_suggestions_quality``, and what was learned to ``keyword_companions``.
     """
     uses = stage(with_hidden_keyword(keywords))
     visible = uses.where("NOT is_hidden").select("project_id", "keyword")
     popularity, pairs = together(
         archive.spark,
         lambda: running_counts(visible.groupBy("keyword").count(), [F.desc("count"), "keyword"], rank=F.lit(1)),
-        lambda: shared_group_counts(_contexts(visible), _MIN_TOGETHER),
+        lambda: shared_group_counts(visible.toDF("group", "item"), _MIN_TOGETHER),
     )
-    most_used = [row["keyword"] for row in popularity.orderBy("rank").take(_FALLBACKS)]
+    companions = archive.keep_result("keyword_companions", _companions(pairs, popularity))
 
-    keyword, is_hidden = F.col("keyword"), F.col("is_hidden")
-    learned = F.sort_array(F.collect_list(F.when(F.col("place").isNotNull(), F.struct("place", "keyword"))))["keyword"]
-    own_fallbacks = F.collect_set(F.when(~is_hidden & keyword.isin(most_used), keyword))
-    fallbacks = F.array_except(F.lit(most_used).cast("array<string>"), own_fallbacks)
-    per_project = union_all([uses, _best_candidates(visible, pairs, popularity)]).groupBy("project_id")
+    best_first = F.sort_array(F.collect_list(F.when(F.col("place").isNotNull(), F.struct("place", "keyword"))))
     suggested = archive.keep_result(
         "keyword_suggestions",
-        per_project.agg(
-            F.max(F.when(is_hidden, keyword)).alias("hidden_keyword"),
-            F.slice(F.array_union(learned, fallbacks), 1, SUGGESTIONS).alias("suggestions"),
+        union_all([uses, _best_candidates(visible, companions, popularity)])
+        .groupBy("project_id")
+        .agg(
+            F.max(F.when(F.col("is_hidden"), F.col("keyword"))).alias("hidden_keyword"),
+            best_first["keyword"].alias("suggestions"),
         ),
     )
     quality = archive.keep_result("keyword_suggestions_quality", _hit_rates(suggested, visible, popularity))
@@ -69,31 +63,41 @@ def suggest_keywords(archive: Archive, keywords: DataFrame) -> DataFrame:
     return suggested
 
 
-def _contexts(visible: DataFrame) -> DataFrame:
-    """Every visible keyword as an ``item`` of one context ``group``, which keeps learning linear in their number."""
-    parts = visible.groupBy("project_id").agg(F.ceil(F.count("*") / _CONTEXT_SIZE).alias("parts")).where("parts > 1")
-    context = F.xxhash64("project_id", F.pmod(F.xxhash64("keyword"), "parts"))
-    return skew_join(visible, parts, ["project_id"], "left").select(context, "keyword").toDF("group", "item")
+def _companions(pairs: DataFrame, popularity: DataFrame) -> DataFrame:
+    """Every ``companion`` of each keyword, the share of the keyword's projects that have it, and its ``rank``."""
+    directed = pairs.selectExpr("stack(2, item_a, item_b, item_b, item_a) AS (keyword, companion)", "shared")
+    numbered = running_counts(directed, ["keyword", F.desc("shared"), "companion"], number=F.lit(1))
+    firsts = numbered.groupBy("keyword").agg(F.min("number").alias("first")).join(popularity, "keyword")
+    return skew_join(numbered, firsts, ["keyword"]).selectExpr(
+        "keyword", "companion", "shared / count AS score", "number - first + 1 AS rank"
+    )
+
 
+def _tier(rank: Column) -> Column:
+    """Ranks up to 15 are tier 0, and each further tier is twice as long as the one before."""
+    return F.greatest(F.length(F.bin(rank)) - 4, F.lit(0))
 
-def _top(rows: DataFrame, owner: str, score: Column, name: str, places: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(owner).orderBy(score.desc(), name))
-    return rows.withColumn("place", place).where(F.col("place") <= places)
 
+def _best_candidates(visible: DataFrame, companions: DataFrame, popularity: DataFrame) -> DataFrame:
+    """Each project's best new keywords: by their best score as a companion of its own, then the most used.
 
-def _best_candidates(visible: DataFrame, pairs: DataFrame, popularity: DataFrame) -> DataFrame:
-    """Each project's best new keywords, by the summed share of its own keywords' projects that have them."""
-    directed = pairs.selectExpr("stack(2, item_a, item_b, item_b, item_a) AS (keyword, companion)", "shared")
-    strongest = _top(directed, "keyword", F.col("shared"), "companion", _COMPANIONS).join(popularity, "keyword")
-    # Whole millionths add up to the same score in any order, which keeps ties and results repeatable.
-    model = strongest.selectExpr("keyword", "companion", "shared * 1000000 div count AS share")
+    A companion that ranks below the project's number of keywords plus five has five new ones before it, so it
+    can't be among the best. Leaving those out changes nothing, and keeps a hot keyword's list out of the join.
+    """
+    most_used = popularity.select(F.lit(_ANY), "keyword", -F.col("rank"), "rank")
+    lists = companions.union(most_used).withColumn("tier", _tier(F.col("rank")))
+    depths = visible.groupBy("project_id").agg((F.count("*") + SUGGESTIONS).alias("depth"))
+    askers = skew_join(visible, depths, ["project_id"]).unionByName(depths.withColumn("keyword", F.lit(_ANY)))
+    asked = askers.withColumn("tier", F.explode(F.sequence(F.lit(0), _tier(F.col("depth")))))
     scored = (
-        skew_join(visible, model, ["keyword"])
+        skew_join(asked, lists, ["keyword", "tier"])
+        .where("rank <= depth")
         .groupBy("project_id", F.col("companion").alias("keyword"))
-        .agg(F.sum("share").alias("score"))
+        .agg(F.max("score").alias("score"))
         .join(visible, ["project_id", "keyword"], "left_anti")
     )
-    return _top(scored, "project_id", F.col("score"), "keyword", SUGGESTIONS).drop("score")
+    place = F.row_number().over(Window.partitionBy("project_id").orderBy(F.desc("score"), "keyword"))
+    return scored.withColumn("place", place).where(F.col("place") <= SUGGESTIONS).drop("score")
 
 
 def _hit_rates(suggested: DataFrame, visible: DataFrame, popularity: DataFrame) -> DataFrame:

@@ -1,16 +1,17 @@
-"""Filling in the subject area of harvested datasets from their text, with naive Bayes."""
+"""Filling in the subject area of harvested datasets from their text, with naive Bayes.
+
+The model is a table of (label, term) weights, so neither subjects nor terms are limited in number.
+"""
 
 import logging
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.catalog.archive import Archive
 from gleanery.functions.text import or_null, stripped, words
 from gleanery.models.features import TEST, TRAIN, split_of
+from gleanery.operators.joins import skew_join
 from gleanery.operators.picks import first_per_key
 from gleanery.settings import DEFAULTS, Settings
 from gleanery.sources import search
@@ -20,6 +21,9 @@ logger = logging.getLogger(__name__)
 
 _FIELDS = (*search.SELECTION_FIELDS, "title", "description", "keywords", "subject_area")
 
+# How far a term's share within a subject is trusted over its share in all subjects (Jelinek-Mercer smoothing).
+_OWN_SHARE = 0.5
+
 
 def subject_examples(pages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each DOI's first hit with its first subject area as ``label``, its ``split`` and its distinct ``terms``."""
@@ -32,28 +36,43 @@ def subject_examples(pages: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     return first.select("doi", split_of("label", "position").alias("split"), "label", terms)
 
 
-def fill_subject_areas(
-    archive: Archive, examples: DataFrame, max_subjects: int = 250, max_terms: int = 2**16
-) -> DataFrame:
-    """Add to every example the ``predicted`` subject area, one of the ``max_subjects`` commonest in the train rows.
+def fill_subject_areas(archive: Archive, examples: DataFrame) -> DataFrame:
+    """Add to every example the ``predicted`` subject area, the likeliest of all in the train rows.
 
     The accuracy on the test rows goes to the result table ``subject_areas_quality``.
     """
     examples = stage(examples)
-    train = examples.where(F.col("split") == TRAIN)
-    census = train.groupBy("label").agg(F.count("*").alias("rows"), F.max(F.size("terms")).alias("most_terms"))
-    commonest = census.orderBy(F.desc("rows"), "label").take(max_subjects)
-    subjects = F.lit([row["label"] for row in commonest]).cast("array<string>")
-    if any(row["most_terms"] for row in commonest):
-        numbered = train.withColumn("subject", F.array_position(subjects, F.col("label")) - 1).where("subject >= 0")
-        vectors = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=max_terms)
-        guessed = Pipeline(stages=[vectors, NaiveBayes(labelCol="subject")]).fit(numbered).transform(examples)
-    else:
-        guessed = examples.withColumn("prediction", F.lit(0))
-    predicted = F.get(subjects, F.col("prediction").cast("int")).alias("predicted")
-    filled = archive.keep_result("subject_areas", guessed.select("doi", "split", "label", predicted))
+    guessed = examples.join(_likeliest_subjects(examples, examples.where(F.col("split") == TRAIN)), "doi", "left")
+    filled = archive.keep_result("subject_areas", guessed.select("doi", "split", "label", "predicted"))
 
     accuracy = F.avg((F.col("predicted") == F.col("label")).cast("int")).alias("accuracy")
     quality = filled.where(F.col("split") == TEST).agg(F.count("*").alias("test_rows"), accuracy)
     logger.info("subject areas: %s", archive.keep_result("subject_areas_quality", quality).first().asDict())
     return filled
+
+
+def _term_weights(train: DataFrame) -> DataFrame:
+    """What a ``term`` adds to the log-likelihood of a ``label`` that has it, over one that doesn't."""
+    counts = stage(train.select("label", F.explode("terms").alias("term")).groupBy("label", "term").count())
+    weights, total = counts, counts.agg(F.sum("count")).first()[0] or 0
+    for key in ("label", "term"):
+        weights = skew_join(weights, counts.groupBy(key).agg(F.sum("count").alias(f"of_{key}")), [key])
+    lift = F.col("count") / F.col("of_label") * total / F.col("of_term")
+    return weights.select("term", "label", F.log1p(lift * _OWN_SHARE / (1 - _OWN_SHARE)).alias("weight"))
+
+
+def _likeliest_subjects(examples: DataFrame, train: DataFrame) -> DataFrame:
+    """Of the subjects that share no term with an example only the commonest can win, so only it is added."""
+    priors = stage(train.groupBy("label").agg(F.log(F.count("*")).alias("prior")))
+    commonest = priors.agg(F.min_by("label", F.struct(-F.col("prior"), "label"))).first()[0]
+    # Whole millionths add up to the same score in any order, which keeps ties and results repeatable.
+    weights = stage(_term_weights(train).withColumn("weight", (F.col("weight") * 1e6).cast("bigint")))
+    evidence = skew_join(examples.select("doi", F.explode("terms").alias("term")), weights, ["term"])
+    scores = (
+        evidence.select("doi", "label", "weight")
+        .union(examples.select("doi", F.lit(commonest), F.lit(0)))
+        .groupBy("doi", "label")
+        .agg((F.sum("weight") / 1e6).alias("weight"))
+    )
+    best = first_per_key(skew_join(scores, priors, ["label"]), ["doi"], [-F.col("weight") - F.col("prior"), "label"])
+    return best.select("doi", F.col("label").alias("predicted"))

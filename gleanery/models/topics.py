@@ -1,47 +1,51 @@
-"""Themes for browsing the archive: k-means over the latent semantic vectors of the projects.
+"""Themes for browsing the archive: k-means over the latent vectors of the projects.
 
 Project texts are short and share few words, so k-means on raw TF-IDF vectors gets stuck with one
-catch-all cluster. Reducing them to their strongest directions first lets related words count together.
+catch-all cluster. Factorising the project-term matrix first lets related words count together. MLlib's
+alternating least squares keeps both factors spread over the cluster, so every term takes part.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gleanery.models.features import project_terms
-from gleanery.operators.embedding import latent_vectors
+from gleanery.models.features import has_converged, project_terms
 from gleanery.operators.joins import skew_join
+from gleanery.operators.numbering import running_counts
 from gleanery.storage.scratch import stage
 
 # A term can tell themes apart if it is on several projects, but not on a large share of all.
-_MIN_PROJECTS = 3
+_MIN_PROJECTS = 2
 _MAX_SHARE = 0.5
 
+_USES_PER_BLOCK = 20_000_000
 _SEED = 7
 
 
 def project_topics(
-    projects: DataFrame, keywords: DataFrame, topics: int = 16, telling_words: int = 8, max_terms: int = 20_000
+    projects: DataFrame,
+    keywords: DataFrame,
+    topics: int = 16,
+    telling_words: int = 8,
+    factor_passes: int = 6,
+    max_iterations: int = 50,
 ) -> DataFrame:
     """Each project with its ``topic_id``, the topic's number of projects and its telling words.
 
     Topics are numbered from 1 by size. A project without any distinctive term is in topic 0, which has no words.
+    The factorisation makes ``factor_passes``; k-means runs until it settles, and warns at ``max_iterations``.
     """
-    terms = stage(project_terms(projects, keywords).distinct())
-    total = projects.count()
-    commonest = _distinctive_terms(terms, total, max_terms)
-    vocabulary = projects.sparkSession.createDataFrame(commonest)
-    indexed = skew_join(terms, vocabulary, ["term"]).groupBy(F.col("project_id").alias("id"))
-    documents = stage(indexed.agg(F.sort_array(F.collect_list("index")).alias("terms")))
-    if len(commonest):
-        weights = np.log(total / commonest["projects"].to_numpy())
-        clusters = stage(_clusters(latent_vectors(documents, weights, topics, _SEED), topics))
+    terms, total = stage(project_terms(projects, keywords).distinct()), projects.count()
+    spread = terms.groupBy("term").agg(F.count("*").alias("projects"))
+    distinctive = spread.where(F.col("projects").between(_MIN_PROJECTS, _MAX_SHARE * total))
+    uses = stage(skew_join(terms, distinctive, ["term"]).withColumnRenamed("project_id", "id"))
+    if uses.isEmpty():
+        clusters = uses.select("id", F.lit(0).alias("cluster"))
     else:
-        clusters = documents.select("id", F.lit(0).alias("cluster"))
+        clusters = stage(_clusters(_latent_vectors(uses, total, topics, factor_passes), topics, max_iterations))
 
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("size"), F.min("id").alias("first")).collect()
     sizes.sort(key=lambda row: (-row["size"], row["first"]))
@@ -49,7 +53,7 @@ def project_topics(
     members = clusters.select("id", number.cast("int").alias("topic_id"))
     size = F.get(F.lit([total - sum(row["size"] for row in sizes), *(row["size"] for row in sizes)]), "topic_id")
 
-    words = _telling_words(documents.join(members, "id"), vocabulary, size, total, telling_words)
+    words = _telling_words(skew_join(uses, members, ["id"]), size, total, telling_words)
     every_project = projects.select("id").join(members, "id", "left").fillna({"topic_id": 0})
     return skew_join(every_project, words, ["topic_id"], "left").select(
         F.col("id").alias("project_id"),
@@ -59,38 +63,34 @@ def project_topics(
     )
 
 
-def _distinctive_terms(terms: DataFrame, total: int, max_terms: int) -> pa.Table:
-    """The commonest distinctive terms, each with its number of ``projects`` and its ``index`` from 0."""
-    commonest = (
-        terms.groupBy("term")
-        .agg(F.count("*").alias("projects"))
-        .where(F.col("projects").between(_MIN_PROJECTS, _MAX_SHARE * total))
-        .orderBy(F.desc("projects"), "term")
-        .limit(max_terms)
-        .toArrow()
+def _latent_vectors(uses: DataFrame, total: int, rank: int, passes: int) -> DataFrame:
+    """Each project's ``vector`` from an implicit-feedback factorisation, in which rarer terms weigh more."""
+    numbers = running_counts(uses.select("id").distinct(), ["id"], user=F.lit(1))
+    ratings = skew_join(uses, numbers, ["id"]).select(
+        "user", F.hash("term").alias("item"), F.log(total / F.col("projects")).alias("rating")
     )
-    return commonest.append_column("index", pa.array(range(len(commonest)), pa.int32()))
+    blocks = max(uses.sparkSession.sparkContext.defaultParallelism, uses.count() // _USES_PER_BLOCK)
+    factorisation = ALS(rank=rank, maxIter=passes, implicitPrefs=True, seed=_SEED, finalStorageLevel="DISK_ONLY")
+    factors = factorisation.setNumBlocks(blocks).fit(ratings).userFactors.toDF("user", "vector")
+    return numbers.join(factors, "user")
 
 
-def _clusters(vectors: DataFrame, topics: int) -> DataFrame:
+def _clusters(vectors: DataFrame, topics: int, max_iterations: int) -> DataFrame:
     """The ``cluster`` of each vector's direction."""
     as_vectors = vectors.select("id", array_to_vector(F.col("vector")).alias("vector"))
     directions = stage(Normalizer(inputCol="vector", outputCol="features").transform(as_vectors).drop("vector"))
-    model = KMeans(k=topics, seed=_SEED, maxIter=15, tol=0.01, predictionCol="cluster").fit(directions)
+    model = KMeans(k=topics, seed=_SEED, maxIter=max_iterations, tol=0.01, predictionCol="cluster").fit(directions)
+    has_converged("topics", model.summary.numIter, max_iterations)
     return model.transform(directions).select("id", "cluster")
 
 
-def _telling_words(
-    documents: DataFrame, vocabulary: DataFrame, topic_size: Column, total: int, count: int
-) -> DataFrame:
+def _telling_words(uses: DataFrame, topic_size: Column, total: int, count: int) -> DataFrame:
     """Per topic, the terms that add most to its divergence from the whole catalogue."""
     share = F.col("count") / topic_size
     divergence = share * F.log(share * total / F.col("projects"))
     return (
-        documents.select("topic_id", F.explode("terms").alias("index"))
-        .groupBy("topic_id", "index")
+        uses.groupBy("topic_id", "term", "projects")
         .count()
-        .join(vocabulary, "index")
         .withColumn("place", F.row_number().over(Window.partitionBy("topic_id").orderBy(divergence.desc(), "term")))
         .where(F.col("place") <= count)
         .groupBy("topic_id")

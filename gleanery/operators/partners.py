@@ -29,14 +29,14 @@ def partner_counts(memberships: DataFrame, wide: int = WIDE_GROUP) -> DataFrame:
     return reached.groupBy("item").agg((F.sum("members") - 1).alias("partners"))
 
 
-def _fingerprint(column: str) -> Column:
+def set_fingerprint(column: str) -> Column:
     """An aggregate that tells sets of distinct values apart by 128 bits, in any order."""
     return F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), column)).alias(half) for half in ("low", "high")))
 
 
 def _distinct_groups(memberships: DataFrame) -> DataFrame:
     """One ``group`` and its ``size`` for each distinct set of members."""
-    groups = memberships.groupBy("group").agg(F.count("*").alias("size"), _fingerprint("item").alias("members"))
+    groups = memberships.groupBy("group").agg(F.count("*").alias("size"), set_fingerprint("item").alias("members"))
     return groups.groupBy("size", "members").agg(F.min("group").alias("group")).drop("members")
 
 
@@ -48,9 +48,8 @@ def _members_met(items: DataFrame, members: DataFrame, *keys: str) -> DataFrame:
 
 def _reached_beside_wide_groups(narrow: DataFrame, wide: DataFrame) -> DataFrame:
     """Rows of ``item`` and ``members`` that count everyone in the item's groups exactly once."""
-    items = stage(
-        last_per_key(wide, ["item"], ["size", "group"], circle=_fingerprint("group")).withColumnRenamed("group", "home")
-    )
+    homes = last_per_key(wide, ["item"], ["size", "group"], circle=set_fingerprint("group"))
+    items = stage(homes.withColumnRenamed("group", "home"))
     circles = stage(skew_join(wide.drop("size"), items, ["item"]).groupBy("group", "circle", "home").count())
     others = circles.select("group", F.col("circle").alias("other"), F.col("count").alias("members"))
 

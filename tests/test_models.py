@@ -19,7 +19,7 @@ from gleanery.queries.reports_sql import PROJECT_CONTENT_FLAGS
 from gleanery.queries.search_sql import SEARCH_PROJECT_NORMALIZE
 from gleanery.schemas import FETCH_LOG, FILES, KEYWORDS, PERSONS, PROJECTS, SEARCH_PAGES
 from gleanery.sources.tables import TableFolder
-from tests.support import rows_of, sql_rows, table_frame, table_rows
+from tests.support import frame, rows_of, sql_rows, table_frame, table_rows
 
 
 @pytest.fixture
@@ -61,6 +61,7 @@ def test_failure_model_is_informative_and_calibrated(archive, tables):
     held_out = [row for row in scored if row.split == "test"]
     assert area_under_curve(held_out) >= 0.65
     assert mean(row.score for row in held_out) == pytest.approx(mean(row.label for row in held_out), abs=0.05)
+    assert archive.result("download_failures_quality").read().first().converged
     planned = tables[FETCH_LOG].select("source", "method", "file_name", "file_url", "started_at").limit(5)
     assert [0 < row.score < 1 for row in score_requests(archive, planned).collect()] == [True] * 5
 
@@ -109,6 +110,58 @@ def test_suggested_keywords_are_new_to_the_project_and_beat_the_most_used(spark,
     assert tuple(quality) == pytest.approx((len(hidden), hit_rate, baseline))
 
 
+def test_every_one_of_many_subjects_can_be_predicted(spark, archive):
+    rows = [(f"{n}{split}", split, f"s{n}", ["the", f"w{n}"]) for n in range(300) for split in ("train", "test")]
+    rows += [("again", "train", "s7", ["w7"]), ("blank", "test", "s7", []), ("unseen", "test", "s7", ["new"])]
+    examples = frame(spark, "doi string, split string, label string, terms array<string>", rows)
+    assert fill_subject_areas(archive, examples).where("predicted = label").count() == len(rows)
+
+
+def test_reaching_the_limit_of_iterations_is_reported(archive, tables, caplog):
+    train_failure_model(archive, tables[FETCH_LOG], max_iterations=1)
+    assert archive.result("download_failures_quality").read().first().converged is False
+    assert "limit of 1 iterations" in caplog.text
+
+
+def test_large_projects_teach_all_their_pairs_and_still_get_five_suggestions(spark, archive):
+    common = [f"k{number:02}" for number in range(33)]
+    own = {1: common, 2: common, 3: common[:30], 4: ["f", "e", "d", "c", "b", "a"], 6: ["f"]}
+    keywords = [{"project_id": project, "keyword": keyword} for project in own for keyword in own[project]]
+    found = suggest_keywords(archive, table_frame(spark, KEYWORDS, [row | {"id": n} for n, row in enumerate(keywords)]))
+    assert archive.result("keyword_companions").read().count() == 2 * 528
+    assert {row.project_id: row.suggestions for row in found.collect()} == {
+        1: ["f", "a", "b", "c", "d"],
+        2: ["f", "a", "b", "c", "d"],
+        3: ["k30", "k31", "k32", "f", "a"],
+        4: common[:5],
+        6: common[:5],
+    }
+
+
+def test_a_theme_of_rare_terms_gets_its_topic(spark):
+    """Two themes have 21,000 terms between them, each commoner than any term of the third."""
+    wide = [" ".join(f"{theme}{number}" for number in range(10_500)) for theme in ("soil", "care")]
+    titles = [*wide * 6, *[" ".join(f"rare{number}" for number in range(300))] * 4]
+    projects = table_frame(spark, PROJECTS, [{"id": number, "title": title} for number, title in enumerate(titles)])
+    found = project_topics(projects, table_frame(spark, KEYWORDS, []), topics=3).orderBy("project_id").collect()
+    assert [row.topic_id for row in found] == [1, 2] * 6 + [3] * 4
+    assert found[-1].topic_words[0] == "rare0"
+
+
+def test_a_large_team_is_resolved_by_its_one_rare_clue(spark):
+    # The people are made up for the test.
+    teams = {project: [f"Member{project}x{number}, Given" for number in range(200)] for project in range(1, 22)}
+    teams[1] += ["Virta, Anna"]
+    teams[2] += ["Virta, Aleksi"]
+    for project in range(3, 22):
+        teams[project] += ["Virta, A.", teams[1 + project % 2][project]]
+    persons = [{"project_id": project, "name": name} for project in teams for name in teams[project]]
+    persons = table_frame(spark, PERSONS, [row | {"id": number} for number, row in enumerate(persons)])
+    found = resolve_persons(persons, table_frame(spark, KEYWORDS, [])).where("name = 'Virta, A.'").collect()
+    expected = {project: ("Virta, Anna", "Virta, Aleksi")[project % 2] for project in range(3, 22)}
+    assert {row.project_id: row.person_name for row in found} == expected
+
+
 def test_topics_recover_planted_themes(spark):
     dice = Random(8)
     themes = [[f"{theme}{number}" for number in range(12)] for theme in ("soil", "care", "media")]

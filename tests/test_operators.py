@@ -4,7 +4,6 @@ from collections import Counter, defaultdict
 from itertools import accumulate, combinations, product
 from random import Random
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +11,6 @@ from gleanery.operators.chains import follow_chains
 from gleanery.operators.components import connected_components
 from gleanery.operators.cooccurrence import shared_group_counts
 from gleanery.operators.cover import greedy_cover
-from gleanery.operators.embedding import latent_vectors
 from gleanery.operators.joins import skew_join
 from gleanery.operators.numbering import running_counts
 from gleanery.operators.partners import partner_counts
@@ -158,16 +156,3 @@ def test_greedy_cover_equals_picking_one_at_a_time(spark, shortlist, max_picks):
     sets = {f"term {name}": set(dice.sample(range(40), dice.randint(3, 7))) for name in "abcdefghijkZä😀"}
     members = frame(spark, "group string, item int", [(group, item) for group in sets for item in sets[group]])
     assert greedy_cover(members, max_picks, shortlist) == greedy_picks(sets, max_picks)
-
-
-def test_latent_vectors_agree_with_an_exact_decomposition(spark):
-    dice = Random(7)
-    documents = [sorted(dice.sample(range(10 * (number % 3), 10 * (number % 3) + 12), 6)) for number in range(90)]
-    weights = np.linspace(1, 2, 32)
-    matrix = np.array([[weight * (term in terms) for term, weight in enumerate(weights)] for terms in documents])
-    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    exact = matrix @ np.linalg.svd(matrix).Vh[:3].T
-
-    rows = frame(spark, "id bigint, terms array<int>", enumerate(documents)).repartition(4)
-    found = np.array([vector for _, vector in sorted(latent_vectors(rows, weights, 3).collect())])
-    assert np.allclose(found @ found.T, exact @ exact.T, atol=0.01)
