@@ -33,13 +33,22 @@ def outcome_aggregates(settings: Settings = DEFAULTS) -> list[Column]:
     return [status.alias("status"), F.min(deciding).alias("deciding_attempt")]
 
 
-def settle_downloads(attempts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per download: what its lowest attempt asked for, its final status and its number of attempts."""
+def of_deciding_attempt(name: str, settings: Settings = DEFAULTS) -> Column:
+    """The aggregate that takes a column from a download's deciding attempt; null if none decides."""
+    return F.min_by(name, F.when(is_decisive(settings), F.col("attempt"))).alias(name)
+
+
+def settle_downloads(attempts: DataFrame, settings: Settings = DEFAULTS, *further: Column) -> DataFrame:
+    """One row per download: what its lowest attempt asked for, its final status and its number of attempts.
+
+    ``further`` aggregates of its judged attempts may follow.
+    """
+    attempts_made = F.size(F.collect_set("attempt")).cast("bigint").alias("attempts")
     request = (F.min_by(name, "attempt").alias(name) for name in ("file_id", "source", "file_url", "referrer_url"))
     return (
         with_verdict(attempts, settings)
         .groupBy("download_id")
-        .agg(*request, *outcome_aggregates(settings), F.count_distinct("attempt").alias("attempts"))
+        .agg(*request, *outcome_aggregates(settings), attempts_made, *further)
     )
 
 

@@ -9,7 +9,7 @@ import json
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.storage.scratch import stage
@@ -24,10 +24,17 @@ def count_within_ranges(
     """The ``columns`` with a running sum of each of ``sizes`` that restarts in every range. Store it before use.
 
     Sampling the rows computes them a second time, so costly ``columns`` are best derived here, after it.
+
+    A window would shuffle the ranges again. Instead the rows are counted as they pass, a row of size ``n`` once
+    for itself and ``n`` more times, so sizes must be counts of things that the row holds.
     """
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranged = rows.repartitionByRange(*order).select(*columns, F.spark_partition_id().alias("_range"))
-    return ranged.withColumns({name: F.sum(size).over(so_far) for name, size in sizes.items()})
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    passed = F.monotonically_increasing_id()
+    counted = in_order.select(*columns, F.spark_partition_id().alias("_range"), passed.alias("_row"))
+    for name, size in sizes.items():
+        repeated = counted.withColumn("_left", F.explode(F.sequence(size, F.lit(0))))
+        counted = repeated.withColumn(name, passed - F.col("_row")).where("_left = 0")
+    return counted.drop("_row", "_left")
 
 
 def count_across_ranges(stored: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gleanery.operators.joins import skew_join
+from gleanery.operators.numbering import count_within_ranges
 from gleanery.queries import QUERIES
 from tests.support import final_plan
 
@@ -52,6 +53,20 @@ def test_attempt_verdicts_push_the_method_down_and_shuffle_once(plan_of):
     assert "EqualTo(method,POST)" in plan and plan.count("Exchange ") == 1
 
 
+def test_download_outcomes_shuffle_once(plan_of):
+    assert plan_of("download_outcomes").count("Exchange ") == 1
+
+
+def test_the_search_cutoff_shuffles_once_to_drop_copies_and_once_by_search(plan_of):
+    exchanges = re.findall(r"Exchange hashpartitioning\(search_id#\w+, (\w+)", plan_of("first_seen_dedup"))
+    assert len(exchanges) == 2 and exchanges[-1] == "page"
+
+
+def test_numbering_shuffles_once(spread_out):
+    sizes = {"number": F.lit(1), "total": F.col("id") % 3}
+    assert final_plan(count_within_ranges(spread_out.range(100), ["id"], sizes)).count("Exchange ") == 1
+
+
 def test_ranking_keywords_cuts_each_task_to_its_leaders_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* 20, Partial", plan_of("top_keywords"))
 
