@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gleanery.schemas import CATALOG_TABLES, Table
 from gleanery.sources.tables import TableFolder
+from gleanery.storage.exports import CsvExport
 from gleanery.storage.scratch import scratch_folder
-from gleanery.storage.tables import CsvTable, StoredTable
+from gleanery.storage.tables import StoredTable
 
 
 class Archive(TableFolder):
@@ -35,9 +36,9 @@ class Archive(TableFolder):
             return 0
         return self[table].agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
 
-    def export(self, table: Table) -> CsvTable:
+    def export(self, table: Table) -> CsvExport:
         """The table's CSV export."""
-        return CsvTable(self.folder / "exports" / table.name)
+        return CsvExport(self.folder / "exports" / table.name)
 
     def quarantine(self, name: str) -> StoredTable:
         """The table of rows that jobs set aside under this name, each with a ``reason``."""
@@ -47,9 +48,9 @@ class Archive(TableFolder):
         """Quarantine the rows, unless an earlier run already did."""
         self.quarantine(name).append_new(rows, key)
 
-    def result(self, name: str) -> StoredTable:
+    def result(self, name: str, part: Column | None = None) -> StoredTable:
         """A table that a job keeps beside the catalogue."""
-        return StoredTable(self.folder / "results" / name)
+        return StoredTable(self.folder / "results" / name, part)
 
     def keep_result(self, name: str, rows: DataFrame) -> DataFrame:
         """Store the rows as the new content of a result table and return them as stored."""

@@ -22,6 +22,11 @@ AUTHOR = "AUTHOR"
 DISCOVERY_ORDER = ("source_rank", *PLACE_COLUMNS)
 
 
+def folder_name() -> Column:
+    """A record's ``download_project_folder``: its study number, else the end of its DOI, else ''."""
+    return first_filled("study_number", F.substring_index("doi", "/", -1))
+
+
 def _project_values(harvested_at: datetime, settings: Settings) -> list[Column | str]:
     """The columns of a project row but for its id."""
 
@@ -38,7 +43,7 @@ def _project_values(harvested_at: datetime, settings: Settings) -> list[Column |
         "upload_date": F.col("publication_date"),
         "download_date": F.lit(f"{harvested_at:%Y-%m-%d %H:%M:%S}"),
         "download_repository_folder": F.lower("source"),
-        "download_project_folder": first_filled("study_number", F.substring_index("doi", "/", -1)),
+        "download_project_folder": folder_name(),
         "download_version_folder": F.lit(""),
         "download_method": F.lit(PROJECTS.defaults["download_method"]),
     }
@@ -96,3 +101,8 @@ def child_rows(
     parents = numbered.select(earlier_rows.alias("earlier"), project_id.alias("project_id"), table.name, *inherited)
     children = parents.select("*", F.posexplode(table.name).alias("index", "child"))
     return children.select((F.col("earlier") + F.col("index") + 1).alias("id"), "project_id", "child.*", *inherited)
+
+
+def address_rows(files: DataFrame) -> DataFrame:
+    """The rows of ``file_addresses`` for those of the ``child_rows`` of the files table that have a url."""
+    return files.where("file_url != ''").select(F.col("id").alias("file_id"), "file_url", "referrer_url")

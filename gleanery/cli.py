@@ -14,27 +14,38 @@ from pyspark.sql import functions as F
 from gleanery.catalog.archive import Archive
 from gleanery.catalog.overview import catalog_statistics, short_name
 from gleanery.catalog.rows import numbered_entries, project_rows
-from gleanery.models.analysis_projects import train_analysis_model
-from gleanery.models.download_failures import train_failure_model
+from gleanery.downloads.settlement import downloads_due
+from gleanery.models.analysis_projects import score_projects, train_analysis_model
+from gleanery.models.download_failures import score_queue, train_failure_model
+from gleanery.operators.joins import union_all
 from gleanery.plans.append import register_hand_placed_files
 from gleanery.plans.compact import compact_catalog
 from gleanery.plans.export import export_catalog, export_table
 from gleanery.plans.harvest import Harvest
 from gleanery.plans.ingest import ingest_landing_folder
-from gleanery.plans.load import load_catalog
-from gleanery.plans.merge import merge_projects
+from gleanery.plans.load import load_addresses, load_catalog
+from gleanery.plans.merge import merge_catalog, merge_projects
 from gleanery.plans.staging import check_saved_files
-from gleanery.plans.statuses import apply_status_updates, resume_downloads
+from gleanery.plans.statuses import apply_status_updates, resume_downloads, settle_manual_downloads
 from gleanery.queries import QUERIES
-from gleanery.schemas import CATALOG_TABLES, FETCH_LOG, FILES, KEYWORDS, LANDED_FILES, PROJECTS, STATUS_UPDATES
+from gleanery.schemas import (
+    CATALOG_TABLES,
+    FETCH_LOG,
+    FILE_ADDRESSES,
+    FILES,
+    KEYWORDS,
+    LANDED_FILES,
+    PROJECTS,
+    STATUS_UPDATES,
+)
 from gleanery.session import build_session
 from gleanery.settings import DEFAULTS, Settings
 from gleanery.sources.disk import scan_download_folder
-from gleanery.sources.records import ALL_SOURCES, canonical_records
+from gleanery.sources.records import ALL_SOURCES, canonical_records, harvested_records
 from gleanery.sources.tables import TableFolder
+from gleanery.storage.exports import CsvExport
 from gleanery.storage.folders import Folder
 from gleanery.storage.scratch import scratch_scope
-from gleanery.storage.tables import CsvTable
 from gleanery.streaming.attempts import OutcomeStream, RateLimitStream, SessionStream
 from gleanery.streaming.metadata import DatasetStream, StudyStream
 from gleanery.streaming.statuses import StatusCountStream, UnrecordedDownloadStream
@@ -91,13 +102,13 @@ class Commands:
         """Export the catalogue, or one of its tables, as CSV and print the statistics."""
         if self.arguments.table:
             table, path = TABLES[self.arguments.table], self.arguments.to
-            targets = {table: CsvTable(Folder(self.spark, path)) if path else self.archive.export(table)}
+            targets = {table: CsvExport(Folder(self.spark, path)) if path else self.archive.export(table)}
             counts = {table: export_table(self.archive[table], targets[table])}
         else:
             targets = {table: self.archive.export(table) for table in CATALOG_TABLES}
             counts = export_catalog(self.archive, self.archive)
         for table, count in counts.items():
-            print(f"{table.name}: {count} rows in {targets[table].paths()[0]}" if count else f"{table.name}: empty")
+            print(f"{table.name}: {count} rows in {targets[table].folder.path}" if count else f"{table.name}: empty")
         return self.stats()
 
     def resume(self) -> DataFrame:
@@ -111,13 +122,20 @@ class Commands:
 
     def load(self) -> DataFrame:
         """Load an existing catalogue into a new archive, under the catalogue's constraints."""
-        return load_catalog(self.archive, {table: self.data.as_found(table) for table in CATALOG_TABLES})
+        tally = load_catalog(self.archive, {table: self.data.as_found(table) for table in CATALOG_TABLES})
+        if FILE_ADDRESSES in self.data:
+            load_addresses(self.archive, self.data[FILE_ADDRESSES])
+        return tally
 
     def merge(self) -> DataFrame:
-        """Merge the landed projects into the projects table, updating known ones."""
-        records = canonical_records(self.spark, self.data, SOURCES[self.arguments.source], self.settings)
-        incoming = project_rows(numbered_entries(records, [PROJECTS], self.settings))
-        return merge_projects(self.archive, incoming).groupBy("action").count()
+        """Merge the landed projects into the catalogue, updating known ones."""
+        landed = self.spark, self.data, SOURCES[self.arguments.source], self.settings
+        if not self.arguments.children:
+            incoming = project_rows(numbered_entries(canonical_records(*landed), [PROJECTS], self.settings))
+            return merge_projects(self.archive, incoming).groupBy("action").count()
+        entries = numbered_entries(harvested_records(*landed).records, CATALOG_TABLES, self.settings)
+        merged = merge_catalog(self.archive, entries).items()
+        return union_all(rows.groupBy(F.lit(table.name).alias("table"), "action").count() for table, rows in merged)
 
     def compact(self) -> DataFrame:
         """Merge the duplicate projects that repeated harvests appended."""
@@ -133,6 +151,20 @@ class Commands:
         """Add the files that were put into project folders by hand to the catalogue."""
         return register_hand_placed_files(self.archive, self.data[LANDED_FILES], self.settings).groupBy().count()
 
+    def settle_manual(self) -> DataFrame:
+        """Record refused files as downloaded where a sound copy was fetched by hand."""
+        return settle_manual_downloads(self.archive, self.data[LANDED_FILES], self.settings).groupBy("verdict").count()
+
+    def queue(self) -> None:
+        """Print or save the downloads that the archive's catalogue still calls for."""
+        catalog = self.archive.create_tables(FILE_ADDRESSES)
+        due = downloads_due(catalog, self.data[FETCH_LOG], self.data[LANDED_FILES], self.settings)
+        self._deliver(score_queue(catalog, due) if self.arguments.scored else due)
+
+    def score(self) -> None:
+        """Print or save each project's probability of holding analysis files, by the saved model."""
+        self._deliver(score_projects(self.archive, self.archive[PROJECTS], self.archive[KEYWORDS]))
+
     def train(self) -> None:
         """Train and save the analysis-project model and the download-failure model."""
         archive = self.archive
@@ -190,11 +222,18 @@ def build_parser() -> argparse.ArgumentParser:
     command(Commands.resume)
     command(Commands.apply_statuses)
     command(Commands.load)
-    command(Commands.merge).add_argument("--source", choices=SOURCES, default="both")
+    merge = command(Commands.merge)
+    merge.add_argument("--source", choices=SOURCES, default="both")
+    merge.add_argument("--children", action="store_true", help="merge files, keywords, persons and licences too")
     command(Commands.compact, data=False)
     command(Commands.check_files, data=False).add_argument("--folder", required=True, help="the download folder")
     command(Commands.register_files)
+    command(Commands.settle_manual)
     command(Commands.train)
+    score = command(Commands.score, data=False)
+
+    queue = command(Commands.queue)
+    queue.add_argument("--scored", action="store_true", help="add the saved model's risk of failing if started now")
 
     stream = command(Commands.stream)
     stream.add_argument("name", choices=STREAMS)
@@ -204,7 +243,7 @@ def build_parser() -> argparse.ArgumentParser:
     query = command(Commands.query, archive=False)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of: %(choices)s")
 
-    for with_result in (stream, query):
+    for with_result in (score, queue, stream, query):
         with_result.add_argument("--to", help="new folder for the whole result, as Parquet")
         with_result.add_argument("--rows", type=int, default=50, help="rows to print without --to")
     return parser

@@ -12,8 +12,9 @@ from gleanery.vocabulary import SUCCEEDED
 
 LANDED = "landed"
 
-# Verdicts on saved files that call for a new download.
+# Verdicts on saved files that call for a new download, and those of a usable copy.
 SPOILT_VERDICTS = ("html", "bad_xml", "bad_zip")
+SOUND_VERDICTS = ("ok", "too_large")
 
 
 def project_folder(settings: Settings = DEFAULTS) -> Column:
@@ -95,7 +96,7 @@ def hand_placed_files(
     Of several projects with one folder, the lowest id gets them. A file whose name isn't safe is left
     out, since the catalogue would look for it under another.
     """
-    sound = judge_saved_files(landed_files, settings).where("verdict IN ('ok', 'too_large')")
+    sound = judge_saved_files(landed_files, settings).where(F.col("verdict").isin(*SOUND_VERDICTS))
     name = F.substring_index("path", "/", -1)
     strays = _unclaimed(sound, locate_files(files, projects, settings)).where(name == safe_file_name(name))
     folders = projects.withColumnRenamed("id", "project_id").groupBy(project_folder(settings).alias("folder"))

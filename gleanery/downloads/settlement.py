@@ -1,51 +1,86 @@
 """Giving catalogue files their status from the download folder and the outcomes of downloads."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.downloads.disk import LANDED, file_path, locate_files, with_disk_state
-from gleanery.downloads.outcomes import settle_downloads
+from gleanery.downloads.disk import LANDED, SOUND_VERDICTS, file_path, judge_saved_files, locate_files, with_disk_state
+from gleanery.downloads.outcomes import of_deciding_attempt, settle_downloads
 from gleanery.functions.statuses import is_pending
 from gleanery.functions.text import or_empty
 from gleanery.operators.joins import skew_join
 from gleanery.operators.picks import first_per_key, last_per_key
+from gleanery.schemas import FILE_ADDRESSES, FILES, PROJECTS
 from gleanery.settings import DEFAULTS, Settings
-from gleanery.vocabulary import FAILED_LOGIN, FAILED_SERVER, SUCCEEDED
+from gleanery.sources.tables import Tables
+from gleanery.storage.scratch import stage
+from gleanery.vocabulary import FAILED_LARGE, FAILED_LOGIN, FAILED_SERVER, SUCCEEDED
 
+_ADDRESS = ("file_url", "referrer_url")
 
-def settle_new_files(
+
+def with_download_evidence(
     files: DataFrame, attempts: DataFrame, landed_files: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Set the ``status`` of freshly harvested files, which the log knows only by their address.
 
     A file without a url needs a sign-in, and one that already lies on disk needs no download. Otherwise
-    its latest download decides. A file with a referrer shares its url with others, so both must match.
+    its latest download decides. The evidence is added too: ``path``, ``state`` and ``length`` of the copy
+    on disk, and the ``bytes_read`` by that download.
     """
-    address = ["file_url", "referrer_url"]
-    referrers = F.array_distinct(F.array(F.lit(""), or_empty("referrer_url")))
-    downloads = settle_downloads(attempts, settings).select(
-        "file_url", F.explode(referrers).alias("referrer_url"), "download_id", F.col("status").alias("outcome")
-    )
-    latest = last_per_key(downloads.where("file_url != ''"), address, ["download_id"])
+    downloads = settle_downloads(attempts, settings, of_deciding_attempt("bytes_read", settings))
+    latest = _latest_by_address(downloads, F.col("status").alias("outcome"), "bytes_read")
     status = (
         F.when(F.col("file_url") == "", FAILED_LOGIN)
         .when(F.col("state") == LANDED, SUCCEEDED)
         .otherwise(F.coalesce("outcome", F.lit(FAILED_SERVER)))
     )
     on_disk = with_disk_state(files.withColumn("path", file_path(settings)), landed_files)
-    return skew_join(on_disk, latest, address, "left").withColumn("status", status).select(*files.columns)
+    return skew_join(on_disk, latest, _ADDRESS, "left").withColumn("status", status)
 
 
-def downloads_due(files: DataFrame, landed_files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One download per path that harvested files with a url claim and where no usable copy lies.
+def downloads_due(
+    catalog: Tables, attempts: DataFrame, landed_files: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """One download per path that the catalogue's unsettled files with a url claim and where no usable copy lies.
 
-    The lowest such file says what to fetch; ``files`` counts all that the download serves.
+    A file is settled by its status, or by its latest download, whether that names its id or its address, unless the
+    server failed. A study archive starts as behind a sign-in, so with a referrer that status settles nothing.
+    The lowest file of a path says what to fetch; ``files`` counts all that the download serves.
     """
-    located = with_disk_state(files.where("file_url != ''").withColumn("path", file_path(settings)), landed_files)
-    wanted = located.where(F.col("state") != LANDED).select(
-        "path", F.col("id").alias("file_id"), "project_id", "file_name", "file_url", "referrer_url", "state"
-    )
-    return first_per_key(wanted, ["path"], ["file_id"], files=F.count("*"))
+    status, referrer = F.col("status"), or_empty("referrer_url")
+    addresses = catalog[FILE_ADDRESSES].where("file_url != ''").withColumn("referrer_url", referrer)
+    addressed = locate_files(catalog[FILES], catalog[PROJECTS], settings).join(addresses, "file_id")
+    unsettled = addressed.where(is_pending(status) | ((status == FAILED_LOGIN) & (referrer != "")))
+
+    downloads, outcome = stage(settle_downloads(attempts, settings).drop("attempts")), F.struct("download_id", "status")
+    by_id = downloads.where("file_id IS NOT NULL").groupBy("file_id").agg(F.max(outcome).alias("by_id"))
+    by_address = _latest_by_address(downloads, outcome.alias("by_address"))
+    tried = skew_join(unsettled.join(by_id, "file_id", "left"), by_address, _ADDRESS, "left")
+    latest = F.coalesce(F.greatest("by_id", "by_address")["status"], F.lit(FAILED_SERVER))
+    wanted = with_disk_state(tried.where(latest == FAILED_SERVER), landed_files).where(F.col("state") != LANDED)
+    claims = wanted.select("path", "file_id", "project_id", "file_name", *_ADDRESS, "state")
+    return first_per_key(claims, ["path"], ["file_id"], files=F.count("*"))
+
+
+def _latest_by_address(downloads: DataFrame, *columns: Column | str) -> DataFrame:
+    """The latest download of each address. A file with a referrer shares its url with others, so both must match."""
+    referrers = F.explode(F.array_distinct(F.array(F.lit(""), or_empty("referrer_url")))).alias("referrer_url")
+    addressed = downloads.where("file_url != ''").select("file_url", referrers, "download_id", *columns)
+    return last_per_key(addressed, _ADDRESS, ["download_id"])
+
+
+def settle_refused_files(
+    files: DataFrame, projects: DataFrame, landed_files: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each refused file that has a copy on disk, with the copy's verdict. A sound copy makes it downloaded.
+
+    The size limit binds only the downloader, so a copy that was fetched by hand may exceed it.
+    """
+    refused = locate_files(files.where(F.col("status").isin(FAILED_LOGIN, FAILED_LARGE)), projects, settings)
+    new_status = F.when(F.col("verdict").isin(*SOUND_VERDICTS), SUCCEEDED).otherwise(F.col("status"))
+    statuses = F.col("status").alias("old_status"), new_status.alias("new_status")
+    with_copy = skew_join(refused, judge_saved_files(landed_files, settings), ["path"])
+    return with_copy.select("file_id", "project_id", "path", "length", "verdict", *statuses)
 
 
 def settle_pending_files(

@@ -7,7 +7,7 @@ of the body, and accept the body only if the parser gets to see that marker.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _LENIENT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "misfit"}
@@ -25,6 +25,14 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Prepare a session for ``json_document``: an object that repeats a key is well-formed, and its last value counts.
+
+    Spark offers this only as an option of the whole session.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def json_document(body: Column | str, fields: str) -> Column:
     """A struct whose ``root`` holds the DDL ``fields`` of the body; null unless it is one well-formed JSON value.
 
@@ -41,8 +49,9 @@ def json_document(body: Column | str, fields: str) -> Column:
         return F.when(parsed["misfit"].isNull(), parsed.dropFields("misfit")).otherwise(lenient)
 
     def sole_root(parsed: Column) -> Column:
-        roots = F.flatten(parsed["roots"])
-        return F.when(parsed["end_marker"] & (F.size(roots) == 1), F.struct(F.get(roots, 0).alias("root")))
+        roots = F.get(parsed["roots"], 0)
+        is_one_value = parsed["end_marker"] & (F.size(parsed["roots"]) == 1) & (F.size(roots) == 1)
+        return F.when(is_one_value, F.struct(F.get(roots, 0).alias("root")))
 
     return _once(_once(declared, fitting_or_lenient), sole_root)
 

@@ -20,6 +20,11 @@ def request_succeeded() -> Column:
     return status.isNotNull() & (status < 400)
 
 
+def request_is_gone() -> Column:
+    """Whether the row's request was answered with 404 or 410, after which it isn't tried again. Never null."""
+    return F.coalesce(F.col("http_status").isin(404, 410), F.lit(False))
+
+
 def attempt_failed() -> Column:
     """Whether the row's download attempt met a network error or an HTTP error. Never null."""
     return F.col("net_error") | ~request_succeeded()

@@ -11,6 +11,7 @@ from gleanery.downloads.disk import hand_placed_files
 from gleanery.operators.numbering import running_counts
 from gleanery.schemas import FILES, PROJECTS, Table
 from gleanery.settings import DEFAULTS, Settings
+from gleanery.storage.scratch import stage
 
 
 def append_rows(archive: Archive, table: Table, rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -34,6 +35,12 @@ def append_rows(archive: Archive, table: Table, rows: DataFrame, order: Sequence
 
 
 def register_hand_placed_files(archive: Archive, landed_files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add the sound files that were put into project folders by hand, as downloaded. A second run adds none."""
-    found = hand_placed_files(archive[FILES], archive[PROJECTS], landed_files, settings)
-    return append_rows(archive, FILES, found, ["project_id", "file_name"])
+    """Add the sound files that were put into project folders by hand, as downloaded. A second run adds none.
+
+    What a download left behind under one of the ``unfinished_endings`` is quarantined instead.
+    """
+    found = stage(hand_placed_files(archive[FILES], archive[PROJECTS], landed_files, settings))
+    is_unfinished = F.col("file_type").isin(*settings.downloads.unfinished_endings)
+    leftovers = found.where(is_unfinished).select("project_id", "file_name", F.lit("unfinished").alias("reason"))
+    archive.set_aside("unfinished_downloads", leftovers, ["project_id", "file_name"])
+    return append_rows(archive, FILES, found.where(~is_unfinished), ["project_id", "file_name"])

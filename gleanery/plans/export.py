@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gleanery.catalog.archive import Archive
 from gleanery.catalog.overview import catalog_statistics
@@ -11,20 +12,19 @@ from gleanery.concurrency import for_each, together
 from gleanery.operators.joins import union_all
 from gleanery.schemas import CATALOG_TABLES, Table
 from gleanery.sources.tables import Tables
-from gleanery.storage.tables import CsvTable
+from gleanery.storage.exports import CsvExport
 
 logger = logging.getLogger(__name__)
 
 
-def export_table(rows: DataFrame, target: CsvTable, label: str = "") -> int:
+def export_table(rows: DataFrame, target: CsvExport) -> int:
     """Export the rows by ascending id, across part files in name order, and return their number.
 
-    The new export supersedes an older one only once it is complete. Without rows, the older one stays.
+    The new export replaces an older one only once it is complete. Without rows, the older one stays.
     """
-    target.create(rows.schema)
     count = rows.count()
     if count:
-        target.replace(rows.orderBy("id"), label)
+        target.replace(rows.orderBy("id"))
     logger.info("exported %d rows to %s", count, target.folder.path)
     return count
 
@@ -36,7 +36,7 @@ def export_catalog(catalog: Tables, archive: Archive, label: str = "") -> dict[T
     """
 
     def export(table: Table) -> int:
-        return export_table(tables[table], archive.export(table), label)
+        return export_table(tables[table], archive.export(table))
 
     tables = {table: catalog[table] for table in CATALOG_TABLES}
     counts, _ = together(
@@ -47,17 +47,12 @@ def export_catalog(catalog: Tables, archive: Archive, label: str = "") -> dict[T
     return counts
 
 
-def read_export(target: CsvTable) -> DataFrame:
-    """An export read back with its declared schema. CSV can't tell null from '', so both come back as ''."""
-    return target.read().fillna("")
-
-
 def measure_exports(archive: Archive) -> DataFrame:
     """Per export, its rows, range of ids and characters of text, for comparing with the tables."""
 
     def measured(table: Table) -> DataFrame:
         text_chars = F.sum(F.length(F.concat_ws("", *table.text_columns)))
-        return read_export(archive.export(table)).agg(
+        return archive.export(table).read(StructType.fromDDL(table.ddl)).agg(
             F.lit(table.name).alias("table_name"),
             F.count("*").alias("row_count"),
             F.min("id").alias("min_id"),

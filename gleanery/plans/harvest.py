@@ -4,20 +4,38 @@ import json
 import logging
 from collections.abc import Sequence
 from functools import cached_property, partial
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.catalog.archive import Archive
-from gleanery.catalog.rows import DISCOVERY_ORDER, child_rows, counter_of, entry_columns, project_rows, row_counts
+from gleanery.catalog.rows import (
+    DISCOVERY_ORDER,
+    address_rows,
+    child_rows,
+    counter_of,
+    entry_columns,
+    project_rows,
+    row_counts,
+)
 from gleanery.concurrency import for_each, together
-from gleanery.downloads.settlement import downloads_due, settle_new_files
+from gleanery.downloads.settlement import with_download_evidence
 from gleanery.operators.numbering import count_across_ranges, count_within_ranges
 from gleanery.plans.export import export_catalog
-from gleanery.schemas import CATALOG_TABLES, CHILD_TABLES, FETCH_LOG, FILES, LANDED_FILES, PROJECTS, Table
+from gleanery.schemas import (
+    CATALOG_TABLES,
+    CHILD_TABLES,
+    FETCH_LOG,
+    FILE_ADDRESSES,
+    FILES,
+    LANDED_FILES,
+    PROJECTS,
+    Table,
+)
 from gleanery.settings import DEFAULTS, Settings
 from gleanery.sources.feed import OPEN_ACCESS
-from gleanery.sources.records import ALL_SOURCES, Source, unite
+from gleanery.sources.records import ALL_SOURCES, Source, harvested_records
 from gleanery.sources.tables import Tables
 from gleanery.storage.scratch import scratch_scope
 from gleanery.storage.tables import StoredTable, require_label
@@ -33,7 +51,7 @@ class Harvest:
 
     Nothing is matched against existing projects; ``merge_projects`` and ``compact_catalog`` do that.
     With ``download`` off, every file keeps its starting status and neither the attempt log nor the
-    download folder is read.
+    download folder is read. The files' urls go to the table ``file_addresses``, for later downloads.
 
     All progress is kept in the archive under ``run_id``. The numbered entries are stored first and every
     later write is labelled with the run, so starting the same run again does only what is left, with the
@@ -81,17 +99,14 @@ class Harvest:
 
         def write(table: Table) -> None:
             rows = child_rows(numbered, table, self._id_offset(table), project_offset, _FOLDER_COLUMNS)
-            if table == FILES and self.download:
-                rows = settle_new_files(rows, self.landed[FETCH_LOG], self.landed[LANDED_FILES], self.settings)
-            self.archive.stored(table).append(rows.select(*table.columns), self._label)
+            if not self.archive.stored(table).has_finished(self._label):
+                is_settled = table == FILES and self.download
+                final = with_download_evidence(rows, *self._downloads(), self.settings) if is_settled else rows
+                self.archive.stored(table).append(final.select(*table.columns), self._label)
+            if table == FILES:
+                self.archive.stored(FILE_ADDRESSES).append(address_rows(rows), self._label)
 
-        unwritten = [table for table in children if not self.archive.stored(table).has_finished(self._label)]
-        for_each(self.archive.spark, unwritten, write)
-
-    def download_queue(self) -> DataFrame:
-        """What the downloader has to fetch for this run, and to which path. The catalogue itself keeps no urls."""
-        files = child_rows(self._numbered, FILES, self._id_offset(FILES), self._id_offset(PROJECTS), _FOLDER_COLUMNS)
-        return downloads_due(files, self.landed[LANDED_FILES], self.settings)
+        for_each(self.archive.spark, children, write)
 
     def report(self) -> DataFrame:
         """Per source, the projects and files that the run inserts, and how many projects are of open class A."""
@@ -108,7 +123,7 @@ class Harvest:
 
     def _register(self) -> None:
         """Note the run's options, and refuse to continue a run that was started with others."""
-        self.archive.create_tables()
+        self.archive.create_tables(*CATALOG_TABLES, FILE_ADDRESSES)
         options = json.dumps({"sources": [source.name for source in self.sources], "download": self.download})
         if not self._progress.has("options"):
             self._progress.publish_text("options", options)
@@ -121,11 +136,11 @@ class Harvest:
             return
         spark = self.archive.spark
         with scratch_scope():
-            found = together(spark, *(partial(source.harvest, self.landed, self.settings) for source in self.sources))
-            records, columns = unite([part.records for part in found]), entry_columns(CATALOG_TABLES, self.settings)
-            entries = count_within_ranges(records, DISCOVERY_ORDER, row_counts(CATALOG_TABLES), columns)
+            found = harvested_records(spark, self.landed, self.sources, self.settings)
+            columns = entry_columns(CATALOG_TABLES, self.settings)
+            entries = count_within_ranges(found.records, DISCOVERY_ORDER, row_counts(CATALOG_TABLES), columns)
             writes = [(self._entries, entries)]
-            writes += [(self.archive.quarantine(name), rows) for part in found for name, rows in part.rejects.items()]
+            writes += [(self.archive.quarantine(name), rows) for name, rows in found.rejects.items()]
             together(spark, *(partial(table.append, rows, self._label) for table, rows in writes))
         self._progress.publish_text("staged", "")
 
@@ -134,6 +149,15 @@ class Harvest:
         self._stage()
         return count_across_ranges(self._entries.read(), [counter_of(table) for table in CATALOG_TABLES])
 
+    def _downloads(self) -> tuple[DataFrame, DataFrame]:
+        """The attempts and the saved files that can concern this run's sources."""
+        attempts, saved = self.landed[FETCH_LOG], self.landed[LANDED_FILES]
+        path, url = map(commonprefix, zip(*(source.download_prefixes(self.settings) for source in self.sources)))
+        if url:
+            wanted = attempts.where(F.col("file_url").startswith(url)).select("download_id").distinct()
+            attempts = attempts.join(wanted, "download_id", "left_semi")
+        return attempts, saved.where(F.col("path").startswith(path))
+
     def _id_offset(self, table: Table) -> int:
         """The id after which this run's rows of the table stand, or will stand."""
         stored = self.archive.stored(table)

@@ -7,7 +7,7 @@ from gleanery.catalog.archive import Archive
 from gleanery.catalog.integrity import with_rejection
 from gleanery.concurrency import for_each, together
 from gleanery.operators.joins import union_all
-from gleanery.schemas import CATALOG_TABLES, CHILD_TABLES, PROJECTS, Table
+from gleanery.schemas import CATALOG_TABLES, CHILD_TABLES, FILE_ADDRESSES, FILES, PROJECTS, Table
 from gleanery.sources.tables import Tables
 from gleanery.storage.tables import require_schema
 
@@ -52,3 +52,9 @@ def _tally(archive: Archive, incoming: DataFrame, table: Table) -> DataFrame:
         *(F.count_if(part == name).alias(name) for name in parts),
         F.coalesce(F.max(F.when(part == "rows_loaded", F.col("id"))) + 1, F.lit(1)).alias("next_id"),
     )
+
+
+def load_addresses(archive: Archive, addresses: DataFrame) -> None:
+    """Take over, once, the urls of the archive's files. Those of unknown ids would later pass for a new file's."""
+    known = archive[FILES].select(F.col("id").alias("file_id"))
+    archive.stored(FILE_ADDRESSES).append(addresses.join(known, "file_id", "left_semi"), _LABEL)

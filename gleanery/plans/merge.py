@@ -1,18 +1,24 @@
-"""Merging a harvest into the projects table, so that known projects are updated and not repeated."""
+"""Merging a harvest into the catalogue, so that known projects are updated and not repeated."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.catalog.archive import Archive
 from gleanery.catalog.integrity import project_key
-from gleanery.concurrency import together
+from gleanery.catalog.rows import address_rows, child_rows, project_rows
+from gleanery.concurrency import for_each, together
+from gleanery.functions.licenses import normalized_license
 from gleanery.functions.text import or_empty
+from gleanery.operators.joins import skew_join
 from gleanery.operators.numbering import running_counts
 from gleanery.operators.picks import first_per_key
-from gleanery.schemas import PROJECTS
+from gleanery.plans.compact import CHILD_IDENTITY
+from gleanery.schemas import CHILD_TABLES, FILE_ADDRESSES, FILES, LICENSES, PROJECTS, Table
+from gleanery.storage.tables import replace_together
 
-# The columns that a newer harvest may overwrite.
+# The columns of a project that a newer harvest may overwrite, and those of all tables.
 REFRESHED_COLUMNS = ("title", "description", "upload_date")
+_OVERWRITTEN = {PROJECTS: REFRESHED_COLUMNS, LICENSES: ("license",)}
 
 
 def merge_projects(archive: Archive, incoming: DataFrame) -> DataFrame:
@@ -22,28 +28,81 @@ def merge_projects(archive: Archive, incoming: DataFrame) -> DataFrame:
     quarantined. Returns the merged table with the ``action`` taken on each project: inserted, updated,
     unchanged or untouched.
     """
-    existing = archive[PROJECTS]
+    decided = _decide_projects(archive, incoming)
+    archive.stored(PROJECTS).replace(_merged(archive[PROJECTS], PROJECTS, decided))
+    return _with_action(archive[PROJECTS], decided, otherwise="untouched")
+
+
+def merge_catalog(archive: Archive, entries: DataFrame) -> dict[Table, DataFrame]:
+    """Merge ``numbered_entries`` into all five tables at once: projects as in ``merge_projects``, and their children.
+
+    A file, keyword or person is inserted unless its project already has it, so known files keep their status. A
+    licence is inserted if the project has none, and otherwise overwrites the first one unless they mean the same.
+    Returns each merged child table with the ``action`` taken on its rows: inserted, updated or kept.
+    """
+    projects = _decide_projects(archive, project_rows(entries))
+    merged_ids = projects.select(F.col("incoming_id").alias("project_id"), F.col("id").alias("merged_id"))
+
+    def decide(table: Table) -> DataFrame:
+        incoming = skew_join(child_rows(entries, table), merged_ids, ["project_id"])
+        incoming = incoming.withColumn("project_id", F.col("merged_id"))
+        return _with_ids(archive, table, _matched_children(incoming, archive[table], table))
+
+    children = for_each(archive.spark, CHILD_TABLES, decide)
+    contents = {table: _merged(archive[table], table, rows) for table, rows in {PROJECTS: projects, **children}.items()}
+    addresses = archive.create_tables(FILE_ADDRESSES)[FILE_ADDRESSES]
+    contents[FILE_ADDRESSES] = addresses.union(address_rows(children[FILES]))
+    replace_together({archive.stored(table): rows for table, rows in contents.items()})
+    return {table: _with_action(archive[table], decided, otherwise="kept") for table, decided in children.items()}
+
+
+def _decide_projects(archive: Archive, incoming: DataFrame) -> DataFrame:
     keyless = incoming.where(project_key() == "").withColumn("reason", F.lit("no key"))
-    is_new = (F.col("action") == "inserted").cast("int")
-    matched, highest_id, _ = together(
+    decided, _ = together(
         archive.spark,
-        lambda: running_counts(_matched(incoming, existing), ["id"], inserted_so_far=is_new),
-        lambda: archive.highest_id(PROJECTS),
+        lambda: _with_ids(archive, PROJECTS, _matched_projects(incoming, archive[PROJECTS])),
         lambda: archive.set_aside("unmerged_projects", keyless, ["id", "repository_id", *REFRESHED_COLUMNS]),
     )
-    decided = matched.withColumn("id", F.coalesce("known_id", F.col("inserted_so_far") + highest_id))
+    return decided
 
-    fresh = F.col("fresh")
-    updates = decided.where("action = 'updated'").select("id", F.struct(*REFRESHED_COLUMNS).alias("fresh"))
-    updated = existing.join(updates, "id", "left").withColumns(
-        {name: F.when(fresh.isNotNull(), fresh[name]).otherwise(F.col(name)) for name in REFRESHED_COLUMNS}
-    )
-    inserted = decided.where("action = 'inserted'")
-    archive.stored(PROJECTS).replace(updated.select(*PROJECTS.columns).union(inserted.select(*PROJECTS.columns)))
-    return archive[PROJECTS].join(decided.select("id", "action"), "id", "left").fillna({"action": "untouched"})
+
+def _with_ids(archive: Archive, table: Table, matched: DataFrame) -> DataFrame:
+    """The matched rows under their ``id`` in the merged table; the one they came with is ``incoming_id``."""
+    numbered = running_counts(matched, ["id"], inserted_so_far=F.isnull("known_id").cast("int"))
+    merged_id = F.coalesce("known_id", F.col("inserted_so_far") + archive.highest_id(table))
+    return numbered.withColumnRenamed("id", "incoming_id").withColumn("id", merged_id)
 
 
-def _matched(incoming: DataFrame, existing: DataFrame) -> DataFrame:
+def _merged(existing: DataFrame, table: Table, decided: DataFrame) -> DataFrame:
+    if overwritten := _OVERWRITTEN.get(table):
+        fresh = F.col("fresh")
+        updates = decided.where("action = 'updated'").select("id", F.struct(*overwritten).alias("fresh"))
+        existing = existing.join(updates, "id", "left").withColumns(
+            {name: F.when(fresh.isNotNull(), fresh[name]).otherwise(F.col(name)) for name in overwritten}
+        )
+    return existing.select(*table.columns).union(decided.where("action = 'inserted'").select(*table.columns))
+
+
+def _with_action(merged: DataFrame, decided: DataFrame, otherwise: str) -> DataFrame:
+    return merged.join(decided.select("id", "action"), "id", "left").fillna({"action": otherwise})
+
+
+def _action(differs: Column) -> Column:
+    return F.when(F.isnull("known_id"), "inserted").when(differs, "updated").otherwise("unchanged")
+
+
+def _matched_children(incoming: DataFrame, existing: DataFrame, table: Table) -> DataFrame:
+    """The incoming rows that change the table, with the ``action`` and the ``known_id`` of a row to overwrite."""
+    if table == LICENSES:
+        known = first_per_key(existing, ["project_id"], ["id"]).toDF("project_id", "known_id", "known")
+        action = _action(F.col("license") != normalized_license("known"))
+        return incoming.join(known, "project_id", "left").withColumn("action", action).where("action != 'unchanged'")
+    identity = ["project_id", *CHILD_IDENTITY[table]]
+    new = skew_join(incoming, existing.select(identity).distinct(), identity, "left_anti")
+    return new.withColumns({"known_id": F.lit(None).cast("bigint"), "action": F.lit("inserted")})
+
+
+def _matched_projects(incoming: DataFrame, existing: DataFrame) -> DataFrame:
     """The incoming rows that count, with the ``known_id`` of the project that each meets and the ``action``."""
 
     def first_of_key(projects: DataFrame) -> DataFrame:
@@ -51,13 +110,8 @@ def _matched(incoming: DataFrame, existing: DataFrame) -> DataFrame:
 
     key, content = project_key().alias("key"), F.array(*map(or_empty, REFRESHED_COLUMNS))
     known = first_of_key(existing.select("id", "repository_id", key, content.alias("known_content")))
-    action = (
-        F.when(F.col("known_id").isNull(), "inserted")
-        .when(content != F.col("known_content"), "updated")
-        .otherwise("unchanged")
-    )
     return (
         first_of_key(incoming.select("*", key))
         .join(known.withColumnRenamed("id", "known_id"), ["repository_id", "key"], "left")
-        .select(*PROJECTS.columns, "known_id", action.alias("action"))
+        .select(*PROJECTS.columns, "known_id", _action(content != F.col("known_content")).alias("action"))
     )

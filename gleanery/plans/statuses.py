@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gleanery.catalog.archive import Archive
 from gleanery.catalog.overview import files_to_download
 from gleanery.concurrency import together
-from gleanery.downloads.settlement import settle_pending_files
+from gleanery.downloads.settlement import settle_pending_files, settle_refused_files
 from gleanery.operators.joins import skew_join
 from gleanery.operators.picks import last_per_key
 from gleanery.schemas import FILES, PROJECTS
@@ -60,3 +60,19 @@ def resume_downloads(
     _store_statuses(archive, files, decisions.where("new_status != old_status"))
     archive.keep_result("pending_files", files_to_download(archive[FILES], projects))
     return decisions
+
+
+def settle_manual_downloads(archive: Archive, landed_files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Record as downloaded the refused files of which a sound copy was fetched by hand, and return the decisions.
+
+    The files whose copy is unsound keep their status, and are listed in the result table ``unsound_copies``.
+    """
+    files = archive[FILES]
+    decisions = stage(settle_refused_files(files, archive[PROJECTS], landed_files, settings))
+    unsound = decisions.where("new_status = old_status").select("file_id", "project_id", "path", "length", "verdict")
+    together(
+        archive.spark,
+        lambda: archive.keep_result("unsound_copies", unsound),
+        lambda: _store_statuses(archive, files, decisions.where("new_status != old_status")),
+    )
+    return decisions

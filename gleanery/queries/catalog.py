@@ -9,13 +9,15 @@ from gleanery.catalog.overview import catalog_statistics, files_to_download, pro
 from gleanery.concurrency import for_each
 from gleanery.functions.licenses import standard_license
 from gleanery.plans.compact import compact_catalog
-from gleanery.plans.export import export_catalog, export_table, measure_exports, read_export
+from gleanery.plans.export import export_catalog, export_table, measure_exports
 from gleanery.plans.load import load_catalog
 from gleanery.plans.statuses import apply_status_updates
 from gleanery.reports.projects import classified
 from gleanery.schemas import CATALOG_TABLES, FILES, LICENSES, PROJECTS, STATUS_UPDATES, Table
 from gleanery.settings import DEFAULTS, Settings
 from gleanery.sources.tables import TableFolder, read_table, read_tables
+from gleanery.storage.exports import CsvExport
+from gleanery.storage.folders import Folder
 
 
 def catalog_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,17 +74,18 @@ def export_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_exports(archive)
 
 
-def _exported(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    target = scratch_archive(spark).export(table)
-    export_table(read_table(spark, data_dir, table), target)
-    return read_export(target)
+def _exported(spark: SparkSession, data_dir: str, table: Table, path: str | None) -> DataFrame:
+    rows = read_table(spark, data_dir, table)
+    target = CsvExport(Folder(spark, path)) if path else scratch_archive(spark).export(table)
+    export_table(rows, target)
+    return target.read(rows.schema)
 
 
-def export_projects_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the projects alone; the export read back."""
-    return _exported(spark, data_dir, PROJECTS)
+def export_projects_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Export the projects alone, to ``path`` or a scratch folder; the export read back."""
+    return _exported(spark, data_dir, PROJECTS, path)
 
 
-def export_files_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the files alone; the export read back."""
-    return _exported(spark, data_dir, FILES)
+def export_files_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Export the files alone, to ``path`` or a scratch folder; the export read back."""
+    return _exported(spark, data_dir, FILES, path)

@@ -8,9 +8,10 @@ from gleanery.downloads.outcomes import settle_downloads, wait_budgets
 from gleanery.downloads.verdicts import attempt_verdicts, is_post
 from gleanery.plans.append import register_hand_placed_files
 from gleanery.plans.staging import check_saved_files
-from gleanery.plans.statuses import resume_downloads
+from gleanery.plans.statuses import resume_downloads, settle_manual_downloads
 from gleanery.reports import downloads as reports
 from gleanery.reports.requests import request_waits
+from gleanery.reports.sizes import wrongly_sized_files
 from gleanery.schemas import FETCH_LOG, FILES, LANDED_FILES, PROJECTS
 from gleanery.settings import DEFAULTS, Settings
 from gleanery.sources.tables import TableFolder, read_table, read_tables
@@ -83,6 +84,16 @@ def resume_downloads_job(spark: SparkSession, data_dir: str, settings: Settings
     return resume_downloads(working_copy(spark, data_dir), attempts, landed_files, settings)
 
 
+def settle_manual_downloads_job(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Record refused files as downloaded where a sound copy was fetched by hand; each that has a copy."""
+    return settle_manual_downloads(working_copy(spark, data_dir), read_table(spark, data_dir, LANDED_FILES), settings)
+
+
+def download_size_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The files counted as downloaded whose size isn't the listed one: cut off, an error text, or another file."""
+    return wrongly_sized_files(TableFolder(spark, data_dir), settings)
+
+
 def login_redirect_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where downloads end at sign-in addresses, and how often that test fires on a mere fragment."""
     return reports.sign_in_redirects(read_table(spark, data_dir, FETCH_LOG))
@@ -93,6 +104,11 @@ def token_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.refusal_outages(read_table(spark, data_dir, FETCH_LOG))
 
 
+def token_outage_recovery(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The files that count as behind a sign-in only because the access token had expired, to fetch them again."""
+    return reports.files_refused_in_outages(read_table(spark, data_dir, FETCH_LOG), settings)
+
+
 def oversize_files(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The files skipped for their size."""
     return reports.files_too_large(read_table(spark, data_dir, FETCH_LOG), settings)

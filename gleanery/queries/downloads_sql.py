@@ -172,7 +172,16 @@ WITH strays AS (
 SELECT (SELECT coalesce(max(id), 0) FROM catalog_files) + row_number() OVER (ORDER BY min(project_id), file_name) AS id,
        min(project_id) AS project_id, file_name, {extension("file_name")} AS file_type, 'SUCCEEDED' AS status
 FROM strays JOIN ({_PROJECT_FOLDERS}) USING (folder)
-WHERE file_name != '' AND file_name = {_safe("file_name")} GROUP BY folder, file_name
+WHERE file_name != '' AND file_name = {_safe("file_name")}
+    AND {extension("file_name")} NOT IN ('tmp', 'part', 'partial', 'crdownload')
+GROUP BY folder, file_name
+"""
+
+SETTLE_MANUAL_DOWNLOADS_JOB = f"""
+SELECT file_id, project_id, path, length, verdict, status AS old_status,
+       if(verdict IN ('ok', 'too_large'), 'SUCCEEDED', status) AS new_status
+FROM ({_LOCATED_FILES}) JOIN ({LANDED_FILE_VALIDATE}) USING (path)
+WHERE status IN ('FAILED_LOGIN_REQUIRED', 'FAILED_TOO_LARGE')
 """
 
 RESUME_DOWNLOADS_JOB = f"""
@@ -212,6 +221,23 @@ SELECT source, to_timestamp(min(slot) * 3600) AS outage_start, to_timestamp((max
 FROM tries JOIN bad_hours USING (source, slot) GROUP BY source, outage
 """
 
+TOKEN_OUTAGE_RECOVERY = f"""
+WITH requests AS (
+    SELECT download_id, project_folder, file_name FROM fetch_log
+    QUALIFY row_number() OVER (PARTITION BY download_id ORDER BY attempt) = 1
+), never_obtained AS (
+    SELECT project_folder, file_name, max(download_id) AS download_id
+    FROM ({DOWNLOAD_OUTCOMES}) JOIN requests USING (download_id)
+    GROUP BY source, project_folder, file_name HAVING NOT bool_or(status = 'SUCCEEDED')
+), refusals AS (
+    SELECT download_id, epoch_us(started_at) AS moment FROM ({_DECIDING_ATTEMPTS})
+    WHERE verdict = 'FAILED_LOGIN_REQUIRED' AND http_status = 401
+)
+SELECT source, project_folder, file_name, download_id, file_id, file_url, referrer_url, outage_start
+FROM never_obtained JOIN ({DOWNLOAD_OUTCOMES}) USING (download_id) JOIN refusals USING (download_id)
+JOIN ({TOKEN_OUTAGES}) USING (source) WHERE moment >= epoch_us(outage_start) AND moment < epoch_us(outage_end)
+"""
+
 OVERSIZE_FILES = f"""
 SELECT source, project_folder, file_name, count(*) AS downloads, max(download_id) AS last_download_id,
        max(try_cast(content_length AS BIGINT)) FILTER ({_DECLARED} > {_LIMIT}) AS declared_bytes,

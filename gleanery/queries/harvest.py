@@ -7,13 +7,34 @@ from gleanery.catalog.archive import Archive, scratch_archive, working_copy
 from gleanery.catalog.integrity import with_project
 from gleanery.catalog.overview import catalog_statistics, project_inventory
 from gleanery.catalog.rows import child_rows, numbered_entries, project_rows
+from gleanery.downloads.settlement import downloads_due
 from gleanery.functions.statuses import STATUS_COUNTERS
 from gleanery.operators.joins import union_all
 from gleanery.plans.harvest import Harvest
-from gleanery.plans.merge import REFRESHED_COLUMNS, merge_projects
-from gleanery.schemas import CHILD_TABLES, FILES, KEYWORDS, LICENSES, PERSONS, PROJECTS
+from gleanery.plans.load import load_addresses
+from gleanery.plans.merge import REFRESHED_COLUMNS, merge_catalog, merge_projects
+from gleanery.schemas import (
+    CATALOG_TABLES,
+    CHILD_TABLES,
+    FETCH_LOG,
+    FILE_ADDRESSES,
+    FILES,
+    KEYWORDS,
+    LANDED_FILES,
+    LICENSES,
+    PERSONS,
+    PROJECTS,
+    Table,
+)
 from gleanery.settings import DEFAULTS, Settings
-from gleanery.sources.records import ALL_SOURCES, FEED_SOURCE, RECORD_COLUMNS, SEARCH_SOURCE, canonical_records
+from gleanery.sources.records import (
+    ALL_SOURCES,
+    FEED_SOURCE,
+    RECORD_COLUMNS,
+    SEARCH_SOURCE,
+    canonical_records,
+    harvested_records,
+)
 from gleanery.sources.tables import TableFolder
 
 
@@ -25,6 +46,11 @@ def _records(spark: SparkSession, data_dir: str, settings: Settings) -> DataFram
     return canonical_records(spark, TableFolder(spark, data_dir), ALL_SOURCES, settings)
 
 
+def _under_table_name(children: DataFrame, table: Table) -> DataFrame:
+    value = {FILES: "file_name", KEYWORDS: "keyword", PERSONS: "name", LICENSES: "license"}[table]
+    return children.select(F.lit(table.name).alias("table_name"), "*").withColumnRenamed(value, "value")
+
+
 def source_union(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The projects of both sources as canonical records."""
     return _records(spark, data_dir, settings).select(*RECORD_COLUMNS)
@@ -37,12 +63,9 @@ def new_project_rows(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def new_child_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The keyword, person and licence rows of the harvested records, numbered from 1 per table."""
-    values = {PERSONS: "name", KEYWORDS: "keyword", LICENSES: "license"}
-    numbered = numbered_entries(_records(spark, data_dir, settings), list(values), settings)
-    return union_all(
-        child_rows(numbered, table).select(F.lit(table.name).alias("table_name"), "*").withColumnRenamed(name, "value")
-        for table, name in values.items()
-    )
+    tables = [PERSONS, KEYWORDS, LICENSES]
+    numbered = numbered_entries(_records(spark, data_dir, settings), tables, settings)
+    return union_all(_under_table_name(child_rows(numbered, table), table) for table in tables)
 
 
 def harvest_search_job(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -111,11 +134,22 @@ def harvest_run_counters(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def download_queue(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The downloads that a harvest into an empty catalogue calls for, one per path without a usable copy."""
-    return _harvest(scratch_archive(spark), data_dir, settings, download=False).download_queue()
+    """Append a harvest without downloads to the existing catalogue; all that its old and new files still call for."""
+    landed, archive = TableFolder(spark, data_dir), working_copy(spark, data_dir)
+    load_addresses(archive, landed[FILE_ADDRESSES])
+    _harvest(archive, data_dir, settings, download=False).write_tables([FILES])
+    return downloads_due(archive, landed[FETCH_LOG], landed[LANDED_FILES], settings)
 
 
 def catalog_merge_job(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge the harvest into the existing projects; each project of the merged table with what happened to it."""
     merged = merge_projects(working_copy(spark, data_dir), new_project_rows(spark, data_dir, settings))
     return merged.select("id", "repository_id", "doi", "project_url", *REFRESHED_COLUMNS, "action")
+
+
+def catalog_merge_children(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Merge the harvest into all five tables; each file, keyword, person and licence with what happened to it."""
+    records = harvested_records(spark, TableFolder(spark, data_dir), ALL_SOURCES, settings).records
+    merged = merge_catalog(working_copy(spark, data_dir), numbered_entries(records, CATALOG_TABLES, settings))
+    rows = union_all(_under_table_name(children, table) for table, children in merged.items())
+    return rows.select("table_name", "id", "project_id", "value", "role", "file_type", "status", "action")

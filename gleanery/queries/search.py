@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from gleanery.catalog.archive import scratch_archive
 from gleanery.functions.licenses import open_token
 from gleanery.plans.staging import stage_listed_files, stage_search_hits, stage_search_records
-from gleanery.reports.requests import search_requests_due
 from gleanery.reports.searches import covering_terms, matching_terms, term_overlaps, term_yields
+from gleanery.reports.work_lists import file_list_requests_due, search_requests_due
 from gleanery.schemas import API_RESPONSES, KEYWORDS, PROJECTS, SEARCH_PAGES
 from gleanery.settings import DEFAULTS, Settings
 from gleanery.sources import file_lists, search
@@ -77,6 +77,12 @@ def next_search_requests(spark: SparkSession, data_dir: str, settings: Settings
     return search_requests_due(read_table(spark, data_dir, SEARCH_PAGES), settings)
 
 
+def next_file_list_requests(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The API requests still to make for harvested datasets that have no file list yet, in fallback order."""
+    datasets = _first_sightings(spark, data_dir, search.LINK_FIELDS, settings)
+    return file_list_requests_due(datasets, read_table(spark, data_dir, API_RESPONSES), settings)
+
+
 def search_term_yield(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many hits of each term survive each stage of the harvest."""
     return term_yields(read_table(spark, data_dir, SEARCH_PAGES), settings)
@@ -87,9 +93,11 @@ def search_term_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return term_overlaps(read_table(spark, data_dir, SEARCH_PAGES))
 
 
-def search_term_cover(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The best replacement for the configured terms: as many terms, chosen to find the most open datasets."""
-    return covering_terms(read_table(spark, data_dir, SEARCH_PAGES), len(settings.search.terms), settings)
+def search_term_cover(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, max_terms: int = 26
+) -> DataFrame:
+    """A short list of terms, chosen so that together they find the most open datasets."""
+    return covering_terms(read_table(spark, data_dir, SEARCH_PAGES), max_terms, settings)
 
 
 def catalog_term_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,15 +97,32 @@ FROM stops LEFT JOIN counts USING (search_id) GROUP BY search_id, pages_kept, st
 """
 
 NEXT_SEARCH_REQUESTS = f"""
-SELECT *,
-       concat('https://grove.example/api/v2/search?q=', url_encode(query_string), '&page=', page, '&per_page=20') AS url
-FROM (
-    SELECT DISTINCT search_id, query_string, pages_kept + 1 AS page, stop_reason AS reason
-    FROM ({SEARCH_PAGE_CUTOFF}) JOIN search_pages USING (search_id) WHERE stop_reason IN ('missing', 'failed')
+WITH tried AS (
+    SELECT search_id, page, bool_or(http_status IN (404, 410)) AS is_gone,
+           arg_min({_JSON_BODY} IS NULL, attempt) FILTER (http_status < 400) AS is_damaged
+    FROM search_pages GROUP BY ALL
+), stops AS (
+    SELECT search_id, query_string, page,
+           CASE WHEN stop_reason = 'empty' AND is_damaged THEN 'restart'
+                WHEN stop_reason = 'failed' AND is_gone THEN 'gone'
+                WHEN stop_reason IN ('missing', 'failed') THEN stop_reason ELSE 'complete' END AS reason
+    FROM (SELECT *, pages_kept + 1 AS page FROM ({SEARCH_PAGE_CUTOFF}))
+    JOIN (SELECT DISTINCT search_id, query_string FROM search_pages) USING (search_id)
+    LEFT JOIN tried USING (search_id, page)
+), due AS (
+    SELECT * FROM stops own WHERE reason IN ('missing', 'failed') AND NOT EXISTS (
+        SELECT 1 FROM stops WHERE query_string = own.query_string AND search_id > own.search_id AND reason = 'complete'
+    )
+    UNION ALL
+    SELECT NULL, query_string, 1, 'restart' FROM stops
+    GROUP BY query_string HAVING arg_max(reason, search_id) = 'restart'
     UNION ALL
     SELECT NULL, term, 1, 'never searched' FROM (SELECT unnest({list(SEARCH_TERMS)}) AS term)
     WHERE term NOT IN (SELECT query_string FROM search_pages)
 )
+SELECT *,
+       concat('https://grove.example/api/v2/search?q=', url_encode(query_string), '&page=', page, '&per_page=20') AS url
+FROM due
 """
 
 _KEPT_HITS = f"""
@@ -141,8 +158,8 @@ SELECT list_url, position, file_name, {extension("file_name")} AS file_type,
 FROM titled WHERE file_name != ''
 """
 
-FILE_LIST_RESOLVE = f"""
-WITH answers AS ({_API_ANSWERS}), datasets AS (
+_DATASETS_AND_POINTERS = f"""
+answers AS ({_API_ANSWERS}), datasets AS (
     SELECT search_id, page, position, doi,
            {_link("dataset", "stash:files")} AS files_url, {_link("dataset", "stash:version")} AS version_url,
            'https://grove.example/api/v2/datasets/' || url_encode(doi) AS endpoint
@@ -150,7 +167,10 @@ WITH answers AS ({_API_ANSWERS}), datasets AS (
 ), pointers AS (
     SELECT url, {_link("document", "stash:files")} AS own, {_link("document", "stash:files", _NEWEST_VERSION)} AS newest
     FROM answers
-), resolved AS (
+)"""
+
+FILE_LIST_RESOLVE = f"""
+WITH {_DATASETS_AND_POINTERS}, resolved AS (
     SELECT search_id, page, position, doi,
            CASE WHEN doi = '' THEN 'none' WHEN by_files.url IS NOT NULL THEN 'files_link'
                 WHEN by_version.url IS NOT NULL THEN 'version_link' WHEN by_list.url IS NOT NULL THEN 'version_list'
@@ -168,6 +188,27 @@ SELECT resolved.*, coalesce(files, 0) AS files
 FROM resolved LEFT JOIN (SELECT list_url, count(*) AS files FROM ({FILE_LIST_INGEST}) GROUP BY ALL) USING (list_url)
 """
 
+NEXT_FILE_LIST_REQUESTS = f"""
+WITH {_DATASETS_AND_POINTERS}, steps AS (
+    SELECT search_id, page, position, doi, unnest(range(6)) AS step,
+           unnest(['files_link', 'version_link', 'version_link', 'version_list', 'version_list', 'direct']) AS route,
+           unnest([files_url, version_url, one_version.own, endpoint || '/versions', all_versions.newest,
+                   endpoint || '/files']) AS url
+    FROM datasets
+    SEMI JOIN (SELECT * FROM ({FILE_LIST_RESOLVE}) WHERE route = 'none') USING (search_id, page, position)
+    LEFT JOIN pointers one_version ON one_version.url = version_url
+    LEFT JOIN pointers all_versions ON all_versions.url = endpoint || '/versions'
+    WHERE doi != ''
+), asked AS (
+    SELECT *, if(url IN (SELECT url FROM api_responses), 'failed', 'missing') AS reason FROM steps
+    WHERE url IS NOT NULL
+        AND url NOT IN (SELECT url FROM api_responses WHERE http_status < 400 OR http_status IN (404, 410))
+    QUALIFY row_number() OVER (PARTITION BY search_id, page, position ORDER BY reason DESC, step) = 1
+)
+SELECT url, route, reason, doi, count(*) OVER (PARTITION BY url) AS datasets FROM asked
+QUALIFY row_number() OVER (PARTITION BY url ORDER BY search_id, page, position) = 1
+"""
+
 FILE_LIST_ALL_PAGES = f"""
 WITH RECURSIVE list_pages AS (
     SELECT url, json_type(document) IS NOT DISTINCT FROM 'OBJECT' AS readable, {_link("document", "next")} AS next_url,

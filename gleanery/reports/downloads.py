@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gleanery.downloads.outcomes import is_decisive
+from gleanery.downloads.outcomes import is_decisive, of_deciding_attempt, settle_downloads
 from gleanery.downloads.verdicts import declared_too_large, is_post, with_verdict
 from gleanery.functions.links import SIGN_IN_PATTERN, host
 from gleanery.functions.statuses import attempt_failed
@@ -14,9 +14,10 @@ from gleanery.functions.text import integer
 from gleanery.functions.times import slot_start, time_slot
 from gleanery.operators.intervals import with_stretch
 from gleanery.operators.joins import skew_join
+from gleanery.operators.picks import last_per_key
 from gleanery.schemas import FETCH_LOG
 from gleanery.settings import DEFAULTS, Settings
-from gleanery.vocabulary import FAILED_LARGE
+from gleanery.vocabulary import FAILED_LARGE, FAILED_LOGIN, SUCCEEDED
 
 _HOUR = timedelta(hours=1)
 
@@ -43,15 +44,18 @@ def sign_in_redirects(attempts: DataFrame) -> DataFrame:
     )
 
 
-def refusal_outages(attempts: DataFrame, min_refused: int = 3, min_share: float = 0.5) -> DataFrame:
-    """The runs of consecutive hours in which a source answered enough attempts with 401."""
-    hour = F.col("hour")
-    tries = attempts.select(
+def _tries_by_hour(attempts: DataFrame) -> DataFrame:
+    return attempts.select(
         *FETCH_LOG.key,
         "source",
         time_slot("started_at", _HOUR).alias("hour"),
         (F.col("http_status") == 401).alias("is_refused"),
     ).distinct()
+
+
+def _outage_hours(tries: DataFrame, min_refused: int, min_share: float) -> DataFrame:
+    """Each ``source`` and ``hour`` of an outage, with the figures of that whole outage."""
+    hour = F.col("hour")
     bad_hours = (
         tries.groupBy("source", "hour")
         .agg(F.count("*").alias("attempts"), F.count_if("is_refused").alias("refused"))
@@ -64,14 +68,33 @@ def refusal_outages(attempts: DataFrame, min_refused: int = 3, min_share: float
         "attempts": F.sum("attempts").over(outage),
         "refused": F.sum("refused").over(outage),
     }
-    outage_hours = with_stretch(bad_hours, ["source"], hour, hour, max_gap=1).withColumns(figures)
+    return with_stretch(bad_hours, ["source"], hour, hour, max_gap=1).withColumns(figures)
+
+
+def refusal_outages(attempts: DataFrame, min_refused: int = 3, min_share: float = 0.5) -> DataFrame:
+    """The runs of consecutive hours in which a source answered enough attempts with 401."""
+    tries = _tries_by_hour(attempts)
     return (
-        skew_join(tries.where("is_refused"), outage_hours, ["source", "hour"])
-        .groupBy("source", *figures)
+        skew_join(tries.where("is_refused"), _outage_hours(tries, min_refused, min_share), ["source", "hour"])
+        .groupBy("source", "outage_start", "outage_end", "attempts", "refused")
         .agg(F.count_distinct("download_id").alias("downloads"))
     )
 
 
+def files_refused_in_outages(
+    attempts: DataFrame, settings: Settings = DEFAULTS, min_refused: int = 3, min_share: float = 0.5
+) -> DataFrame:
+    """The files never obtained whose latest download was decided by a 401 within one of the ``refusal_outages``."""
+    file = ("source", "project_folder", "file_name")
+    hourly = attempts.withColumn("hour", F.when(F.col("http_status") == 401, time_slot("started_at", _HOUR)))
+    named = (F.min_by(name, "attempt").alias(name) for name in file[1:])
+    downloads = settle_downloads(hourly, settings, *named, of_deciding_attempt("hour", settings)).drop("attempts")
+    latest = last_per_key(downloads, file, ["download_id"], obtained=F.bool_or(F.col("status") == SUCCEEDED))
+    refused = latest.where(~F.col("obtained") & (F.col("status") == FAILED_LOGIN))
+    in_outage = skew_join(refused, _outage_hours(_tries_by_hour(attempts), min_refused, min_share), ["source", "hour"])
+    return in_outage.select(*file, "download_id", "file_id", "file_url", "referrer_url", "outage_start")
+
+
 def files_too_large(attempts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The files whose downloads ended as too large, with the size declared and the bytes read in vain."""
     file = ("source", "project_folder", "file_name")

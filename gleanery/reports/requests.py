@@ -1,19 +1,16 @@
-"""The metadata requests of a harvest: what they cost in waiting, and which are still to be made."""
+"""What the metadata requests of a harvest cost in waiting."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.links import filled_in, percent_encoded
-from gleanery.functions.statuses import request_succeeded
+from gleanery.functions.statuses import request_is_gone, request_succeeded
 from gleanery.functions.times import utc_day
 from gleanery.operators.joins import union_all
 from gleanery.schemas import API_RESPONSES, RESPONSE_TABLES, SEARCH_PAGES
 from gleanery.settings import DEFAULTS, Settings
-from gleanery.sources import feed, search
 from gleanery.sources.tables import Tables
 
-# HTTP statuses after which a request isn't tried again, and the wait per attempt number after any other failure.
-GONE_STATUSES = (404, 410)
+# The wait per attempt number after a failure that is tried again.
 BACKOFF_STEP_SECONDS = 2
 
 
@@ -25,7 +22,7 @@ def request_waits(landed: Tables, settings: Settings = DEFAULTS) -> DataFrame:
         .select(F.lit(table.name).alias("table_name"), "fetched_at", "attempt", "http_status")
         for table in RESPONSE_TABLES
     )
-    gone = F.coalesce(F.col("http_status").isin(*GONE_STATUSES), F.lit(False))
+    gone = request_is_gone()
     retryable = ~request_succeeded() & ~gone
     of_search_site = F.col("table_name").isin(SEARCH_PAGES.name, API_RESPONSES.name)
     pause = F.when(of_search_site, settings.search.request_pause_seconds).otherwise(settings.feed.request_pause_seconds)
@@ -37,39 +34,3 @@ def request_waits(landed: Tables, settings: Settings = DEFAULTS) -> DataFrame:
         (F.count("*") * pause.cast("double")).alias("pause_seconds"),
         F.sum(backoff).alias("backoff_seconds"),
     )
-
-
-def search_requests_due(pages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The search pages to fetch next: where a search broke off, and page 1 of each term never searched for.
-
-    A search that ended at an empty page, at closed licences or at the page limit is complete.
-    """
-    cutoffs = search.page_cutoffs(search.mark_kept_pages(search.search_answers(pages, ["license"]), settings), settings)
-    searches = pages.groupBy("search_id").agg(F.min("query_string").alias("query_string"))
-    broken_off = cutoffs.where("stop_reason IN ('missing', 'failed')").join(searches, "search_id")
-
-    terms = F.explode(F.array_distinct(F.lit(list(settings.search.terms)).cast("array<string>")))
-    configured = pages.sparkSession.range(1).select(terms.alias("query_string"))
-    unsearched = configured.join(pages.select("query_string").distinct(), "query_string", "left_anti")
-    due = union_all(
-        [
-            broken_off.selectExpr("search_id", "query_string", "pages_kept + 1 AS page", "stop_reason AS reason"),
-            unsearched.withColumns({"page": F.lit(1), "reason": F.lit("never searched")}),
-        ]
-    )
-    template = settings.search.repository.url + settings.search.search_path
-    return due.withColumn("url", filled_in(template, term=percent_encoded("query_string"), page=F.col("page")))
-
-
-def feed_requests_due(pages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The OAI-PMH request that continues each incomplete feed: by its last sound token, or from the start."""
-    last_pages = feed.harvested_pages(feed.feed_page_states(pages)).where("is_last").select("feed_id", "page", "token")
-    feeds = pages.groupBy("feed_id").agg(F.min("set_spec").alias("set_spec")).join(last_pages, "feed_id", "left")
-    verb = f"{settings.feed.feed_url}?verb=ListRecords"
-    url = F.coalesce(
-        F.concat(F.lit(f"{verb}&resumptionToken="), percent_encoded("token")),
-        F.concat(F.lit(f"{verb}&metadataPrefix=oai_dc&set="), percent_encoded("set_spec")),
-    )
-    next_page = F.coalesce(F.col("page") + 1, F.lit(1)).alias("page")
-    incomplete = feeds.where("page IS NULL OR token IS NOT NULL")
-    return incomplete.select("feed_id", "set_spec", next_page, F.col("token").alias("request_token"), url.alias("url"))

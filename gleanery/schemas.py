@@ -113,6 +113,13 @@ STATUS_UPDATES = Table(
     required=("seq", "file_id", "updated_at", "logged_at"),
 )
 
+FILE_ADDRESSES = Table(
+    "file_addresses",
+    {"file_id": "bigint", "file_url": "string", "referrer_url": "string"},
+    key=("file_id",),
+    required=("file_id",),
+)
+
 PROJECTS = Table(
     "catalog_projects",
     {
@@ -171,4 +178,4 @@ LICENSES = Table(
 RESPONSE_TABLES = (SEARCH_PAGES, API_RESPONSES, FEED_PAGES, LISTING_PAGES)
 CHILD_TABLES = (FILES, KEYWORDS, PERSONS, LICENSES)
 CATALOG_TABLES = (PROJECTS, *CHILD_TABLES)
-ALL_TABLES = (*RESPONSE_TABLES, FETCH_LOG, LANDED_FILES, STATUS_UPDATES, *CATALOG_TABLES)
+ALL_TABLES = (*RESPONSE_TABLES, FETCH_LOG, LANDED_FILES, STATUS_UPDATES, FILE_ADDRESSES, *CATALOG_TABLES)

@@ -39,6 +39,11 @@ class FeedSite:
     domain: str = "ksd.example"
     study_pattern: str = "KSD[0-9]+"
     listing_link_pattern: str = r"/catalogue/({study})\?"
+    listing_url: str = (
+        "https://services.ksd.example/catalogue/index?limit=50&study_language=en&lang=en&page={page}"
+        "&field=publishing_date&direction=descending"
+        "&dissemination_policy_string_facet=A&data_kind_string_facet=Qualitative"
+    )
     feed_url: str = "https://services.ksd.example/v0/oai"
     study_url: str = "https://services.ksd.example/catalogue/{study}?lang=en"
     download_url: str = "https://services.ksd.example/catalogue/download?lang=en&study_language=en"
@@ -57,6 +62,7 @@ class DownloadPolicy:
     max_bytes: int = 500 * 1024 * 1024
     max_attempts: int = 3
     pause_seconds: int = 3
+    unfinished_endings: tuple[str, ...] = ("tmp", "part", "partial", "crdownload")
 
 
 @dataclass(frozen=True)

@@ -20,6 +20,7 @@ from gleanery.storage.scratch import stage
 KEPT_BYTES = 640
 
 _ENTRY = "path string, modified_at timestamp, length bigint"
+_ENTRIES_PER_BATCH = 10_000
 
 
 def scan_download_folder(spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -31,15 +32,17 @@ def scan_download_folder(spark: SparkSession, path: str, settings: Settings = DE
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for folder in (folder for batch in batches for folder in batch["path"].to_pylist()):
-            found = file_system.get_file_info(FileSelector(folder))
-            yield pa.record_batch(
-                {
-                    "path": pa.array([entry.path for entry in found], pa.string()),
-                    "modified_at": pa.array([entry.mtime for entry in found], pa.timestamp("us", "UTC")),
-                    "length": pa.array([entry.size for entry in found], pa.int64()),
-                    "is_folder": pa.array([entry.type == FileType.Directory for entry in found], pa.bool_()),
-                }
-            )
+            entries = file_system.get_file_info(FileSelector(folder))
+            for first in range(0, len(entries), _ENTRIES_PER_BATCH):
+                found = entries[first : first + _ENTRIES_PER_BATCH]
+                yield pa.record_batch(
+                    {
+                        "path": pa.array([entry.path for entry in found], pa.string()),
+                        "modified_at": pa.array([entry.mtime for entry in found], pa.timestamp("us", "UTC")),
+                        "length": pa.array([entry.size for entry in found], pa.int64()),
+                        "is_folder": pa.array([entry.type == FileType.Directory for entry in found], pa.bool_()),
+                    }
+                )
 
     def leading_bytes(file_path: str) -> bytes:
         with file_system.open_input_file(file_path) as file:

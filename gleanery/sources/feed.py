@@ -1,6 +1,7 @@
 """The OAI-PMH source: from landed XML feed pages to one record per Dublin Core study.
 
 Elements are matched by local name. Where one element is expected and there are several, the first counts.
+Markup inside a value, as in ``Foo <i>bar</i>``, stays part of its text.
 """
 
 from collections.abc import Callable, Sequence

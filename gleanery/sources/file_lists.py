@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.documents import href, json_document, json_links
+from gleanery.functions.documents import allow_repeated_keys, href, json_document, json_links
 from gleanery.functions.files import extension
 from gleanery.functions.links import absolute, percent_encoded
 from gleanery.functions.statuses import request_succeeded
@@ -25,25 +25,38 @@ ROUTES = ("files_link", "version_link", "version_list", "direct")
 # Columns in which a version or a version list points to a file list.
 POINTERS = ("version_files_url", "newest_files_url")
 
-_RESPONSE_FIELDS = f"""
-    _embedded: struct<
-        `stash:files`: array<struct<path: string, name: string, {json_links(*DOWNLOAD_RELATIONS)}>>,
-        `stash:versions`: array<struct<{json_links("stash:files")}>>
-    >,
-    {json_links("next", "stash:files")}"""
 
+def _response_fields(with_sizes: bool) -> str:
+    size = "size: variant, " if with_sizes else ""
+    return f"""
+        _embedded: struct<
+            `stash:files`: array<struct<path: string, name: string, {size}{json_links(*DOWNLOAD_RELATIONS)}>>,
+            `stash:versions`: array<struct<{json_links("stash:files")}>>
+        >,
+        {json_links("next", "stash:files")}"""
 
-def parse_api_responses(responses: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+
+def _listed_bytes(size: Column) -> Column:
+    """A size counts only as a JSON number of 1 to 18 digits, and not as a text or with a sign or fraction."""
+    number = F.try_variant_get(size, "$", "bigint")
+    return F.when((F.schema_of_variant(size) == "BIGINT") & number.between(0, 10**18 - 1), number)
+
+
+def parse_api_responses(responses: DataFrame, settings: Settings = DEFAULTS, with_sizes: bool = False) -> DataFrame:
     """Each successful response, read in all three ways: as a file list, a version and a version list.
 
-    The urls that it points to are absolute, and null where it has no such link.
+    The urls that it points to are absolute, and null where it has no such link. ``with_sizes`` gives each file
+    its ``listed_bytes``.
     """
+    allow_repeated_keys(responses.sparkSession)
     site = settings.search.repository.url
 
     def listed_file(file: Column, index: Column) -> Column:
         name = first_filled(file["path"], file["name"])
         url = absolute(first_filled(*(href(file, relation) for relation in DOWNLOAD_RELATIONS)), site)
         values = {"position": index + 1, "file_name": name, "file_type": extension(name), "file_url": or_empty(url)}
+        if with_sizes:
+            values["listed_bytes"] = _listed_bytes(file["size"])
         return F.when(name != "", F.struct(*(value.alias(column) for column, value in values.items())))
 
     is_malformed, root = F.col("document").isNull(), F.col("document.root")
@@ -51,7 +64,7 @@ def parse_api_responses(responses: DataFrame, settings: Settings = DEFAULTS) ->
     newest_version = F.get(root["_embedded"]["stash:versions"], 0)
     return (
         spread_for_parsing(responses.where(request_succeeded()))
-        .withColumn("document", json_document("body", _RESPONSE_FIELDS))
+        .withColumn("document", json_document("body", _response_fields(with_sizes)))
         .select(
             "url",
             "response_id",
@@ -66,9 +79,11 @@ def parse_api_responses(responses: DataFrame, settings: Settings = DEFAULTS) ->
     )
 
 
-def api_answers(responses: DataFrame, *columns: Column | str, settings: Settings = DEFAULTS) -> DataFrame:
+def api_answers(
+    responses: DataFrame, *columns: Column | str, settings: Settings = DEFAULTS, with_sizes: bool = False
+) -> DataFrame:
     """Per answered ``url``, the chosen columns of its last successful response."""
-    parsed = parse_api_responses(responses.where("url IS NOT NULL"), settings)
+    parsed = parse_api_responses(responses.where("url IS NOT NULL"), settings, with_sizes)
     return last_per_key(parsed.select("url", "response_id", *columns), ["url"], ["response_id"])
 
 
@@ -77,11 +92,10 @@ def listed_files(answers: DataFrame) -> DataFrame:
     return answers.select(F.col("url").alias("list_url"), F.inline("files"))
 
 
-def with_file_list(datasets: DataFrame, answers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add the ``route`` to each dataset's file list, its ``list_url`` and the answer's ``files``.
+def route_starts(datasets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """For each dataset with a DOI, the ``url`` at which the route of each ``rank`` starts, where it has one.
 
-    The first route that leads to an answered url wins, even if that list is empty or malformed. All
-    routes of all datasets are tried in a single join, and only the winner's files are fetched.
+    ``via`` is 'url' if that is the file list itself, and otherwise the one of the ``POINTERS`` that leads there.
     """
     site = settings.search.repository.url
     endpoint = F.concat(F.lit(site + settings.search.datasets_path), percent_encoded("doi"))
@@ -95,8 +109,18 @@ def with_file_list(datasets: DataFrame, answers: DataFrame, settings: Settings =
         F.struct(F.lit(rank).alias("rank"), asks[route][0].alias("url"), F.lit(asks[route][1]).alias("via"))
         for rank, route in enumerate(ROUTES)
     )
-    asked = datasets.select(*HIT_ORDER, F.inline(F.when(F.col("doi") != "", F.array(*tries))))
-    reached = skew_join(asked, _leads(answers), ["url", "via"]).select(*HIT_ORDER, "rank", "list_url")
+    starts = datasets.select(*HIT_ORDER, "doi", F.inline(F.when(F.col("doi") != "", F.array(*tries))))
+    return starts.where("url IS NOT NULL")
+
+
+def with_file_list(datasets: DataFrame, answers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add the ``route`` to each dataset's file list, its ``list_url`` and the answer's ``files``.
+
+    The first route that leads to an answered url wins, even if that list is empty or malformed. All
+    routes of all datasets are tried in a single join, and only the winner's files are fetched.
+    """
+    reached = skew_join(route_starts(datasets, settings), _leads(answers), ["url", "via"])
+    reached = reached.select(*HIT_ORDER, "rank", "list_url")
     lists = answers.select(F.col("url").alias("list_url"), "files")
     found = skew_join(first_per_key(reached, HIT_ORDER, ["rank"]), lists, ["list_url"])
     route = F.coalesce(F.get(F.lit(list(ROUTES)), "rank"), F.lit("none"))
@@ -105,9 +129,10 @@ def with_file_list(datasets: DataFrame, answers: DataFrame, settings: Settings =
 
 def _leads(answers: DataFrame) -> DataFrame:
     """The answered ``list_url`` to which an answered ``url`` leads, ``via`` itself or one of its pointers."""
-    ways = (F.struct(F.lit(via).alias("via"), F.col(via).alias("list_url")) for via in ("url", *POINTERS))
-    pointed = answers.select("url", F.inline(F.array(*ways)))
-    return skew_join(pointed, answers.select(F.col("url").alias("list_url")), ["list_url"], "left_semi")
+    ways = (F.struct(F.lit(via).alias("via"), F.col(via).alias("list_url")) for via in POINTERS)
+    pointed = answers.select("url", F.inline(F.array(*ways))).where("list_url IS NOT NULL")
+    direct = answers.select("url", F.lit("url").alias("via"), F.col("url").alias("list_url"))
+    return direct.unionByName(skew_join(pointed, direct.select("list_url"), ["list_url"], "left_semi"))
 
 
 def whole_file_lists(responses: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -30,13 +30,18 @@ def listing_answers(listing_pages: DataFrame, settings: Settings = DEFAULTS) ->
     return first_per_key(parsed, ["feed_id", "page"], ["attempt"])
 
 
+def pages_read(listing_pages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each listing's answers from page 0 up to an unanswered page, or through the first that promises no more."""
+    answers = listing_answers(listing_pages, settings)
+    return unbroken_start(answers, "feed_id", "page", 0, F.lit(True), F.col("promises_more"))
+
+
 def open_studies(listing_pages: DataFrame, feed_pages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each feed's distinct open study numbers, with the ``page`` and ``place`` where they first appear.
 
     A feed whose listing yields none gets the default studies, marked ``is_default``.
     """
-    answers = listing_answers(listing_pages, settings)
-    read = unbroken_start(answers, "feed_id", "page", 0, F.lit(True), F.col("promises_more"))
+    read = pages_read(listing_pages, settings)
     mentions = read.select("feed_id", "page", F.posexplode("studies").alias("place", "study_number"))
     listed = first_per_key(mentions, ["feed_id", "study_number"], ["page", "place"])
 

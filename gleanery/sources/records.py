@@ -4,6 +4,7 @@ A further repository plugs in by subclassing ``Source`` and adding itself to
 ``Settings.further_repositories``; everything downstream works on the canonical columns alone.
 """
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.concurrency import together
+from gleanery.functions.files import MAX_STEM_LENGTH, UNSAFE_CHARACTER
 from gleanery.operators.joins import union_all
 from gleanery.schemas import API_RESPONSES, FEED_PAGES, LISTING_PAGES, SEARCH_PAGES
 from gleanery.settings import DEFAULTS, Settings
@@ -74,6 +76,10 @@ class Source(ABC):
         )
         return Harvested(self.records(landed, settings).withColumn("files", no_files))
 
+    def download_prefixes(self, settings: Settings) -> tuple[str, str]:
+        """What the paths and the urls of all its files start with, so that a harvest can skip other downloads."""
+        return "", ""
+
 
 class SearchSource(Source):
     """Openly licensed datasets of the JSON search API, each as it was first seen."""
@@ -135,6 +141,10 @@ class FeedSource(Source):
             {FEED_PAGES.name: unusable(answers, *FEED_PAGES.key, with_failed=True)},
         )
 
+    def download_prefixes(self, settings: Settings) -> tuple[str, str]:
+        folder = re.split(UNSAFE_CHARACTER, settings.feed.repository.source, flags=re.ASCII)[0][:MAX_STEM_LENGTH]
+        return f"{settings.downloads.root_folder}/{folder}", settings.feed.download_url
+
     def _read(self, landed: Tables, settings: Settings, keep: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
         """The feed's answers and its open studies."""
         pages, listings = landed[FEED_PAGES], landed[LISTING_PAGES]
@@ -170,6 +180,15 @@ def unite(records: Sequence[DataFrame]) -> DataFrame:
     return union_all(frame.withColumn("source_rank", F.lit(rank)) for rank, frame in enumerate(records))
 
 
+def harvested_records(
+    spark: SparkSession, landed: Tables, sources: Sequence[Source] = ALL_SOURCES, settings: Settings = DEFAULTS
+) -> Harvested:
+    """The projects of the chosen sources with their files, and all their unusable responses."""
+    found = together(spark, *(partial(source.harvest, landed, settings) for source in sources))
+    rejects = {name: rows for part in found for name, rows in part.rejects.items()}
+    return Harvested(unite([part.records for part in found]), rejects)
+
+
 def canonical_records(
     spark: SparkSession, landed: Tables, sources: Sequence[Source] = ALL_SOURCES, settings: Settings = DEFAULTS
 ) -> DataFrame:

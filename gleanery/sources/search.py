@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gleanery.functions.documents import href, json_document, json_links
+from gleanery.functions.documents import allow_repeated_keys, href, json_document, json_links
 from gleanery.functions.licenses import is_open_license
 from gleanery.functions.links import absolute, without_resolver
 from gleanery.functions.statuses import request_succeeded
@@ -96,6 +96,7 @@ def parse_search_pages(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
 
     Only the members that these fields need are parsed. No field is null.
     """
+    allow_repeated_keys(pages.sparkSession)
     wanted = {name: HIT_FIELDS[name] for name in fields if name != RAW_FIELD}
     members = ", ".join(dict.fromkeys(field.members for field in wanted.values()))
     documents = {"document": _page_document(f"struct<{members}>")}

@@ -29,6 +29,9 @@ class TableFolder:
         stored = self.stored(table)
         return stored.read() if stored.exists() else self.spark.read.schema(table.ddl).parquet(self._plain(table))
 
+    def __contains__(self, table: Table) -> bool:
+        return self.stored(table).exists() or self.folder.has(f"{table.name}.parquet")
+
     def stored(self, table: Table) -> StoredTable:
         """The stored table of that name, which need not exist yet."""
         return StoredTable(self.folder / table.name)

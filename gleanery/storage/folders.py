@@ -33,6 +33,17 @@ class Folder:
         file_system, path = self.locate(name)
         return file_system.exists(path)
 
+    def is_file(self) -> bool:
+        """Whether a file lies where the folder should be."""
+        file_system, path = self.locate()
+        return file_system.isFile(path)
+
+    def move_to(self, target: "Folder") -> None:
+        """Give the folder another path, at which nothing may exist yet."""
+        file_system, path = self.locate()
+        if target.has("") or not file_system.rename(path, target.locate()[1]):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
     def size(self) -> int:
         """The bytes in all files below the folder."""
         file_system, path = self.locate()

@@ -8,18 +8,21 @@ writes the next version. A table takes one writer at a time.
 
 import json
 import re
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Mapping, Sequence
+from functools import cache, cached_property
 from typing import NamedTuple
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gleanery.concurrency import for_each
 from gleanery.storage.folders import Folder
 
 _DEFINITION = "_table.json"
 _FINISHED = "_SUCCESS"
+_JOINT = "joint-"
 _WRITE_NAME = re.compile(r"(?P<number>[0-9]{10})\.(?P<kind>append|replace)(?:\.(?P<label>.+))?")
 
 
@@ -62,14 +65,16 @@ class StoredTable:
     """A Parquet table with all-or-nothing ``append`` and ``replace``.
 
     A write with a label happens once: repeating it, as a restarted job or a replayed micro-batch
-    does, changes nothing.
+    does, changes nothing. With ``part``, an integer expression with a bounded number of values such as
+    a day, each write has a subfolder per value.
     """
 
-    file_format = "parquet"
-    options: dict[str, str] = {}
-
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, part: Column | None = None):
         self.folder = folder
+        self.part = part
+        # A finished write never changes, so a long-running job looks at each only once.
+        self._finished: set[Write] = set()
+        self._names_in = cache(lambda path: Folder(folder.spark, path).names())
 
     @cached_property
     def _definition(self) -> dict:
@@ -107,6 +112,14 @@ class StoredTable:
                 return newest_first[::-1]
         return self._definition["base"] + newest_first[::-1]
 
+    def paths_touched_by(self, rows: DataFrame) -> list[str]:
+        """Of the current ``paths``, only the subfolders of the parts that these rows fall into."""
+        paths = self.paths()
+        if self.part is None or not paths:
+            return paths
+        touched = {f"part={value}" for (value,) in rows.select(self.part).distinct().collect()}
+        return [f"{path}/{name}" for path in paths for name in self._names_in(path) if name in touched]
+
     def superseded_paths(self) -> list[str]:
         """The folders from before the last finished ``replace``, whose data files a retention policy may expire."""
         writes = self._writes()
@@ -119,7 +132,7 @@ class StoredTable:
         spark, paths = self.folder.spark, self.paths() if paths is None else paths
         if not paths:
             return empty_table(spark, self.schema)
-        return spark.read.load(paths, self.file_format, self.schema, **self.options)
+        return spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=self.part is not None)
 
     def rows_written(self, label: str) -> DataFrame:
         """The rows of the finished write with this label."""
@@ -146,7 +159,10 @@ class StoredTable:
         return [Write(int(name["number"]), name["kind"], name["label"] or "") for name in found]
 
     def _is_finished(self, write: Write) -> bool:
-        return self.folder.has(f"{write.name}/{_FINISHED}")
+        if write not in self._finished and self.folder.has(f"{write.name}/{_FINISHED}"):
+            if not write.label.startswith(_JOINT) or _joint_commits(self).has(write.label):
+                self._finished.add(write)
+        return write in self._finished
 
     def _paths_labelled(self, label: str) -> list[str]:
         labelled = (write for write in self._writes() if write.label == label)
@@ -159,28 +175,22 @@ class StoredTable:
         if label and any(write.label == label and self._is_finished(write) for write in earlier):
             return
         write = Write(earlier[-1].number + 1 if earlier else 1, kind, label)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.options(**self.options).save((self.folder / write.name).path, self.file_format)
+        writer = rows.write
+        if self.part is not None:
+            writer = rows.withColumn("part", self.part).hint("rebalance", "part").write.partitionBy("part")
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.save((self.folder / write.name).path, "parquet")
 
 
-class CsvTable(StoredTable):
-    """A stored table in RFC 4180 style CSV, which keeps every character of every field.
+def replace_together(contents: Mapping[StoredTable, DataFrame]) -> None:
+    """Replace several tables of one folder such that a stop leaves all of them old or all of them new.
 
-    Spark's defaults would trim fields, escape quotes with a backslash, write '' as two quotes and drop NULs.
-    Records end in a line feed, since Spark rewrites line breaks inside fields to any other separator.
+    Their writes share a label, and count only once a file of that name has been published beside the tables.
     """
+    label, commits = f"{_JOINT}{uuid4().hex}", _joint_commits(next(iter(contents)))
+    for_each(commits.spark, contents, lambda table: table.replace(contents[table], label))
+    commits.publish_text(label, "")
+
 
-    file_format = "csv"
-    options = {
-        "header": "true",
-        "mode": "FAILFAST",
-        "encoding": "UTF-8",
-        "lineSep": "\n",
-        "multiLine": "true",
-        "escape": '"',
-        "charToEscapeQuoteEscaping": '"',
-        "nullValue": "",
-        "emptyValue": "",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    }
+def _joint_commits(table: StoredTable) -> Folder:
+    return Folder(table.folder.spark, table.folder.url().rpartition("/")[0]) / "commits"

@@ -1,6 +1,6 @@
 """Live views of the download attempt log: outcomes, error rates and working sessions."""
 
-from collections.abc import Sequence
+from abc import abstractmethod
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -12,131 +12,129 @@ from gleanery.downloads.verdicts import with_verdict
 from gleanery.functions.statuses import attempt_failed
 from gleanery.functions.times import microseconds, time_slot
 from gleanery.operators.intervals import with_stretch
-from gleanery.operators.joins import union_all
 from gleanery.schemas import FETCH_LOG
 from gleanery.settings import DEFAULTS, Settings
+from gleanery.storage.scratch import stage
 from gleanery.streaming.runner import Batch, StreamJob
-from gleanery.streaming.upserts import UpsertTable, highest_wins
+from gleanery.streaming.upserts import UpsertTable
+from gleanery.vocabulary import FAILED_SERVER
+
+_DAY = timedelta(days=1)
+
+# A copy of an attempt shares its start, so it can only be among the attempts of that day.
+_IDENTITY = [*FETCH_LOG.key, "started_at"]
 
 
 class AttemptStream(StreamJob):
-    """A stream over the distinct attempts whose later batches overwrite the rows of earlier ones.
+    """A summary of the distinct attempts, in which a repeat counts once however late it comes.
 
-    Spark's state store remembers every attempt, so that a repeat counts once however late it comes.
-    Where a limit is acceptable, ``max_lateness`` (such as '3 days') sets a watermark on ``started_at``:
-    older attempts are then forgotten, and ignored if they still arrive.
+    The attempts seen so far are stored by day, and a batch is compared only with the days that it touches. The
+    summary of its new attempts is appended, so Spark holds no state and no watermark drops a row.
     """
 
     inputs = (FETCH_LOG,)
-    keys: Sequence[str]
 
-    def __init__(self, archive: Archive, settings: Settings = DEFAULTS, max_lateness: str | None = None):
+    def __init__(self, archive: Archive, settings: Settings = DEFAULTS):
         super().__init__(archive, settings)
-        self.max_lateness = max_lateness
-        self.table = UpsertTable(archive.result(self.name), highest_wins(self.keys, ["batch"]))
+        self.table = UpsertTable(archive.result(self.name), self.merge)
+        self.seen = UpsertTable(archive.result(f"{self.name}_seen", time_slot("started_at", _DAY)), lambda rows: rows)
+
+    @abstractmethod
+    def summarise(self, attempts: DataFrame) -> DataFrame:
+        """The summary of some distinct attempts."""
 
-    def distinct(self, attempts: DataFrame, *columns: Column | str) -> DataFrame:
-        """Each attempt once, with its key, its start and the given columns."""
-        identity = [*FETCH_LOG.key, "started_at"]
-        narrow = attempts.select(*identity, *columns)
-        if self.max_lateness:
-            narrow = narrow.withWatermark("started_at", self.max_lateness)
-        return narrow.dropDuplicates(identity)
+    @abstractmethod
+    def merge(self, summaries: DataFrame) -> DataFrame:
+        """One summary from those of different attempts."""
 
     def create_tables(self, no_rows: DataFrame) -> None:
-        self.table.stored.create(self._stamped(no_rows, 0).schema)
+        self.table.stored.create(self.summarise(no_rows).schema)
+        self.seen.stored.create(no_rows.select(_IDENTITY).schema)
 
     def store(self, batch: Batch) -> None:
-        self.table.upsert(self._stamped(batch.rows, batch.number), batch.label)
+        """The summary is written first: a replay then finds either it done or the same attempts still new."""
+        known = self.seen.read(matching=batch.rows.select(_IDENTITY))
+        new = stage(batch.rows.distinct().join(known, _IDENTITY, "left_anti"))
+        self.table.upsert(self.summarise(new), batch.label)
+        self.seen.upsert(new.select(_IDENTITY), batch.label)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("batch")
-
-    @staticmethod
-    def _stamped(rows: DataFrame, number: int) -> DataFrame:
-        return rows.withColumn("batch", F.lit(number).cast("bigint"))
+        return self.table.read()
 
 
 class OutcomeStream(AttemptStream):
     """The status of each download, corrected whenever an earlier attempt arrives late."""
 
     name = "download_outcomes"
-    keys = ("download_id",)
-    output_mode = "update"
 
     def transform(self, attempts: DataFrame) -> DataFrame:
-        judged = self.distinct(with_verdict(attempts, self.settings), "verdict")
-        return judged.groupBy("download_id").agg(*outcome_aggregates(self.settings), F.count("*").alias("attempts"))
+        return with_verdict(attempts, self.settings).select(*_IDENTITY, "verdict")
+
+    def summarise(self, attempts: DataFrame) -> DataFrame:
+        return attempts.groupBy("download_id").agg(*outcome_aggregates(self.settings), F.count("*").alias("attempts"))
+
+    def merge(self, summaries: DataFrame) -> DataFrame:
+        return summaries.groupBy("download_id").agg(
+            F.coalesce(F.min_by("status", "deciding_attempt"), F.lit(FAILED_SERVER)).alias("status"),
+            F.min("deciding_attempt").alias("deciding_attempt"),
+            *_sums("attempts"),
+        )
 
 
 class RateLimitStream(AttemptStream):
     """Attempts, refusals and errors per source in one-hour windows that start every quarter of an hour."""
 
     name = "rate_limits"
-    keys = ("source", "window_start")
-    output_mode = "update"
 
     def transform(self, attempts: DataFrame) -> DataFrame:
-        status = F.col("http_status")
-        windows = (
-            self.distinct(attempts, "source", "http_status", "net_error", "bytes_read")
-            .groupBy("source", F.window("started_at", "1 hour", "15 minutes"))
-            .agg(
-                F.count("*").alias("attempts"),
-                F.count_if(status == 429).alias("rate_limited"),
-                F.count_if(status == 503).alias("unavailable"),
-                F.count_if("net_error").alias("net_errors"),
-                F.coalesce(F.sum("bytes_read"), F.lit(0)).alias("bytes_read"),
-            )
+        return attempts.select(*_IDENTITY, "source", "http_status", "net_error", "bytes_read")
+
+    def summarise(self, attempts: DataFrame) -> DataFrame:
+        windows = attempts.withColumn("window_start", F.window("started_at", "1 hour", "15 minutes")["start"])
+        return windows.groupBy("source", "window_start").agg(
+            F.count("*").alias("attempts"),
+            F.count_if(F.col("http_status") == 429).alias("rate_limited"),
+            F.count_if(F.col("http_status") == 503).alias("unavailable"),
+            F.count_if("net_error").alias("net_errors"),
+            *_sums("bytes_read"),
         )
-        share = (F.col("rate_limited") / F.col("attempts")).alias("limited_share")
-        return windows.select("source", F.col("window.start").alias("window_start"), *windows.columns[2:], share)
+
+    def merge(self, summaries: DataFrame) -> DataFrame:
+        return summaries.groupBy("source", "window_start").agg(*_sums(*summaries.columns[2:]))
+
+    def result(self) -> DataFrame:
+        return super().result().withColumn("limited_share", F.col("rate_limited") / F.col("attempts"))
 
 
 class SessionStream(AttemptStream):
     """Working sessions per project folder: attempts that follow each other within ten minutes.
 
-    Without a watermark Spark's session windows emit all sessions with every batch. Here a batch is
-    summed up per folder and ten-minute slot, within which no gap can end a session, and these pieces
-    are merged with the stored sessions of the same folders. A session absorbed by another is marked.
+    Without a watermark Spark's session windows emit all sessions with every batch. Here a batch stores the
+    sessions of its own attempts, and merging joins those that touch. Pieces that start in the same ten-minute
+    slot always do, so they are summed up first and a hot folder is sorted with one row per slot.
     """
 
     name = "download_sessions"
-    keys = ("source", "project_folder", "session_start")
     _FOLDER = ("source", "project_folder")
-    _COUNTS = ("attempts", "failures", "bytes_read")
     _MAX_GAP = timedelta(minutes=10)
 
     def transform(self, attempts: DataFrame) -> DataFrame:
-        return self.distinct(attempts, *self._FOLDER, "bytes_read", attempt_failed().alias("failed")).select(
-            *self._FOLDER,
-            F.col("started_at").alias("session_start"),
-            F.col("started_at").alias("session_end"),
-            F.lit(1).cast("bigint").alias("attempts"),
-            F.col("failed").cast("bigint").alias("failures"),
-            F.coalesce("bytes_read", F.lit(0)).alias("bytes_read"),
-            F.lit(False).alias("is_absorbed"),
-        )
+        return attempts.select(*_IDENTITY, *self._FOLDER, "bytes_read", attempt_failed().cast("int").alias("failures"))
 
-    def store(self, batch: Batch) -> None:
-        arrived = self._stamped(batch.rows, batch.number)
-        slots = self._summed(arrived, time_slot("session_start", self._MAX_GAP).alias("slot")).drop("slot")
-        earlier = self.table.read(matching=batch.rows.select(*self._FOLDER).distinct()).where("NOT is_absorbed")
-        bounds = F.unix_micros("session_start"), F.unix_micros("session_end")
-        pieces = with_stretch(union_all([earlier, slots]), self._FOLDER, *bounds, microseconds(self._MAX_GAP))
-        sessions = self._summed(pieces, F.col("stretch")).drop("stretch")
-        absorbed = earlier.join(sessions, list(self.keys), "left_anti").withColumn("is_absorbed", F.lit(True))
-        changes = union_all([sessions.where(F.col("batch") == batch.number), absorbed])
-        self.table.upsert(self._stamped(changes, batch.number), batch.label)
+    def summarise(self, attempts: DataFrame) -> DataFrame:
+        moment = F.col("started_at")
+        return self.merge(attempts.withColumns({"session_start": moment, "session_end": moment, "attempts": F.lit(1)}))
 
-    def result(self) -> DataFrame:
-        return super().result().where("NOT is_absorbed").drop("is_absorbed")
+    def merge(self, summaries: DataFrame) -> DataFrame:
+        slots = self._summed(summaries, time_slot("session_start", self._MAX_GAP))
+        bounds = F.unix_micros("session_start"), F.unix_micros("session_end")
+        return self._summed(with_stretch(slots, self._FOLDER, *bounds, microseconds(self._MAX_GAP)), F.col("stretch"))
 
     def _summed(self, pieces: DataFrame, part: Column) -> DataFrame:
-        return pieces.groupBy(*self._FOLDER, part).agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
-            *(F.sum(name).alias(name) for name in self._COUNTS),
-            F.lit(False).alias("is_absorbed"),
-            F.max("batch").alias("batch"),
-        )
+        ends = F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end")
+        parts = pieces.groupBy(*self._FOLDER, part.alias("part"))
+        return parts.agg(*ends, *_sums("attempts", "failures", "bytes_read")).drop("part")
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names]

@@ -1,6 +1,7 @@
 """Streams over the log of status writes."""
 
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,18 +22,22 @@ class StatusCountStream(StreamJob):
     """A live copy of the archive's files table, and its counts per repository and status.
 
     The copy and the counts are taken when the stream first starts. After that each batch moves the counts by
-    its own changes and never counts the table again.
+    its own changes and never counts the table again. The copy is stored in buckets of neighbouring ids, since files
+    are downloaded in about the order of their ids, and a batch reads only the buckets of its own files.
     """
 
     name = "status_counts"
     inputs = (STATUS_UPDATES,)
+    _ID_BITS_PER_RUN = 18
+    _BUCKETS = 2**14
 
-    @property
+    @cached_property
     def files(self) -> UpsertTable:
         """The live files table, with each file's ``repository_id`` and the ``last_seq`` applied to it."""
-        return UpsertTable(self.archive.result("live_files"), highest_wins(["id"], ["last_seq"]))
+        bucket = F.pmod(F.shiftright("id", self._ID_BITS_PER_RUN), F.lit(self._BUCKETS))
+        return UpsertTable(self.archive.result("live_files", bucket), highest_wins(["id"], ["last_seq"]))
 
-    @property
+    @cached_property
     def _counts(self) -> StoredTable:
         return self.archive.result(self.name)
 
@@ -79,7 +84,8 @@ class UnrecordedDownloadStream(StreamJob):
     An outer stream-stream join would need watermarks, lose late rows and hold back the newest starts.
     Instead a start is listed at once and struck off when its write turns up. Of a file's writes only
     the first and last in each 15-minute slot are kept. They decide every start, so matching is an
-    equi-join on two slots however many writes a file has.
+    equi-join on two slots however many writes a file has. Starts and slots are stored by day, and a batch
+    reads only the days that it touches and merges only its own files' slots.
     """
 
     name = "unrecorded_downloads"
@@ -87,16 +93,16 @@ class UnrecordedDownloadStream(StreamJob):
     _START = ("download_id", "file_id", "source", "started_at")
     _GRACE = timedelta(minutes=15)
 
-    @property
+    @cached_property
     def _starts(self) -> UpsertTable:
-        return UpsertTable(self.archive.result(self.name), highest_wins(["download_id"], ["is_recorded"]))
+        return UpsertTable(self._by_day(self.name), highest_wins(["download_id"], ["is_recorded"]))
 
-    @property
+    @cached_property
     def _slots(self) -> UpsertTable:
         def first_and_last(slots: DataFrame) -> DataFrame:
             return slots.groupBy("file_id", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
 
-        return UpsertTable(self.archive.result("status_write_slots"), first_and_last)
+        return UpsertTable(self._by_day("status_write_slots"), first_and_last)
 
     def transform(self, attempts: DataFrame, updates: DataFrame) -> DataFrame:
         starts = attempts.where("attempt = 1 AND file_id IS NOT NULL").select(*self._START)
@@ -108,28 +114,35 @@ class UnrecordedDownloadStream(StreamJob):
     def store(self, batch: Batch) -> None:
         written = (F.unix_micros("updated_at").alias(end) for end in ("first", "last"))
         writes = batch.rows.select("file_id", self._slot("updated_at").alias("slot"), *written)
-        new_slots = self._slots.merge(writes.where("slot IS NOT NULL"))
+        new_slots = stage(self._slots.merge(writes.where("slot IS NOT NULL")))
         self._slots.upsert(new_slots, batch.label)
 
         arrived = batch.rows.where("download_id IS NOT NULL").select(*self._START).distinct()
-        earliest_slot = batch.rows.agg(F.min(self._slot("started_at"))).first()[0]
-        slots_in_reach = self._slots.stored.read().where(F.col("slot") >= F.lit(earliest_slot))
-        unrecorded = arrived.join(self._recorded(arrived, slots_in_reach), "download_id", "left_anti")
-        struck_off = self._recorded(self.result(), new_slots).distinct()
+        in_reach = self._slots.read(self._two_slots(arrived, self._slot("started_at")).select("file_id", "slot"))
+        unrecorded = arrived.join(self._recorded(arrived, in_reach), "download_id", "left_anti")
+        waiting = self._starts.read(self._two_slots(new_slots, F.col("slot") - 1).select("file_id", "slot"))
+        struck_off = self._recorded(waiting.where("NOT is_recorded"), new_slots).distinct()
         self._starts.upsert(self._marked(unrecorded, False).union(self._marked(struck_off, True)), batch.label)
 
     def result(self) -> DataFrame:
-        return self._starts.read().where("NOT is_recorded").drop("is_recorded")
+        return self._starts.read().where("NOT is_recorded").select(*self._START)
+
+    def _by_day(self, name: str) -> StoredTable:
+        return self.archive.result(name, F.floor(F.col("slot") / (timedelta(days=1) // self._GRACE)))
+
+    @staticmethod
+    def _two_slots(rows: DataFrame, first: Column) -> DataFrame:
+        return rows.withColumn("slot", F.explode(F.array(first, first + 1)))
 
     def _slot(self, moment: str) -> Column:
         return time_slot(moment, self._GRACE)
 
     def _marked(self, starts: DataFrame, is_recorded: bool) -> DataFrame:
-        return starts.select(*self._START, F.lit(is_recorded).alias("is_recorded"))
+        slot = self._slot("started_at").alias("slot")
+        return starts.select(*self._START, slot, F.lit(is_recorded).alias("is_recorded"))
 
     def _recorded(self, starts: DataFrame, slots: DataFrame) -> DataFrame:
         """The starts whose grace period holds a write of these slots, possibly more than once."""
-        start, own_slot = F.unix_micros("started_at"), self._slot("started_at")
-        probes = starts.withColumn("slot", F.explode(F.array(own_slot, own_slot + 1)))
+        start, probes = F.unix_micros("started_at"), self._two_slots(starts, self._slot("started_at"))
         in_time = (F.col("last") >= start) & (F.col("first") <= start + microseconds(self._GRACE))
         return skew_join(probes, slots, ["file_id", "slot"]).where(in_time).select(*self._START)

@@ -27,12 +27,13 @@ FILE_NAMES += ["ö.txt", "😀.pdf", "n" * 120, "s" * 96 + ".tar.gz", "s" * 97 +
 ANY_STATUS = [*STATUSES, *STATUSES, None, "", "succeeded", "SUCCEEDED "]
 HEADS = [b"", b"PK\x03\x04", b"<?xml?>", b"\xef\xbb\xbf<a/>", b"\xff\xfe<HTML>", b"<!DocType x", b"data", b"\x03\xc6"]
 HEADS += [b"\xe4" * 495 + b"<html", b"\xe4" * 496 + b"<html", b"PK", b"PK data"]
+SIZES = [4, 7, 0, 12, 10**18 - 1, 10**18, "4", 4.0, -4, None, MISSING]
 STUDIES = ["KSD1", "KSD2", "ksd2", "KSD22", "KSD3892", "KSD3847"]
 DOIS = [f"10.5/g.{number}" for number in range(40)] + ["10.5/ä *~+%", "10.5/", "bare"]
 
 
 def awkward_tables(seed: int) -> dict[schemas.Table, list[dict]]:
-    """All twelve tables. Those that may hold copies do, and all are shuffled."""
+    """All thirteen tables. Those that may hold copies do, and all are shuffled."""
     dice = _Dice(seed)
     landed = {
         schemas.SEARCH_PAGES: list(dice.search_pages()),
@@ -44,6 +45,7 @@ def awkward_tables(seed: int) -> dict[schemas.Table, list[dict]]:
     }
     tables = {table: rows + dice.choices(rows, k=len(rows) // 8) for table, rows in landed.items()}
     tables |= {schemas.LANDED_FILES: list(dice.landed_files()), **dice.catalog()}
+    tables[schemas.FILE_ADDRESSES] = list(dice.file_addresses())
     return {table: dice.sample(rows, len(rows)) for table, rows in tables.items()}
 
 
@@ -129,7 +131,8 @@ class _Dice(Random):
         def file():
             relations = self.some(["stash:file-download", "stash:download", "self"], 3)
             links = _object(**{relation: self.link(f"/f/{self.randrange(30)}") for relation in relations})
-            return _object(path=self.or_nothing(self.choice(FILE_NAMES)), name=self.or_nothing("b.TXT"), _links=links)
+            named = _object(path=self.or_nothing(self.choice(FILE_NAMES)), name=self.or_nothing("b.TXT"), _links=links)
+            return named | _object(size=SIZES[len(json.dumps(named)) % len(SIZES)])
 
         files = [self.mostly(file(), None, 3, odds=0.9) for _ in range(self.randint(0, 4))]
         return _object(_embedded={"stash:files": files}, _links=_object(next=self.link(self.list_path())))
@@ -252,6 +255,11 @@ class _Dice(Random):
             length = self.mostly(len(content), LIMIT, LIMIT + 1)
             yield {"path": path, "modified_at": self.moment(), "length": length, "content": content}
 
+    def file_addresses(self):
+        for file_id in self.sample(range(1, 270), 200):
+            url = self.mostly(f"{SITE}/f/{self.randrange(40)}", STUDY_DOWNLOAD, STUDY_DOWNLOAD, None, "")
+            yield {"file_id": file_id, "file_url": url, "referrer_url": self.mostly(None, "", "https://r.example")}
+
     def project(self, project_id):
         repository_id, url = self.pick((2, SITE), (2, SITE), (11, "https://www.ksd.example"), (11, " "), (0, ""))
         doi = self.mostly(self.choice(DOIS), "hot", odds=0.67)

@@ -15,7 +15,7 @@ from xml.parsers.expat import ExpatError
 from gleanery import schemas
 from gleanery.functions.statuses import STATUS_COUNTERS
 from gleanery.queries import catalog_sql, downloads_sql, search_sql
-from gleanery.vocabulary import FAILED_LOGIN, FAILED_SERVER, SUCCEEDED
+from gleanery.vocabulary import FAILED_LARGE, FAILED_LOGIN, FAILED_SERVER, SUCCEEDED
 from tests.support import sql_rows, table_rows
 
 CATALOGUE = "https://services.ksd.example/catalogue/"
@@ -185,16 +185,30 @@ class BruteForce:
                 rows[-1]["ending"] = "interrupted" if kept[-1]["token"] else "complete"
         return only(rows, "feed_id page usable running_total ending")
 
+    def _fate(self, table, feed_id: int, page: int) -> str:
+        tries = [row for row in self._table(table) if (row["feed_id"], row["page"]) == (feed_id, page)]
+        if any(map(_succeeded, tries)):
+            return "answered"
+        return "gone" if {404, 410} & {row["http_status"] for row in tries} else "failed" if tries else "missing"
+
     def next_feed_requests(self):
-        kept, rows = grouped(self.feed_cutoff(), "feed_id"), []
-        for (feed_id,), tries in grouped(self._table(schemas.FEED_PAGES), "feed_id").items():
-            pages, set_spec = len(kept[feed_id,]), min(row["set_spec"] for row in tries)
-            token = self._feeds()[feed_id][pages]["token"] if pages else None
-            arguments = {"resumptionToken": token} if pages else {"metadataPrefix": "oai_dc", "set": set_spec}
-            url = "https://services.ksd.example/v0/oai?verb=ListRecords&" + urlencode(arguments, quote_via=quote)
-            if token or not pages:
-                rows.append(dict(feed_id=feed_id, set_spec=set_spec, page=pages + 1, request_token=token, url=url))
-        return rows
+        kept, due = grouped(self.feed_cutoff(), "feed_id"), defaultdict(list)
+        for (feed_id,), tries in sorted(grouped(self._table(schemas.FEED_PAGES), "feed_id").items()):
+            read, pages, set_spec = len(kept[feed_id,]), self._feeds()[feed_id], min(row["set_spec"] for row in tries)
+            token, fate = pages[read]["token"] if read else None, self._fate(schemas.FEED_PAGES, feed_id, read + 1)
+            due[set_spec] = [row for row in due[set_spec] if row["reason"] != "restart"]
+            if (read and not token) or pages.get(read + 1, {}).get("error_code") == "noRecordsMatch":
+                due[set_spec] = []
+            elif fate in ("missing", "failed"):
+                due[set_spec].append({"feed_id": feed_id, "page": read + 1, "request_token": token, "reason": fate})
+            elif fate == "answered" or read:
+                due[set_spec].append({"feed_id": None, "page": 1, "request_token": None, "reason": "restart"})
+
+        def url(set_spec: str, token: str | None) -> str:
+            arguments = {"resumptionToken": token} if token else {"metadataPrefix": "oai_dc", "set": set_spec}
+            return "https://services.ksd.example/v0/oai?verb=ListRecords&" + urlencode(arguments, quote_via=quote)
+
+        return [row | {"set_spec": name, "url": url(name, row["request_token"])} for name in due for row in due[name]]
 
     def feed_token_chain(self):
         rows = []
@@ -216,15 +230,30 @@ class BruteForce:
             )
         return rows
 
-    def open_study_list(self):
-        answers, rows = self._answers(schemas.LISTING_PAGES), []
+    def _listings(self):
+        """Each feed with the bodies read of its listing, and whether that is finished."""
+        answers = self._answers(schemas.LISTING_PAGES)
         for feed_id in {*self._feeds(), *(feed_id for feed_id, _ in answers)}:
-            bodies = []
-            while (answer := answers.get((feed_id, len(bodies)))) and _succeeded(answer):
+            bodies, is_finished = [], False
+            while not is_finished and (answer := answers.get((feed_id, len(bodies)))) and _succeeded(answer):
                 bodies.append(answer["body"] or "")
                 counters = re.findall(r"Showing\s+([0-9]+)\s*/\s*([0-9]+)", bodies[-1])
-                if not any(int(shown) < int(total) for shown, total in counters[:1]):
-                    break
+                is_finished = not any(int(shown) < int(total) for shown, total in counters[:1])
+            yield feed_id, bodies, is_finished
+
+    def next_listing_requests(self):
+        url = CATALOGUE + "index?limit=50&study_language=en&lang=en&page={}&field=publishing_date&direction=descending"
+        url += "&dissemination_policy_string_facet=A&data_kind_string_facet=Qualitative"
+        stops = [(feed_id, len(bodies)) for feed_id, bodies, is_finished in self._listings() if not is_finished]
+        return [
+            {"feed_id": feed_id, "page": page, "reason": fate, "url": url.format(page)}
+            for feed_id, page in stops
+            if (fate := self._fate(schemas.LISTING_PAGES, feed_id, page)) != "gone"
+        ]
+
+    def open_study_list(self):
+        rows = []
+        for feed_id, bodies, _ in self._listings():
             studies = dict.fromkeys(re.findall(r"/CATALOGUE/(KSD[0-9]+)\?", " ".join(bodies).upper()))
             for ordinal, study in enumerate(studies or ["KSD3892", "KSD3847"], 1):
                 rows.append({"feed_id": feed_id, "study_number": study, "ordinal": ordinal, "is_default": not studies})
@@ -412,13 +441,50 @@ class BruteForce:
             for (source,), records in grouped(self._records(), "source").items()
         ]
 
+    def _highest_id(self, table) -> int:
+        return max((row["id"] for row in self._table(table)), default=0)
+
     def download_queue(self):
-        written = self._written(schemas.FILES)
-        files = [{"referrer_url": "", "file_id": row["id"]} | row | row["value"] for row in written]
-        wanted = grouped((file for file in files if file["file_url"] and file["state"] != "landed"), "path")
-        rows = [sharing[0] | {"files": len(sharing)} for sharing in wanted.values()]
+        addresses = {row["file_id"]: row for row in self._table(schemas.FILE_ADDRESSES)}
+        known = {row["id"]: row | addresses.get(row["id"], {}) for row in self._table(schemas.FILES)}
+        files = [known[row["file_id"]] | row for row in self._sql(downloads_sql.ALREADY_LANDED)]
+        ids = count(self._highest_id(schemas.FILES) + 1)
+        for project in self._projects(after_id=self._highest_id(schemas.PROJECTS)):
+            files += [file | {"file_id": next(ids), "project_id": project["id"]} for file in project["catalog_files"]]
+
+        downloads = defaultdict(list)
+        for row in self._sql(downloads_sql.DOWNLOAD_OUTCOMES):
+            for key in (row["file_id"], (row["file_url"], ""), (row["file_url"], row["referrer_url"])):
+                downloads[key].append((row["download_id"], row["status"]))
+
+        def is_due(file: dict) -> bool:
+            tried = downloads[file["file_id"]] + downloads[file["file_url"], file["referrer_url"]]
+            settled = {None, SUCCEEDED, FAILED_LARGE, None if file["referrer_url"] else FAILED_LOGIN}
+            return file["status"] not in settled and (not tried or max(tried)[1] == FAILED_SERVER)
+
+        files = [file | {"referrer_url": file.get("referrer_url") or ""} for file in files if file.get("file_url")]
+        wanted = grouped((file for file in files if file["state"] != "landed" and is_due(file)), "path").values()
+        rows = [min(sharing, key=lambda file: file["file_id"]) | {"files": len(sharing)} for sharing in wanted]
         return only(rows, "path file_id project_id file_name file_url referrer_url state files")
 
+    def download_size_audit(self):
+        responses = sorted(filter(_succeeded, self._table(schemas.API_RESPONSES)), key=lambda row: row["response_id"])
+        bodies = {row["url"]: row["body"] for row in responses}
+        read = {values_of(row, "download_id attempt"): row["bytes_read"] for row in self._table(schemas.FETCH_LOG)}
+        downloads = sorted(self._sql(downloads_sql.DOWNLOAD_OUTCOMES), key=lambda row: row["download_id"])
+        downloaded = {row["file_url"]: read.get(values_of(row, "download_id deciding_attempt")) for row in downloads}
+        rows = []
+        for project in self._projects(["Grove"], download=True):
+            for file in (file for file in project["catalog_files"] if file["status"] == SUCCEEDED):
+                element = json.loads(bodies[file["list_url"]])["_embedded"]["stash:files"][file["position"] - 1]
+                listed, evidence, actual = element.get("size"), "download", downloaded.get(file["file_url"])
+                if file["state"] == "landed":
+                    evidence, actual = "disk", self._download_facts()[1][file["path"]]["length"]
+                if re.fullmatch("[0-9]{1,18}", json.dumps(listed)) and actual not in (None, listed):
+                    sizes = {"evidence": evidence, "listed_bytes": listed, "actual_bytes": actual}
+                    rows.append(file | sizes | {"project_id": project["id"]})
+        return only(rows, "project_id position file_name file_url path evidence listed_bytes actual_bytes")
+
     def harvest_search_job(self):
         projects = [project | self._counts(project) for project in self._projects(["Grove"], download=True)]
         return only(projects, f"id query_string doi title keywords persons licenses files {' '.join(STATUS_COUNTERS)}")
@@ -434,7 +500,7 @@ class BruteForce:
         before = self._sql(catalog_sql.CATALOG_STATS_JOB)
         figures = Counter({(row["metric"], row["detail"]): row["value"] for row in before})
         for table in schemas.CATALOG_TABLES:
-            figures["max_id", table.name] = max((row["id"] for row in self._table(table)), default=0)
+            figures["max_id", table.name] = self._highest_id(table)
         for project in self._projects(download=True, after_id=figures["max_id", "catalog_projects"]):
             figures["by_source", project["repository_url"]] += 1
             for name, number in self._counts(project).items():
@@ -446,7 +512,9 @@ class BruteForce:
             for (metric, detail), value in figures.items()
         ]
 
-    def catalog_merge_job(self):
+    def _merged_projects(self) -> list[dict]:
+        """The merged table, each row with the ``incoming`` project that met or became it."""
+
         def first_of_each_key(projects):
             keyed = ((row["repository_id"], row["doi"] or row["project_url"], row) for row in projects)
             return {(repository, key): project for repository, key, project in reversed(list(keyed)) if key}
@@ -457,12 +525,36 @@ class BruteForce:
         for key, project in sorted(first_of_each_key(self._projects()).items(), key=lambda item: item[1]["id"]):
             (fresh,) = only([project], "title description upload_date")
             if key not in known:
-                table.append(project | {"id": table[-1]["id"] + 1 if table else 1, "action": "inserted"})
+                known[key] = project | {"id": table[-1]["id"] + 1 if table else 1, "action": "inserted"}
+                table.append(known[key])
             elif all((known[key][name] or "") == value for name, value in fresh.items()):
                 known[key]["action"] = "unchanged"
             else:
                 known[key].update(fresh, action="updated")
-        return only(table, "id repository_id doi project_url title description upload_date action")
+            known[key]["incoming"] = project
+        return table
+
+    def catalog_merge_job(self):
+        return only(self._merged_projects(), "id repository_id doi project_url title description upload_date action")
+
+    def catalog_merge_children(self):
+        met = sorted((row for row in self._merged_projects() if "incoming" in row), key=lambda r: r["incoming"]["id"])
+        rows = []
+        for table in schemas.CHILD_TABLES:
+            name, ids = list(table.columns)[2], count(self._highest_id(table) + 1)
+            blank = {"table_name": table.name, "role": None, "file_type": None, "status": None}
+            merged = [blank | row | {"value": row[name], "action": "kept"} for row in self._table(table)]
+            existing = grouped(sorted(merged, key=lambda row: row["id"]), "project_id")
+            for project, child in ((project, child) for project in met for child in project["incoming"][table.name]):
+                child, own = child if table == schemas.FILES else {name: child}, existing[project["id"],]
+                child = blank | child | {"value": child[name], "role": "AUTHOR" if table == schemas.PERSONS else None}
+                if table == schemas.LICENSES and own:
+                    if self._standard_license(own[0]["value"]) != child["value"]:
+                        own[0].update(value=child["value"], action="updated")
+                elif all(values_of(row, "value role") != values_of(child, "value role") for row in own):
+                    merged.append(child | {"id": next(ids), "project_id": project["id"], "action": "inserted"})
+            rows += merged
+        return only(rows, "table_name id project_id value role file_type status action")
 
     def search_term_cover(self):
         terms = {row["search_id"]: row["query_string"] for row in self._table(schemas.SEARCH_PAGES)}

@@ -55,6 +55,8 @@ def tables_dir(tmp_path_factory):
     def folder_of(name: str) -> str:
         kind, _, seed = name.partition("-")
         if kind not in ("awkward", "empty"):
+            if "TEST_DATA_DIR" not in os.environ:
+                pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
             return str(Path(os.environ["TEST_DATA_DIR"]) / name)
         if name not in generated:
             tables = awkward_tables(int(seed or 0)) if kind == "awkward" else dict.fromkeys(ALL_TABLES, [])

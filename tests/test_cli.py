@@ -33,7 +33,7 @@ def test_harvesting_one_source_without_downloads_under_other_settings(archive, r
 
     exported_to = run(f"export ARCHIVE --table files --to {tmp_path}/csv").splitlines()[0].split(" rows in ")[1]
     (part,) = Path(exported_to).glob("part-*")
-    assert part.is_relative_to(tmp_path / "csv") and part.read_text().startswith("id,project_id,file_name")
+    assert part.parent == tmp_path / "csv" and part.read_text().startswith("id,project_id,file_name")
 
 
 def test_keeping_a_loaded_catalogue(spark, archive, run, tmp_path):
@@ -41,6 +41,8 @@ def test_keeping_a_loaded_catalogue(spark, archive, run, tmp_path):
     assert "changed" in run("apply-statuses ARCHIVE DATA")
     assert "decided_by" in run("resume ARCHIVE DATA")
     assert "inserted" in run("merge ARCHIVE DATA --source search")
+    assert "catalog_persons" in run("merge ARCHIVE DATA --source search --children")
+    assert "verdict" in run("settle-manual ARCHIVE DATA")
     assert "after" in run("compact ARCHIVE")
     assert "catalog_licenses:" in run("export ARCHIVE")
     assert "updated_files" in run("stream status_counts ARCHIVE DATA")
@@ -50,6 +52,18 @@ def test_keeping_a_loaded_catalogue(spark, archive, run, tmp_path):
     assert 0 < spark.read.parquet(f"{tmp_path}/pending").count() <= archive.result("pending_files").read().count()
 
 
+def test_the_queue_names_old_and_new_files_by_their_ids_in_the_archive(spark, archive, run, tmp_path):
+    run("load ARCHIVE DATA")
+    highest_old_id = archive.highest_id(FILES)
+    run("harvest ARCHIVE DATA --no-download")
+    run("train ARCHIVE DATA")
+    run(f"queue ARCHIVE DATA --scored --to {tmp_path}/queue")
+    queue = spark.read.parquet(f"{tmp_path}/queue").collect()
+    assert {row[1:4] for row in queue} < {row[:3] for row in archive[FILES].collect()}
+    assert {row.file_id > highest_old_id for row in queue} == {False, True}
+    assert all(0 < row.score < 1 for row in queue) and "score" in run("score ARCHIVE")
+
+
 def test_a_file_fetched_by_hand_is_registered_once(spark, archive, run, tmp_path):
     project = {"id": 3, "repository_id": 11, "download_project_folder": "KSD1"}
     archive.stored(PROJECTS).append(table_frame(spark, PROJECTS, [project]))

@@ -57,3 +57,19 @@ def test_damage_is_recognised(spark, tables_dir, table, parse, is_sound):
     parsed = rows_of(parse(table_frame(spark, table, landed)))
     assert len(parsed) == len(bodies)
     assert [bodies[row[key]] for row in parsed if (row["state"] != "malformed") != is_sound(bodies[row[key]])] == []
+
+
+def test_search_pages_are_judged_alike_in_a_session_without_any_options(spark):
+    plain = spark.newSession()
+    assert plain.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    repeats_a_key = '{"_embedded": {"stash:datasets": [{"license": {"uri": "first", "uri": "last"}}]}}'
+    pages = [{"http_status": 200, "body": body} for body in (repeats_a_key, repeats_a_key + "],[")]
+    parsed = search.parse_search_pages(table_frame(plain, SEARCH_PAGES, pages), ["license"])
+    assert sorted(parsed.select("state", "hits.license").collect()) == [("malformed", []), ("ok", ["last"])]
+
+
+def test_markup_inside_a_feed_value_stays_part_of_its_text(spark):
+    record = "<record><header/><metadata><dc><title>Foo <i>bar</i> baz</title></dc></metadata></record>"
+    page = {"http_status": 200, "body": f"<OAI-PMH><ListRecords>{record}</ListRecords></OAI-PMH>"}
+    parsed = feed.parse_feed_pages(table_frame(spark, FEED_PAGES, [page]), ["title"])
+    assert parsed.first().entries[0].title == "Foo <i>bar</i> baz"

@@ -112,6 +112,7 @@ def test_host(check):
 def test_a_json_body_is_exactly_one_value(check):
     bodies = {' {"a": 1}\n': True, "[]": True, '{"a": {"b": 1}': False, '{"a": 1}}': False, "{}{}": False, "": False}
     bodies |= {"{},{}": False, "{'a': 1}": False, '{"other": NaN}': False, '{"other": [1,]}': False, None: False}
+    bodies |= {"{}],[": False, "],[{}": False}
     check(lambda body: documents.json_document(body, "a: string").isNotNull(), bodies)
 
 

@@ -7,12 +7,14 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gleanery.concurrency import together
-from gleanery.plans.export import export_table, read_export
+from gleanery.plans.export import export_table
+from gleanery.storage.exports import CsvExport
 from gleanery.storage.folders import Folder
 from gleanery.storage.scratch import RollingStage, scratch_scope, shared_folder, stage
-from gleanery.storage.tables import CsvTable, SchemaMismatch, StoredTable
+from gleanery.storage.tables import SchemaMismatch, StoredTable, replace_together
 from gleanery.streaming.upserts import UpsertTable, highest_wins
 from tests.support import files_below, frame
 
@@ -24,7 +26,7 @@ def table(spark, tmp_path):
 
 @pytest.fixture
 def export(spark, tmp_path):
-    return CsvTable(Folder(spark, tmp_path / "export"))
+    return CsvExport(Folder(spark, tmp_path / "export"))
 
 
 def ids(rows) -> list[int]:
@@ -67,6 +69,16 @@ def test_a_stopped_write_leaves_the_old_table(spark, table, stop_at_write):
     assert ids(table.read()) == [5, 6]
 
 
+def test_tables_replaced_together_are_all_old_or_all_new(spark, table, tmp_path, stop_at_write):
+    tables = [table, StoredTable(Folder(spark, tmp_path / "other"))]
+    replace_together(dict.fromkeys(tables, spark.range(1)))
+    with stop_at_write(tables[1]):
+        replace_together(dict.fromkeys(tables, spark.range(2)))
+    assert [ids(table.read()) for table in tables] == [[0], [0]]
+    replace_together(dict.fromkeys(tables, spark.range(3)))
+    assert [ids(table.read()) for table in tables] == [[0, 1, 2]] * 2
+
+
 def test_other_columns_are_refused(spark, table):
     table.append(spark.range(1))
     with pytest.raises(SchemaMismatch):
@@ -101,9 +113,9 @@ def test_csv_keeps_every_character(spark, export):
     texts = [None, "", " a ", "a\rb", "a\r\nb\n", '"', '""', "a\\", '\\"x', "a,b", "#", "😀", "\0", "x" * 100_000]
     assert export_table(frame(spark, "id int, text string", list(enumerate(texts))[::-1]), export) == len(texts)
     expected = [(number, text or "") for number, text in enumerate(texts)]
-    assert sorted(read_export(export).collect()) == expected
+    assert sorted(export.read(StructType.fromDDL("id int, text string")).collect()) == expected
 
-    (part,) = Path(export.paths()[0]).glob("part-*")
+    (part,) = Path(export.folder.path).glob("part-*")
     assert part.read_bytes().startswith(b'id,text\n0,\n1,\n2, a \n3,"a\rb"\n')
     with part.open(newline="", encoding="utf-8") as lines:
         assert [(int(row["id"]), row["text"]) for row in csv.DictReader(lines)] == expected
@@ -116,20 +128,41 @@ def test_csv_survives_any_mix_of_its_special_characters(spark, export):
         return "".join(dice.choices(',"\\\r\n \t\0#a😀', k=dice.choice([0, 1, 2, 3, 8, 200])))
 
     rows = [(number, text(), text()) for number in range(50_000)]
-    export_table(frame(spark, "id int, one string, other string", rows), export)
-    assert sorted(read_export(export).collect()) == rows
+    table = frame(spark, "id int, one string, other string", rows)
+    export_table(table, export)
+    assert sorted(export.read(table.schema).collect()) == rows
 
 
 def test_csv_parts_are_in_id_order(spread_out, export):
     export_table(spread_out.range(1000).selectExpr("id * 7 % 1000 AS id"), export)
-    parts = [part.read_text().split() for part in sorted(Path(export.paths()[0]).glob("part-*"))]
+    parts = [part.read_text().split() for part in sorted(Path(export.folder.path).glob("part-*"))]
     assert len(parts) > 1 and {lines[0] for lines in parts} == {"id"}
     assert [int(line) for lines in parts for line in lines[1:]] == list(range(1000))
 
 
 def test_an_export_replaces_the_older_one_unless_it_is_empty(spark, export):
     assert [export_table(spark.range(size), export) for size in (5, 2, 0)] == [5, 2, 0]
-    assert ids(read_export(export)) == [0, 1]
+    assert ids(spark.read.csv(export.folder.path, "id int", header=True, recursiveFileLookup=True)) == [0, 1]
+    parts = sorted(Path(export.folder.path).rglob("*.csv"))
+    assert [row["id"] for part in parts for row in csv.DictReader(part.read_text().splitlines())] == ["0", "1"]
+    assert len(list(Path(export.folder.path).parent.glob(".export.versions/until-*/_SUCCESS"))) == 1
+
+
+def test_a_failed_export_leaves_the_older_one(spark, export):
+    export.replace(spark.range(2))
+    with pytest.raises(Exception, match="stopped for the test"):
+        export.replace(spark.range(1).select(F.raise_error("stopped for the test").cast("bigint").alias("id")))
+    assert ids(export.read(spark.range(0).schema)) == [0, 1]
+
+
+@pytest.mark.parametrize("foreign", ["export/notes.csv", "export"])
+def test_an_export_refuses_a_path_with_other_files(spark, export, tmp_path, foreign):
+    (tmp_path / foreign).parent.mkdir(exist_ok=True)
+    (tmp_path / foreign).write_text("mine")
+    before = files_below(tmp_path)
+    with pytest.raises(FileExistsError):
+        export_table(spark.range(2), export)
+    assert files_below(tmp_path) == before
 
 
 def exists(staged) -> bool:

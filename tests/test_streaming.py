@@ -1,26 +1,28 @@
 """Each stream ends with the batch result although its rows come shuffled, repeated and across a crash."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from gleanery.catalog.archive import working_copy
-from gleanery.schemas import FETCH_LOG
+from gleanery.schemas import FETCH_LOG, FILES, PROJECTS, STATUS_UPDATES
 from gleanery.sources.tables import TableFolder
 from gleanery.streaming.attempts import OutcomeStream, RateLimitStream, SessionStream
 from gleanery.streaming.metadata import DatasetStream, StudyStream
 from gleanery.streaming.statuses import StatusCountStream, UnrecordedDownloadStream
+from gleanery.vocabulary import STATUSES
 from tests.expected import expected_rows
-from tests.support import MONDAY, arrow_table, assert_same_rows, rows_of, table_rows
+from tests.support import MONDAY, arrow_table, assert_same_rows, rows_of, table_frame, table_rows
 
 # Each job, the query that states its result, and the result table that it writes last in a batch.
 JOBS = [
     (DatasetStream, "stream_search_ingest", "datasets"),
     (StudyStream, "stream_feed_upsert", "studies"),
-    (OutcomeStream, "stream_download_outcomes", "download_outcomes"),
-    (RateLimitStream, "stream_rate_limit_windows", "rate_limits"),
-    (SessionStream, "stream_download_sessions", "download_sessions"),
+    (OutcomeStream, "stream_download_outcomes", "download_outcomes_seen"),
+    (RateLimitStream, "stream_rate_limit_windows", "rate_limits_seen"),
+    (SessionStream, "stream_download_sessions", "download_sessions_seen"),
     (StatusCountStream, "stream_status_counts", "live_files"),
     (UnrecordedDownloadStream, "stream_unrecorded_downloads", "unrecorded_downloads"),
 ]
@@ -69,9 +71,26 @@ def test_a_late_attempt_joins_two_sessions(spark, archive, tmp_path):
     assert (session["session_end"] - session["session_start"], session["attempts"]) == (timedelta(minutes=20), 3)
 
 
-def test_a_lateness_limit_ignores_only_older_attempts(spark, archive, tmp_path):
-    landed, job = TableFolder(spark, str(tmp_path)), RateLimitStream(archive, max_lateness="1 day")
-    land(tmp_path, FETCH_LOG, "early", [attempt(1, 5000)])
-    job.catch_up(landed)
-    land(tmp_path, FETCH_LOG, "late", [attempt(2, 0), attempt(3, 4000)])
-    assert job.catch_up(landed).count() == 2 * 4
+@pytest.mark.parametrize("job", [job for job, _, _ in JOBS[2:]], ids=lambda job: job.name)
+def test_a_batch_reads_only_the_stored_parts_that_it_touches(spark, archive, tmp_path, job):
+    """The files that the first batch wrote are unreadable while the second, about another week and file, runs."""
+    landed, far_id = TableFolder(spark, str(tmp_path)), 5_000_000
+    archive.stored(PROJECTS).append(table_frame(spark, PROJECTS, [{}]))
+    archive.stored(FILES).append(table_frame(spark, FILES, [{"id": 1}, {"id": far_id}]))
+
+    def catch_up(file_id: int, minutes: int):
+        update = {"seq": file_id, "file_id": file_id, "updated_at": MONDAY + timedelta(minutes=minutes + 60)}
+        land(tmp_path, FETCH_LOG, file_id, [attempt(file_id, minutes) | {"file_id": file_id}])
+        land(tmp_path, STATUS_UPDATES, file_id, [update | {"status": STATUSES[file_id % 2]}])
+        return job(archive).catch_up(landed)
+
+    first = catch_up(1, 100).count()
+    stored = Path(archive.folder.path, "results").glob("live_files/*/part=0/*.parquet")
+    stored = stored if job is StatusCountStream else Path(archive.folder.path, "results").rglob("*.parquet")
+    contents = {file: file.read_bytes() for file in stored}
+    for file in contents:
+        file.write_bytes(b"unreadable")
+    catch_up(far_id, 20_000)
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert contents and job(archive).result().count() == 2 * first > 0

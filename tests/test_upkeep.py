@@ -6,18 +6,21 @@ import pytest
 
 from gleanery.catalog.archive import Archive, working_copy
 from gleanery.catalog.integrity import violations
-from gleanery.plans.append import append_rows
+from gleanery.catalog.rows import numbered_entries
+from gleanery.downloads.settlement import downloads_due
+from gleanery.plans.append import append_rows, register_hand_placed_files
 from gleanery.plans.compact import compact_catalog
 from gleanery.plans.ingest import ingest_landing_folder
 from gleanery.plans.load import load_catalog
-from gleanery.plans.merge import merge_projects
+from gleanery.plans.merge import merge_catalog, merge_projects
 from gleanery.plans.staging import check_saved_files, stage_feed_records, stage_search_hits, stage_search_records
-from gleanery.plans.statuses import apply_status_updates, resume_downloads
+from gleanery.plans.statuses import apply_status_updates, resume_downloads, settle_manual_downloads
 from gleanery.queries.catalog_sql import CATALOG_COMPACT
 from gleanery.schemas import (
     CATALOG_TABLES,
     FEED_PAGES,
     FETCH_LOG,
+    FILE_ADDRESSES,
     FILES,
     KEYWORDS,
     LANDED_FILES,
@@ -28,9 +31,10 @@ from gleanery.schemas import (
 )
 from gleanery.settings import DownloadPolicy, Settings
 from gleanery.sources.disk import scan_download_folder
+from gleanery.sources.records import harvested_records
 from gleanery.sources.tables import TableFolder
 from gleanery.storage.tables import SchemaMismatch
-from gleanery.vocabulary import FAILED_SERVER, SETTLED_STATUSES
+from gleanery.vocabulary import FAILED_LARGE, FAILED_LOGIN, FAILED_SERVER, SETTLED_STATUSES, SUCCEEDED
 from tests.support import MONDAY, assert_same_rows, frame, rows_of, sql_rows, table_frame, write_tables
 
 
@@ -98,6 +102,64 @@ def test_merging_the_same_harvest_again_inserts_and_updates_nothing(spark, archi
     assert archive.quarantine("unmerged_projects").read().select("id", "reason").collect() == [(5, "no key")]
 
 
+def test_a_stopped_merge_of_all_tables_changes_none_and_a_second_one_nothing(spark, catalog, tables, stop_at_write):
+    def assert_catalog_is(expected):
+        for table in CATALOG_TABLES:
+            assert_same_rows(rows_of(catalog[table]), rows_of(expected[table]))
+
+    entries = numbered_entries(harvested_records(spark, tables).records, CATALOG_TABLES)
+    with stop_at_write(catalog.stored(KEYWORDS)):
+        merge_catalog(catalog, entries)
+    assert_catalog_is(tables)
+
+    inserted = merge_catalog(catalog, entries)[FILES].where("action = 'inserted'")
+    assert set() < set(catalog[FILE_ADDRESSES].select("file_id").collect()) <= set(inserted.select("id").collect())
+    once = {table: catalog[table] for table in CATALOG_TABLES}
+    assert all(rows.where("action != 'kept'").isEmpty() for rows in merge_catalog(catalog, entries).values())
+    assert_catalog_is(once)
+
+
+def test_archives_fetched_by_hand_are_settled_and_leftovers_quarantined(spark, archive):
+    statuses = {"KSD1.zip": FAILED_LOGIN, "big.zip": FAILED_LARGE, "page.zip": FAILED_LOGIN, "cut.zip": FAILED_LOGIN}
+    files = [{"id": number, "file_name": name, "status": statuses[name]} for number, name in enumerate(statuses)]
+    archive.stored(FILES).append(table_frame(spark, FILES, files))
+    archive.stored(PROJECTS).append(table_frame(spark, PROJECTS, [{"repository_id": 11}]))
+    # Made-up downloads, one of them a sign-in page saved as data.
+    contents = {"KSD1.zip": b"PK", "big.zip": b"PK", "page.zip": b"<html>", "cut.zip.tmp": b"PK"}
+    saved = [{"path": f"files/KSD/1/{name}", "content": content} for name, content in contents.items()]
+    landed_files = table_frame(spark, LANDED_FILES, [saved[0], saved[1] | {"length": 2**30}, *saved[2:]])
+
+    for _ in range(2):
+        assert register_hand_placed_files(archive, landed_files).isEmpty()
+        settle_manual_downloads(archive, landed_files)
+        assert [row.status for row in sorted(archive[FILES].collect())] == [SUCCEEDED] * 2 + [FAILED_LOGIN] * 2
+    assert archive.result("unsound_copies").read().select("file_id", "verdict").collect() == [(2, "html")]
+    assert archive.quarantine("unfinished_downloads").read().collect() == [(1, "cut.zip.tmp", "unfinished")]
+
+
+def test_only_files_that_no_download_has_settled_are_queued(spark):
+    # Each file by name: its status, its referrer, and the downloads of its url from the oldest.
+    cases = {
+        "new": (FAILED_SERVER, None, []),
+        "study": (FAILED_LOGIN, "mine", [{"referrer_url": "another study"}]),
+        "broke": (FAILED_SERVER, None, [{"http_status": 401}, {"http_status": 503}]),
+        "fetched": (FAILED_SERVER, None, [{"http_status": 503}, {}]),
+        "moved": (FAILED_SERVER, None, [{"file_id": 4, "file_url": "elsewhere"}]),
+        "huge": (FAILED_SERVER, None, [{"content_length": str(2**30)}]),
+        "refused": (FAILED_LOGIN, None, []),
+        "done": (SUCCEEDED, None, []),
+    }
+    rows = {PROJECTS: [{}], FILES: [], FILE_ADDRESSES: [], FETCH_LOG: [], LANDED_FILES: []}
+    for file_id, (name, (status, referrer, downloads)) in enumerate(cases.items()):
+        rows[FILES].append({"id": file_id, "file_name": name, "status": status})
+        rows[FILE_ADDRESSES].append({"file_id": file_id, "file_url": name, "referrer_url": referrer})
+        for number, download in enumerate(downloads, 10 * file_id):
+            rows[FETCH_LOG].append({"download_id": number, "file_url": name, "http_status": 200} | download)
+    given = {table: table_frame(spark, table, rows[table]) for table in rows}
+    queue = downloads_due(given, given[FETCH_LOG], given[LANDED_FILES]).select("file_id", "file_name")
+    assert sorted(queue.collect()) == [(0, "new"), (1, "study"), (2, "broke")]
+
+
 def test_loading_rejects_rows_and_refuses_other_schemas(spark, archive):
     rows = {
         PROJECTS: [{"id": 1}, {"id": 2, "repository_url": None}],
