@@ -58,8 +58,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts have no tokens. Columns named like the new ones are replaced.
     """
-    vocabulary = read_vocabulary()
-    coded = bpe.decode(bpe.encode(docs.select("text", F.struct("*").alias("row")), vocabulary), vocabulary)
+    coded = bpe.round_trip(docs.select("text", F.struct("*").alias("row")), read_vocabulary())
     row = F.col("row").withField("token_ids", F.col("token_ids")).dropFields("text")
     row = row.withField("n_tokens", F.size("token_ids").cast("bigint"))
     return coded.select(row.withField("round_trip", F.col("decoded") == utf8()).alias("row")).select("row.*")

@@ -25,12 +25,15 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.llm.ragged import binary_array, bounds_of, flat_bytes, list_array, owners, ranges
+from gleanery.llm.frames import with_fields
+from gleanery.llm.ragged import binary_array, bounds_of, flat_bytes, list_array, owners, ranges, struct_array
 from gleanery.llm.tasks import chunkwise, share, utf8
 
 # The split pattern that goes with the public 50,000-token byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+LEAF_BYTES = 128
+
 _INSIDE = -1
 _NO_MERGE = np.iinfo(np.int32).max
 _LEAF_TOKENS = 64
@@ -123,7 +126,7 @@ class Vocabulary:
         return marks
 
 
-def encode(documents: DataFrame, vocabulary: Vocabulary, leaf_bytes: int = 128) -> DataFrame:
+def encode(documents: DataFrame, vocabulary: Vocabulary, leaf_bytes: int = LEAF_BYTES) -> DataFrame:
     """The documents with ``token_ids``, the encoding of the whole ``text`` without special tokens.
 
     The result does not depend on ``leaf_bytes``, the size at which halving stops. Null and empty texts get no
@@ -153,6 +156,25 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.withColumn("decoded", chunkwise(decoded, F.col("token_ids"), "binary", size=2**19))
 
 
+def round_trip(documents: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
+    """As ``decode`` after ``encode``, but with one Python worker per task in place of two.
+
+    With ``packed``, the ``token_ids`` are one binary of little-endian unsigned 32-bit integers, as trainers read them.
+    """
+    shared = share(documents.sparkSession, vocabulary)
+
+    def ids_and_bytes(texts: pa.Array) -> pa.Array:
+        token_ids = encode_texts(texts, shared.value, LEAF_BYTES)
+        decoded = decode_ids(token_ids, shared.value.tokens)
+        if packed:
+            in_order = token_ids.values.to_numpy().astype("<u4")
+            token_ids = binary_array(in_order, token_ids.offsets.to_numpy()).cast(pa.binary())
+        return struct_array(token_ids=token_ids, decoded=decoded)
+
+    returns = f"token_ids {'binary' if packed else 'array<int>'}, decoded binary"
+    return with_fields(documents, chunkwise(ids_and_bytes, utf8(), returns))
+
+
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary, leaf_bytes: int) -> pa.Array:
     """The ids of each of a chunk's UTF-8 texts. Bytes that are not UTF-8 are read as U+FFFD."""
     split = regex.compile(vocabulary.pattern).findall

@@ -5,9 +5,6 @@ are reported as SHA-256 digests, so that two runs are easy to compare. Models le
 documents and mark the others ``held_out``.
 """
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +20,7 @@ from gleanery.llm.neighbours import nearest_neighbours
 from gleanery.llm.quality import score_quality, train_quality_model
 from gleanery.llm.secret_scan import BASE_RULES, find_secrets
 from gleanery.llm.sharding import assign_shards
-from gleanery.llm.tasks import chunkwise, utf8
+from gleanery.llm.tasks import utf8
 from gleanery.storage.scratch import scratch_folder
 
 
@@ -52,16 +49,11 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of BPE tokens, with digests of their ids and of the bytes that they decode to."""
-
-    def ids_sha256(token_ids: pa.Array) -> pa.Array:
-        return pa.array(hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in token_ids)
-
-    vocabulary = read_vocabulary(tokenizer_dir)
-    encoded = bpe.encode(read_input(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    documents = read_input(spark, data_dir, "documents")
+    return bpe.round_trip(documents, read_vocabulary(tokenizer_dir), packed=True).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        chunkwise(ids_sha256, F.col("token_ids"), "string").alias("ids_sha256"),
+        (F.length("token_ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
