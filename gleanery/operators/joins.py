@@ -18,8 +18,16 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     """
     types = dict(left.dtypes)
     key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))
-    left, right = (side.withColumn("_key_hash", key_hash) for side in (left, right))
-    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+    name = unused_name("_key_hash", left, right)
+    return left.withColumn(name, key_hash).join(right.withColumn(name, key_hash), [name, *keys], how).drop(name)
+
+
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """A name for a working column, made from the given lower-case one, that no column of the frames has."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
 def spread_by(rows: DataFrame, *columns: str) -> DataFrame:

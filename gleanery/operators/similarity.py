@@ -12,11 +12,13 @@ one template then meet on the template's words only if their own words are few e
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.functions.text import first_that_holds
 from gleanery.operators.joins import skew_join
 from gleanery.storage.scratch import stage
 
-_SIGNATURE_WORDS = 3
-_MAX_SPARE_WORDS = 4
+# For each number of words per signature, how many words a set may have to spare before its combinations are too many.
+_MAX_SPARE_WORDS = {3: 4, 2: 20}
+_SIGNATURE_WORDS = max(_MAX_SPARE_WORDS)
 _SIZE_BITS = 5
 _TOLERANCE = 1e-9
 
@@ -59,9 +61,10 @@ def _size_class(size: Column) -> Column:
 
 
 def _signature_width(left_class: Column, threshold: float) -> Column:
-    """Words per signature. A set with many words to spare has too many combinations and uses single words."""
+    """Words per signature. A set with many words to spare has too many combinations and uses fewer."""
     overlap = _at_least(left_class * threshold)
-    return F.when(left_class - overlap <= _MAX_SPARE_WORDS, F.least(overlap, F.lit(_SIGNATURE_WORDS))).otherwise(1)
+    widths = ((left_class - overlap <= spare, width) for width, spare in _MAX_SPARE_WORDS.items())
+    return F.least(overlap, first_that_holds(widths, otherwise=1))
 
 
 def _signatures(ranked: DataFrame, side: str, threshold: float) -> DataFrame:

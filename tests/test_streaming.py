@@ -84,7 +84,7 @@ def test_a_batch_reads_only_the_stored_parts_that_it_touches(spark, archive, tmp
         land(tmp_path, STATUS_UPDATES, file_id, [update | {"status": STATUSES[file_id % 2]}])
         return job(archive).catch_up(landed)
 
-    first = catch_up(1, 100).count()
+    first = set(catch_up(1, 100).collect())
     stored = Path(archive.folder.path, "results").glob("live_files/*/part=0/*.parquet")
     stored = stored if job is StatusCountStream else Path(archive.folder.path, "results").rglob("*.parquet")
     contents = {file: file.read_bytes() for file in stored}
@@ -93,4 +93,5 @@ def test_a_batch_reads_only_the_stored_parts_that_it_touches(spark, archive, tmp
     catch_up(far_id, 20_000)
     for file, content in contents.items():
         file.write_bytes(content)
-    assert contents and job(archive).result().count() == 2 * first > 0
+    both, rows_per_batch = set(job(archive).result().collect()), 4 if job is RateLimitStream else 1
+    assert contents and len(both & first) == len(both - first) == rows_per_batch
