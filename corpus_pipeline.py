@@ -6,6 +6,8 @@ never repeats a finished stage. All stages but the last return the columns that
 turns no rows into no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ from gleanery.llm.minhash import Similarity
 from gleanery.llm.near_duplicates import drop_near_duplicates
 from gleanery.llm.secret_scan import redact_secrets
 from gleanery.llm.tasks import utf8
-from gleanery.storage.scratch import stage
+from gleanery.session import build_session
+from gleanery.storage.scratch import scratch_folder, scratch_scope
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,5 +80,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` and return the tokenized corpus."""
     docs = read_input(spark, sf_dir, "documents")
     for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+        path = scratch_folder(spark).path
+        with scratch_scope():
+            apply(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and remove the scratch tables that it made."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the tokenized corpus")
+    arguments = parser.parse_args()
+    with scratch_scope():
+        run(build_session(), arguments.data).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

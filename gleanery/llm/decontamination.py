@@ -13,11 +13,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.llm.frames import unused_name, with_fields
+from gleanery.llm.frames import with_fields
 from gleanery.llm.ragged import bounds_of, flat_bytes, list_array, owners, ranges, run_bounds, struct_array
 from gleanery.llm.spans import merged, replace_spans
 from gleanery.llm.tasks import chunkwise, share, utf8
 from gleanery.llm.words import Words, longer_grams, split_words
+from gleanery.operators.joins import unused_name
 from gleanery.storage.scratch import RollingStage
 
 # Words are runs of anything but these: the ASCII characters other than letters and digits.
@@ -45,7 +46,7 @@ def find_contamination(
     items = benchmark.select(F.col("item_id").cast("string"), utf8().alias("text")).distinct()
     size = items.agg(F.sum(F.length("text") + F.length(utf8("item_id")))).first()[0]
     passes = ceil((size or 1) / bytes_per_pass)
-    found, more = unused_name(documents, "_found"), unused_name(documents, "_more")
+    found, more = unused_name("_found", documents), unused_name("_more", documents)
 
     def scan(number: int) -> Column:
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.llm.tasks import utf8
-from gleanery.operators.joins import skew_join
+from gleanery.operators.joins import skew_join, unused_name
 
 # The most cells (rows times columns) of a table of numbers and digests that is broadcast.
 BROADCAST_CELLS = 2_000_000
@@ -17,17 +17,9 @@ def fingerprint(value: Column | str) -> Column:
     return F.unhex(F.sha2(utf8(value), 256))
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that none of the rows' columns has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """The rows with each field of the struct as a column, in place of any column of that name."""
-    name = unused_name(rows, "_fields")
+    name = unused_name("_fields", rows)
     packed = rows.withColumn(name, struct)
     return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
 
@@ -40,8 +32,6 @@ def look_up(rows: DataFrame, staged: DataFrame, keys: Sequence[str], how: str) -
     """
     if staged.count() * len(staged.columns) <= BROADCAST_CELLS:
         return rows.join(F.broadcast(staged), list(keys), how)
-    if unused_name(rows, "_key_hash") != "_key_hash":
-        return rows.join(staged, list(keys), how)
     return skew_join(rows, staged, keys, how)
 
 
@@ -49,3 +39,16 @@ def first_rows(rows: DataFrame, key: Column | str, order: Sequence[Column | str]
     """The first ``count`` rows of each key, with their ``rank``. Up to 1000, Spark cuts before it shuffles."""
     rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)
+
+
+def lowest_rows(rows: DataFrame, number: Column, count: int, *ties: str) -> DataFrame:
+    """The ``count`` rows with the lowest ``number``, in that order and then by the ``ties``.
+
+    A plain limit would send ``count`` rows from every task to one. So a large table is first cut at a quantile
+    that, whatever its error, leaves enough rows.
+    """
+    total, accuracy = rows.count(), 10_000
+    if total > 100 * count:
+        (bound,) = rows.agg(F.percentile_approx(number, count / total + 2 / accuracy, accuracy)).first()
+        rows = rows.where(number <= bound)
+    return rows.orderBy(number, *ties).limit(count)

@@ -6,13 +6,24 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.llm.bpe import Vocabulary
+from gleanery.storage.folders import Folder
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
+_BYTES_WORTH_A_TASK = 2**20
+_ROW_GROUP_BYTES = 2**27
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``NAME.parquet`` of a folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """The table ``NAME.parquet`` of a folder.
+
+    A single small file is dealt out to several tasks. Spark can't split a row group, and texts take long to process.
+    """
+    table = Folder(spark, data_dir) / f"{name}.parquet"
+    rows = spark.read.parquet(table.path)
+    if table.is_file() and 2 * _BYTES_WORTH_A_TASK <= table.size() <= _ROW_GROUP_BYTES:
+        return rows.repartition(min(table.size() // _BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism))
+    return rows
 
 
 def read_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:

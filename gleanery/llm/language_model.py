@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from gleanery.llm import log_bilinear
 from gleanery.llm.averaging import Parameters, train_and_average
+from gleanery.llm.frames import lowest_rows
 from gleanery.llm.ragged import bounds_of, flat_bytes, list_array, previous, struct_array, sums
 from gleanery.llm.tasks import chunks, chunkwise, share, utf8
 from gleanery.llm.words import split_words
@@ -85,7 +86,7 @@ def train_language_model(
     texts = documents.select(utf8().alias("text"))
     counts = stage(texts.mapInArrow(_word_counts, "word binary, count bigint").groupBy("word").agg(_total("count")))
     words = counts.where(F.length("word") > 0)
-    frequent = words.orderBy(F.col("count").desc(), "word").limit(max(frequent_words, word_units)).toArrow()
+    frequent = lowest_rows(words, -F.col("count"), max(frequent_words, word_units), "word").toArrow()
     end_count = counts.where(F.length("word") == 0).agg(_total("count")).first()[0]
     word_units = min(word_units, len(frequent))
     lexicon = Lexicon(frequent["word"].combine_chunks(), frequent["count"].to_numpy(), end_count, word_units)

@@ -1,7 +1,8 @@
 """Groups of near-duplicate documents, by MinHash with tensored banding and an exact test of every link.
 
 Equal shingle sets are collapsed first. The others meet by their left half keys, and the right halves are compared
-in the task, so a set is shuffled once per left half and not once per table.
+in the task, so a set is shuffled once per left half and not once per table. Only where a common passage crowds
+a left half are its sets dealt out by their whole table keys.
 
 The pairs of a large group are never listed. First every set tests two candidates picked at random, which joins
 dense groups and leaves few links between the components so far (Holm et al., "Random k-out subgraph leaves only
@@ -46,14 +47,15 @@ def find_near_duplicates(
     has_set = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     sets = stage(first_rows(signed.where(has_set), "digest", ["doc_id"], 1))
 
-    entries = sets.select("doc_id", F.explode("left").alias("half"))
-    members = stage(skew_join(entries, entries.groupBy("half").count().where("count > 1"), ["half"]))
+    entries = sets.select("doc_id", F.explode("left").alias("bucket"))
+    members = stage(skew_join(entries, entries.groupBy("bucket").count().where("count > 1"), ["bucket"]))
     originals = sets.select("digest", F.col("doc_id").alias("other"))
     copies = skew_join(signed.where(has_set), originals, ["digest"]).select(F.col("doc_id").alias("node"), "other")
 
     sampled = stage(_two_per_set(_candidates(_blocks(members, block_rows), sets, similarity, first_only=True)))
     components = stage(components_of(_confirmed(sampled, texts, similarity).unionByName(copies)))
-    tiles = _tiles_between_components(_with_component(members, components), block_rows)
+    buckets = _open_buckets(_with_component(members, components), sets, similarity.halves * block_rows)
+    tiles = _tiles_between_components(buckets, block_rows)
     remaining = stage(_undirected(_candidates(tiles, sets, similarity, first_only=False)).subtract(sampled))
     placed = _with_component(signed.select("doc_id", "n_shingles"), components)
     if not remaining.isEmpty():
@@ -87,30 +89,49 @@ def _between_components(links: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _block(count: Column) -> Column:
-    return F.pmod(F.xxhash64("half", "doc_id"), count)
+    return F.pmod(F.xxhash64("bucket", "doc_id"), count)
 
 
 def _blocks(members: DataFrame, block_rows: int) -> DataFrame:
     """The sets of each left half in a random order, dealt into tiles that don't overlap."""
-    tile = F.xxhash64("half", _block(F.ceil(F.col("count") / block_rows)))
-    return members.withColumns({"tile": tile, "run": F.xxhash64("doc_id", "half"), "component": F.col("doc_id")})
+    tile = F.xxhash64("bucket", _block(F.ceil(F.col("count") / block_rows)))
+    return members.withColumns({"tile": tile, "run": F.xxhash64("doc_id", "bucket"), "component": F.col("doc_id")})
 
 
-def _tiles_between_components(members: DataFrame, block_rows: int) -> DataFrame:
-    """Tiles in which any two sets of one left half meet, unless both are in that half's largest component.
+def _open_buckets(members: DataFrame, sets: DataFrame, crowd: int) -> DataFrame:
+    """The members of the buckets that hold several components, with the ``_census`` of their bucket.
 
-    The *loose* sets, outside that component, fill the first blocks. A tile is a loose block and any other block.
+    A left half with more than ``crowd`` loose sets is split into its tables, in which far fewer of them meet.
     """
-    parts = members.drop("count").groupBy("half", "component").count().groupBy("half")
-    halves = parts.agg(F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("total"))
-    halves = halves.where("main.count < total")
-    loose_blocks = F.ceil((F.col("total") - F.col("main.count")) / block_rows)
-    main_blocks = F.ceil(F.col("main.count") / block_rows)
+    members = members.drop("count")
+    census = stage(_census(members))
+    counted, is_crowded = skew_join(members, census, ["bucket"]), F.col("loose") > crowd
+    if census.where(is_crowded).isEmpty():
+        return counted
+    by_half = skew_join(counted.where(is_crowded), sets.select("doc_id", "right"), ["doc_id"])
+    by_table = by_half.withColumn("right", F.explode("right")).withColumn("bucket", F.xxhash64("bucket", "right"))
+    by_table = stage(by_table.select(members.columns))
+    return counted.where(~is_crowded).unionByName(skew_join(by_table, _census(by_table), ["bucket"]))
+
+
+def _census(members: DataFrame) -> DataFrame:
+    """For each bucket with several components, the largest as ``main`` and the number of ``loose`` sets outside it."""
+    parts = members.groupBy("bucket", "component").count().groupBy("bucket")
+    loose = (F.sum("count") - F.max("count")).alias("loose")
+    return parts.agg(F.max(F.struct("count", "component")).alias("main"), loose).where("loose > 0")
+
+
+def _tiles_between_components(buckets: DataFrame, block_rows: int) -> DataFrame:
+    """Tiles in which any two sets of one bucket meet, unless both are in its main component.
+
+    The loose sets fill the first blocks. A tile is a loose block and any other block.
+    """
+    loose_blocks, main_blocks = (F.ceil(F.col(count) / block_rows) for count in ("loose", "main.count"))
     is_loose = F.col("component") != F.col("main.component")
     own = F.when(is_loose, _block(loose_blocks)).otherwise(loose_blocks + _block(main_blocks))
     facing = F.explode(F.sequence(F.lit(0), loose_blocks + F.when(is_loose, main_blocks).otherwise(0) - 1))
-    dealt = skew_join(members, halves, ["half"]).withColumn("own", own).withColumn("facing", facing)
-    tile = F.xxhash64("half", F.least("own", "facing"), F.greatest("own", "facing"))
+    dealt = buckets.withColumn("own", own).withColumn("facing", facing)
+    tile = F.xxhash64("bucket", F.least("own", "facing"), F.greatest("own", "facing"))
     run = F.when(F.col("own") == F.col("facing"), F.col("component")).otherwise(F.col("own"))
     return dealt.withColumns({"tile": tile, "run": run})
 

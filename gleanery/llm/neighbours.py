@@ -5,8 +5,9 @@ matrix product ranks the candidates; only each query's best leave the task. Keys
 and the number of probes is set by measuring recall against brute force on a sample of the queries.
 """
 
+import logging
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 from math import ceil, log2
 
@@ -17,12 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.llm.cross_polytope import CrossPolytopes
-from gleanery.llm.frames import first_rows
+from gleanery.llm.frames import first_rows, lowest_rows
 from gleanery.llm.ragged import list_array, owners, run_bounds
 from gleanery.llm.tasks import chunkwise, share, whole_groups
 from gleanery.operators.joins import skew_join
 from gleanery.storage.scratch import stage
 
+logger = logging.getLogger(__name__)
+
 _MATCHES = "query_id bigint, vec_id bigint, score double"
 
 # A matrix product may differ from the exact cosine by far less than this.
@@ -36,13 +39,15 @@ class IndexSettings:
 
     Keys are sized so that each of the ``tables`` has about ``bucket_rows`` vectors per bucket, but take one whole
     polytope at least. Probes are added until ``sample_queries`` queries find the share ``recall`` of their true
-    neighbours. A bucket with more than ``tile_rows`` vectors or queries is split over tasks.
+    neighbours, and where ``max_probes`` per table don't reach that, keys are shortened until they do. A bucket with
+    more than ``tile_rows`` vectors or queries is split over tasks.
     """
 
     tables: int = 10
     bucket_rows: int = 256
     recall: float = 0.98
     sample_queries: int = 200
+    max_probes: int = 256
     tile_rows: int = 1024
 
 
@@ -70,8 +75,7 @@ def nearest_neighbours(
 
     dimension = 1 << (max(longest, longest_query) - 1).bit_length()
     bits = max(dimension.bit_length(), ceil(log2(count / settings.bucket_rows)))
-    index = CrossPolytopes(dimension, bits, settings.tables)
-    probes = _probes_needed(index, vectors, queries, k, settings)
+    index, probes = _tuned(CrossPolytopes(dimension, bits, settings.tables), vectors, queries, k, settings)
     bucketed = stage(vectors.withColumn("buckets", _buckets(index, 1)))
     probing = stage(queries.withColumn("buckets", _buckets(index, probes)))
     found = stage(_ranked(_search(bucketed, probing, k, dimension, settings.tile_rows), k))
@@ -96,14 +100,14 @@ def _buckets(index: CrossPolytopes, probes: int) -> Column:
         keys = index.buckets(_units(_matrix(embeddings, index.dimension)), probes)
         return list_array(keys.ravel(), np.arange(len(keys) + 1) * keys[0].size)
 
-    return chunkwise(buckets, F.col("embedding"), "array<bigint>", size=max(1, 2**17 // probes))
+    return chunkwise(buckets, F.col("embedding"), "array<bigint>", size=max(1, 2**19 // probes))
 
 
-def _probes_needed(
+def _tuned(
     index: CrossPolytopes, vectors: DataFrame, queries: DataFrame, k: int, settings: IndexSettings
-) -> int:
-    """Enough probes per table for a sample of the queries to reach the wanted recall."""
-    sample = queries.orderBy(F.xxhash64("vec_id"), "embedding").limit(settings.sample_queries).toArrow()
+) -> tuple[CrossPolytopes, int]:
+    """The index, and its probes per table, with which a sample of the queries reaches the wanted recall."""
+    sample = lowest_rows(queries, F.hash("vec_id"), settings.sample_queries, "vec_id", "embedding").toArrow()
     shared = share(vectors.sparkSession, sample.combine_chunks().to_batches()[0])
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,14 +118,16 @@ def _probes_needed(
     truth = _ranked(vectors.mapInArrow(brute_force, _MATCHES), k)
     neighbours = vectors.join(F.broadcast(truth), "vec_id").dropDuplicates(["query_id", "vec_id"]).toArrow()
     if not len(neighbours):
-        return 1
-    homes = index.buckets(_units(_matrix(neighbours["embedding"].combine_chunks(), index.dimension)))
-    asking = _units(_matrix(sample["embedding"].combine_chunks(), index.dimension))
+        return index, 1
+    sought, asking = (_matrix(rows["embedding"].combine_chunks(), index.dimension) for rows in (neighbours, sample))
     askers = pc.index_in(neighbours["query_id"], sample["vec_id"]).to_numpy()
-    probes = 1
-    while (index.buckets(asking, probes)[askers] == homes).any(axis=(1, 2)).mean() < min(settings.recall, 1):
-        probes = ceil(probes * 1.25)
-    return probes
+    while True:
+        is_home = index.buckets(_units(asking), settings.max_probes)[askers] == index.buckets(_units(sought))
+        recalls = np.logical_or.accumulate(is_home.any(axis=1), axis=1).mean(axis=0)
+        if len(enough := np.flatnonzero(recalls >= min(settings.recall, 1))):
+            logger.info("%s with %d probes: recall %.3f on the sample", index, enough[0] + 1, recalls[enough[0]])
+            return index, int(enough[0]) + 1
+        index = replace(index, bits=index.bits - 1)
 
 
 def _search(vectors: DataFrame, queries: DataFrame, k: int, dimension: int, tile_rows: int) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.llm.averaging import Parameters, Training, train_and_average
-from gleanery.llm.frames import look_up
+from gleanery.llm.frames import look_up, lowest_rows
 from gleanery.llm.ragged import bounds_of, previous, sums
 from gleanery.llm.tasks import chunks, chunkwise, share, utf8
 from gleanery.llm.words import longer_grams, split_words
@@ -43,7 +43,7 @@ def train_quality_model(
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label IN (0, 1)").distinct()
     present = known.join(documents.select("doc_id"), "doc_id", "left_semi")
-    sample = stage(present.orderBy(F.xxhash64("doc_id"), "label").limit(max_examples))
+    sample = stage(lowest_rows(present, F.hash("doc_id"), max_examples, "doc_id", "label"))
     examples = look_up(documents.select("doc_id", utf8().alias("text")), sample, ["doc_id"], "inner")
     examples = stage(examples.dropDuplicates(["doc_id", "label"]))
 

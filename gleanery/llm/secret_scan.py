@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.llm import trigrams
-from gleanery.llm.frames import look_up, unused_name
+from gleanery.llm.frames import look_up
 from gleanery.llm.spans import let, replace_spans, running_sums
+from gleanery.operators.joins import unused_name
 from gleanery.storage.scratch import stage
 
 
@@ -59,8 +60,8 @@ def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES, index: Dat
     """
     queries = {rule: trigrams.trigram_query(rule.pattern) for rule in rules}
     queries = {rule: query for rule, query in queries.items() if query != trigrams.EVERYTHING}
-    block = unused_name(documents, "_block")
-    candidates = {rule: unused_name(documents, f"_candidates_{number}") for number, rule in enumerate(queries)}
+    block = unused_name("_block", documents)
+    candidates = {rule: unused_name(f"_candidates_{number}", documents) for number, rule in enumerate(queries)}
     if queries:
         if index is None:
             index = trigrams.trigram_index(documents, set().union(*(query.trigrams() for query in queries.values())))

@@ -4,9 +4,11 @@ Tasks stream the files through Arrow's file systems, so memory depends on the la
 of an archive. A folder must therefore be one that Arrow can open as well as Spark: a shared mount, HDFS, S3 or GCS.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
-from itertools import chain, count
+from itertools import chain
+from math import ceil
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid5
 
@@ -47,7 +49,7 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _URL_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
 _DICTIONARY_BYTES = 2**15
-_MIN_TRAINING_RECORDS = 64
+_MIN_SAMPLES = 16
 
 
 def write_archives(
@@ -61,7 +63,7 @@ def write_archives(
 
     The payload is the html in UTF-8. Of equal payloads with at least ``min_revisit_bytes``, the one with the lowest
     id is a response and the others are revisits, which hold no payload. An archive is closed once it has
-    ``archive_bytes``. It gets its name only when complete, so a task that is run again adds nothing twice.
+    ``archive_bytes``. It gets its name only when its task is done, so a task that is run again adds nothing twice.
 
     Null html is empty, and long html is written whole. A null or empty url becomes ``about:blank``, and characters
     that a URI can't hold are percent-encoded. Repeated rows are written alike, and a row without an id is never
@@ -142,26 +144,24 @@ def _write_partition(records: Iterator[bytes], folder: str, archive_bytes: int)
     leading = _take(records, CHUNK_SIZE // 2)
     if not leading:
         return
-    if len(leading) >= _MIN_TRAINING_RECORDS:
-        dictionary = zstandard.train_dictionary(_DICTIONARY_BYTES, leading, k=256, d=8, f=16)
-    else:
-        dictionary = zstandard.ZstdCompressionDict(b"".join(leading)[:_DICTIONARY_BYTES], zstandard.DICT_TYPE_RAWCONTENT)
+    samples = [record[:_DICTIONARY_BYTES] for record in leading] * ceil(_MIN_SAMPLES / len(leading))
+    dictionary = zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=256, d=8, f=16)
     frames = map(zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True).compress, chain(leading, records))
 
-    (file_system, path), task = _locate(folder), TaskContext.get()
+    (file_system, path), task, n_records = _locate(folder), TaskContext.get(), Counter()
     file_system.create_dir(path)
-    for number, first in zip(count(), frames):
-        name, n_records = f"part-{task.partitionId():05d}-{number:05d}.warc.zst", 0
-        draft = f"{path}/.{name}.{task.taskAttemptId()}"
-        with file_system.open_output_stream(draft, compression=None) as file:
-            file.write(warc_format.dictionary_frame(dictionary))
+    for first in frames:
+        name = f"part-{task.partitionId():05d}-{len(n_records):05d}.warc.zst"
+        with file_system.open_output_stream(f"{path}/.{name}.{task.taskAttemptId()}") as draft:
+            draft.write(warc_format.dictionary_frame(dictionary))
             for frame in chain([first], frames):
-                file.write(frame)
-                n_records += 1
-                if file.tell() >= archive_bytes:
+                draft.write(frame)
+                n_records[name] += 1
+                if draft.tell() >= archive_bytes:
                     break
-        file_system.move(draft, f"{path}/{name}")
-        yield f"{folder}/{name}", n_records
+    for name in n_records:
+        file_system.move(f"{path}/.{name}.{task.taskAttemptId()}", f"{path}/{name}")
+        yield f"{folder}/{name}", n_records[name]
 
 
 def _take(records: Iterator[bytes], size: int) -> list[bytes]:

@@ -18,7 +18,7 @@ def numbered_words(first: int, last: int, prefix: str = "w") -> str:
     return " ".join(f"{prefix}{number}" for number in range(first, last))
 
 
-@pytest.mark.parametrize("shingle_words, percent, block_rows", [(3, 85, 1024), (5, 80, 4)])
+@pytest.mark.parametrize("shingle_words, percent, block_rows", [(3, 85, 1024), (5, 80, 2)])
 def test_groups_equal_those_of_all_pairs(spark, shingle_words, percent, block_rows):
     dice = Random(shingle_words)
     texts = [*ODD_TEXTS, *ODD_TEXTS]
@@ -27,7 +27,7 @@ def test_groups_equal_those_of_all_pairs(spark, shingle_words, percent, block_ro
         texts += [edited(dice, original, dice.randint(0, 1 + words // 35)) for _ in range(copies)]
     chain = [numbered_words(shift, shift + 100) for shift in range(0, 200, 5)]
     passage = prose(dice, 100)
-    texts += chain + [f"{passage} {prose(dice, dice.randint(5, 40))}" for _ in range(40)]
+    texts += chain + [f"{passage} {prose(dice, dice.randint(5, 30))}" for _ in range(300)]
     dice.shuffle(texts)
 
     rows = with_extras(documents(spark, texts), "set", "digest", "kept").repartition(3)

@@ -35,14 +35,16 @@ def test_probes_start_at_the_own_bucket_and_can_reach_all():
     assert (np.sort(everywhere.reshape(50, -1)) == np.arange(3 * 64)).all()
 
 
-@pytest.mark.parametrize("spread, settings", [(100, {}), (0.3, {"bucket_rows": 1, "tile_rows": 8})])
+@pytest.mark.parametrize(
+    "spread, settings", [(100, {}), (100, {"max_probes": 2}), (0.3, {"bucket_rows": 1, "tile_rows": 8})]
+)
 def test_recall_holds_for_queries_outside_the_sample(spark, spread, settings):
     random = np.random.default_rng(1)
     matrix = random.normal(size=(40, 50))[random.integers(40, size=3000)] + spread * random.normal(size=(3000, 50))
     vectors = dict(enumerate(matrix.tolist()))
     found = search(spark, vectors.items(), every=10, k=5, sample_queries=60, **settings)
     expected = brute_force.neighbours(vectors, list(range(0, 3000, 10)), 5)
-    hits = [dict(found[query]).get(vec_id) == pytest.approx(score) for query in expected for vec_id, score in expected[query]]
+    hits = [(vec_id, pytest.approx(score)) in found[query] for query in expected for vec_id, score in expected[query]]
     assert np.mean(hits) >= 0.9 and set(map(len, found.values())) == {5}
 
 

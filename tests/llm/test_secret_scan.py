@@ -61,7 +61,9 @@ def test_a_text_with_a_match_satisfies_the_derived_query(pattern, data):
     assert satisfies(data.draw(st.from_regex(re.compile(pattern, re.ASCII))), trigram_query(pattern))
 
 
-@pytest.mark.parametrize("pattern", ["[0-9a-f]{24,}", "ab", "abc|d", "(abc)?", "(abc)*x", r"\p{L}abc", "[a[b]]cd", "éée"])
+@pytest.mark.parametrize(
+    "pattern", ["[0-9a-f]{24,}", "ab", "abc|d", "(abc)?", "(abc)*x", r"\p{L}abc", "[a[b]]cd", "éée"]
+)
 def test_a_pattern_without_a_mandatory_trigram_scans_everything(pattern):
     assert trigram_query(pattern) == EVERYTHING
 

@@ -4,11 +4,13 @@ import base64
 import hashlib
 from datetime import UTC, datetime
 from random import Random
+from types import SimpleNamespace
 
 import pytest
 import zstandard
+from pyspark import TaskContext
 
-from gleanery.llm import frames
+from gleanery.llm import frames, warc
 from gleanery.llm.warc import read_archives, write_archives
 from tests.llm.samples import ODD_TEXTS, prose, with_extras
 from tests.support import frame, rows_of
@@ -56,7 +58,8 @@ def test_an_archive_is_a_dictionary_and_then_one_frame_per_record(spark, tmp_pat
     (data,) = (file.read_bytes() for file in tmp_path.iterdir())
     assert int.from_bytes(data[:4], "little") == 0x184D2A5D
     end = 8 + int.from_bytes(data[4:8], "little")
-    decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(zstandard.decompress(data[8:end])))
+    dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(data[8:end]), zstandard.DICT_TYPE_FULLDICT)
+    decompressor = zstandard.ZstdDecompressor(dictionary)
 
     records = read(spark, tmp_path)
     assert [(row["record_type"], row["url"]) for row in records] == [
@@ -71,6 +74,25 @@ def test_an_archive_is_a_dictionary_and_then_one_frame_per_record(spark, tmp_pat
         write_archives(frame(spark, PAGES, rows), str(tmp_path))
 
 
+def test_a_task_that_is_lost_and_run_again_adds_nothing_twice(spark, tmp_path, monkeypatch):
+    def run_task(attempt: int, records) -> None:
+        task = SimpleNamespace(partitionId=lambda: 0, taskAttemptId=lambda: attempt)
+        with monkeypatch.context() as patch:
+            patch.setattr(TaskContext, "get", lambda: task)
+            list(warc._write_partition(iter(records), tmp_path.as_uri(), archive_bytes=50_000))
+
+    def lost_midway():
+        yield from [RECORD] * 9000
+        raise OSError("lost for the test")
+
+    with pytest.raises(OSError):
+        run_task(1, lost_midway())
+    assert read(spark, tmp_path) == []
+    for attempt in (2, 3):
+        run_task(attempt, [RECORD] * 10_000)
+    assert read_archives(spark, str(tmp_path)).groupBy("error").count().collect() == [(None, 10_000)]
+
+
 def test_damage_costs_only_the_damaged_record(spark, tmp_path):
     compress = zstandard.ZstdCompressor(write_checksum=True).compress
     sound = compress(RECORD)
