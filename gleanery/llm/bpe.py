@@ -14,7 +14,6 @@ the token's id at its first byte and ``_INSIDE`` at the others.
 import base64
 import heapq
 from dataclasses import dataclass
-from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -42,11 +41,15 @@ _SHORT_FRAGMENT_BYTES = 128
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Tokens by id, the id of each single byte, and the token that each mergeable pair of ids becomes."""
+    """Tokens by id, the id of each single byte, and the token that each mergeable pair of ids becomes.
+
+    ``merges`` looks up one pair. ``pairs`` and ``merged_ids`` hold the same for looking up whole arrays.
+    """
 
     pattern: str
     tokens: pa.Array
     byte_ids: np.ndarray
+    merges: dict[int, int]
     pairs: pd.Index
     merged_ids: np.ndarray
 
@@ -58,10 +61,10 @@ class Vocabulary:
 
     @classmethod
     def of_ranks(cls, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> "Vocabulary":
-        """The ranks must cover all 256 bytes, and the pattern's matches every character of any text."""
+        """The ranks must stem from BPE training on all 256 bytes, and the pattern's matches cover any text."""
         by_id = {rank: token for token, rank in ranks.items()}
         merges = {
-            ranks[token[:cut]] * _NO_MERGE + ranks[token[cut:]]: rank
+            _pair(ranks[token[:cut]], ranks[token[cut:]]): rank
             for token, rank in ranks.items()
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
@@ -69,7 +72,7 @@ class Vocabulary:
         tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
         byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         merged_ids = np.array([*merges.values(), _NO_MERGE], np.int32)
-        return cls(pattern, tokens, byte_ids, pd.Index(list(merges), dtype=np.int64), merged_ids)
+        return cls(pattern, tokens, byte_ids, merges, pd.Index(list(merges), dtype=np.int64), merged_ids)
 
     def marks_of(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Encode fragments, each on its own, by merging the leftmost pair of lowest rank until none is left.
@@ -89,7 +92,7 @@ class Vocabulary:
             if not len(places):
                 continue
             ids = marks[places].astype(np.int64)
-            found = self.pairs.get_indexer((ids[:, :-1] * _NO_MERGE + ids[:, 1:]).ravel())
+            found = self.pairs.get_indexer(_pair(ids[:, :-1], ids[:, 1:]).ravel())
             ranks = self.merged_ids[found].reshape(-1, width - 1)
             best = ranks.argmin(axis=1)
             rows = np.flatnonzero(ranks[np.arange(len(best)), best] != _NO_MERGE)
@@ -98,17 +101,13 @@ class Vocabulary:
             places = places[rows][np.arange(width) != best[:, None] + 1]
         return flat_bytes(binary_array(marks, bounds).take(fragments.indices))[0].view(np.int32)
 
-    @cached_property
-    def _merges(self) -> dict[tuple[int, int], int]:
-        return {divmod(pair, _NO_MERGE): merged for pair, merged in zip(self.pairs, self.merged_ids.tolist())}
-
     def _merged_through_heap(self, marks: list[int]) -> list[int]:
         """The same merges for one long fragment, without looking at all its pairs for each."""
         before, after, heap = list(range(-1, len(marks))), list(range(1, len(marks) + 1)), []
 
         def rank_at(place: int) -> int | None:
             has_pair = place >= 0 and after[place] < len(marks)
-            return self._merges.get((marks[place], marks[after[place]])) if has_pair else None
+            return self.merges.get(_pair(marks[place], marks[after[place]])) if has_pair else None
 
         def offer(*places: int) -> None:
             for place in places:
@@ -210,6 +209,11 @@ def decode_ids(token_ids: pa.Array, tokens: pa.Array) -> pa.Array:
     return pc.if_else(token_ids.is_valid(), nodes, None).cast(pa.binary())
 
 
+def _pair(left, right):
+    """Two ids, or arrays of them, as one number."""
+    return left << 32 | right
+
+
 def _halve(starts: np.ndarray, ends: np.ndarray, leaf_bytes: int) -> list[tuple[np.ndarray, ...]]:
     """The starts, seams and ends of the trees' inner nodes, level by level from the roots.
 
