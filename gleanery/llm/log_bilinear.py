@@ -101,6 +101,5 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 
 def _row_sums(like: np.ndarray, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Zeros in the shape of ``like``, with the values added to their rows."""
-    width, totals = like[0].size, np.zeros(like.size, like.dtype)
-    np.add.at(totals, (rows[:, None] * width + np.arange(width)).ravel(), values.ravel())
-    return totals.reshape(like.shape)
+    cells = rows[:, None] * like[0].size + np.arange(like[0].size)
+    return np.bincount(cells.ravel(), values.ravel(), like.size).astype(like.dtype).reshape(like.shape)
