@@ -27,7 +27,7 @@ _SKETCH = ("doc_id", "n_shingles", "right", "parity")
 
 
 def find_near_duplicates(
-    documents: DataFrame, similarity: Similarity = Similarity(), block_rows: int = 1024
+    documents: DataFrame, similarity: Similarity = Similarity(), block_rows: int = 256
 ) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` (the lowest id that links lead to) and ``kept``.
 
