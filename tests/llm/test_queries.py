@@ -15,7 +15,7 @@ import pytest
 from gleanery.llm import queries, queries_sql
 from gleanery.llm.inputs import RANK_FILE
 from tests.llm import brute_force
-from tests.support import assert_same_rows, rows_of, sql_rows
+from tests.support import assert_same_rows, final_plan, rows_of, sql_rows
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +50,13 @@ def test_query_matches_its_sql(spark, data_dir, name):
     assert_same_rows(rows_of(getattr(queries, name)(spark, data_dir)), expected)
 
 
+@pytest.mark.parametrize("query", [queries.token_round_trip, queries.benchmark_overlap, queries.language_predictions])
+def test_a_scan_moves_no_text_and_passes_through_python_once(spark, tables_dir, query):
+    plan = final_plan(query(spark, tables_dir("sf0.001")))
+    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
+    assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
+
+
 def test_secret_spans(paired):
     for document, row in paired(queries.secret_spans):
         spans = brute_force.base_secrets(document["text"])
