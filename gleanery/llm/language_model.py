@@ -20,7 +20,7 @@ from gleanery.llm import log_bilinear
 from gleanery.llm.averaging import Parameters, train_and_average
 from gleanery.llm.frames import lowest_rows
 from gleanery.llm.ragged import bounds_of, flat_bytes, list_array, previous, struct_array, sums
-from gleanery.llm.tasks import chunks, chunkwise, share, utf8
+from gleanery.llm.tasks import chunks, chunkwise, prefer_small_batches, share, utf8
 from gleanery.llm.words import split_words
 from gleanery.operators.joins import skew_join
 from gleanery.storage.scratch import stage
@@ -83,6 +83,7 @@ def train_language_model(
     into ``steps`` shares, and the tasks' models are averaged after each. ``frequent_words`` counts are broadcast,
     which changes no result. A null text is empty, a repeated row counts each time, and no rows give a uniform model.
     """
+    prefer_small_batches(documents.sparkSession)
     texts = documents.select(utf8().alias("text"))
     counts = stage(texts.mapInArrow(_word_counts, "word binary, count bigint").groupBy("word").agg(_total("count")))
     words = counts.where(F.length("word") > 0)

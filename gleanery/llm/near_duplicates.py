@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gleanery.llm.frames import first_rows, look_up
 from gleanery.llm.minhash import SIGNATURE, Similarity, plausible_pairs, signatures
-from gleanery.llm.tasks import chunkwise, utf8, whole_groups
+from gleanery.llm.tasks import chunkwise, prefer_small_batches, utf8, whole_groups
 from gleanery.operators.components import components_of
 from gleanery.operators.joins import skew_join
 from gleanery.storage.scratch import stage
@@ -42,6 +42,7 @@ def find_near_duplicates(
     def signature(texts: pa.Array) -> pa.Array:
         return signatures(texts, similarity)
 
+    prefer_small_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("bigint"), utf8().alias("text"))
     signed = stage(texts.withColumn("set", chunkwise(signature, F.col("text"), SIGNATURE)).select("doc_id", "set.*"))
     has_set = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)

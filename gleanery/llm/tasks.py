@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from gleanery.llm.ragged import run_bounds
 
 # Bytes of text, or list elements, that a task works on at once. A longer value is still taken whole.
-CHUNK_SIZE = 2**21
+CHUNK_SIZE = 2**20
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send Python a few chunks at a time. Both sides hold each batch in memory."""
+    option = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(option, None) is None:
+        spark.conf.set(option, 6 * CHUNK_SIZE)
 
 
 def utf8(text: Column | str = "text") -> Column:
@@ -33,7 +40,9 @@ def chunkwise(function: Callable[[pa.Array], pa.Array], values: Column, returns:
     """The column that ``function`` computes from chunks of ``values``, as the Spark type ``returns``."""
 
     def on_batch(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(batch[rows]) for rows in chunks(batch, size)])
+        results = pa.concat_arrays([function(batch[rows]) for rows in chunks(batch, size)])
+        pa.default_memory_pool().release_unused()
+        return results
 
     on_batch.__name__ = function.__name__
     # Otherwise Spark would copy the call into a filter on its result and run it twice.
@@ -64,5 +73,6 @@ class _WithCode:
 
 
 def share(spark: SparkSession, model) -> Broadcast:
-    """Broadcast a model of bounded size. A Python worker unpacks it once for all its tasks."""
+    """Broadcast a model of bounded size to tasks with small batches. A Python worker unpacks it only once."""
+    prefer_small_batches(spark)
     return spark.sparkContext.broadcast(_WithCode(model))

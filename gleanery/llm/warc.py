@@ -141,7 +141,7 @@ def _record_of(page: dict, date: str) -> bytes:
 
 def _write_partition(records: Iterator[bytes], folder: str, archive_bytes: int) -> Iterator[tuple[str, int]]:
     """Write a task's records, with a dictionary learned from the first of them."""
-    leading = _take(records, CHUNK_SIZE // 2)
+    leading = _take(records, CHUNK_SIZE)
     if not leading:
         return
     samples = [record[:_DICTIONARY_BYTES] for record in leading] * ceil(_MIN_SAMPLES / len(leading))
