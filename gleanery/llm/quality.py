@@ -5,6 +5,7 @@ its vectors, and a softmax over two classes reads that mean. Both are trained by
 """
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from gleanery.storage.scratch import stage
 _BUCKET_BITS = 16
 _LONGEST_CHARACTER_GRAM = 3
 _CHUNK_BYTES = 2**18
-_EXAMPLES_PER_TASK = 2500
+_EXAMPLES_PER_COPY = 2500
 
 # An odd multiplier that carries every bit of a hash into its top bits.
 _SPREAD = np.uint64(0xD6E8FEB86659FD93)
@@ -51,10 +52,12 @@ def train_quality_model(
         "vectors": np.random.default_rng(0).normal(0, 0.1, (2**_BUCKET_BITS, dimension)).astype(np.float32),
         "output": np.zeros((dimension, 2), np.float32),
     }
-    tasks = 1 + sample.count() // _EXAMPLES_PER_TASK
+    # Each task sends back a whole copy of the model, so their number follows the sample and not the cluster.
+    copies = max(1, ceil(sample.count() / _EXAMPLES_PER_COPY))
     for epoch in range(epochs):
         draw = F.xxhash64(F.lit(epoch), "doc_id")
-        shuffled = examples.repartition(tasks, draw).sortWithinPartitions(draw, "label")
+        dealt = examples.repartitionById(copies, F.pmod(draw, F.lit(copies)).cast("int"))
+        shuffled = dealt.sortWithinPartitions(draw, "label")
         parameters = train_and_average(shuffled, parameters, _descent(learning_rate * (1 - epoch / epochs)))
     return parameters
 
