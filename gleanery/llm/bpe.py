@@ -13,6 +13,7 @@ the token's id at its first byte and ``_INSIDE`` at the others.
 
 import base64
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -31,6 +32,19 @@ from gleanery.llm.tasks import chunkwise, share, utf8
 # The split pattern that goes with the public 50,000-token byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits assigned after Unicode 16.0. Tokenizers built on that version split them like punctuation.
+_NEWER_CHARACTERS = (
+    "[\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1\uab6c\uab6d"
+    "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    "\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    "\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    "\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4"
+    "\U0001e6fe\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    "\U0003d000-\U0003fc3f]"
+)
+
 LEAF_BYTES = 128
 
 _INSIDE = -1
@@ -176,8 +190,7 @@ def round_trip(documents: DataFrame, vocabulary: Vocabulary, packed: bool = Fals
 
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary, leaf_bytes: int) -> pa.Array:
     """The ids of each of a chunk's UTF-8 texts. Bytes that are not UTF-8 are read as U+FFFD."""
-    split = regex.compile(vocabulary.pattern).findall
-    matches = [pa.array(split(text.decode(errors="replace")), pa.large_string()) for text in texts.to_pylist()]
+    matches = [pa.array(found, pa.large_string()) for found in split_texts(texts, vocabulary.pattern)]
     data, match_bounds = flat_bytes(pa.concat_arrays(matches))
     text_bounds = match_bounds[bounds_of([len(found) for found in matches])]
 
@@ -195,6 +208,18 @@ def encode_texts(texts: pa.Array, vocabulary: Vocabulary, leaf_bytes: int) -> pa
     return list_array(marks[firsts], np.searchsorted(firsts, text_bounds))
 
 
+def split_texts(texts: pa.Array, pattern: str) -> Iterator[list[str]]:
+    """The matches of the split pattern in each UTF-8 text, with letters and digits as Unicode 16.0 has them."""
+    splitter, decoded = regex.compile(pattern), [text.decode(errors="replace") for text in texts.to_pylist()]
+    with_newer = pc.match_substring_regex(pa.array(decoded, pa.large_string()), _NEWER_CHARACTERS).to_pylist()
+    for text, has_newer in zip(decoded, with_newer):
+        if has_newer:
+            masked = regex.sub(_NEWER_CHARACTERS, "\ufffd", text)
+            yield [text[match.start() : match.end()] for match in splitter.finditer(masked)]
+        else:
+            yield splitter.findall(text)
+
+
 def decode_ids(token_ids: pa.Array, tokens: pa.Array) -> pa.Array:
     """The bytes of each list of ids: leaves of a few tokens, concatenated in pairs until one node is left."""
     ids = token_ids.flatten().fill_null(-1).to_numpy()

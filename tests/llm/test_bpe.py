@@ -51,6 +51,11 @@ def test_every_token_and_every_assigned_character_is_encoded_alike(tokenizers):
     assert_encoded_alike(tokenizers, [*tokens, "".join(f" {character}'s" for character in assigned)], 128)
 
 
+def test_characters_newer_than_python_knows_are_encoded_alike(tokenizers):
+    unassigned = [chr(code) for code in range(0x40000) if unicodedata.category(chr(code)) == "Cn"]
+    assert_encoded_alike(tokenizers, ["plain's", "".join(f" {character}'s" for character in unassigned)], 128)
+
+
 def test_odd_rows_come_back_as_their_bytes(spark, tokenizers):
     vocabulary, library = tokenizers
     texts = [*ODD_TEXTS, *ODD_TEXTS, "<|endoftext|>", prose(Random(4), 400_000, "éo"), "after"]
