@@ -6,8 +6,9 @@ of an archive. A folder must therefore be one that Arrow can open as well as Spa
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
-from itertools import chain
+from itertools import chain, pairwise
 from math import ceil
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid5
@@ -88,7 +89,9 @@ def write_archives(
     return stage(referring.mapInArrow(write, "archive string, n_records bigint"))
 
 
-def read_archives(spark: SparkSession, folder: str, max_record_bytes: int = 2**28) -> DataFrame:
+def read_archives(
+    spark: SparkSession, folder: str, max_record_bytes: int = 2**28, piece_bytes: int = 2**30
+) -> DataFrame:
     """One row of ``RECORD_SCHEMA`` for each frame of the ``.warc.zst`` files in a folder.
 
     ``fields`` has the WARC header by lower-case name. ``payload`` is the block without its HTTP header. A revisit
@@ -97,20 +100,40 @@ def read_archives(spark: SparkSession, folder: str, max_record_bytes: int = 2**2
     A frame that can't be decoded, is larger than ``max_record_bytes``, or has a wrong header, length or digest gives
     a row with only ``archive``, ``offset`` and ``error``. Reading goes on at the next frame. Empty files and an
     empty or missing folder give no rows.
+
+    An archive of more than twice ``piece_bytes`` is cut between frames into pieces of that size, which separate
+    tasks decode and validate.
     """
+    if piece_bytes < 1:
+        raise ValueError("a piece must hold at least one byte")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in chain.from_iterable(batch.to_pylist() for batch in batches):
+            archive, bounds = file["archive"], [0, file["length"]]
+            if file["length"] > 2 * piece_bytes:
+                with _opened(archive, max_record_bytes) as frames:
+                    bounds = [0, *frames.cuts(piece_bytes), file["length"]]
+            yield pa.RecordBatch.from_pylist([{"archive": archive, "start": a, "stop": b} for a, b in pairwise(bounds)])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for archive in chain.from_iterable(batch["archive"].to_pylist() for batch in batches):
-            file_system, path = _locate(archive)
-            with file_system.open_input_file(path) as file:
-                frames = warc_format.Frames(file, max_record_bytes)
-                yield from _in_batches({"archive": archive, "offset": at, **_row_of(content)} for at, content in frames)
+        for piece in chain.from_iterable(batch.to_pylist() for batch in batches):
+            with _opened(archive := piece["archive"], max_record_bytes) as frames:
+                found = frames.between(piece["start"], piece["stop"])
+                yield from _in_batches({"archive": archive, "offset": at, **_row_of(content)} for at, content in found)
 
     if not Folder(spark, folder).has(""):
         return spark.createDataFrame(RECORD_SCHEMA.empty_table())
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.warc.zst", recursiveFileLookup=True)
-    archives = spread_by(files.select(F.col("_metadata.file_path").alias("archive")), "archive")
-    return archives.mapInArrow(read, from_arrow_schema(RECORD_SCHEMA))
+    archives = files.select(F.col("_metadata.file_path").alias("archive"), "length")
+    pieces = archives.mapInArrow(cut, "archive string, start bigint, stop bigint")
+    return spread_by(pieces, "archive", "start").mapInArrow(read, from_arrow_schema(RECORD_SCHEMA))
+
+
+@contextmanager
+def _opened(archive: str, max_record_bytes: int) -> Iterator[warc_format.Frames]:
+    file_system, path = _locate(archive)
+    with file_system.open_input_file(path) as file:
+        yield warc_format.Frames(file, max_record_bytes)
 
 
 def _locate(address: str) -> tuple[fs.FileSystem, str]:

@@ -27,6 +27,8 @@ _REQUIRED_FIELDS = {
 _TYPES_WITH_TARGET = {"response", "resource", "request", "revisit", "conversion", "continuation"}
 
 _BLANK_LINE = b"\r\n\r\n"
+_MAX_FRAME_HEADER_BYTES = 18
+_REPEATED_BYTE_BLOCK = 1
 _READ_BYTES = 2**20
 # A frame is fed in small pieces, since one byte can unpack to some 30,000.
 _FEED_BYTES = 2**12
@@ -96,22 +98,26 @@ def check_digest(fields: Mapping[str, str], name: str, data: bytes) -> None:
 
 
 class Frames:
-    """Iterates over a seekable archive: each frame's offset with its content, or with what is wrong with it."""
+    """The frames of a seekable archive, any stretch of which can be read on its own."""
 
     def __init__(self, file: BinaryIO, max_bytes: int):
         self._file, self._max_bytes = file, max_bytes
         self._window_start, self._window = 0, b""
 
-    def __iter__(self) -> Iterator[tuple[int, bytes | DamagedRecord]]:
-        offset, decompressor = 0, zstandard.ZstdDecompressor()
-        while head := self._read(offset, 8):
+    def between(self, start: int, stop: int) -> Iterator[tuple[int, bytes | DamagedRecord]]:
+        """Each frame's offset with its content, or with what is wrong with it. A frame must begin at ``start``."""
+        offset, decompressor = start, zstandard.ZstdDecompressor()
+        try:
+            if self._read(0, 4) == _DICTIONARY_FRAME:
+                decompressor = self._with_dictionary(8, self._stated_end(0))
+        except (DamagedRecord, zstandard.ZstdError) as error:
+            if start == 0:
+                yield 0, DamagedRecord(str(error))
+                offset = self._next_frame(1)
+        while offset < stop and (magic := self._read(offset, 4)):
             try:
-                if _SKIPPABLE.match(head):
-                    end = offset + 8 + int.from_bytes(head[4:], "little")
-                    if not self._read(end - 1, 1):
-                        raise DamagedRecord("frame is cut off")
-                    if offset == 0 and head.startswith(_DICTIONARY_FRAME):
-                        decompressor = self._with_dictionary(8, end)
+                if _SKIPPABLE.match(magic):
+                    end = self._stated_end(offset)
                 else:
                     content, end = self._decompress(offset, decompressor)
                     yield offset, content
@@ -120,6 +126,37 @@ class Frames:
                 end = self._next_frame(offset + 1)
             offset = end
 
+    def cuts(self, spacing: int) -> Iterator[int]:
+        """Offsets of frames that are at least ``spacing`` bytes apart, found without decompressing anything.
+
+        The walk follows the stated lengths. A search for the magic number would also find frames inside payloads.
+        """
+        last = offset = 0
+        while magic := self._read(offset, 4):
+            if magic == _FRAME and offset - last >= spacing:
+                yield (last := offset)
+            try:
+                offset = self._stated_end(offset)
+            except (DamagedRecord, zstandard.ZstdError):
+                offset = self._next_frame(offset + 1)
+
+    def _stated_end(self, offset: int) -> int:
+        """Where a frame ends, by its own header and those of its blocks (RFC 8878)."""
+        head = self._read(offset, _MAX_FRAME_HEADER_BYTES)
+        if _SKIPPABLE.match(head):
+            end = offset + 8 + int.from_bytes(head[4:8], "little")
+        else:
+            checksum_bytes = 4 * zstandard.get_frame_parameters(head).has_checksum
+            end, is_last = offset + zstandard.frame_header_size(head), False
+            while not is_last and self._read(end - 1, 1):
+                block = int.from_bytes(self._read(end, 3), "little")
+                is_last, kind, length = block & 1, block >> 1 & 3, block >> 3
+                end += 3 + (1 if kind == _REPEATED_BYTE_BLOCK else length)
+            end += checksum_bytes
+        if not self._read(end - 1, 1):
+            raise DamagedRecord("frame is cut off")
+        return end
+
     def _with_dictionary(self, start: int, end: int) -> zstandard.ZstdDecompressor:
         if end - start > self._max_bytes:
             raise DamagedRecord("dictionary is too large")

@@ -3,14 +3,17 @@
 import base64
 import hashlib
 from datetime import UTC, datetime
+from io import BytesIO
+from itertools import accumulate, pairwise
 from random import Random
 from types import SimpleNamespace
 
 import pytest
 import zstandard
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
-from gleanery.llm import frames, warc
+from gleanery.llm import frames, warc, warc_format
 from gleanery.llm.warc import read_archives, write_archives
 from tests.llm.samples import ODD_TEXTS, prose, with_extras
 from tests.support import frame, rows_of
@@ -132,3 +135,46 @@ def test_a_plain_dictionary_is_loaded_and_oversized_records_are_refused(spark, t
 def test_no_pages_give_no_records(spark, tmp_path):
     assert write_archives(frame(spark, PAGES, []), str(tmp_path / "none")).collect() == []
     assert read(spark, tmp_path / "none") == read(spark, tmp_path) == []
+
+
+def made_up_archive(dice: Random) -> tuple[bytes, list[int]]:
+    """An archive with its records' offsets. Among the payloads are an archive and frames of every kind of block."""
+
+    def record(payload: bytes) -> bytes:
+        return RECORD.replace(b"Length: 5", b"Length: %d" % len(payload)).replace(b"hello", payload)
+
+    nested = b"".join(dice.randbytes(3000) + zstandard.compress(record(dice.randbytes(9))) for _ in range(3))
+    payloads = [*(prose(dice, 100).encode() for _ in range(30)), nested, b"a" * 400_000, dice.randbytes(4000), b""]
+    dictionary = zstandard.ZstdCompressionDict(RECORD + prose(dice, 100).encode())
+    parts = [warc_format.dictionary_frame(dictionary)]
+    for number, payload in enumerate(dice.sample(payloads, len(payloads))):
+        compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=number % 2 == 0)
+        parts.append(compressor.compress(record(payload)))
+    return b"".join(parts), list(accumulate(map(len, parts[:-1])))
+
+
+def test_a_large_archive_is_read_by_several_tasks(spark, tmp_path):
+    data, offsets = made_up_archive(Random(21))
+    assert data.count(zstandard.FRAME_HEADER) > len(offsets) + 1
+    assert list(warc_format.Frames(BytesIO(data), 10**6).cuts(1)) == offsets
+
+    (tmp_path / "large.warc.zst").write_bytes(data)
+    in_pieces = read_archives(spark, str(tmp_path), piece_bytes=1000).withColumn("task", F.spark_partition_id())
+    rows = sorted(rows_of(in_pieces), key=lambda row: row["offset"])
+    assert len({row.pop("task") for row in rows}) > 2
+    assert [(row["offset"], row["error"]) for row in rows] == [(offset, None) for offset in offsets]
+    assert rows == read(spark, tmp_path)
+
+
+def test_pieces_of_a_damaged_archive_give_what_the_whole_gives():
+    def found(archive: warc_format.Frames, bounds: list[int]) -> list[tuple]:
+        pieces = (archive.between(start, stop) for start, stop in pairwise(bounds))
+        return [(offset, getattr(content, "args", content)) for piece in pieces for offset, content in piece]
+
+    dice = Random(22)
+    sound, offsets = made_up_archive(dice)
+    for place in (offset + into for offset in [0, *offsets] for into in (0, 4, 7, 8, 9, 30)):
+        # Corrupted on purpose: one byte is changed, or the rest is cut off.
+        for data in (sound[:place] + dice.randbytes(1) + sound[place + 1 :], sound[:place]):
+            archive = warc_format.Frames(BytesIO(data), 10**6)
+            assert found(archive, [0, *archive.cuts(500), len(data)]) == found(archive, [0, len(data)])
