@@ -68,14 +68,19 @@ def find_near_duplicates(
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The documents that ``find_near_duplicates`` keeps, with all their columns. Of a repeated id, one row stays."""
+    """The documents that ``find_near_duplicates`` keeps, with all their columns.
+
+    Of a repeated id one row stays: one whose text sorts first, with null as empty.
+    """
     verdicts = find_near_duplicates(documents, similarity).where("doc_id IS NOT NULL").groupBy("doc_id", "kept").count()
     exceptions = stage(verdicts.where("NOT kept OR count > 1").drop("count"))
     plain = look_up(documents, exceptions.select("doc_id"), ["doc_id"], "left_anti")
     repeated_ids = exceptions.where("kept").select("doc_id")
     if not repeated_ids.isEmpty():
-        plain = plain.unionByName(look_up(documents, repeated_ids, ["doc_id"], "left_semi").dropDuplicates(["doc_id"]))
-    return plain.to(documents.schema)
+        repeats = look_up(documents, repeated_ids, ["doc_id"], "left_semi").groupBy("doc_id")
+        plain = plain.unionByName(repeats.agg(F.min_by(F.struct("*"), utf8()).alias("row")).select("row.*"))
+    in_order = (F.col("row")[name].alias(name) for name in documents.columns)
+    return plain.select(F.struct("*").alias("row")).select(*in_order)
 
 
 def _with_component(rows: DataFrame, components: DataFrame, node: str = "doc_id") -> DataFrame:

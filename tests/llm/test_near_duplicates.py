@@ -84,3 +84,10 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert find_near_duplicates(documents(spark, [])).collect() == []
+
+
+def test_the_text_kept_for_a_repeated_id_does_not_depend_on_row_order(spark):
+    given = with_extras(documents(spark, ["pear", "apple", "cherry", "plum", "fig", None], [1, 1, 2, 2, 3, 3]))
+    kept = drop_near_duplicates(given.coalesce(1)).orderBy("doc_id")
+    assert kept.columns == given.columns
+    assert [row[:2] for row in kept.collect()] == [(1, "apple"), (2, "cherry"), (3, None)]
