@@ -9,12 +9,18 @@ from gleanery.operators.joins import union_all
 from gleanery.schemas import CATALOG_TABLES, CHILD_TABLES, FILES, PROJECTS, Table
 from gleanery.sources.tables import Tables
 
+HIGHEST_ID = "max_id"
+
 
 def short_name(table: Table) -> str:
     """'files' for the table 'catalog_files'."""
     return table.name.removeprefix("catalog_")
 
 
+def _size_metric(table: Table) -> str:
+    return f"total_{short_name(table)}"
+
+
 def _figure(metric: str, detail: Column, value: Column) -> Column:
     return F.struct(F.lit(metric).alias("metric"), detail.alias("detail"), value.alias("value"))
 
@@ -24,17 +30,23 @@ def catalog_statistics(catalog: Tables, with_highest_ids: bool = False) -> DataF
     no_detail = F.lit("")
     parts = []
     for table in CATALOG_TABLES:
-        figures = [_figure(f"total_{short_name(table)}", no_detail, F.count("*"))]
+        figures = [_figure(_size_metric(table), no_detail, F.count("*"))]
         if table == FILES:
             for metric, status in STATUS_COUNTERS.items():
                 figures.append(_figure(metric, no_detail, F.count_if(F.col("status") == status)))
         if with_highest_ids:
-            figures.append(_figure("max_id", F.lit(table.name), F.max("id")))
+            figures.append(_figure(HIGHEST_ID, F.lit(table.name), F.max("id")))
         parts.append(catalog[table].agg(F.array(*figures).alias("figures")).select(F.inline("figures")))
     by_source = catalog[PROJECTS].groupBy(F.col("repository_url").alias("detail")).agg(F.count("*").alias("value"))
     return union_all([*parts, by_source.withColumn("metric", F.lit("by_source"))])
 
 
+def table_sizes(statistics: DataFrame) -> dict[Table, int]:
+    """Each table's number of rows, as the ``catalog_statistics`` give it."""
+    tables = {_size_metric(table): table for table in CATALOG_TABLES}
+    return {tables[row.metric]: row.value for row in statistics.where(F.col("metric").isin(*tables)).collect()}
+
+
 def files_to_download(files: DataFrame, projects: DataFrame) -> DataFrame:
     """The pending files, with their project's repository and folders."""
     whereabouts = ("repository_url", "download_repository_folder", "download_project_folder", "project_url")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gleanery.catalog.archive import Archive
-from gleanery.catalog.overview import catalog_statistics
+from gleanery.catalog.overview import HIGHEST_ID, catalog_statistics, table_sizes
 from gleanery.concurrency import for_each, together
 from gleanery.operators.joins import union_all
 from gleanery.schemas import CATALOG_TABLES, Table
@@ -16,13 +16,17 @@ from gleanery.storage.exports import CsvExport
 
 logger = logging.getLogger(__name__)
 
+_WITH_HIGHEST_IDS = "statistics_with_ids"
 
-def export_table(rows: DataFrame, target: CsvExport) -> int:
+
+def export_table(rows: DataFrame, target: CsvExport, count: int | None = None) -> int:
     """Export the rows by ascending id, across part files in name order, and return their number.
 
     The new export replaces an older one only once it is complete. Without rows, the older one stays.
+    A caller that knows their ``count`` saves a pass over the rows.
     """
-    count = rows.count()
+    if count is None:
+        count = rows.count()
     if count:
         target.replace(rows.orderBy("id"))
     logger.info("exported %d rows to %s", count, target.folder.path)
@@ -32,21 +36,29 @@ def export_table(rows: DataFrame, target: CsvExport) -> int:
 def export_catalog(catalog: Tables, archive: Archive, label: str = "") -> dict[Table, int]:
     """Export all five tables into the archive's ``exports`` folder and return each one's number of rows.
 
-    The statistics of the exported catalogue go to the result table ``statistics``.
+    The statistics of the exported catalogue go to the result table ``statistics``. They are taken once, and
+    also give the numbers of rows and the ``exported_statistics``.
     """
 
     def export(table: Table) -> int:
-        return export_table(tables[table], archive.export(table))
+        return export_table(tables[table], archive.export(table), sizes[table])
 
     tables = {table: catalog[table] for table in CATALOG_TABLES}
+    statistics = archive.keep_result(_WITH_HIGHEST_IDS, catalog_statistics(tables, with_highest_ids=True))
+    sizes = table_sizes(statistics)
     counts, _ = together(
         archive.spark,
         lambda: for_each(archive.spark, tables, export),
-        lambda: archive.result("statistics").replace(catalog_statistics(tables), label),
+        lambda: archive.result("statistics").replace(statistics.where(F.col("metric") != HIGHEST_ID), label),
     )
     return counts
 
 
+def exported_statistics(archive: Archive) -> DataFrame:
+    """The statistics and highest ids that the archive's last ``export_catalog`` took from the tables."""
+    return archive.result(_WITH_HIGHEST_IDS).read()
+
+
 def measure_exports(archive: Archive) -> DataFrame:
     """Per export, its rows, range of ids and characters of text, for comparing with the tables."""
 

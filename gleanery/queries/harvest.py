@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from gleanery.catalog.archive import Archive, scratch_archive, working_copy
 from gleanery.catalog.integrity import with_project
-from gleanery.catalog.overview import catalog_statistics, project_inventory
+from gleanery.catalog.overview import project_inventory
 from gleanery.catalog.rows import child_rows, numbered_entries, project_rows
 from gleanery.downloads.settlement import downloads_due
 from gleanery.functions.statuses import STATUS_COUNTERS
 from gleanery.operators.joins import union_all
+from gleanery.plans.export import exported_statistics
 from gleanery.plans.harvest import Harvest
 from gleanery.plans.load import load_addresses
 from gleanery.plans.merge import REFRESHED_COLUMNS, merge_catalog, merge_projects
@@ -92,7 +93,7 @@ def harvest_all_job(spark: SparkSession, data_dir: str, settings: Settings = DEF
     """The main run: append both sources to the existing catalogue, export it and report its statistics."""
     archive = working_copy(spark, data_dir)
     _harvest(archive, data_dir, settings).run()
-    return catalog_statistics(archive, with_highest_ids=True)
+    return exported_statistics(archive)
 
 
 def harvest_metadata_only_job(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -7,7 +7,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -90,6 +92,16 @@ def files_below(path: str) -> dict[Path, int]:
     return {file: file.stat().st_mtime_ns for file in Path(path).rglob("*") if file.is_file()}
 
 
+def counting_reads(rows: DataFrame, reads: Accumulator) -> DataFrame:
+    """The same rows, each of which adds one to ``reads`` whenever it is read."""
+
+    def note() -> bool:
+        reads.add(1)
+        return True
+
+    return rows.where(F.udf(note, "boolean").asNondeterministic()())
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan as adaptive execution finally ran it."""
     result.collect()

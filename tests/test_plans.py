@@ -42,6 +42,11 @@ def test_bodies_are_read_and_parsed_once(plan_of, name, parsed_tables):
     assert len(re.findall(r"FileScan parquet \[[^\]]*body#", plan_of(name))) == parsed_tables
 
 
+def test_the_main_run_reports_its_statistics_without_scanning_the_catalogue_again(spark, tables_dir):
+    plan = final_plan(QUERIES["harvest_all_job"](spark, tables_dir("awkward")))
+    assert re.findall(r"FileScan parquet \[(\w*)", plan) == ["metric"]
+
+
 def test_pending_files_filters_and_prunes_in_the_scans(plan_of):
     plan = plan_of("pending_files")
     assert re.search(r"PushedFilters: \[[^\n]*Not\(In\(status", plan)
