@@ -11,6 +11,7 @@ from gleanery.operators.joins import union_all
 from gleanery.schemas import RESPONSE_TABLES, Table
 from gleanery.sources.landing import parse_lines
 from gleanery.sources.tables import file_stream
+from gleanery.storage.scratch import stage
 from gleanery.storage.tables import StoredTable
 from gleanery.streaming.runner import Batch, start_stream
 
@@ -36,20 +37,23 @@ def _ledger(archive: Archive, table: Table) -> StoredTable:
 def _ingest(archive: Archive, folder: str, table: Table) -> None:
     def store(batch: Batch) -> None:
         key = list(table.key)
-        sound = batch.rows.where("reason IS NULL").dropDuplicates(key)
-        # A copy has its original's time, so stored rows from before the batch need not be read.
-        earliest = F.timestamp_micros(F.lit(batch.rows.agg(F.min(F.unix_micros("fetched_at"))).first()[0]))
-        known = archive[table].where(F.col("fetched_at") >= earliest)
-        new = sound.join(known, key, "left_anti").select(*table.columns)
+        new = batch.rows.where("reason IS NULL").dropDuplicates(key)
         unreadable = batch.rows.where("reason IS NOT NULL").select("file_name", "reason", "line")
         files = batch.rows.groupBy("file_name").agg(
-            F.count_if(F.isnull("reason")).alias("readable"), F.count("reason").alias("unreadable")
+            F.count_if(F.isnull("reason")).alias("readable"),
+            F.count("reason").alias("unreadable"),
+            F.min(F.unix_micros("fetched_at")).alias("earliest"),
         )
+        if archive.stored(table).paths():
+            files = stage(files)
+            # A copy has its original's time, so stored rows from before the batch need not be read.
+            earliest = F.timestamp_micros(F.lit(files.agg(F.min("earliest")).first()[0]))
+            new = new.join(archive[table].where(F.col("fetched_at") >= earliest), key, "left_anti")
         together(
             archive.spark,
-            lambda: archive.stored(table).append(new, batch.label),
+            lambda: archive.stored(table).append(new.select(*table.columns), batch.label),
             lambda: archive.quarantine(f"{table.name}_lines").append(unreadable, batch.label),
-            lambda: _ledger(archive, table).append(files, batch.label),
+            lambda: _ledger(archive, table).append(files.drop("earliest"), batch.label),
         )
 
     lines = file_stream(archive.spark).text(f"{folder}/*").withColumn("file_name", F.col("_metadata.file_path"))
