Parse and shuffle only the record texts that a caller reads

Symptom: new_child_rows moved titles, descriptions, dates and urls through up to three shuffles per source, although its rows need only authors, keywords and licences.
Evidence: On 0.05 GB it wrote 249 MB of shuffle and read 335 MB; 201 MB were written by five shuffles that hold the texts in arrays or one struct, where Spark can't prune them.
Fix: canonical_records takes the texts wanted, by default all, and both sources leave out the others when parsing and before picking first sightings. Every step still runs and no broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 687 -> 611 s, shuffle 2.19 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 206 -> 103 MB; at 6 GB of input CPU 1911 -> 1549 s, shuffle 13.76 -> 6.23 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 3.84 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 273 -> 287 MB; with hot keys, at 1 GB of input CPU 652 -> 604 s, shuffle 2.19 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 206 -> 103 MB.

@@ -21,6 +21,9 @@ from gleanery.sources.records import PLACE_COLUMNS
 AUTHOR = "AUTHOR"
 DISCOVERY_ORDER = ("source_rank", *PLACE_COLUMNS)
 
+# The texts of a record that an entry without a project row is made from.
+CHILD_TEXTS = ("authors", "keywords", "license", "access_class")
+
 
 def folder_name() -> Column:
     """A record's ``download_project_folder``: its study number, else the end of its DOI, else ''."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gleanery.catalog.archive import Archive, scratch_archive, working_copy
 from gleanery.catalog.integrity import with_project
 from gleanery.catalog.overview import project_inventory
-from gleanery.catalog.rows import child_rows, numbered_entries, project_rows
+from gleanery.catalog.rows import CHILD_TEXTS, child_rows, numbered_entries, project_rows
 from gleanery.downloads.settlement import downloads_due
 from gleanery.functions.statuses import STATUS_COUNTERS
 from gleanery.operators.joins import union_all
@@ -43,8 +43,8 @@ def _harvest(archive: Archive, data_dir: str, settings: Settings, **options) ->
     return Harvest(archive, TableFolder(archive.spark, data_dir), "trial", settings=settings, **options)
 
 
-def _records(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return canonical_records(spark, TableFolder(spark, data_dir), ALL_SOURCES, settings)
+def _records(spark: SparkSession, data_dir: str, settings: Settings, **options) -> DataFrame:
+    return canonical_records(spark, TableFolder(spark, data_dir), ALL_SOURCES, settings, **options)
 
 
 def _under_table_name(children: DataFrame, table: Table) -> DataFrame:
@@ -65,7 +65,7 @@ def new_project_rows(spark: SparkSession, data_dir: str, settings: Settings = DE
 def new_child_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The keyword, person and licence rows of the harvested records, numbered from 1 per table."""
     tables = [PERSONS, KEYWORDS, LICENSES]
-    numbered = numbered_entries(_records(spark, data_dir, settings), tables, settings)
+    numbered = numbered_entries(_records(spark, data_dir, settings, texts=CHILD_TEXTS), tables, settings)
     return union_all(_under_table_name(child_rows(numbered, table), table) for table in tables)
 
 

@@ -6,7 +6,8 @@ A further repository plugs in by subclassing ``Source`` and adding itself to
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from copy import copy
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -48,6 +49,11 @@ TEXT_COLUMNS = (
 RECORD_COLUMNS = ("source", *PLACE_COLUMNS, *TEXT_COLUMNS)
 
 
+def _needed(names: Iterable[str], unread: Sequence[str], always: Sequence[str] = ()) -> list[str]:
+    """The names without the ``unread`` ones, but with those that are ``always`` needed."""
+    return [name for name in names if name in always or name not in unread]
+
+
 @dataclass(frozen=True)
 class Harvested:
     """What a source hands to a harvest.
@@ -64,10 +70,17 @@ class Source(ABC):
     """A kind of repository whose landed responses can be turned into canonical records."""
 
     name: str
+    unread_texts: Sequence[str] = ()
 
     @abstractmethod
     def records(self, landed: Tables, settings: Settings) -> DataFrame:
-        """The source's projects, with the ``RECORD_COLUMNS``."""
+        """The source's projects, with the ``RECORD_COLUMNS``. It may leave out the ``unread_texts``."""
+
+    def leaving_out(self, texts: Sequence[str]) -> "Source":
+        """A copy of the source for a caller that won't read these texts of its ``records``."""
+        source = copy(self)
+        source.unread_texts = texts
+        return source
 
     def harvest(self, landed: Tables, settings: Settings) -> Harvested:
         """The projects with their files, and the unusable responses. By default there are neither."""
@@ -87,8 +100,9 @@ class SearchSource(Source):
     name = "search"
 
     def records(self, landed: Tables, settings: Settings) -> DataFrame:
-        answers = search.search_answers(landed[SEARCH_PAGES], search.RECORD_FIELDS)
-        return self._canonical(answers, settings).select(*RECORD_COLUMNS)
+        fields = _needed(search.RECORD_FIELDS, self.unread_texts, always=search.SELECTION_FIELDS)
+        answers = search.search_answers(landed[SEARCH_PAGES], fields)
+        return self._canonical(answers, settings, self.unread_texts).select(*_needed(RECORD_COLUMNS, self.unread_texts))
 
     def harvest(self, landed: Tables, settings: Settings) -> Harvested:
         pages, responses = landed[SEARCH_PAGES], landed[API_RESPONSES]
@@ -109,8 +123,8 @@ class SearchSource(Source):
         )
 
     @staticmethod
-    def _canonical(answers: DataFrame, settings: Settings) -> DataFrame:
-        return search.first_sightings(search.mark_kept_pages(answers, settings), settings).withColumns(
+    def _canonical(answers: DataFrame, settings: Settings, unread: Sequence[str] = ()) -> DataFrame:
+        return search.first_sightings(search.mark_kept_pages(answers, settings), settings, unread).withColumns(
             {
                 "source": F.lit(settings.search.repository.source),
                 "origin_id": F.col("search_id"),
@@ -130,11 +144,12 @@ class FeedSource(Source):
     name = "feed"
 
     def records(self, landed: Tables, settings: Settings) -> DataFrame:
-        answers, studies = self._read(landed, settings, keep=lambda rows: rows)
-        return self._canonical(answers, studies, settings).select(*RECORD_COLUMNS)
+        fields = _needed(feed.RECORD_FIELDS, self.unread_texts, always=("keywords", "license"))
+        answers, studies = self._read(landed, fields, settings, keep=lambda rows: rows)
+        return self._canonical(answers, studies, settings).select(*_needed(RECORD_COLUMNS, self.unread_texts))
 
     def harvest(self, landed: Tables, settings: Settings) -> Harvested:
-        answers, studies = self._read(landed, settings, keep=stage)
+        answers, studies = self._read(landed, tuple(feed.RECORD_FIELDS), settings, keep=stage)
         records = self._canonical(answers, studies, settings)
         return Harvested(
             records.select(*RECORD_COLUMNS, feed.study_files(settings).alias("files")),
@@ -145,12 +160,14 @@ class FeedSource(Source):
         folder = re.split(UNSAFE_CHARACTER, settings.feed.repository.source, flags=re.ASCII)[0][:MAX_STEM_LENGTH]
         return f"{settings.downloads.root_folder}/{folder}", settings.feed.download_url
 
-    def _read(self, landed: Tables, settings: Settings, keep: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
+    def _read(
+        self, landed: Tables, fields: Sequence[str], settings: Settings, keep: Callable[[DataFrame], DataFrame]
+    ) -> list[DataFrame]:
         """The feed's answers and its open studies."""
         pages, listings = landed[FEED_PAGES], landed[LISTING_PAGES]
         return together(
             pages.sparkSession,
-            lambda: keep(feed.feed_answers(pages, tuple(feed.RECORD_FIELDS))),
+            lambda: keep(feed.feed_answers(pages, fields)),
             lambda: keep(listing.open_studies(listings, pages, settings)),
         )
 
@@ -171,10 +188,10 @@ FEED_SOURCE = FeedSource()
 ALL_SOURCES = (SEARCH_SOURCE, FEED_SOURCE)
 
 
-def unite(records: Sequence[DataFrame]) -> DataFrame:
+def unite(records: Sequence[DataFrame], required: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
     """The records of several sources, with each source's place in the sequence as ``source_rank``."""
     for frame in records:
-        missing = [name for name in RECORD_COLUMNS if name not in frame.columns]
+        missing = [name for name in required if name not in frame.columns]
         if missing:
             raise ValueError(f"a source's records lack the columns {', '.join(missing)}")
     return union_all(frame.withColumn("source_rank", F.lit(rank)) for rank, frame in enumerate(records))
@@ -190,7 +207,18 @@ def harvested_records(
 
 
 def canonical_records(
-    spark: SparkSession, landed: Tables, sources: Sequence[Source] = ALL_SOURCES, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    landed: Tables,
+    sources: Sequence[Source] = ALL_SOURCES,
+    settings: Settings = DEFAULTS,
+    texts: Sequence[str] = TEXT_COLUMNS,
 ) -> DataFrame:
-    """The projects of the chosen sources in one table. Nothing is de-duplicated across sources."""
-    return unite(together(spark, *(partial(source.records, landed, settings) for source in sources)))
+    """The projects of the chosen sources in one table. Nothing is de-duplicated across sources.
+
+    Ask only for the ``texts`` that will be read. They cross several shuffles inside arrays and structs, from
+    which Spark can't prune the unused ones. The choice doesn't change which records there are.
+    """
+    if unread := [name for name in TEXT_COLUMNS if name not in texts]:
+        sources = [source.leaving_out(unread) for source in sources]
+    records = together(spark, *(partial(source.records, landed, settings) for source in sources))
+    return unite(records, _needed(RECORD_COLUMNS, unread)).drop(*unread)

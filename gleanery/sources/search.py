@@ -195,12 +195,13 @@ def page_cutoffs(marked: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return searches.withColumn("stop_reason", stop_reason).drop("discarded")
 
 
-def first_sightings(marked: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def first_sightings(marked: DataFrame, settings: Settings = DEFAULTS, unread: Sequence[str] = ()) -> DataFrame:
     """Each dataset's first kept hit in discovery order, with its number of ``sightings``.
 
-    Hits without a key can't be told to be the same, so each forms a group of its own.
+    Hits without a key can't be told to be the same, so each forms a group of its own. The ``unread``
+    columns are dropped before the shuffle.
     """
     hits = with_addresses(hits_of(marked.where("kept")), settings)
     keyed = hits.withColumns({"key": dataset_key(), "lone": F.when(dataset_key() == "", F.concat_ws("/", *HIT_ORDER))})
-    slim = keyed.drop("attempt", "fetched_at", "identifier", "self_href")
+    slim = keyed.drop("attempt", "fetched_at", "identifier", "self_href", *unread)
     return first_per_key(slim, ["key", "lone"], HIT_ORDER, sightings=F.count("*")).drop("key", "lone")

@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from gleanery.operators import numbering
 from gleanery.operators.joins import skew_join
 from gleanery.operators.numbering import count_within_ranges
 from gleanery.queries import QUERIES
+from gleanery.storage.scratch import stage
 from tests.support import final_plan
 
 
@@ -42,6 +44,16 @@ def test_bodies_are_read_and_parsed_once(plan_of, name, parsed_tables):
     assert len(re.findall(r"FileScan parquet \[[^\]]*body#", plan_of(name))) == parsed_tables
 
 
+def test_child_rows_carry_no_project_texts_through_their_shuffles(spread_out, tables_dir, monkeypatch):
+    spread_out.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    staged = []
+    monkeypatch.setattr(numbering, "stage", lambda rows: staged.append(rows) or stage(rows.limit(0)))
+    QUERIES["new_child_rows"](spread_out, tables_dir("awkward"))
+    (plan,) = map(final_plan, staged)
+    assert len(re.findall(r"FileScan parquet \[[^\]]*body#", plan)) == 3
+    assert not re.findall("title|description|publication_date|subject_area|license_url", plan)
+
+
 def test_the_main_run_reports_its_statistics_without_scanning_the_catalogue_again(spark, tables_dir):
     plan = final_plan(QUERIES["harvest_all_job"](spark, tables_dir("awkward")))
     assert re.findall(r"FileScan parquet \[(\w*)", plan) == ["metric"]
